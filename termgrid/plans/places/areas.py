@@ -30,8 +30,8 @@ def term_colocation(spark: SparkSession, data_dir: str, radius: float = 100.0, c
         F.expr("sum(copies) AS doc_freq"), F.expr("sum(if(side = 'A', copies, 0)) AS left_freq")
     )
     common = materialize(counts.where(F.col("doc_freq") * 100 >= common_pct * places.record_count))
-    cut = keep_terms(places.distinct.drop("serial"), common.selectExpr("term", "-doc_freq AS rank"))
-    left, right = split_sides(materialize(cut).where("size(terms) > 0"))
+    cut = keep_terms(places.distinct, common.selectExpr("term", "-doc_freq AS rank"), key="serial")
+    left, right = split_sides(materialize(cut.drop("serial")).where("size(terms) > 0"))
     return (
         terms_in_reach(left, right, radius)
         .selectExpr("explode(terms) AS left_term", "term AS right_term", "copies")
