@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal has at most 15 digits, so as doubles two of them keep their order and stay distinct.
 PLAIN_DECIMAL = r"\A-?[0-9]{1,9}(?:\.[0-9]{1,6})?\z"
+MILLION = 1_000_000
 
 
 def as_double(name: str) -> Column:
@@ -13,10 +14,9 @@ def as_double(name: str) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double") + 0.0)
 
 
-def as_decimal(name: str) -> Column:
-    """Like :func:`as_double`, for arithmetic that must be exact."""
-    text = F.col(name)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(15,6)"))
+def as_millionths(name: str) -> Column:
+    """Like :func:`as_double`, but as a whole number of millionths, for arithmetic that must be exact."""
+    return F.rint(as_double(name) * MILLION).cast("bigint")
 
 
 def six_decimals(name: str) -> Column:

@@ -6,17 +6,24 @@ In a table of pairs, the two sets are the duplicate-free arrays ``left_terms`` a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHARED = "size(array_intersect(left_terms, right_terms))"
+_BOTH = "size(left_terms) + size(right_terms)"
+
+# Each signature bit set on one side only proves a term that the other side lacks. That rules out
+# nearly all dissimilar pairs in a few machine instructions (Sandes et al., Bitmap Filter, 2020).
+_MOST_SHARED = """least(
+    size(left_terms) - bit_count(left_signature & ~right_signature),
+    size(right_terms) - bit_count(right_signature & ~left_signature))"""
+
 
 def shared_count() -> Column:
     """How many terms the two records of a pair have in common."""
-    return F.expr("size(array_intersect(left_terms, right_terms))")
+    return F.expr(_SHARED)
 
 
-def jaccard(shared: Column | None = None) -> Column:
+def jaccard() -> Column:
     """Shared terms divided by all terms of a pair; 1 for two empty sets."""
-    shared = shared_count() if shared is None else shared
-    both = F.expr("size(left_terms) + size(right_terms)")
-    return F.when(both == 0, 1.0).otherwise(shared / (both - shared))
+    return F.expr(f"greatest({_SHARED}, int({_BOTH} = 0)) / greatest({_BOTH} - {_SHARED}, 1)")
 
 
 def signature() -> Column:
@@ -24,20 +31,23 @@ def signature() -> Column:
     return F.expr("aggregate(terms, 0L, (bits, term) -> bits | shiftleft(1L, hash(term) & 63))")
 
 
-def most_shared() -> Column:
-    """An upper bound on :func:`shared_count` from ``left_signature`` and ``right_signature``.
+def would_reach(shared: str, min_similarity: Column | float) -> Column:
+    """Whether a pair reaches ``min_similarity`` if it shares the SQL number ``shared`` of terms."""
+    return F.expr(f"{shared} / greatest({_BOTH} - {shared}, 1)") >= min_similarity
 
-    Each bit set on one side only proves a term that the other side lacks. This rules out nearly
-    all dissimilar pairs in a few machine instructions (Sandes et al., Bitmap Filter, 2020).
-    """
-    return F.expr(
-        """if(left_signature & right_signature = 0, 0, least(
-               size(left_terms) - bit_count(left_signature & ~right_signature),
-               size(right_terms) - bit_count(right_signature & ~left_signature)))"""
-    )
+
+def is_similar(min_similarity: Column | float) -> Column:
+    """Whether a pair shares a term and reaches ``min_similarity``. Signatures are tested before terms."""
+    test = F.expr("left_signature & right_signature != 0")
+    per_pair = isinstance(min_similarity, Column)
+    if per_pair or min_similarity > 0:
+        test &= would_reach(_MOST_SHARED, min_similarity) & would_reach(_SHARED, min_similarity)
+    if per_pair or min_similarity <= 0:
+        test &= F.arrays_overlap("left_terms", "right_terms")
+    return test
 
 
-def prefix_length(size: Column, min_similarity: float, min_shared: int = 1) -> Column:
+def prefix_length(size: Column, min_similarity: Column | float, min_shared: int = 1) -> Column:
     """How many leading terms of an ordered set a similar set is certain to touch.
 
     The small allowance keeps ``25 * 0.28 = 7.000000000000001`` from shortening the prefix, which

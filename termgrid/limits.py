@@ -8,10 +8,10 @@ result. Operators read them when they are called, so a job or a test may assign
 ROWS_PER_TASK = 250_000
 
 # Comparisons under one join key that a single task makes before the key counts as crowded.
-PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 4_000_000
 
 # Rows of a table that may be copied to every executor.
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 500_000
 
 # Terms of a word list that may be written into a query plan as literals.
 INLINE_TERMS = 2_000

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.operators.skew import broadcast_if_small, salted_lookup
+from termgrid.operators.skew import broadcast_if_small, head_tail_lookup
 from termgrid.operators.terms import explode_terms, group_term_counts, with_total_term
 from termgrid.storage.scratch import materialize_observed
 
@@ -47,7 +47,7 @@ class NaiveBayes:
         The other columns must tell the records apart. Terms unseen in training are ignored.
         """
         key = [name for name in records.columns if name != "terms"]
-        known = salted_lookup(explode_terms(with_total_term(records), *key), self.gains, ["term"], "uses")
+        known = head_tail_lookup(explode_terms(with_total_term(records), *key), self.gains, "term", "uses")
         # An entry without a label rides along with each real term, to count the record's known terms.
         entries = known.selectExpr(*key, "inline(array_append(gains, (string(NULL) AS label, double(term != '') AS gain)))")
         sums = entries.groupBy(*key, "label").agg(F.expr("sum(gain) AS gain")).join(self.costs, "label", "left")

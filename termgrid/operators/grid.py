@@ -94,7 +94,8 @@ def block_by_cell(
         crowded = broadcast_if_small(crowded, crowded_count)
         crowd = left.join(crowded, key, "left_semi"), right.join(crowded, key, "left_semi")
         left, right = left.join(crowded, key, "left_anti"), right.join(crowded, key, "left_anti")
-    return Blocks(key, as_left(left, key).join(as_right(right, key), key), crowd)
+    # Spark's size estimates overlook the copies, so left to itself it might broadcast a large side.
+    return Blocks(key, as_left(left, key).join(as_right(right, key).hint("merge"), key), crowd)
 
 
 def near_any(rows: DataFrame, points: DataFrame, radius: float) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.sets import most_shared, shared_count, signature
-from termgrid.operators.copies import PLACE, Folded
-from termgrid.operators.grid import CELL, grid_cells, neighbor_cells
-from termgrid.operators.pairs import reaches, split_sides, union_sides
+from termgrid.functions.sets import is_similar, signature
+from termgrid.operators.copies import PLACE
+from termgrid.operators.grid import CELL, grid_cells, near_any, neighbor_cells
+from termgrid.operators.pairs import union_sides
 from termgrid.operators.skew import hot_keys, salted_join
 from termgrid.operators.spatial_join import within_distance
 from termgrid.storage.scratch import materialize, materialize_observed
@@ -19,18 +19,18 @@ def estimate_join_size(
 ) -> DataFrame:
     """Unbiased estimates of ``near_pairs`` and ``matching_pairs`` for each ``max_distance``.
 
-    About ``sample_size`` left places are drawn evenly, and as many in proportion to the right
+    About ``sample_size`` left records are drawn evenly, and as many in proportion to the right
     records around them, so that a small crowd with most of the pairs is not missed. Each is joined
-    with the whole right side and counts for the inverse of its chance (Horvitz and Thompson 1952).
+    with all right records near it and counts for the inverse of its chance (Horvitz and Thompson 1952).
     """
-    radius = max(distances)
-    places = grid_cells(Folded(union_sides(left, right), PLACE).distinct, float(radius))
-    left, right = split_sides(places.withColumn("signature", signature()))
-    pairs = within_distance(_weighted_sample(places, left, sample_size), right, radius, "left")
-
-    overlap = F.expr("left_signature & right_signature != 0")
-    similar = overlap & reaches(most_shared(), min_similarity) & reaches(shared_count(), min_similarity)
-    weighted = pairs.select("distance", F.expr("left_weight * right_copies AS weight"), similar.alias("similar"))
+    radius = float(max(distances))
+    sample = _folded(_weighted_sample(left, right, radius, sample_size))
+    partners = _folded(near_any(right, sample, radius).withColumn("weight", F.lit(1)))
+    # Inside a conditional, Spark does not compute the term overlap ahead of the signature tests.
+    similar = F.when(F.col("left_signature") != 0, is_similar(min_similarity))
+    pairs = within_distance(sample, partners, radius, "left").select(
+        "distance", F.expr("left_weight * right_weight AS weight"), similar.alias("similar")
+    )
 
     def total(condition: str) -> str:
         return f"bigint(rint(coalesce(sum(weight) FILTER (WHERE {condition}), 0)))"
@@ -40,12 +40,16 @@ def estimate_join_size(
         f" {total(f'distance <= {limit} AND similar')} AS matching_pairs)"
         for limit in distances
     )
-    return weighted.selectExpr(f"array({', '.join(rows)}) AS estimates").selectExpr("inline(estimates)")
+    return pairs.selectExpr(f"array({', '.join(rows)}) AS estimates").selectExpr("inline(estimates)")
+
+
+def _folded(records: DataFrame) -> DataFrame:
+    return materialize(records.groupBy(*PLACE).agg(F.expr("sum(weight) AS weight")).withColumn("signature", signature()))
 
 
-def _weighted_sample(places: DataFrame, left: DataFrame, sample_size: int) -> DataFrame:
+def _weighted_sample(left: DataFrame, right: DataFrame, radius: float, sample_size: int) -> DataFrame:
     """A repeatable sample of ``left``, with the number of records that each row stands for as ``weight``."""
-    counts = places.groupBy(*CELL, "side").agg(F.expr("sum(copies) AS records"))
+    counts = grid_cells(union_sides(left, right), radius).groupBy(*CELL, "side").agg(F.expr("count(*) AS records"))
     cells = neighbor_cells(counts).groupBy(*CELL).agg(
         F.expr("sum(if(side = 'A' AND is_home, records, 0)) AS lefts"),
         F.expr("sum(if(side = 'B', records, 0)) AS around"),
@@ -53,9 +57,10 @@ def _weighted_sample(places: DataFrame, left: DataFrame, sample_size: int) -> Da
     cells, seen = materialize_observed(
         cells.where("lefts > 0"), lefts=F.sum("lefts"), work=F.expr("sum(double(lefts) * around)"), most=F.max("lefts")
     )
-    share = F.col("copies") * (1 / (seen["lefts"] or 1) + F.col("around") / (seen["work"] or 1))
-    rated = salted_join(left, cells, CELL, hot_keys(cells, CELL, "lefts", seen["most"])).withColumn(
-        "chance", F.least(share * sample_size, F.lit(1.0))
+    share = 1 / (seen["lefts"] or 1) + F.col("around") / (seen["work"] or 1)
+    rated = salted_join(grid_cells(left, radius), cells, CELL, hot_keys(cells, CELL, "lefts", seen["most"]))
+    return (
+        rated.withColumn("chance", F.least(share * sample_size, F.lit(1.0)))
+        .where(f"shiftrightunsigned(xxhash64(line_id), 11) < chance * {2**53}")
+        .selectExpr(*PLACE, "1 / chance AS weight")
     )
-    drawn = rated.where(f"shiftrightunsigned(xxhash64(x, y, terms), 11) < chance * {2**53}")
-    return materialize(drawn.selectExpr("x", "y", "terms", "signature", "copies / chance AS weight"))

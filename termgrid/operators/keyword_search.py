@@ -1,13 +1,26 @@
-"""Top-k spatial keyword search for a whole table of searches at once."""
+"""Exact top-k spatial keyword search for a whole table of searches at once.
+
+In a crowd, thousands of places share some common term with each search. There a few promising
+places are scored first. The k-th best of them sets a bar, the bar implies a least similarity, and
+that turns the search into a prefix join which skips the search's commonest terms.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.functions.geometry import cell_number, pair_distance
+from termgrid.functions.sets import signature
 from termgrid.operators.copies import PLACE, Folded
-from termgrid.operators.ordering import top_k_per_group
-from termgrid.operators.spatial_join import spatial_text_join
+from termgrid.operators.grid import block_by_cell
+from termgrid.operators.ordering import top_k_per_group, with_position
+from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides, with_distance
+from termgrid.operators.set_join import order_terms_by_sketch, prefix_join, prefix_terms
+from termgrid.operators.spatial_join import check_distance
 from termgrid.storage.scratch import materialize
 
+# How many like records are compared with each other to set the bars.
+TRIAL_SIZE = 64
+
 
 def best_answers(searches: DataFrame, places: DataFrame, radius: float, k: int) -> DataFrame:
     """The ``k`` best places within ``radius`` that share a term with each search.
@@ -15,13 +28,47 @@ def best_answers(searches: DataFrame, places: DataFrame, radius: float, k: int)
     ``score`` is the mean of Jaccard similarity and nearness, ``1 - distance / radius``. Scores that
     agree to nine decimals tie, and the lower ``line_id`` wins.
     """
+    check_distance(radius)
     folded = Folded(searches, PLACE)
     # Of the copies of a place, only the k lowest can be among the best answers.
-    places = top_k_per_group(places.withColumn("terms", F.sort_array("terms")), PLACE, ["line_id"], k).drop("rank")
-    pairs = spatial_text_join(folded.distinct.select("line_id", *PLACE), materialize(places), radius, 0.0, "right")
-    score = 0.5 * F.col("similarity") + 0.5 * (1 - F.col("distance") / radius)
-    scored = pairs.select(F.col("left_line_id").alias("line_id"), "right_line_id", score.alias("score"), "distance", "similarity")
-    best = top_k_per_group(scored, ["line_id"], [F.round("score", 9).desc(), "right_line_id"], k)
-    return folded.unfold(best).selectExpr(
+    places = materialize(top_k_per_group(places.withColumn("terms", F.sort_array("terms")), PLACE, ["line_id"], k))
+    sides = (side.select("line_id", *PLACE, signature().alias("signature")) for side in (folded.distinct, places))
+    block, pairs, crowded = block_by_cell(*sides, radius, "right")
+    answers = _scored(filter_by_similarity(pairs, 0, pair_distance() <= radius), radius)
+    if crowded:
+        answers = answers.union(_contenders_in_crowds(union_sides(*crowded), block, radius, k))
+    return folded.unfold(_best(answers, k)).selectExpr(
         "line_id AS left_line_id", "rank", "right_line_id", "score", "distance", "similarity"
     )
+
+
+def _scored(pairs: DataFrame, radius: float) -> DataFrame:
+    score = 0.5 * F.col("similarity") + 0.5 * (1 - F.col("distance") / radius)
+    answers = with_distance(pairs).selectExpr("left_line_id AS line_id", "right_line_id", "distance", "similarity")
+    return answers.withColumn("score", score)
+
+
+def _best(answers: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(answers, ["line_id"], [F.round("score", 9).desc(), "right_line_id"], k)
+
+
+def _contenders_in_crowds(crowd: DataFrame, block: list[str], radius: float, k: int) -> DataFrame:
+    """The scored answers that are at least as good as the k-th best of a small trial."""
+    crowd = order_terms_by_sketch(materialize(crowd.where("signature != 0")))
+    # Records that follow each other in this order share a term, lie close, or failing that share more.
+    likeness = [*block, F.element_at("terms", -1), cell_number(F.col("x"), radius / 16), "y", F.reverse("terms"), "line_id"]
+    crowd = with_position(crowd, likeness, "seat")
+
+    trial = [*block, "trial"]
+    searches, places = split_sides(crowd.withColumn("trial", F.expr(f"seat DIV {max(TRIAL_SIZE, 8 * k)}")))
+    tried = filter_by_similarity(as_left(searches, trial).join(as_right(places, trial), trial), 0, pair_distance() <= radius)
+    # The allowance lets through the answers that tie with the bar.
+    bars = _best(_scored(tried, radius), k).where(F.col("rank") == k).selectExpr(
+        "'A' AS side", "line_id", "2 * (score - 2e-9) - 1 AS needed"
+    )
+
+    crowd = materialize(crowd.drop("seat").join(bars, ["side", "line_id"], "left").fillna(-1.0, ["needed"]))
+    contenders = prefix_join(
+        prefix_terms(crowd, F.col("needed")), F.col("left_needed") + pair_distance() / radius, block, pair_distance() <= radius
+    )
+    return _scored(contenders, radius)

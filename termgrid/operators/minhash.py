@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.sets import signature
 from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides
 from termgrid.operators.skew import balanced_join
+from termgrid.operators.terms import explode_terms
 from termgrid.storage.scratch import materialize
 
 HASHES_PER_BAND = 4
@@ -24,24 +25,27 @@ def band_count(min_similarity: float, recall: float) -> int:
 def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recall: float = 0.995) -> DataFrame:
     """Most pairs that reach ``min_similarity``, and all with equal terms, with their exact ``similarity``.
 
-    Unlike the exact join it needs no term counts, and a small vocabulary does not slow it down.
+    Records are ``line_id`` and ``terms``. Unlike the exact join this needs no term counts, and a
+    small vocabulary does not slow it down. The bands carry no terms; candidates fetch theirs.
     """
 
     def band(number: int) -> str:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        minima = (f"array_min(transform(codes, code -> xxhash64(code, {seed})))" for seed in seeds)
-        return f"xxhash64({number}, {', '.join(minima)})"
+        return f"xxhash64({', '.join(f'min(hash(code, {seed}))' for seed in seeds)})"
 
     bands = ", ".join(band(number) for number in range(band_count(min_similarity, recall)))
-    coded = union_sides(left, right).withColumn("codes", F.expr("transform(terms, term -> xxhash64(term))"))
-    hashed = materialize(coded.withColumns({"bands": F.expr(f"array({bands})"), "signature": signature()}).drop("codes"))
-    left_postings, right_postings = split_sides(hashed.where("signature != 0").withColumn("band", F.explode("bands")))
-    extra = ["signature", "bands", "band"]
-    candidates = balanced_join(
-        as_left(left_postings.select(*left.columns, *extra), ["band"]),
-        as_right(right_postings.select(*right.columns, *extra), ["band"]),
-        ["band"],
+    records = materialize(union_sides(left, right).select("side", "line_id", "terms", signature().alias("signature")))
+    coded = explode_terms(records, "side", "line_id", "signature").withColumn("code", F.xxhash64("term"))
+    sketches = coded.groupBy("side", "line_id", "signature").agg(F.expr("count(*) AS size"), F.expr(f"array({bands}) AS bands"))
+    postings = split_sides(materialize(sketches).withColumn("band", F.explode("bands")).drop("bands"))
+    # Similar sets differ in few terms, and so in few bits of their signatures.
+    most_different = F.expr("left_size + right_size") * (1 - min_similarity) / (1 + min_similarity) + 1e-6
+    candidates = (
+        balanced_join(as_left(postings[0], ["band"]), as_right(postings[1], ["band"]), ["band"])
+        .where(F.expr("bit_count(left_signature ^ right_signature)") <= most_different)
+        .select("left_line_id", "right_line_id")
+        .distinct()
     )
-    # A pair counts only in the first band it agrees on, so no shuffle is needed to drop repeats.
-    in_first_band = F.expr("get(array_intersect(left_bands, right_bands), 0) = band")
-    return filter_by_similarity(candidates, min_similarity, last=in_first_band).drop("band", "left_bands", "right_bands")
+    left, right = split_sides(records)
+    pairs = candidates.join(as_left(left), "left_line_id").join(as_right(right), "right_line_id")
+    return filter_by_similarity(pairs, min_similarity).select("left_line_id", "right_line_id", "similarity")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.geometry import PLANE, pair_distance
 from termgrid.functions.numbers import six_decimals
-from termgrid.functions.sets import jaccard, most_shared, shared_count
+from termgrid.functions.sets import is_similar, jaccard
 
 
 def as_left(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -60,21 +60,15 @@ def filter_by_distance(pairs: DataFrame, max_distance: Column | float, axes: Seq
 
 
 def filter_by_similarity(
-    pairs: DataFrame, min_similarity: float, first: Column | None = None, last: Column | None = None
+    pairs: DataFrame, min_similarity: Column | float, first: Column | None = None, last: Column | None = None
 ) -> DataFrame:
-    """The pairs of non-empty sets that share a term and reach ``min_similarity``, with their ``similarity``.
+    """The pairs that share a term and reach ``min_similarity``, with their ``similarity``.
 
-    Both records need a ``signature``. The tests form one condition so that they run cheapest first:
-    the caller's ``first``, the signatures, the term sets themselves, and the caller's ``last``.
+    Both records need a ``signature``. The caller's cheaper test ``first`` and costlier test ``last``
+    join the same condition, because Spark keeps the order of tests only within one.
     """
-    tests = [first, reaches(most_shared(), min_similarity), reaches(shared_count(), min_similarity), last]
-    condition = reduce(operator.and_, (test for test in tests if test is not None))
-    return with_jaccard(pairs.where(condition)).drop("left_signature", "right_signature")
-
-
-def reaches(shared: Column, min_similarity: float) -> Column:
-    """Whether two non-empty sets that share this many terms would count as similar."""
-    return jaccard(shared) >= min_similarity if min_similarity > 0 else shared > 0
+    tests = [test for test in (first, is_similar(min_similarity), last) if test is not None]
+    return with_jaccard(pairs.where(reduce(operator.and_, tests))).drop("left_signature", "right_signature")
 
 
 def dedupe_pairs(pairs: DataFrame, ids: Sequence[str]) -> DataFrame:

@@ -7,33 +7,37 @@ rarest terms first it finds little else (Chaudhuri et al. 2006; Xiao et al. 2008
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.sets import prefix_length, signature
+from termgrid.functions.sets import prefix_length, signature, would_reach
 from termgrid.operators.grid import grid_cells, neighbor_cells
-from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, reaches, split_sides, union_sides
-from termgrid.operators.skew import balanced_join, salted_lookup
+from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides
+from termgrid.operators.skew import balanced_join, head_tail_lookup
+from termgrid.operators.terms import explode_terms
 from termgrid.storage.scratch import materialize
 
+SKETCH_BUCKETS = 2**16
+
 
 def check_similarity(min_similarity: float) -> None:
     if not 0 <= min_similarity <= 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, got {min_similarity}")
 
 
-def order_terms_by_rarity(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def order_terms_by_rarity(records: DataFrame) -> DataFrame:
     """Sort each record's terms by how many records hold them, then by code point.
 
-    Terms are counted separately for each value of ``within``. The columns other than ``terms``
-    must tell the records apart. Adds ``unshared``, the number of terms that no other record has.
+    The columns other than ``terms`` must tell the records apart. Adds ``unshared``, the number of
+    leading terms that no other record has.
     """
     others = [name for name in records.columns if name != "terms"]
     # The empty term stands in for an empty set, so that its record is not lost on the way.
     postings = records.select(*others, F.explode_outer("terms").alias("term")).fillna("", ["term"])
-    frequencies = postings.groupBy(*within, "term").agg(F.expr("count(*) AS doc_freq"))
+    frequencies = postings.groupBy("term").agg(F.expr("count(*) AS doc_freq"))
     return (
-        salted_lookup(postings, frequencies, [*within, "term"], "doc_freq")
+        head_tail_lookup(postings, frequencies, "term", "doc_freq")
         .groupBy(*others)
         .agg(
             F.expr("array_remove(sort_array(collect_list(struct(doc_freq, term))).term, '') AS terms"),
@@ -42,7 +46,21 @@ def order_terms_by_rarity(records: DataFrame, within: Sequence[str] = ()) -> Dat
     )
 
 
-def prefix_terms(ordered: DataFrame, min_similarity: float) -> DataFrame:
+def order_terms_by_sketch(records: DataFrame) -> DataFrame:
+    """Sort each record's terms in roughly the order of their rarity, without shuffling the records.
+
+    Terms are counted in a fixed number of hash buckets, and the logarithms of these counts, one
+    byte each, go into the plan. Any order gives exact joins; a rough one only adds a few candidates.
+    """
+    bucket = f"hash(term) & {SKETCH_BUCKETS - 1}"
+    counts = explode_terms(records).groupBy(F.expr(f"{bucket} AS bucket")).count().toArrow()
+    levels = np.zeros(SKETCH_BUCKETS, np.uint8)
+    levels[counts["bucket"].to_numpy()] = 4 * np.log2(counts["count"].to_numpy())
+    level = f"substring(X'{levels.tobytes().hex()}', ({bucket}) + 1, 1)"
+    return records.withColumn("terms", F.expr(f"sort_array(transform(terms, term -> ({level} AS level, term AS term))).term"))
+
+
+def prefix_terms(ordered: DataFrame, min_similarity: Column | float) -> DataFrame:
     """Add ``prefix``, the leading terms of which every similar record holds one, and ``prefix_len``."""
     sized = ordered.withColumn("prefix_len", prefix_length(F.size("terms"), min_similarity))
     return sized.withColumn("prefix", F.expr("slice(terms, 1, int(prefix_len))"))
@@ -73,35 +91,35 @@ def prefix_volume(left: DataFrame, right: DataFrame, min_similarity: float) -> D
     )
 
 
-def set_similarity_join(
-    left: DataFrame,
-    right: DataFrame,
-    min_similarity: float,
-    within: Sequence[str] = (),
-    condition: Column | None = None,
-) -> DataFrame:
+def set_similarity_join(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
     """Every pair that shares a term and reaches ``min_similarity``, once, with its ``similarity``.
 
-    Only records that agree in ``within`` and meet the cheap ``condition`` pair. On each side the
-    columns other than ``terms`` must tell the records apart.
+    On each side the columns other than ``terms`` must tell the records apart.
     """
     check_similarity(min_similarity)
-    ordered = materialize(order_terms_by_rarity(union_sides(left, right), within).withColumn("signature", signature()))
-    postings = prefix_terms(ordered, min_similarity).selectExpr("*", "posexplode(prefix) AS (position, term)")
-    left_postings, right_postings = split_sides(postings.where("position >= unshared"))
+    ordered = materialize(order_terms_by_rarity(union_sides(left, right)).withColumn("signature", signature()))
+    pairs = prefix_join(prefix_terms(ordered, min_similarity), min_similarity)
+    return pairs.select(*as_left(left).columns, *as_right(right).columns, "similarity")
+
+
+def prefix_join(
+    prefixed: DataFrame, min_similarity: Column | float, within: Sequence[str] = (), condition: Column | None = None
+) -> DataFrame:
+    """The similar pairs between the sides of a stored table of records with a ``prefix`` and a ``signature``.
+
+    Only records that agree in ``within`` and meet the cheap ``condition`` pair.
+    """
+    postings = prefixed.selectExpr("*", "posexplode(prefix) AS (position, term)").drop("prefix", "prefix_len")
+    if "unshared" in prefixed.columns:
+        postings = postings.where("position >= unshared").drop("unshared")
+    left, right = split_sides(postings)
     key = [*within, "term"]
-    candidates = balanced_join(
-        as_left(left_postings.select(*left.columns, "signature", "position", "term"), key),
-        as_right(right_postings.select(*right.columns, "signature", "position", "term"), key),
-        key,
-    )
     # A pair counts only at its first shared term. That needs no shuffle to drop repeats, and
     # leaves it no more terms to share than both records have from there on.
-    room = reaches(F.expr("least(size(left_terms) - left_position, size(right_terms) - right_position)"), min_similarity)
-    similar = filter_by_similarity(
-        candidates,
+    room = would_reach("least(size(left_terms) - left_position, size(right_terms) - right_position)", min_similarity)
+    return filter_by_similarity(
+        balanced_join(as_left(left, key), as_right(right, key), key),
         min_similarity,
         first=room if condition is None else condition & room,
         last=F.expr("get(array_intersect(left_terms, right_terms), 0) = term"),
     )
-    return similar.drop("term", "left_position", "right_position")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termgrid import limits
 from termgrid.session import shuffle_partitions
-from termgrid.storage.scratch import materialize_counted, materialize_observed
+from termgrid.storage.scratch import materialize, materialize_counted, materialize_observed
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int | None) -> DataFrame:
@@ -42,6 +42,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: s
     return salted_join(rows, table, key, hot_keys(table, key, uses, seen["most"]), how)
 
 
+def head_tail_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """Inner join with a ``table`` of one row per key, for keys as unevenly used as words.
+
+    The most used keys are broadcast, so most rows stay where they are and no hot key is ever
+    shuffled. Only if there are more keys is ``rows`` read a second time, to join the long tail.
+    """
+    table, count = materialize_counted(table)
+    if count <= limits.BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    head = materialize(table.orderBy(F.desc(uses), key).limit(limits.BROADCAST_ROWS))
+    tail = rows.join(F.broadcast(head.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(head), key).union(tail.join(table, key))
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Many-to-many inner join that spreads the keys with the most pairs over many tasks.
 
@@ -60,7 +74,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     )
     hot, hot_count = materialize_counted(_hottest(parts, key))
     if not hot_count:
-        return left.join(right, list(key))
+        return left.join(right.hint("merge"), list(key))
     # A fixed partition count keeps adaptive execution from packing the small tiles together again.
     left = _tiles(left, hot, key, "left").repartition(4 * tasks, *key, "_tile")
     right = _tiles(right, hot, key, "right").repartition(4 * tasks, *key, "_tile")

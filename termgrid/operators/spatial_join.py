@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from termgrid.functions.geometry import PLANE, pair_distance
 from termgrid.functions.sets import signature
 from termgrid.operators.grid import Replicate, block_by_cell
-from termgrid.operators.pairs import as_left, as_right, filter_by_distance, filter_by_similarity, with_distance
-from termgrid.operators.set_join import check_similarity, set_similarity_join
+from termgrid.operators.pairs import (
+    as_left,
+    as_right,
+    filter_by_distance,
+    filter_by_similarity,
+    union_sides,
+    with_distance,
+)
+from termgrid.operators.set_join import check_similarity, order_terms_by_sketch, prefix_join, prefix_terms
 from termgrid.operators.skew import balanced_join
 from termgrid.storage.scratch import materialize
 
@@ -38,17 +45,18 @@ def spatial_text_join(
     replicate: Replicate = "auto",
     axes: Sequence[str] = PLANE,
     condition: Column | None = None,
+    fold_repeats: bool = False,
 ) -> DataFrame:
     """Every pair of records that lie close together and have similar ``terms``, exactly once.
 
     Both bounds are inclusive, and a pair must share a term even if ``min_similarity`` is 0. The
     result has each side's columns, prefixed ``left_`` and ``right_``, then ``similarity`` and
-    ``distance``. ``condition`` is a further cheap test on these prefixed columns. On each side the
-    columns other than ``terms`` must tell the records apart.
+    ``distance``. ``condition`` is a further cheap test on these prefixed columns. A caller that will drop
+    repeated pairs anyway sets ``fold_repeats``, so that a crowd of identical rows is joined once.
 
     Where records are sparse, the grid alone leaves so few candidates that indexing their terms
     would cost more than comparing them. Crowded blocks are joined on their rarest terms instead,
-    with rarity counted inside the block, and any key that is still hot is split over many tasks.
+    and any term that is still hot within a block is split over many tasks.
     """
     check_distance(max_distance)
     check_similarity(min_similarity)
@@ -57,10 +65,13 @@ def spatial_text_join(
         near = condition & near
     left, right = left.withColumn("signature", signature()), right.withColumn("signature", signature())
     key, candidates, crowded = block_by_cell(left, right, max_distance, replicate, axes)
-    pairs = filter_by_similarity(candidates, min_similarity, near & F.expr("left_signature & right_signature != 0"))
+    pairs = filter_by_similarity(candidates, min_similarity, near)
     if crowded:
-        left, right = (materialize(side.drop("signature")) for side in crowded)
-        pairs = pairs.unionByName(set_similarity_join(left, right, min_similarity, key, near))
+        crowd = union_sides(*crowded)
+        crowd = materialize(crowd.withColumn("terms", F.sort_array("terms")).distinct() if fold_repeats else crowd)
+        prefixed = prefix_terms(materialize(order_terms_by_sketch(crowd)), min_similarity)
+        similar = prefix_join(prefixed, min_similarity, key, near)
+        pairs = pairs.union(similar.select(*pairs.columns))
     return with_distance(pairs, axes).drop(*key)
 
 

@@ -27,7 +27,9 @@ def anti_join_terms(rows: DataFrame, vocabulary: DataFrame, most_terms: int | No
 
 def semi_join_terms(rows: DataFrame, vocabulary: DataFrame, most_terms: int | None = None) -> DataFrame:
     """The rows whose ``term`` is in a vocabulary of at most ``most_terms`` terms."""
-    return rows.join(broadcast_if_small(vocabulary.select("term"), most_terms), "term", "left_semi")
+    # Terms are unique, so an inner join does it. Spark would push a semi join below an aggregation,
+    # and could then not share that aggregation with the branch that chose the vocabulary.
+    return rows.join(broadcast_if_small(vocabulary.select("term"), most_terms), "term")
 
 
 def doc_frequency(records: DataFrame, exclude: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.functions.numbers import as_decimal, as_double
+from termgrid.functions.numbers import MILLION, as_double, as_millionths
 from termgrid.operators.auctions import bid_standing, usable_bids, with_history
 from termgrid.operators.ordering import exact_medians, top_k_per_group
 from termgrid.sources.tables import read_table
@@ -38,8 +38,8 @@ def bid_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bids with an item type that were placed while their auction ran, with exact times."""
-    bids = read_table(spark, data_dir, "bids").withColumns({name: as_decimal(name) for name in ("bidtime", "dtl")})
+    """The bids with an item type that were placed while their auction ran; times are millionths of a day."""
+    bids = read_table(spark, data_dir, "bids").withColumns({name: as_millionths(name) for name in ("bidtime", "dtl")})
     return bids.where("itemtype != '' AND dtl > 0 AND bidtime BETWEEN 0 AND dtl")
 
 
@@ -48,17 +48,19 @@ def late_bidding_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["itemtype", "days"]
     histogram = materialize(
         _timed_bids(spark, data_dir)
-        .where("dtl % 1 = 0")
-        .groupBy("itemtype", F.expr("bigint(dtl) AS days"), F.expr(f"(dtl - bidtime) * {MINUTES_PER_DAY} AS minutes_left"))
+        .where(f"dtl % {MILLION} = 0")
+        .groupBy("itemtype", F.expr(f"dtl DIV {MILLION} AS days"), F.expr("dtl - bidtime AS time_left"))
         .agg(F.expr("count(*) AS bids"))
     )
     totals = histogram.groupBy(*group).agg(
         F.expr("sum(bids) AS bid_count"),
-        F.expr("sum(if(minutes_left <= 60, bids, 0)) AS last_hour_bids"),
-        F.expr("sum(if(minutes_left <= 1, bids, 0)) AS last_minute_bids"),
+        F.expr(f"sum(if(time_left * {MINUTES_PER_DAY} <= 60 * {MILLION}, bids, 0)) AS last_hour_bids"),
+        F.expr(f"sum(if(time_left * {MINUTES_PER_DAY} <= {MILLION}, bids, 0)) AS last_minute_bids"),
     )
-    return totals.join(exact_medians(histogram, group, "minutes_left", "bids"), group).selectExpr(
-        *totals.columns, "last_hour_bids / bid_count AS last_hour_share", "double(median) AS median_minutes_left"
+    return totals.join(exact_medians(histogram, group, "time_left", "bids"), group).selectExpr(
+        *totals.columns,
+        "last_hour_bids / bid_count AS last_hour_share",
+        f"median * {MINUTES_PER_DAY} / {MILLION} AS median_minutes_left",
     )
 
 
@@ -66,8 +68,8 @@ def auction_price_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item type, the mean share of its final high bid that an auction has reached by each tenth of its time."""
     tenths = range(1, 11)
     bids = _timed_bids(spark, data_dir).withColumn("bid", as_double("bid")).where("aucid != '' AND bid > 0")
-    # The first tenth that includes a bid is the ceiling of 10 * bidtime / dtl, taken in exact decimals.
-    placed = bids.withColumn("tenth", F.expr("(10 * bidtime + dtl - 0.000001) DIV dtl"))
+    # The first tenth that includes a bid is the ceiling of 10 * bidtime / dtl, taken in whole numbers.
+    placed = bids.withColumn("tenth", F.expr("(10 * bidtime + dtl - 1) DIV dtl"))
     highs = ", ".join(f"max(if(tenth <= {tenth}, bid, 0))" for tenth in tenths)
     return (
         placed.groupBy("itemtype", "aucid")

@@ -28,8 +28,7 @@ def term_similarity_join(spark: SparkSession, data_dir: str, min_similarity: flo
 
 def approx_term_similarity_join(spark: SparkSession, data_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Nearly all pairs of :func:`term_similarity_join` and no others, for when the exact join costs too much."""
-    left, right = (side.select("line_id", "terms") for side in directories(spark, data_dir))
-    return minhash_join(left, right, min_similarity).select(*PAIR, "similarity")
+    return minhash_join(*directories(spark, data_dir), min_similarity)
 
 
 def geo_self_join(spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5) -> DataFrame:

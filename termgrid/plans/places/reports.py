@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.operators.copies import PLACE, Folded
 from termgrid.operators.ordering import with_position
-from termgrid.operators.pairs import dedupe_pairs, format_pairs, split_sides, union_sides
-from termgrid.operators.set_join import check_similarity
-from termgrid.operators.spatial_join import check_distance, spatial_text_join
+from termgrid.operators.pairs import dedupe_pairs, format_pairs
+from termgrid.operators.spatial_join import spatial_text_join
 from termgrid.sources.places import directories, read_places
 from termgrid.storage.files import require_new
 from termgrid.storage.scratch import fresh_folder, materialize
@@ -15,11 +13,9 @@ from termgrid.storage.sinks import write_text_single, write_text_sorted
 
 
 def matches_by_id(left: DataFrame, right: DataFrame, id_column: str, max_distance: float, min_similarity: float) -> DataFrame:
-    """``left_id``, ``right_id``, ``distance`` and ``similarity`` of all matches; repeated lines count once."""
-    check_distance(max_distance)
-    check_similarity(min_similarity)
-    places = Folded(union_sides(left, right).withColumnRenamed(id_column, "id"), ["id", *PLACE]).distinct
-    pairs = spatial_text_join(*split_sides(places.drop("copies", "serial")), max_distance, min_similarity)
+    """``left_id``, ``right_id``, ``distance`` and ``similarity`` of all matches, each at least once."""
+    left, right = (side.selectExpr(f"{id_column} AS id", "x", "y", "terms") for side in (left, right))
+    pairs = spatial_text_join(left, right, max_distance, min_similarity, fold_repeats=True)
     return pairs.select("left_id", "right_id", "distance", "similarity")
 
 

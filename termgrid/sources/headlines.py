@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import term_set
-from termgrid.sources.tables import read_lines, read_table
+from termgrid.sources.tables import read_lines, read_table, use_all_cores
 
 HEADLINE_SCHEMA = "line_id bigint, year string, day date, terms array<string>"
 
@@ -44,7 +44,7 @@ def read_headlines(spark: SparkSession, path: str) -> DataFrame:
 
 def all_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of a data folder."""
-    return parse_headlines(read_table(spark, data_dir, "headline_lines").select("line_id", "line"))
+    return parse_headlines(use_all_cores(read_table(spark, data_dir, "headline_lines").select("line_id", "line")))
 
 
 def dated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

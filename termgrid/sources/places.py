@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import WHITE_SPACE, term_set
-from termgrid.sources.tables import read_lines, read_table
+from termgrid.sources.tables import read_lines, read_table, use_all_cores
 
 PLACE_SCHEMA = "line_id bigint, rec_id string, tag string, id_number bigint, x double, y double, terms array<string>"
 DIRECTORY_TABLES = {"A": "geo_a_lines", "B": "geo_b_lines"}
@@ -87,7 +87,7 @@ def directory_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def directory(spark: SparkSession, data_dir: str, side: str, *extra: str) -> DataFrame:
     """``line_id``, ``x``, ``y``, ``terms`` and the ``extra`` columns of the valid places of A or B."""
-    places = parse_places(read_table(spark, data_dir, DIRECTORY_TABLES[side]))
+    places = parse_places(use_all_cores(read_table(spark, data_dir, DIRECTORY_TABLES[side])))
     return places.select("line_id", *extra, "x", "y", "terms")
 
 

@@ -1,5 +1,7 @@
 """The standard tables of a data folder, and delivered text files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,29 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
 }
 
+# Sizes at which an input is worth several cores but may still be a single Parquet row group.
+UNSPLIT_BYTES = range(2 * 2**20, 128 * 2**20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a table, by its first column, if it is too small for Spark to split.
+
+    Splitting text into words costs several times as much as shuffling it. Large inputs, which are
+    read in parallel anyway, and tiny ones are left alone.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = table.inputFiles()
+    if len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) in UNSPLIT_BYTES:
+        return table.repartition(cores, table.columns[0])
+    return table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The same table as a stream that picks up files as they are added."""
     path = f"{data_dir}/{name}.parquet"

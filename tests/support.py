@@ -1,15 +1,72 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+import random
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from termgrid.plain_sql import statement
 from termgrid.sources.tables import SCHEMAS
+from termgrid.storage.files import Location
+
+
+class Place(NamedTuple):
+    line_id: int
+    x: float
+    y: float
+    terms: list[str]
+
+    def distance(self, other: "Place") -> float:
+        dx, dy = self.x - other.x, self.y - other.y
+        return math.sqrt(dx * dx + dy * dy)
+
+    def similarity(self, other: "Place") -> float:
+        return len(set(self.terms) & set(other.terms)) / (len({*self.terms, *other.terms}) or 1)
+
+
+def random_places(seed: int, size: int = 150) -> list[Place]:
+    """Places on a lattice, for exact ties: a pile at one point, a town, a countryside and a few far away."""
+    rng = random.Random(seed)
+    places = []
+    for line_id in rng.sample(range(-size, 3 * size), size):
+        reach = rng.choice([0, 0, 4, 4, 4, 30, 30, 30, 10**7])
+        terms = sorted({f"t{int(14 ** rng.random())}" for _ in range(rng.randint(0, 6))})
+        places.append(Place(line_id, float(rng.randint(-reach, reach)), float(rng.randint(-reach, reach)), terms))
+    return places
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+
+
+def place_frame(spark: SparkSession, places: Iterable[Place]) -> DataFrame:
+    return frame(spark, places, "line_id bigint, x double, y double, terms array<string>")
+
+
+def text_files(folder: Path) -> list[bytes]:
+    """The contents of a folder's part files, in name order."""
+    return [path.read_bytes() for path in sorted(folder.glob("part-*"))]
+
+
+def lowest_connected(edges: Iterable[tuple]) -> dict:
+    """Each node's lowest connected node, by merging sets."""
+    groups = {}
+    for one, other in edges:
+        merged = groups.get(one, {one}) | groups.get(other, {other})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
 
 
 def plain_result(data_dir: str, name: str, then: str = "SELECT * FROM result") -> pa.Table:
@@ -45,8 +102,22 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_plain_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    actual, expected = result.toArrow(), plain_result(data_dir, name)
+def assert_matches_plain_sql(actual: pa.Table, data_dir: str, name: str) -> None:
+    expected = plain_result(data_dir, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to die as a job would whose machine is lost right before its ``number``-th commit."""
+    publish, commits = Location.publish_text, count(1)
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        if next(commits) == number:
+            raise OSError("stopped by the test")
+        publish(location, text)
+
+    with patch.object(Location, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
