@@ -80,7 +80,9 @@ def _on_text_files(load: Callable, inputs: Sequence[str]) -> Callable:
     return job
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, result_path: str, settings: list[tuple[str, Any]]) -> None:
+def _run_query(
+    spark: SparkSession, name: str, data_dir: str, result_path: str, settings: list[tuple[str, Any]]
+) -> None:
     require_new(spark, result_path)
     write_table(all_queries()[name](spark, data_dir, **dict(settings)), result_path)
 

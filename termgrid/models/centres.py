@@ -28,7 +28,9 @@ def fit_centres(points: DataFrame, k: int, tolerance: float = 0.01, max_passes:
         means = [(cluster.mean_x, cluster.mean_y) for cluster in clusters]
         # Spare centres go to the farthest point of the costliest clusters.
         spare = [(cluster.far_x, cluster.far_y) for cluster in clusters if cluster.divisible][: k - len(clusters)]
-        gain = sum(cluster.size * math.dist(mean, centres[cluster.centre]) ** 2 for cluster, mean in zip(clusters, means))
+        gain = sum(
+            cluster.size * math.dist(mean, centres[cluster.centre]) ** 2 for cluster, mean in zip(clusters, means)
+        )
         if not spare and gain <= tolerance * sum(cluster.cost for cluster in clusters):
             return sorted(centres[cluster.centre] for cluster in clusters)
         centres = sorted({*means, *spare})
@@ -74,4 +76,5 @@ def _describe_clusters(points: DataFrame, centres: Sequence[Point]) -> list[Row]
         "max_by(x, square) AS far_x",
         "max_by(y, square) AS far_y",
     ]
-    return assign_centres(points, centres).withColumn("square", square).groupBy("centre").agg(*map(F.expr, summary)).collect()
+    assigned = assign_centres(points, centres).withColumn("square", square)
+    return assigned.groupBy("centre").agg(*map(F.expr, summary)).collect()

@@ -49,7 +49,9 @@ class NaiveBayes:
         key = [name for name in records.columns if name != "terms"]
         known = head_tail_lookup(explode_terms(with_total_term(records), *key), self.gains, "term", "uses")
         # An entry without a label rides along with each real term, to count the record's known terms.
-        entries = known.selectExpr(*key, "inline(array_append(gains, (string(NULL) AS label, double(term != '') AS gain)))")
+        entries = known.selectExpr(
+            *key, "inline(array_append(gains, (string(NULL) AS label, double(term != '') AS gain)))"
+        )
         sums = entries.groupBy(*key, "label").agg(F.expr("sum(gain) AS gain")).join(self.costs, "label", "left")
         return (
             sums.groupBy(*key)
@@ -58,7 +60,6 @@ class NaiveBayes:
                 F.expr("collect_list(struct(label, gain, cost)) FILTER (WHERE label IS NOT NULL) AS options"),
             )
             .withColumn("score", F.expr("array_max(transform(options, o -> o.gain - known * o.cost))"))
-            .selectExpr(
-                *key, f"array_min(filter(options, o -> o.gain - known * o.cost >= score - {TIE}).label) AS label", "score"
-            )
+            .withColumn("best", F.expr(f"filter(options, o -> o.gain - known * o.cost >= score - {TIE})"))
+            .selectExpr(*key, "array_min(best.label) AS label", "score")
         )

@@ -23,7 +23,9 @@ class ItemNeighbours:
     def fit(cls, history: DataFrame, anchors: int = 10, neighbours: int = 20) -> "ItemNeighbours":
         """Relate each user's ``anchors`` favourite items to all their items, which is linear in the history."""
         favourites = materialize(top_k_per_group(history, ["user"], [F.desc("weight"), "item"], anchors))
-        together = balanced_join(favourites.select("user", "item"), history.selectExpr("user", "item AS other"), ["user"])
+        together = balanced_join(
+            favourites.select("user", "item"), history.selectExpr("user", "item AS other"), ["user"]
+        )
         # An item occurs with itself for each of its users, which puts that count in its own list.
         counts = together.groupBy("item", "other").agg(F.expr("count(*) AS users"))
         closest = top_k_per_group(counts, ["item"], [F.desc("users"), "other"], neighbours + 1)
@@ -33,10 +35,13 @@ class ItemNeighbours:
 
     def recommend(self, history: DataFrame, k: int) -> DataFrame:
         """``user``, ``rank`` and ``item``: the ``k`` best items that each user does not have yet."""
-        related = history.join(self.neighbours, "item").selectExpr("user", "other AS item", "weight * affinity AS score")
+        related = history.join(self.neighbours, "item").selectExpr(
+            "user", "other AS item", "weight * affinity AS score"
+        )
         # A user with n items lacks at least k of the n + k most popular, which fill any places left.
         sizes = history.groupBy("user").agg(F.expr("count(*) AS items"))
-        fillers = sizes.selectExpr("user", f"explode(sequence(1, items + {k})) AS popularity").join(self.popular, "popularity")
+        places = sizes.selectExpr("user", f"explode(sequence(1, items + {k})) AS popularity")
+        fillers = places.join(self.popular, "popularity")
         scores = (
             related.union(fillers.selectExpr("user", "item", "1e-6 / popularity"))
             .groupBy("user", "item")

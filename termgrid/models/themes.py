@@ -24,7 +24,9 @@ class ThemeModel:
     counts: np.ndarray
 
     @classmethod
-    def fit(cls, records: DataFrame, vocabulary: Vocabulary, record_count: int, themes: int, passes: int = 4) -> "ThemeModel":
+    def fit(
+        cls, records: DataFrame, vocabulary: Vocabulary, record_count: int, themes: int, passes: int = 4
+    ) -> "ThemeModel":
         """Fit on a vocabulary of at least one term. Starting from groups of related words saves most passes."""
         vectors = context_vectors(records, vocabulary, record_count, dimensions=themes + 8)
         model = cls(vocabulary, _seed_themes(vectors, vocabulary.doc_freq, themes))

@@ -69,7 +69,9 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
     node = ["is_first", "member"]
     degrees = ends.groupBy(*node).agg(F.expr("count(*) AS degree"))
     for passes in count_up():
-        degrees, seen = materialize_observed(degrees, weak=F.count_if(F.col("degree") < min_degree), most=F.max("degree"))
+        degrees, seen = materialize_observed(
+            degrees, weak=F.count_if(F.col("degree") < min_degree), most=F.max("degree")
+        )
         if not seen["weak"]:
             return degrees.selectExpr(f"if(is_first, '{first}', '{second}') AS kind", "member", "degree")
         if not passes:
@@ -82,16 +84,20 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
             staying = degrees.join(dropped, node, "left_anti")
         losses = salted_join(ends, dropped, node, hot).selectExpr("NOT is_first", "other", "-1L")
         # Only a member that stays has a positive row; losses of those that left earlier are ignored.
-        totals = staying.union(losses).groupBy(*node).agg(F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree"))
+        totals = staying.union(losses).groupBy(*node).agg(
+            F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree")
+        )
         degrees = totals.where("before > 0").drop("before")
 
 
 def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: DataFrame | None) -> DataFrame:
     """The weak members, and all that hang on them through members without a link to spare."""
     node = ["is_first", "member"]
-    fragile = materialize(degrees.where(F.col("degree") <= min_degree).withColumn("node", F.monotonically_increasing_id()))
-    reached = salted_join(ends, fragile, node, hot).selectExpr("NOT is_first AS is_first", "other AS member", "node AS origin")
+    fragile = degrees.where(F.col("degree") <= min_degree)
+    fragile = materialize(fragile.withColumn("node", F.monotonically_increasing_id()))
+    reached = salted_join(ends, fragile, node, hot).selectExpr("NOT is_first", "other", "node").toDF(*node, "origin")
     links = salted_join(reached, fragile, node, hot).select("origin", "node").union(fragile.select("node", "node"))
-    chains = fragile.join(connected_components(links), "node")
-    doomed = chains.groupBy("component").agg(F.expr("min(degree) AS weakest"), F.expr("count(*) AS size"))
-    return materialize(salted_lookup(chains, doomed.where(F.col("weakest") < min_degree), ["component"], "size").select(*node))
+    members = fragile.join(connected_components(links), "node")
+    chains = members.groupBy("component").agg(F.expr("min(degree) AS weakest"), F.expr("count(*) AS size"))
+    doomed = salted_lookup(members, chains.where(F.col("weakest") < min_degree), ["component"], "size")
+    return materialize(doomed.select(*node))

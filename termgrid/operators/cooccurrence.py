@@ -55,8 +55,9 @@ def frequent_sets(baskets: DataFrame, min_support: int, max_size: int) -> DataFr
         siblings = held.groupBy("serial", "copies", "stem").agg(
             F.expr("sort_array(collect_list(struct(term, set_id))) AS sets")
         )
+        siblings = siblings.where("size(sets) > 1").selectExpr("serial", "copies", "sets.term AS ends", "sets.set_id")
         proposed = (
-            materialize(siblings.where("size(sets) > 1").selectExpr("serial", "copies", "sets.term AS ends", "sets.set_id"))
+            materialize(siblings)
             .selectExpr("serial", "copies", "ends", "posexplode(set_id) AS (position, stem)")
             .selectExpr("serial", "copies", "stem", "explode(slice(ends, position + 2, size(ends))) AS term")
         )
@@ -78,12 +79,12 @@ def term_pagerank(baskets: DataFrame, iterations: int, damping: float = 0.85) ->
     count = seen["rows"] or 1
     postings = salted_join(linked, terms, ["term"], hot_keys(terms, ["term"], "uses", seen["most"]))
     # While the scores are small enough to broadcast, this layout spares every iteration a shuffle and a sort.
-    postings = postings.select("serial", "copies", "term_id").repartition("serial").sortWithinPartitions("serial").persist()
+    postings = postings.select("serial", "copies", "term_id").repartition("serial").sortWithinPartitions("serial")
     hot = hot_keys(terms, ["term_id"], "uses", seen["most"])
     received = F.col("copies") * (F.sum("sent").over(Window.partitionBy("serial")) - F.col("sent"))
     new_score = ((1 - damping) / count + damping * F.sum("received")).alias("score")
     try:
-        postings.count()
+        postings.persist().count()
         scores = terms.select("term_id", "strength", F.lit(1 / count).alias("score"))
         for _ in range(iterations):
             senders = broadcast_if_small(scores.selectExpr("term_id", "strength", "score / strength AS sent"), count)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators.terms import doc_frequency, explode_terms, with_total_term
+from termgrid.session import shuffle_partitions
 from termgrid.storage.scratch import materialize_observed
 
 # Spark's frequent-items sketch overcounts by at most this factor times (items fed / items tracked).
@@ -22,10 +23,19 @@ def heavy_terms(records: DataFrame, share: float, mean_terms: float = 12.0) -> D
     tracked = math.ceil(SKETCH_ERROR * (mean_terms + 1) / (share / 4))
     if tracked > MAX_TRACKED:
         return doc_frequency(records).where(F.col("doc_freq") >= share * records.count())
-    summary = explode_terms(with_total_term(records)).selectExpr(
-        "count_if(term = '') AS records",
-        "count_if(term != '') AS postings",
-        f"approx_top_k(term, {math.ceil(2 * (mean_terms + 1) / share)}, {tracked}) AS leaders",
+    # Sketches are merged in two steps, so that no task has to take in one from every input partition.
+    mergers = math.isqrt(shuffle_partitions(records.sparkSession))
+    postings = explode_terms(with_total_term(records), (F.spark_partition_id() % mergers).alias("merger"))
+    sketches = postings.groupBy("merger").agg(
+        F.expr("count_if(term = '') AS records"),
+        F.expr("count_if(term != '') AS postings"),
+        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
+    )
+    most_leaders = math.ceil(2 * (mean_terms + 1) / share)
+    summary = sketches.agg(
+        F.expr("sum(records) AS records"),
+        F.expr("sum(postings) AS postings"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leaders}) AS leaders"),
     )
     summary, seen = materialize_observed(summary, mean=F.expr("coalesce(max(try_divide(postings, records)), 0)"))
     if seen["mean"] > mean_terms:

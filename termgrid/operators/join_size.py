@@ -44,7 +44,8 @@ def estimate_join_size(
 
 
 def _folded(records: DataFrame) -> DataFrame:
-    return materialize(records.groupBy(*PLACE).agg(F.expr("sum(weight) AS weight")).withColumn("signature", signature()))
+    places = records.groupBy(*PLACE).agg(F.expr("sum(weight) AS weight"))
+    return materialize(places.withColumn("signature", signature()))
 
 
 def _weighted_sample(left: DataFrame, right: DataFrame, radius: float, sample_size: int) -> DataFrame:

@@ -56,19 +56,18 @@ def _contenders_in_crowds(crowd: DataFrame, block: list[str], radius: float, k:
     """The scored answers that are at least as good as the k-th best of a small trial."""
     crowd = order_terms_by_sketch(materialize(crowd.where("signature != 0")))
     # Records that follow each other in this order share a term, lie close, or failing that share more.
-    likeness = [*block, F.element_at("terms", -1), cell_number(F.col("x"), radius / 16), "y", F.reverse("terms"), "line_id"]
-    crowd = with_position(crowd, likeness, "seat")
+    likeness = [F.element_at("terms", -1), cell_number(F.col("x"), radius / 16), "y", F.reverse("terms")]
+    crowd = with_position(crowd, [*block, *likeness, "side", "line_id"], "seat")
+    near = pair_distance() <= radius
 
     trial = [*block, "trial"]
     searches, places = split_sides(crowd.withColumn("trial", F.expr(f"seat DIV {max(TRIAL_SIZE, 8 * k)}")))
-    tried = filter_by_similarity(as_left(searches, trial).join(as_right(places, trial), trial), 0, pair_distance() <= radius)
+    tried = filter_by_similarity(as_left(searches, trial).join(as_right(places, trial), trial), 0, near)
     # The allowance lets through the answers that tie with the bar.
     bars = _best(_scored(tried, radius), k).where(F.col("rank") == k).selectExpr(
         "'A' AS side", "line_id", "2 * (score - 2e-9) - 1 AS needed"
     )
 
     crowd = materialize(crowd.drop("seat").join(bars, ["side", "line_id"], "left").fillna(-1.0, ["needed"]))
-    contenders = prefix_join(
-        prefix_terms(crowd, F.col("needed")), F.col("left_needed") + pair_distance() / radius, block, pair_distance() <= radius
-    )
-    return _scored(contenders, radius)
+    needed_at_distance = F.col("left_needed") + pair_distance() / radius
+    return _scored(prefix_join(prefix_terms(crowd, F.col("needed")), needed_at_distance, block, near), radius)

@@ -76,13 +76,10 @@ def _mutual_best(edges: DataFrame) -> DataFrame:
     """The heads of the groups that are each other's first choice."""
     ends = from_both_ends(edges, ["group_id"], "left_head", "right_head", "distance", "similarity")
     first = F.expr("min(struct(-similarity AS rank, distance, left_head, right_head, similarity)) AS choice")
-    votes = ends.groupBy(*GROUP).agg(first).select("choice.*")
-    return (
-        votes.groupBy(F.expr("left_head AS left_line_id"), F.expr("right_head AS right_line_id"), "distance", "similarity")
-        .count()
-        .where("count = 2")
-        .drop("count")
+    votes = ends.groupBy(*GROUP).agg(first).selectExpr(
+        "choice.left_head AS left_line_id", "choice.right_head AS right_line_id", "choice.distance", "choice.similarity"
     )
+    return votes.groupBy(*votes.columns).count().where("count = 2").drop("count")
 
 
 def _served_in_bulk(edges: DataFrame, free: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recal
     bands = ", ".join(band(number) for number in range(band_count(min_similarity, recall)))
     records = materialize(union_sides(left, right).select("side", "line_id", "terms", signature().alias("signature")))
     coded = explode_terms(records, "side", "line_id", "signature").withColumn("code", F.xxhash64("term"))
-    sketches = coded.groupBy("side", "line_id", "signature").agg(F.expr("count(*) AS size"), F.expr(f"array({bands}) AS bands"))
+    sketches = coded.groupBy("side", "line_id", "signature").agg(
+        F.expr("count(*) AS size"), F.expr(f"array({bands}) AS bands")
+    )
     postings = split_sides(materialize(sketches).withColumn("band", F.explode("bands")).drop("bands"))
     # Similar sets differ in few terms, and so in few bits of their signatures.
     most_different = F.expr("left_size + right_size") * (1 - min_similarity) / (1 + min_similarity) + 1e-6

@@ -41,7 +41,7 @@ def k_nearest(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     searches, seen = materialize_observed(searches, levels=F.collect_set("level"))
 
     size = F.pow(float(LEVEL_STEP), "level")
-    key = ["level", *CELL]
+    key = [*CELL, "level"]
     targets = split_sides(points)[1].withColumn("level", F.explode(F.lit(list(seen["levels"])).cast("array<bigint>")))
     candidates = balanced_join(
         as_left(reached_cells(searches, size, F.col("radius")), key), as_right(grid_cells(targets, size), key), key

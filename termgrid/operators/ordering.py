@@ -64,7 +64,7 @@ def with_running_totals(
     """
     totals = {name: (F.sum, value) for name, value in (sums or {}).items()}
     totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    part = ["_range", *group]
+    part = [*group, "_range"]
     ranges = materialize(df.repartitionByRange(*group, *order_by).withColumn("_range", F.spark_partition_id()))
 
     earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,7 +88,7 @@ def exact_medians(histogram: DataFrame, group: Sequence[str], value: str, count:
     """Each group's ``median``, the mean of the middle two for an even size, from a ``count`` per ``value``."""
     sizes = histogram.groupBy(*group).agg(F.sum(count).alias("_size"))
     placed = with_running_totals(histogram, group, [value], {"_before": F.col(count)})
-    middle = salted_lookup(placed, sizes, group, "_size").where(f"_size BETWEEN 2 * _before AND 2 * (_before + {count})")
+    middle = salted_lookup(placed, sizes, group, "_size").where(f"_size - 2 * _before BETWEEN 0 AND 2 * {count}")
     return middle.groupBy(*group).agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
 
 

@@ -19,7 +19,8 @@ def terms_in_reach(points: DataFrame, records: DataFrame, radius: float, within:
     """
     check_distance(radius)
     own = [name if name in within else f"left_{name} AS {name}" for name in points.columns]
-    key, pairs, crowded = block_by_cell(points, records.select(*within, "x", "y", "terms"), radius, "right", within=within)
+    records = records.select(*within, "x", "y", "terms")
+    key, pairs, crowded = block_by_cell(points, records, radius, "right", within=within)
     found = filter_by_distance(pairs, radius).selectExpr(*own, "explode(right_terms) AS term")
     if crowded:
         for hits in _hits_in_crowds(*crowded, key, radius):

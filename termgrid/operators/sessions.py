@@ -29,11 +29,9 @@ def sessions(activity: DataFrame, pause_minutes: int) -> DataFrame:
         F.expr("min(first_at) AS opens"), F.expr("max(last_at) AS closes"), F.expr("count(*) AS uses")
     )
     in_order = Window.partitionBy("bidder").orderBy("slot")
+    opening = F.expr(f"if(opens <= previous + INTERVAL {pause_minutes} MINUTES, NULL, opens)")
     starts = slots.withColumn("previous", F.lag("closes").over(in_order)).select(
-        "bidder",
-        "slot",
-        "uses",
-        F.expr(f"max(if(opens <= previous + INTERVAL {pause_minutes} MINUTES, NULL, opens))").over(in_order).alias("session_start"),
+        "bidder", "slot", "uses", F.max(opening).over(in_order).alias("session_start")
     )
     return salted_lookup(activity, starts, ["bidder", "slot"], "uses").groupBy("bidder", "session_start").agg(
         F.expr("max(last_at) AS session_end"),

@@ -57,7 +57,8 @@ def order_terms_by_sketch(records: DataFrame) -> DataFrame:
     levels = np.zeros(SKETCH_BUCKETS, np.uint8)
     levels[counts["bucket"].to_numpy()] = 4 * np.log2(counts["count"].to_numpy())
     level = f"substring(X'{levels.tobytes().hex()}', ({bucket}) + 1, 1)"
-    return records.withColumn("terms", F.expr(f"sort_array(transform(terms, term -> ({level} AS level, term AS term))).term"))
+    levelled = f"transform(terms, term -> ({level} AS level, term AS term))"
+    return records.withColumn("terms", F.expr(f"sort_array({levelled}).term"))
 
 
 def prefix_terms(ordered: DataFrame, min_similarity: Column | float) -> DataFrame:
@@ -109,11 +110,11 @@ def prefix_join(
 
     Only records that agree in ``within`` and meet the cheap ``condition`` pair.
     """
-    postings = prefixed.selectExpr("*", "posexplode(prefix) AS (position, term)").drop("prefix", "prefix_len")
+    postings = prefixed.selectExpr("*", "posexplode_outer(prefix) AS (position, term)").drop("prefix", "prefix_len")
     if "unshared" in prefixed.columns:
         postings = postings.where("position >= unshared").drop("unshared")
     left, right = split_sides(postings)
-    key = [*within, "term"]
+    key = ["term", *within]
     # A pair counts only at its first shared term. That needs no shuffle to drop repeats, and
     # leaves it no more terms to share than both records have from there on.
     room = would_reach("least(size(left_terms) - left_position, size(right_terms) - right_position)", min_similarity)

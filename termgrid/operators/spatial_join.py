@@ -69,7 +69,7 @@ def spatial_text_join(
     if crowded:
         crowd = union_sides(*crowded)
         crowd = materialize(crowd.withColumn("terms", F.sort_array("terms")).distinct() if fold_repeats else crowd)
-        prefixed = prefix_terms(materialize(order_terms_by_sketch(crowd)), min_similarity)
+        prefixed = prefix_terms(order_terms_by_sketch(crowd), min_similarity)
         similar = prefix_join(prefixed, min_similarity, key, near)
         pairs = pairs.union(similar.select(*pairs.columns))
     return with_distance(pairs, axes).drop(*key)

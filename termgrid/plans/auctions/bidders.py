@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from termgrid.operators.auctions import bid_standing, usable_bids
 from termgrid.operators.bipartite import bipartite_core, overlapping_owners
+from termgrid.operators.components import connected_components
 from termgrid.operators.ordering import ordered_pairs
+from termgrid.operators.skew import salted_lookup
 from termgrid.sources.tables import read_table
 from termgrid.storage.scratch import materialize
 
@@ -15,7 +17,8 @@ SKETCH_BITS = 16
 
 def _participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bidder and auction they bid in."""
-    return read_table(spark, data_dir, "bids").where("aucid != '' AND bidder != ''").select("bidder", "aucid").distinct()
+    bids = read_table(spark, data_dir, "bids").where("aucid != '' AND bidder != ''")
+    return bids.select("bidder", "aucid").distinct()
 
 
 def bidder_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,28 @@ def bidder_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(wins, "bidder", "left").join(favourites, "bidder", "left").fillna(0, ["win_count", "won_total"])
 
 
-def bidder_overlap_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.5) -> DataFrame:
+def bidder_overlap_pairs(
+    spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
     """Pairs of accounts that keep bidding in the same auctions, a sign of collusion."""
     pairs = overlapping_owners(_participation(spark, data_dir), min_shared, min_similarity)
     return pairs.toDF("bidder_a", "bidder_b", "shared_auctions", "similarity")
 
 
+def bidder_rings(spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.5) -> DataFrame:
+    """Rings of accounts that any chain of :func:`bidder_overlap_pairs` links: one case each to look into.
+
+    One row per account in a ring, with the ``ring``, named by its least account, and the ring's size.
+    """
+    pairs = materialize(bidder_overlap_pairs(spark, data_dir, min_shared, min_similarity))
+    accounts = pairs.selectExpr("explode(array(bidder_a, bidder_b)) AS bidder").distinct()
+    accounts = materialize(accounts.withColumn("node", F.monotonically_increasing_id()))
+    links = pairs.join(accounts.toDF("bidder_a", "a"), "bidder_a").join(accounts.toDF("bidder_b", "b"), "bidder_b")
+    members = accounts.join(connected_components(links.select("a", "b")), "node")
+    rings = members.groupBy("component").agg(F.expr("min(bidder) AS ring"), F.expr("count(*) AS ring_size"))
+    return salted_lookup(members, rings, ["component"], "ring_size").select("bidder", "ring", "ring_size")
+
+
 def bidder_auction_core(spark: SparkSession, data_dir: str, min_degree: int = 3) -> DataFrame:
     """The market's active core: regular bidders, and the auctions in which they compete with each other."""
     return bipartite_core(_participation(spark, data_dir).toDF("bidder", "auction"), min_degree)

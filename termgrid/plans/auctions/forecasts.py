@@ -42,7 +42,8 @@ def bid_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bid of a held-out auction, the chance at the time it was placed that it stays the highest."""
     key = ["aucid", "bidder", "bidtime", "bid"]
     listing = (F.expr("max(itemtype) AS itemtype"), F.expr("max(openbid) AS openbid"), F.expr("max(dtl) AS dtl"))
-    bids = materialize(with_history(usable_bids(read_table(spark, data_dir, "bids"), "openbid", "dtl").groupBy(*key).agg(*listing)))
+    distinct = usable_bids(read_table(spark, data_dir, "bids"), "openbid", "dtl").groupBy(*key).agg(*listing)
+    bids = materialize(with_history(distinct))
     highs = bids.groupBy("aucid").agg(F.expr("max(bid) AS final_high"), F.expr("count(*) AS bids"))
     bids = salted_lookup(bids, highs, ["aucid"], "bids").selectExpr(*bids.columns, "bid = final_high AS is_highest")
     model = BidWinModel.fit(bids.where(f"NOT {HELD_OUT}"))

@@ -46,7 +46,9 @@ def bids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"if({mixed}, sum(copies), 0) AS mixed_itemtype"),
     )
     findings = (
-        f"('{rule}' AS rule, coalesce(sum({rule}), 0) AS row_count, count_if({rule} > 0 AND aucid != '') AS auction_count)"
+        f"""('{rule}' AS rule,
+             coalesce(sum({rule}), 0) AS row_count,
+             count_if({rule} > 0 AND aucid != '') AS auction_count)"""
         for rule in (*broken, "mixed_itemtype")
     )
     return auctions.selectExpr(f"array({', '.join(findings)}) AS findings").selectExpr("inline(findings)")
@@ -64,7 +66,9 @@ def merge_bids(table: KeyedTable, bids: DataFrame, delivery: str) -> None:
     table.merge(rows.groupBy("aucid").agg(*combine), delivery, combine)
 
 
-def auction_counts_merge(spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "log") -> DataFrame:
+def auction_counts_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "log"
+) -> DataFrame:
     """Store a summary of the archive's auctions, merge the bid log into it, and say what changed."""
     table = auction_table(spark, output or fresh_folder(spark, "auction-counts"))
     merge_bids(table, read_table(spark, data_dir, "bids"), "archive")

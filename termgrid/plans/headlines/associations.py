@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termgrid.operators.cooccurrence import companion_terms, frequent_sets, term_pagerank
 from termgrid.operators.copies import Folded
+from termgrid.operators.skew import broadcast_if_small
 from termgrid.operators.terms import explode_terms, remove_terms, select_stopwords, select_topics
 from termgrid.sources.headlines import all_headlines
 from termgrid.storage.scratch import materialize
@@ -34,13 +35,13 @@ def topic_companion_terms(
 ) -> DataFrame:
     """For each topic term, the words that most often share a headline with it, and how exclusively."""
     baskets, frequencies, _ = _corpus(spark, data_dir, n_stop)
-    return (
-        companion_terms(baskets, select_topics(frequencies, n_stop, n_topics), n_topics, k)
-        .join(frequencies.toDF("companion", "companion_freq"), "companion")
-        .join(frequencies.toDF("topic", "topic_freq"), "topic")
-        .selectExpr(
-            "topic", "rank", "companion", "together", "together / (topic_freq + companion_freq - together) AS similarity"
-        )
+    topics = materialize(select_topics(frequencies, n_stop, n_topics))
+    companions = companion_terms(baskets, topics, n_topics, k).join(
+        broadcast_if_small(topics.selectExpr("term AS topic", "doc_freq AS topic_freq"), n_topics), "topic"
+    )
+    sized = frequencies.toDF("companion", "doc_freq").join(broadcast_if_small(companions, n_topics * k), "companion")
+    return sized.selectExpr(
+        "topic", "rank", "companion", "together", "together / (topic_freq + doc_freq - together) AS similarity"
     )
 
 

@@ -23,7 +23,7 @@ def approx_vocabulary_per_period(spark: SparkSession, data_dir: str, output: str
     )
     return (
         write_table(months, output or fresh_folder(spark, "vocabulary-sketches"))
-        .withColumn("period", F.expr("explode(array(left(string(month_start), 7), left(string(month_start), 4), 'all'))"))
+        .withColumn("period", F.expr("explode(array(left(month_start, 7), left(month_start, 4), 'all'))"))
         .groupBy("period")
         .agg(
             F.expr("sum(headline_count) AS headline_count"),

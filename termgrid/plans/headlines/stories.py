@@ -32,7 +32,9 @@ def story_threads(spark: SparkSession, data_dir: str, max_days: int = 3, min_sim
     return (
         headlines.join(threads, "line_id", "left")
         .where("component IS NOT NULL OR copies > 1")
-        .selectExpr("coalesce(component, line_id) AS thread_id", "day", "copies", "posexplode(terms) AS (position, term)")
+        .selectExpr(
+            "coalesce(component, line_id) AS thread_id", "day", "copies", "posexplode(terms) AS (position, term)"
+        )
         .groupBy("thread_id")
         .agg(
             F.expr("sum(if(position = 0, copies, 0)) AS headline_count"),

@@ -62,9 +62,8 @@ def term_bursts(spark: SparkSession, data_dir: str, min_count: int = 5, min_lift
         .join(F.broadcast(months), "month_start")
         .withColumn("mass", F.expr("CAST(doc_freq AS decimal(18)) * CAST(month_headlines AS decimal(18))"))
         .where(f"CAST(term_count AS decimal(18)) * {headlines} >= {min_lift} * mass")
-        .selectExpr(
-            "month_start", "term", "term_count", f"double(mass) / {headlines} AS expected", "term_count / expected AS lift"
-        )
+        .withColumn("expected", F.expr(f"double(mass) / {headlines}"))
+        .selectExpr("month_start", "term", "term_count", "expected", "term_count / expected AS lift")
     )
 
 

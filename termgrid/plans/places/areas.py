@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid.functions.text import sorted_text
 from termgrid.models.centres import assign_centres, fit_centres
 from termgrid.operators.copies import PLACE, Folded
 from termgrid.operators.density import density_clusters
@@ -23,6 +24,20 @@ def area_topic_terms(
     return topic_terms(places, ["area_x", "area_y"], n_stop, n_topics, k)
 
 
+def place_chains(spark: SparkSession, data_dir: str, area_size: float = 5000.0, min_areas: int = 3) -> DataFrame:
+    """Chains: the term sets that places of either directory carry, word for word, in several map areas.
+
+    A chain of n branches is one row here, where a similarity join would list n squared pairs.
+    """
+    places = grid_cells(union_sides(*directories(spark, data_dir)), area_size, name="area")
+    chains = places.groupBy(sorted_text("terms").alias("terms")).agg(
+        F.expr("count(DISTINCT area_x, area_y) AS area_count"),
+        F.expr("count_if(side = 'A') AS a_count"),
+        F.expr("count_if(side = 'B') AS b_count"),
+    )
+    return chains.where(F.expr("if(terms = '', 0, area_count)") >= max(min_areas, 1))
+
+
 def term_colocation(spark: SparkSession, data_dir: str, radius: float = 100.0, common_pct: int = 1) -> DataFrame:
     """For each two common terms, how many A places with the first have a B place with the second nearby."""
     places = Folded(union_sides(*directories(spark, data_dir)), PLACE)
@@ -42,7 +57,9 @@ def term_colocation(spark: SparkSession, data_dir: str, radius: float = 100.0, c
     )
 
 
-def geo_density_clusters(spark: SparkSession, data_dir: str, radius: float = 100.0, min_neighbours: int = 5) -> DataFrame:
+def geo_density_clusters(
+    spark: SparkSession, data_dir: str, radius: float = 100.0, min_neighbours: int = 5
+) -> DataFrame:
     """The built-up areas of directory B: dense clusters of any shape, and the isolated places between them."""
     return density_clusters(directory(spark, data_dir, "B"), radius, min_neighbours)
 

@@ -66,11 +66,15 @@ def join_side_volumes(spark: SparkSession, data_dir: str, min_similarity: float
     return prefix_volume(*directories(spark, data_dir), min_similarity)
 
 
-def candidate_pairs(spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5) -> DataFrame:
+def candidate_pairs(
+    spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5
+) -> DataFrame:
     """The pairs in adjacent cells that share a prefix term, and why each matches or does not."""
     places = grid_cells(_prefixed_places(spark, data_dir, min_similarity, "x", "y"), max_distance)
     cells = (f"double({name}) AS {name}" for name in CELL)
-    places = materialize(places.selectExpr("side", "line_id", "x", "y", *cells, "terms AS all_terms", "prefix AS terms"))
+    places = materialize(
+        places.selectExpr("side", "line_id", "x", "y", *cells, "terms AS all_terms", "prefix AS terms")
+    )
     # This is itself a close-and-similar join: adjacent cells lie less than 1.5 apart, and any overlap will do.
     adjacent = spatial_text_join(*split_sides(places), 1.5, 0.0, axes=CELL)
     pairs = adjacent.withColumns(

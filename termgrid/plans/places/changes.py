@@ -50,7 +50,8 @@ class StoredDirectory:
         last = top_k_per_group(parse_places(changes.where(is_change())), ["rec_id"], order, 1).selectExpr(
             "*", "'change' AS origin", "change_id AS source_id", "change_kind = 'delete' AS deleted"
         )
-        stored = self.table.read().where("origin = 'change'").selectExpr("rec_id", "struct(changed_at, source_id) AS stored")
+        applied = self.table.read().where("origin = 'change'")
+        stored = applied.selectExpr("rec_id", "struct(changed_at, source_id) AS stored")
         newer = last.join(stored, "rec_id", "left").where("stored IS NULL OR stored < struct(changed_at, source_id)")
         return materialize(newer.select(*self.table.columns))
 
@@ -64,9 +65,11 @@ class StoredDirectory:
 class StoredMatches:
     """The greatest similarity per pair of ids between a fixed left directory and a right one under edit."""
 
+    SCHEMA = "left_id string, right_id string, similarity double"
+
     def __init__(self, left: DataFrame, path: str, max_distance: float, min_similarity: float):
         spark = left.sparkSession
-        self.table = KeyedTable(spark, f"{path}/matches", "left_id string, right_id string, similarity double", ["right_id"])
+        self.table = KeyedTable(spark, f"{path}/matches", self.SCHEMA, ["right_id"])
         self._left = left
         self._thresholds = max_distance, min_similarity
         self._applied = StoredDirectory(spark, path)
@@ -83,9 +86,8 @@ class StoredMatches:
         pending = self._applied.pending(changes)
         upserts = pending.where("NOT deleted").selectExpr("source_id AS line_id", "rec_id", "x", "y", "terms")
         matches = self._match(near_any(self._left, upserts, self._thresholds[0]), upserts)
-        rows = matches.unionByName(pending.selectExpr("rec_id AS right_id"), allowMissingColumns=True)
         # The changes are recorded last, so a job that stopped in between finds them pending again.
-        self.table.upsert(rows, delivery, remove_if=F.col("left_id").isNull())
+        self.table.replace(matches, delivery, keys=pending.selectExpr("rec_id AS right_id"))
         self._applied.table.upsert(pending, delivery)
 
     def _match(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ class StoredMatches:
         return matches.groupBy("left_id", "right_id").agg(F.expr("max(similarity) AS similarity"))
 
 
-def geo_changes_upsert(spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "changes") -> DataFrame:
+def geo_changes_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "changes"
+) -> DataFrame:
     """Store directory B, apply the change feed to it, and return the final directory."""
     stored = StoredDirectory(spark, output or fresh_folder(spark, "directory"))
     stored.load(directory(spark, data_dir, "B", "rec_id"))
@@ -119,7 +123,9 @@ def matches_refresh(
     return before.join(after, ["left_id", "right_id"], "full").selectExpr(
         "left_id",
         "right_id",
-        "CASE WHEN old_similarity IS NULL THEN 'added' WHEN new_similarity IS NULL THEN 'removed' ELSE 'kept' END AS state",
+        """CASE WHEN old_similarity IS NULL THEN 'added'
+                WHEN new_similarity IS NULL THEN 'removed'
+                ELSE 'kept' END AS state""",
         "old_similarity",
         "new_similarity",
     )

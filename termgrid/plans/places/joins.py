@@ -31,7 +31,9 @@ def approx_term_similarity_join(spark: SparkSession, data_dir: str, min_similari
     return minhash_join(*directories(spark, data_dir), min_similarity)
 
 
-def geo_self_join(spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5) -> DataFrame:
+def geo_self_join(
+    spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5
+) -> DataFrame:
     """Places that directory B lists more than once: close together and with similar terms."""
     pairs = spatial_text_self_join(directory(spark, data_dir, "B", "rec_id"), max_distance, min_similarity)
     return pairs.selectExpr(*PAIR, "distance", "similarity", "left_rec_id = right_rec_id AS same_id")

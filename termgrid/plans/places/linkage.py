@@ -7,18 +7,22 @@ never multiply each other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termgrid.functions.text import sorted_text
 from termgrid.operators.components import connected_components
 from termgrid.operators.copies import PLACE, Folded
 from termgrid.operators.matching import greedy_matching
 from termgrid.operators.pairs import from_both_ends, split_sides, union_sides
 from termgrid.operators.proximity import terms_in_reach
-from termgrid.operators.skew import salted_lookup
+from termgrid.operators.skew import hot_keys, salted_join, salted_lookup
 from termgrid.operators.spatial_join import spatial_text_join
+from termgrid.operators.terms import explode_terms
 from termgrid.sources.places import directories
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import materialize, materialize_observed
 
 
-def _match_places(spark: SparkSession, data_dir: str, max_distance: float, min_similarity: float) -> tuple[Folded, DataFrame]:
+def _match_places(
+    spark: SparkSession, data_dir: str, max_distance: float, min_similarity: float
+) -> tuple[Folded, DataFrame]:
     """The distinct places of both directories, and the matches between them."""
     places = Folded(union_sides(*directories(spark, data_dir, "rec_id")), PLACE)
     return places, spatial_text_join(*split_sides(places.distinct), max_distance, min_similarity)
@@ -65,7 +69,9 @@ def unmatched_records(
     near = terms_in_reach(unmatched.where("has_terms"), opposite, max_distance, within=["side"])
     reasons = unmatched.join(near.select(*record, "term"), record, "left").selectExpr(
         *record,
-        "CASE WHEN NOT has_terms THEN 'no_terms' WHEN term IS NULL THEN 'nothing_near' ELSE 'terms_differ' END AS reason",
+        """CASE WHEN NOT has_terms THEN 'no_terms'
+                WHEN term IS NULL THEN 'nothing_near'
+                ELSE 'terms_differ' END AS reason""",
     )
     return places.unfold(reasons).select(*record, "rec_id", "reason")
 
@@ -87,6 +93,41 @@ def match_components(
     return places.unfold(grouped).select("side", "line_id", "group_id", "a_count", "b_count")
 
 
+def merged_directory(
+    spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5
+) -> DataFrame:
+    """One directory made of both, with a single entry for each group of :func:`match_components`.
+
+    An entry is named by the ``side`` and ``line_id`` of its first record, A before B. It lies at the
+    mean of its records and has the terms that at least half of them hold. A record without a match
+    is an entry by itself, together with its exact copies.
+    """
+    places, pairs = _match_places(spark, data_dir, max_distance, min_similarity)
+    components = connected_components(pairs.select("left_serial", "right_serial")).withColumnRenamed("node", "serial")
+    members = places.distinct.join(components, "serial", "left").withColumn("entry", F.coalesce("component", "serial"))
+    entries, seen = materialize_observed(
+        members.groupBy("entry").agg(
+            F.expr("min(struct(side, line_id)) AS name"),
+            F.expr("sum(copies) AS record_count"),
+            F.expr("sum(copies * x) / sum(copies) AS x"),
+            F.expr("sum(copies * y) / sum(copies) AS y"),
+        ),
+        most=F.max("record_count"),
+    )
+    votes = explode_terms(members, "entry", "copies").groupBy("entry", "term").agg(F.expr("sum(copies) AS votes"))
+    hot = hot_keys(entries, ["entry"], "record_count", seen["most"])
+    # However large the group, the terms that pass are at most twice as many as its mean record has.
+    agreed = (
+        salted_join(votes, entries.select("entry", "record_count"), ["entry"], hot)
+        .where("2 * votes >= record_count")
+        .groupBy("entry")
+        .agg(sorted_text(F.collect_list("term")).alias("terms"))
+    )
+    return entries.join(agreed, "entry", "left").selectExpr(
+        "name.*", "record_count", "x", "y", "coalesce(terms, '') AS terms"
+    )
+
+
 def one_to_one_matching(
     spark: SparkSession, data_dir: str, max_distance: float = 100.0, min_similarity: float = 0.5
 ) -> DataFrame:

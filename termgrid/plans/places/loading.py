@@ -40,4 +40,5 @@ def geo_records_load(spark: SparkSession, data_dir: str, output: str | None = No
 
 def geo_lines_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Before a join, quarantine and list every line that would stop it or that reuses an id."""
-    return quarantine_faults(*directory_lines(spark, data_dir), output or fresh_folder(spark, "quarantine")).drop("line")
+    faults = quarantine_faults(*directory_lines(spark, data_dir), output or fresh_folder(spark, "quarantine"))
+    return faults.drop("line")

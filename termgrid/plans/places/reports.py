@@ -12,14 +12,18 @@ from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.storage.sinks import write_text_single, write_text_sorted
 
 
-def matches_by_id(left: DataFrame, right: DataFrame, id_column: str, max_distance: float, min_similarity: float) -> DataFrame:
+def matches_by_id(
+    left: DataFrame, right: DataFrame, id_column: str, max_distance: float, min_similarity: float
+) -> DataFrame:
     """``left_id``, ``right_id``, ``distance`` and ``similarity`` of all matches, each at least once."""
     left, right = (side.selectExpr(f"{id_column} AS id", "x", "y", "terms") for side in (left, right))
     pairs = spatial_text_join(left, right, max_distance, min_similarity, fold_repeats=True)
     return pairs.select("left_id", "right_id", "distance", "similarity")
 
 
-def write_join_report(left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float) -> DataFrame:
+def write_join_report(
+    left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float
+) -> DataFrame:
     """Write one file of ``(A<number>,B<number>):distance,similarity`` lines and return the pairs.
 
     Ids count by their number alone, so ``A007``, ``a7`` and ``A7`` are one id.
@@ -33,7 +37,9 @@ def write_join_report(left: DataFrame, right: DataFrame, output: str, max_distan
     return pairs
 
 
-def write_join_files(left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float) -> DataFrame:
+def write_join_files(
+    left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float
+) -> DataFrame:
     """Write the same lines with ids as written, in parallel, and return them with their ``line_no``."""
     require_new(left.sparkSession, output)
     matches = matches_by_id(left, right, "rec_id", max_distance, min_similarity)
@@ -68,7 +74,11 @@ def run_join_report(
 
 
 def spatial_text_join_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_distance: float = 100.0, min_similarity: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: float = 100.0,
+    min_similarity: float = 0.5,
 ) -> DataFrame:
     """Write one ordered report of the places that lie close together and have similar terms."""
     output = output or fresh_folder(spark, "join-report")
@@ -76,7 +86,11 @@ def spatial_text_join_report(
 
 
 def spatial_text_join_sorted_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_distance: float = 100.0, min_similarity: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_distance: float = 100.0,
+    min_similarity: float = 0.5,
 ) -> DataFrame:
     """The same join for large results: ids stay as written, and many files hold one overall order."""
     output = output or fresh_folder(spark, "join-files")

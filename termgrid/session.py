@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text is costly to parse, so inputs of a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Sketches and short lists stay in the hash table; the default sorts after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job generates more classes than the default cache of 100 holds.

@@ -20,8 +20,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
 }
 
-# Sizes at which an input is worth several cores but may still be a single Parquet row group.
-UNSPLIT_BYTES = range(2 * 2**20, 128 * 2**20)
+TINY_TABLE_BYTES = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,17 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out the rows of a table, by its first column, if it is too small for Spark to split.
+    """Deal out the rows of a Parquet table, by its first column, if it has too few row groups to split.
 
-    Splitting text into words costs several times as much as shuffling it. Large inputs, which are
-    read in parallel anyway, and tiny ones are left alone.
+    Splitting text into words costs several times as much as shuffling it. Tables that are read in
+    parallel anyway, and tiny ones, are left alone.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) in UNSPLIT_BYTES:
-        return table.repartition(cores, table.columns[0])
-    return table
+    paths = table.inputFiles()
+    if len(paths) >= cores / 2:
+        return table
+    files = [Location(spark, unquote(path)) for path in paths]
+    if sum(file.size() for file in files) < TINY_TABLE_BYTES or sum(file.row_groups() for file in files) >= cores / 2:
+        return table
+    return table.repartition(cores, table.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -23,6 +23,11 @@ class Location:
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of pieces into which this Parquet file can be split."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._fs.getConf(), self._path).getBlocks().size()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -47,13 +52,20 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self._path.toString()} already exists")
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, which is removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/termgrid-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
 
 def require_new(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that exists, before any work is spent on filling it."""

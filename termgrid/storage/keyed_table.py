@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +27,22 @@ MAX_SEGMENTS = 16
 class _Commit:
     deliveries: list[str] = field(default_factory=list)
     segments: list[str] = field(default_factory=list)
-    # The segments whose rows hide all older rows with the same key.
-    replacing: list[str] = field(default_factory=list)
+    # The segments with rows that hide older ones.
+    hiding: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
-    """Rows under a key that is never null. Several rows may share a key; they change together."""
+    """Rows under a key that is never null. Several rows may share a key; they change together.
+
+    Each stored row has an ``_action``: ``add`` stands beside the key's older rows, ``put`` takes
+    their place, and ``remove`` only hides them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _removed boolean")
+        self._stored_schema = StructType.fromDDL(f"{schema}, _action string")
         self.columns = self._stored_schema.names[:-1]
 
     def has(self, delivery: str) -> bool:
@@ -63,20 +66,21 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows beside the stored ones."""
-        self._commit(rows.withColumn("_removed", F.lit(False)), delivery, "append")
+        self._commit(rows.withColumn("_action", F.lit("add")), delivery)
 
-    def replace(self, rows: DataFrame, delivery: str) -> None:
-        """Put rows in the place of all stored ones."""
-        self._commit(rows.withColumn("_removed", F.lit(False)), delivery, "replace")
+    def replace(self, rows: DataFrame, delivery: str, keys: DataFrame | None = None) -> None:
+        """Put rows in the place of all stored rows with one of the distinct ``keys``, or of the whole table."""
+        rows = rows.withColumn("_action", F.lit("add"))
+        if keys is not None:
+            rows = rows.unionByName(keys.selectExpr(*self.key, "'remove' AS _action"), allowMissingColumns=True)
+        self._commit(rows, delivery, hiding=True, start_over=keys is None)
 
     def upsert(self, rows: DataFrame, delivery: str, remove_if: Column | None = None) -> None:
-        """Replace all stored rows of the keys in ``rows``. A row that meets ``remove_if`` only removes."""
-        removed = F.lit(False) if remove_if is None else remove_if
-        self._commit(rows.withColumn("_removed", removed), delivery, "upsert")
+        """Put rows, one per key, in the place of the stored ones. A row that meets ``remove_if`` only removes."""
+        action = F.lit("put") if remove_if is None else F.when(remove_if, "remove").otherwise("put")
+        self._commit(rows.withColumn("_action", action), delivery, hiding=True)
 
-    def merge(
-        self, rows: DataFrame, delivery: str, combine: Sequence[Column], remove_if: Column | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, delivery: str, combine: Sequence[Column], remove_if: Column | None = None) -> None:
         """Fold rows, one per key, into the stored ones with the aggregates ``combine``."""
         if self.has(delivery):
             return
@@ -109,33 +113,34 @@ class KeyedTable:
         if not commit.segments:
             return reader.parquet().select(*self.columns).limit(0)
         segments = {
-            name: reader.parquet(self._segment_path(name)).withColumn("_age", F.lit(-position))
-            for position, name in enumerate(commit.segments)
+            name: reader.parquet(self._segment_path(name)).withColumn("_segment", F.lit(number))
+            for number, name in enumerate(commit.segments)
         }
-        rows = reduce(DataFrame.unionByName, segments.values())
-        if commit.replacing:
-            replacing = reduce(DataFrame.unionByName, (segments[name] for name in commit.replacing))
-            newest = replacing.groupBy(*self.key).agg(F.min("_age").alias("_replaced_at"))
-            rows = rows.join(newest, self.key, "left").where("_replaced_at IS NULL OR _age <= _replaced_at")
-        return rows.where("NOT _removed").select(*self.columns)
+        rows = reduce(DataFrame.union, segments.values()).where("_action != 'remove'")
+        if commit.hiding:
+            hiders = reduce(DataFrame.union, (segments[name] for name in commit.hiding)).where("_action != 'add'")
+            hiders = hiders.selectExpr(*(f"{name} AS _hider_{name}" for name in (*self.key, "_segment")))
+            same_key = " AND ".join(f"{name} = _hider_{name}" for name in self.key)
+            rows = rows.join(hiders, F.expr(f"{same_key} AND _segment < _hider__segment"), "left_anti")
+        return rows.select(*self.columns)
 
     def _write_segment(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         rows.to(self._stored_schema).write.parquet(self._segment_path(name))
         return name
 
-    def _commit(self, rows: DataFrame, delivery: str, how: Literal["append", "upsert", "replace"]) -> None:
+    def _commit(self, rows: DataFrame, delivery: str, hiding: bool = False, start_over: bool = False) -> None:
         commit = self._last_commit()
         if delivery in commit.deliveries:
             return
-        segment = self._write_segment(rows)
-        if how == "replace":
+        if start_over:
             commit = _Commit(commit.deliveries)
-        if how == "upsert" and commit.segments:
-            commit.replacing.append(segment)
+        segment = self._write_segment(rows)
+        if hiding and commit.segments:
+            commit.hiding.append(segment)
         commit.segments.append(segment)
         commit.deliveries.append(delivery)
         if len(commit.segments) > MAX_SEGMENTS:
-            whole = self._write_segment(self._rows(commit).withColumn("_removed", F.lit(False)))
+            whole = self._write_segment(self._rows(commit).withColumn("_action", F.lit("add")))
             commit = _Commit(commit.deliveries, [whole])
         self._commit_file(len(commit.deliveries)).publish_text(json.dumps(asdict(commit)))

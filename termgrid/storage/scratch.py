@@ -7,16 +7,18 @@ if it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.storage.files import Location
+from termgrid.storage.files import TemporaryFolder
 
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,12 +39,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` now and return the stored copy, which lasts until the application ends.
+    """Compute ``df`` now and return the stored copy, in the session ``spark`` or else in that of ``df``.
 
-    The copy belongs to the session ``spark``, by default that of ``df``.
+    The copy lasts until the application ends, or the enclosing :func:`scratch_scope` if there is one.
     """
     spark = spark or df.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -60,10 +62,22 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["rows"]
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        folder = fresh_folder(spark, "scratch")
-        Location(spark, folder).create_temporary_folder()
-        _scratch_folders[context] = folder
-    return _scratch_folders[context]
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside the block when it ends; for applications that run long."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scope_folder.get():
+        return scoped
+    root = checkpoint_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = TemporaryFolder(spark, root)
+    return _application_folders[root]

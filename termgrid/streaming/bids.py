@@ -39,7 +39,9 @@ def stream_auction_leaders(
     return board.read()
 
 
-def stream_bid_rates(spark: SparkSession, data_dir: str, output: str | None = None, poll: str | None = None) -> DataFrame:
+def stream_bid_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, poll: str | None = None
+) -> DataFrame:
     """Count bids per hour and item type. Identical lines are one bid, at the earliest time any was logged.
 
     The earliest copy may arrive last, so dropping later arrivals would not do: each batch takes
@@ -97,8 +99,7 @@ def stream_bidder_sessions(
         )
         horizons = materialize(touched.union(reopened).groupBy("bidder").agg(F.expr("min(since) AS since")))
         recent = activity.read().join(horizons, "bidder").where("first_at >= since")
-        rows = sessions(recent, pause_minutes).unionByName(reopened, allowMissingColumns=True)
-        stored.upsert(rows, delivery, remove_if=F.col("bid_count").isNull())
+        stored.replace(sessions(recent, pause_minutes), delivery, keys=reopened)
 
     bids = _arriving(spark, data_dir).where("bidder != ''").select("bidder", "aucid", "logged_at")
     run_stream(bids, output, extend, poll)

@@ -63,16 +63,17 @@ def stream_geo_two_sided(
     pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ["left_id", "right_id"])
     seen = KeyedTable(spark, f"{output}/places", SEEN_SCHEMA, ["side", "line_id"])
 
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return matches_by_id(left, right, "rec_id", max_distance, min_similarity)
+
     def match(arrived: DataFrame, delivery: str) -> None:
         new_left, new_right = split_sides(arrived)
         if seen.is_new():
-            found = matches_by_id(new_left, new_right, "rec_id", max_distance, min_similarity)
+            found = join(new_left, new_right)
         else:
             old_left, old_right = split_sides(seen.read())
             any_right = near_any(old_right, new_left, max_distance).unionByName(new_right)
-            found = matches_by_id(new_left, any_right, "rec_id", max_distance, min_similarity).union(
-                matches_by_id(near_any(old_left, new_right, max_distance), new_right, "rec_id", max_distance, min_similarity)
-            )
+            found = join(new_left, any_right).union(join(near_any(old_left, new_right, max_distance), new_right))
         pairs.merge(dedupe_pairs(found, pairs.key), delivery, closest_pair())
         seen.append(arrived, delivery)
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import materialize, scratch_scope
 
 
 def run_stream(
@@ -22,7 +22,8 @@ def run_stream(
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch, spark), f"batch {number}")
+        with scratch_scope(spark):
+            handle(materialize(batch, spark), f"batch {number}")
 
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")

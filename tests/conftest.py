@@ -14,9 +14,10 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             # Tiny tables are done before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC -XX:+UseTransparentHugePages",
             # An awkward zone shows up any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

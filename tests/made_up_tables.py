@@ -97,7 +97,9 @@ def write_part(folder: Path, table: str, rows: Sequence[tuple], part: int = 0) -
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), target / f"{part}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), target / f"{part}.parquet"
+    )
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:

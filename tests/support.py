@@ -48,7 +48,9 @@ def random_places(seed: int, size: int = 150) -> list[Place]:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def place_frame(spark: SparkSession, places: Iterable[Place]) -> DataFrame:

@@ -22,7 +22,8 @@ def run(spark, tmp_path):
 
 
 def test_topics(run):
-    assert text_files(run("topics", ["2020,a b\n2020,a b c\n2021,a c"], "1", "2", "1")) == [b"2020:2\nb\t2\n2021:1\nc\t1\n"]
+    output = run("topics", ["2020,a b\n2020,a b c\n2021,a c"], "1", "2", "1")
+    assert text_files(output) == [b"2020:2\nb\t2\n2021:1\nc\t1\n"]
 
 
 def test_join(run):

@@ -56,7 +56,9 @@ def test_bid_quantiles(spark, folder):
     by_type = "SELECT itemtype, list(bid::DOUBLE ORDER BY bid) FROM result WHERE bid > 0 AND itemtype != '' GROUP BY 1"
     amounts = dict(tuples(plain_result(folder, "archived_bids", by_type)))
     rows = tuples(approx_bid_quantiles(spark, folder))
-    assert sorted(row[:2] for row in rows) == [(kind, pct) for kind in sorted(amounts) for pct in (10, 25, 50, 75, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (kind, pct) for kind in sorted(amounts) for pct in (10, 25, 50, 75, 90, 99)
+    ]
     for kind, pct, count, amount in rows:
         first, last = math.floor((pct - 0.5) * count / 100), math.ceil((pct + 0.5) * count / 100)
         assert count == len(amounts[kind])

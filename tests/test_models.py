@@ -88,13 +88,16 @@ def test_few_distinct_points_are_their_own_centres(spark):
 
 def test_closing_price_beats_the_median_without_seeing_the_future(spark, delivered, tmp_path):
     rows = closing_price_model(spark, delivered).collect()
-    training = "SELECT median(p) FROM (SELECT max(price)::DOUBLE AS p FROM result WHERE aucid[-1] NOT IN ('0', '5') GROUP BY aucid)"
+    training = """SELECT median(closing) FROM (
+                      SELECT max(price)::DOUBLE AS closing FROM result WHERE aucid[-1] NOT IN ('0', '5') GROUP BY aucid
+                  )"""
     [(median,)] = tuples(plain_result(delivered, "archived_bids", training))
     error = sum(abs(math.log(row.predicted_price / row.closing_price)) for row in rows)
     assert error <= 0.4 * sum(abs(math.log(median / row.closing_price)) for row in rows)
 
     again = closing_price_model(spark, with_changed_future(delivered, tmp_path)).collect()
-    assert {row.aucid: row.predicted_price for row in again} == pytest.approx({row.aucid: row.predicted_price for row in rows})
+    forecasts = {row.aucid: row.predicted_price for row in rows}
+    assert {row.aucid: row.predicted_price for row in again} == pytest.approx(forecasts)
 
 
 def test_win_chances_rank_winners_first_without_seeing_the_future(spark, delivered, tmp_path):

@@ -44,7 +44,9 @@ def test_running_totals_carry_over_when_a_group_spans_tasks(rows):
     totals = with_running_totals(rows, ["key"], ["line_id"], {"total": F.col("value")}, {"high": F.col("value")})
     assert len(totals.inputFiles()) > 2
     earlier = [[value for number, key, value in ROWS[: row[0]] if key == row[1]] for row in ROWS]
-    assert_same_rows(tuples(totals), [(*row, sum(values), max(values, default=None)) for row, values in zip(ROWS, earlier)])
+    assert_same_rows(
+        tuples(totals), [(*row, sum(values), max(values, default=None)) for row, values in zip(ROWS, earlier)]
+    )
 
 
 def test_exact_medians(rows):

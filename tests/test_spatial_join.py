@@ -15,7 +15,11 @@ LEFT, RIGHT = random_places(1), random_places(2, 120)
 
 # Made up for the tests.
 LEFT_LINES = "A2#(0,0)#tea cake jam\r\na010#(-0.5,-0.5)#tea cake\r\nA11#(50,50)#\r\nA12#(20,20)#Tea\r\n"
-RIGHT_LINES = "B1#(3,4)#tea cake pie\nB3#(0,0.0078125)#cake tea tea\nB4#(50,50)#\nB5#(20,20)#tea\nB6#(90,90)#tea cake jam"
+RIGHT_LINES = """B1#(3,4)#tea cake pie
+B3#(0,0.0078125)#cake tea tea
+B4#(50,50)#
+B5#(20,20)#tea
+B6#(90,90)#tea cake jam"""
 
 
 def matches(left, right, max_distance, min_similarity):
@@ -109,7 +113,9 @@ def test_an_invalid_line_stops_the_report_before_any_output(spark, paths, tmp_pa
     assert b"".join(text_files(tmp_path / "out")).endswith(b"(a010,B3):0.712652,1.000000\n")
 
 
-@pytest.mark.parametrize("bounds", [(0, 0.5), (-1, 0.5), (math.inf, 0.5), (math.nan, 0.5), (5, -0.1), (5, 1.1), (5, math.nan)])
+@pytest.mark.parametrize(
+    "bounds", [(0, 0.5), (-1, 0.5), (math.inf, 0.5), (math.nan, 0.5), (5, -0.1), (5, 1.1), (5, math.nan)]
+)
 def test_bad_thresholds_are_refused(spark, paths, bounds):
     with pytest.raises(ValueError, match="threshold"):
         run_join_report(spark, *paths, *bounds)

@@ -10,7 +10,7 @@ from termgrid.plans.places.changes import geo_changes_upsert, matches_refresh
 from termgrid.storage import keyed_table
 from termgrid.storage.files import Location
 from termgrid.storage.keyed_table import KeyedTable
-from termgrid.storage.scratch import checkpoint_root, materialize_counted
+from termgrid.storage.scratch import checkpoint_root, materialize, materialize_counted, scratch_scope
 from tests.made_up_tables import awkward_rows, write_tables
 from tests.support import assert_matches_plain_sql, frame, stop_at_commit, tuples
 
@@ -31,6 +31,14 @@ def test_upsert_replaces_and_removes_all_rows_of_a_key(spark, table):
     assert table.read(as_of="first").count() == 4
 
 
+def test_replace_swaps_the_rows_of_some_keys_or_of_all(spark, table):
+    table.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA), "first")
+    table.replace(frame(spark, [("a", 4), ("a", 5)], SCHEMA), "second", keys=frame(spark, ["a", "b"], "key string"))
+    assert sorted(tuples(table.read())) == [("a", 4), ("a", 5), ("c", 3)]
+    table.replace(frame(spark, [("d", 6)], SCHEMA), "third")
+    assert tuples(table.read()) == [("d", 6)]
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_counts_once_when_repeated(spark, table):
     rows, total = frame(spark, [("a", 1)], SCHEMA), [F.expr("sum(value) AS value")]
     table.merge(rows, "first", total)
@@ -66,6 +74,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(urlparse(checkpoint_root(spark)).path in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner_files = materialize(outer).inputFiles()
+    assert not any(Location(spark, file).exists() for file in inner_files)
+    assert materialize(outer).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
