@@ -22,13 +22,17 @@ from termgrid.storage.sinks import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     if job is None:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         job(SparkSession.getActiveSession() or build_session(), **options)
+    except (ValueError, FileExistsError) as refusal:
+        parser.exit(2, f"termgrid: {refusal}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -25,10 +25,10 @@ class ThemeModel:
 
     @classmethod
     def fit(
-        cls, records: DataFrame, vocabulary: Vocabulary, record_count: int, themes: int, passes: int = 4
+        cls, records: DataFrame, vocabulary: Vocabulary, record_count: int, themes: int, passes: int = 5
     ) -> "ThemeModel":
         """Fit on a vocabulary of at least one term. Starting from groups of related words saves most passes."""
-        vectors = context_vectors(records, vocabulary, record_count, dimensions=themes + 8)
+        vectors = context_vectors(records, vocabulary, record_count, dimensions=themes + 8, passes=3)
         model = cls(vocabulary, _seed_themes(vectors, vocabulary.doc_freq, themes))
         for _ in range(passes):
             counts = sum_by_term(records, vocabulary, np.log(model.term_probabilities()), model._posterior())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termgrid.operators.ordering import top_k_per_group
 from termgrid.operators.skew import broadcast_if_small, hot_keys, salted_join
 from termgrid.operators.terms import explode_terms, semi_join_terms
+from termgrid.session import tasks_for
 from termgrid.storage.scratch import materialize, materialize_observed
 
 
@@ -74,12 +75,17 @@ def term_pagerank(baskets: DataFrame, iterations: int, damping: float = 0.85) ->
     linked = explode_terms(baskets.where("size(terms) > 1"), "serial", "copies", F.expr("size(terms) - 1 AS partners"))
     terms = linked.groupBy("term").agg(F.expr("sum(copies * partners) AS strength"), F.expr("count(*) AS uses"))
     terms, seen = materialize_observed(
-        terms.withColumn("term_id", F.monotonically_increasing_id()), rows=F.count("*"), most=F.max("uses")
+        terms.withColumn("term_id", F.monotonically_increasing_id()),
+        rows=F.count("*"),
+        most=F.max("uses"),
+        postings=F.expr("coalesce(sum(uses), 0)"),
     )
     count = seen["rows"] or 1
     postings = salted_join(linked, terms, ["term"], hot_keys(terms, ["term"], "uses", seen["most"]))
+    postings = postings.select("serial", "copies", "term_id")
+    tasks = tasks_for(baskets.sparkSession, seen["postings"])
     # While the scores are small enough to broadcast, this layout spares every iteration a shuffle and a sort.
-    postings = postings.select("serial", "copies", "term_id").repartition("serial").sortWithinPartitions("serial")
+    postings = postings.repartition(tasks, "serial").sortWithinPartitions("serial")
     hot = hot_keys(terms, ["term_id"], "uses", seen["most"])
     received = F.col("copies") * (F.sum("sent").over(Window.partitionBy("serial")) - F.col("sent"))
     new_score = ((1 - damping) / count + damping * F.sum("received")).alias("score")

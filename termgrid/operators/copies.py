@@ -27,23 +27,23 @@ class Folded:
         groups = self._records.groupBy(*self._content).agg(
             F.expr("min(line_id) AS line_id"), F.expr("count(*) AS copies")
         )
+        # When deciding on a broadcast, each term of a record weighs as much as a row.
+        weight = "1 + size(terms)" if "terms" in content else "1"
         self.distinct, seen = materialize_observed(
             groups.withColumn("serial", F.monotonically_increasing_id()),
-            distinct=F.expr("count(*)"),
             records=F.expr("coalesce(sum(copies), 0)"),
-            repeated=F.expr("count_if(copies > 1)"),
+            repeated=F.expr(f"coalesce(sum(if(copies > 1, {weight}, 0)), 0)"),
             most=F.expr("max(copies)"),
         )
-        self.distinct_count = seen["distinct"]
         self.record_count = seen["records"]
-        self._repeated_count = seen["repeated"]
+        self._repeated_weight = seen["repeated"]
         self._most_copies = seen["most"]
 
     def members(self) -> DataFrame:
         """All records without their content, each with ``first_id``: the ``line_id`` that stands for it."""
         repeated = self.distinct.where("copies > 1")
         hot = hot_keys(repeated, self._content, "copies", self._most_copies)
-        firsts = broadcast_if_small(repeated.selectExpr(*self._content, "line_id AS first_id"), self._repeated_count)
+        firsts = broadcast_if_small(repeated.selectExpr(*self._content, "line_id AS first_id"), self._repeated_weight)
         others = [name for name in self._records.columns if name not in self._content]
         return salted_join(self._records, firsts, self._content, hot, "left").selectExpr(
             *self._scope, *others, "coalesce(first_id, line_id) AS first_id"

@@ -39,12 +39,15 @@ def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recal
     sketches = coded.groupBy("side", "line_id", "signature").agg(
         F.expr("count(*) AS size"), F.expr(f"array({bands}) AS bands")
     )
-    postings = split_sides(materialize(sketches).withColumn("band", F.explode("bands")).drop("bands"))
+    postings = materialize(sketches).selectExpr("*", "xxhash64(bands) AS whole", "posexplode(bands) AS (band_no, band)")
+    left_postings, right_postings = split_sides(postings.drop("bands"))
     # Similar sets differ in few terms, and so in few bits of their signatures.
     most_different = F.expr("left_size + right_size") * (1 - min_similarity) / (1 + min_similarity) + 1e-6
     candidates = (
-        balanced_join(as_left(postings[0], ["band"]), as_right(postings[1], ["band"]), ["band"])
+        balanced_join(as_left(left_postings, ["band"]), as_right(right_postings, ["band"]), ["band"])
         .where(F.expr("bit_count(left_signature ^ right_signature)") <= most_different)
+        # Copies agree on every band; one of them is enough.
+        .where("left_whole != right_whole OR left_band_no = 0")
         .select("left_line_id", "right_line_id")
         .distinct()
     )

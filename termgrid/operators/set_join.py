@@ -115,6 +115,13 @@ def prefix_join(
         postings = postings.where("position >= unshared").drop("unshared")
     left, right = split_sides(postings)
     key = ["term", *within]
+    if not isinstance(min_similarity, Column):
+        # The smaller set of a similar pair has the first shared term early in its prefix. So two
+        # late terms, which are the commonest and make most of the candidates, need not meet.
+        early = F.col("position") < prefix_length(F.size("terms"), 2 * min_similarity / (1 + min_similarity))
+        left = left.withColumn("lane", F.when(early, 0).otherwise(1))
+        right = right.withColumn("lane", F.explode(F.sequence(F.lit(0), early.cast("int"))))
+        key.append("lane")
     # A pair counts only at its first shared term. That needs no shuffle to drop repeats, and
     # leaves it no more terms to share than both records have from there on.
     room = would_reach("least(size(left_terms) - left_position, size(right_terms) - right_position)", min_similarity)

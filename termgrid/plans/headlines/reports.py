@@ -7,7 +7,7 @@ from termgrid.functions.text import term_set
 from termgrid.operators.ordering import with_position
 from termgrid.operators.topics import collect_ranked, format_topic_report, topic_terms
 from termgrid.sources.headlines import all_headlines, dated_headlines, read_headlines
-from termgrid.sources.tables import read_table, use_all_cores
+from termgrid.sources.tables import read_for_parsing
 from termgrid.storage.files import require_new
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.storage.sinks import write_table, write_text_single
@@ -67,5 +67,5 @@ def topic_terms_by_source(
     spark: SparkSession, data_dir: str, n_stop: int = 10, n_topics: int = 50, k: int = 5
 ) -> DataFrame:
     """The topic report over whole documents, grouped by their source."""
-    documents = use_all_cores(read_table(spark, data_dir, "documents"))
+    documents = read_for_parsing(spark, data_dir, "documents")
     return topic_terms(documents.withColumn("terms", term_set("text", lowercase=True)), ["source"], n_stop, n_topics, k)

@@ -15,7 +15,7 @@ from termgrid.operators.terms import (
     select_topics,
 )
 from termgrid.sources.headlines import HEADLINE_SCHEMA, all_headlines, is_headline, parse_headlines
-from termgrid.sources.tables import read_table
+from termgrid.sources.tables import read_for_parsing
 from termgrid.storage.keyed_table import KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.storage.sinks import write_table
@@ -29,7 +29,7 @@ def load_headlines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
 
 def headlines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load raw lines into a table of years and term sets, and say what became of each line."""
-    lines = read_table(spark, data_dir, "headline_lines")
+    lines = read_for_parsing(spark, data_dir, "headline_lines")
     headlines, rejected = load_headlines(lines, output or fresh_folder(spark, "headlines"))
     accepted = headlines.select(
         "line_id",
@@ -112,7 +112,7 @@ def term_counts_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-01-01 00:00:00"
 ) -> DataFrame:
     """Store the yearly term counts of lines received before ``cutoff``, merge in the rest, and compare."""
-    lines = read_table(spark, data_dir, "headline_lines")
+    lines = read_for_parsing(spark, data_dir, "headline_lines")
     is_base = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     table = year_term_table(spark, output or fresh_folder(spark, "term-counts"))
     merge_term_counts(table, lines.where(is_base), f"before {cutoff}")

@@ -44,7 +44,8 @@ def write_join_files(
     require_new(left.sparkSession, output)
     matches = matches_by_id(left, right, "rec_id", max_distance, min_similarity)
     lines = format_pairs(sort_pairs(dedupe_pairs(matches, ["left_id", "right_id"])))
-    write_text_sorted(lines, output, ["line_no"])
+    files = max(len(lines.inputFiles()), left.sparkSession.sparkContext.defaultParallelism, 2)
+    write_text_sorted(lines, output, ["line_no"], files)
     return lines.select("line_no", "left_id", "right_id", "line")
 
 

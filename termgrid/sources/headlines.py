@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import term_set
-from termgrid.sources.tables import read_lines, read_table, use_all_cores
+from termgrid.sources.tables import read_for_parsing, read_lines
 
 HEADLINE_SCHEMA = "line_id bigint, year string, day date, terms array<string>"
 
@@ -14,6 +14,11 @@ def is_headline() -> Column:
     return F.expr("line IS NOT NULL AND contains(line, ',')")
 
 
+def headline_year() -> Column:
+    """A label: the first four characters of ``line`` before its first comma, whatever they are."""
+    return F.expr("substring_index(substring(line, 1, 4), ',', 1)")
+
+
 def headline_day() -> Column:
     """The real day, from 1900 on, that ``line`` spells as eight digits before its first comma."""
     return F.expr(
@@ -26,11 +31,11 @@ def headline_day() -> Column:
 def parse_headlines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``year``, ``day`` and ``terms``; lines without a comma are skipped.
 
-    ``year`` is a label: the first four characters before the comma, whatever they are. ``day`` is
-    null unless the date is real. ``terms`` are the distinct lower-cased words after the comma.
+    ``day`` is null unless the date is real. ``terms`` are the distinct lower-cased words after the
+    first comma.
     """
     fields = {
-        "year": F.expr("substring_index(substring(line, 1, 4), ',', 1)"),
+        "year": headline_year(),
         "day": headline_day(),
         "terms": term_set(F.expr("substring(line, instr(line, ',') + 1)"), lowercase=True),
     }
@@ -44,7 +49,7 @@ def read_headlines(spark: SparkSession, path: str) -> DataFrame:
 
 def all_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of a data folder."""
-    return parse_headlines(use_all_cores(read_table(spark, data_dir, "headline_lines").select("line_id", "line")))
+    return parse_headlines(read_for_parsing(spark, data_dir, "headline_lines").select("line_id", "line"))
 
 
 def dated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

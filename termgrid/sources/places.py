@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import WHITE_SPACE, term_set
-from termgrid.sources.tables import read_lines, read_table, use_all_cores
+from termgrid.sources.tables import read_for_parsing, read_lines, read_table
 
 PLACE_SCHEMA = "line_id bigint, rec_id string, tag string, id_number bigint, x double, y double, terms array<string>"
 DIRECTORY_TABLES = {"A": "geo_a_lines", "B": "geo_b_lines"}
@@ -15,7 +15,7 @@ _COORDINATE = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _LINE = rf"{_ID}[()]*+{_COORDINATE},{_COORDINATE}[()]*+#[^#]*+\z"
 
 
-def _coordinates() -> tuple[Column, Column]:
+def place_coordinates() -> tuple[Column, Column]:
     """x and y of ``line``. Unreadable ones come out as NaN, which no size check lets through."""
     location = "substring_index(substring_index(line, '#', 2), '#', -1)"
     x, y = (
@@ -27,7 +27,7 @@ def _coordinates() -> tuple[Column, Column]:
 
 def is_place() -> Column:
     """Whether ``line`` is a valid place. Never null."""
-    x, y = _coordinates()
+    x, y = place_coordinates()
     line = F.col("line")
     return line.isNotNull() & line.rlike(_LINE) & (F.greatest(F.abs(x), F.abs(y)) <= MAX_COORDINATE)
 
@@ -58,7 +58,7 @@ def parse_places(lines: DataFrame, skip_invalid: bool = True) -> DataFrame:
     keep = is_place()
     if not skip_invalid:
         keep = F.when(keep, True).otherwise(F.raise_error(F.format_string("invalid place line: '%s'", "line")))
-    x, y = _coordinates()
+    x, y = place_coordinates()
     return (
         lines.where(keep)
         .withColumn("rec_id", place_id())
@@ -87,7 +87,7 @@ def directory_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def directory(spark: SparkSession, data_dir: str, side: str, *extra: str) -> DataFrame:
     """``line_id``, ``x``, ``y``, ``terms`` and the ``extra`` columns of the valid places of A or B."""
-    places = parse_places(use_all_cores(read_table(spark, data_dir, DIRECTORY_TABLES[side])))
+    places = parse_places(read_for_parsing(spark, data_dir, DIRECTORY_TABLES[side]))
     return places.select("line_id", *extra, "x", "y", "terms")
 
 

@@ -1,7 +1,5 @@
 """The standard tables of a data folder, and delivered text files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out the rows of a Parquet table, by its first column, if it has too few row groups to split.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, with the rows dealt out to all cores if they lie in one file that hardly splits.
 
     Splitting text into words costs several times as much as shuffling it. Tables that are read in
     parallel anyway, and tiny ones, are left alone.
     """
-    spark = table.sparkSession
+    table = read_table(spark, data_dir, name)
+    file = Location(spark, f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    paths = table.inputFiles()
-    if len(paths) >= cores / 2:
-        return table
-    files = [Location(spark, unquote(path)) for path in paths]
-    if sum(file.size() for file in files) < TINY_TABLE_BYTES or sum(file.row_groups() for file in files) >= cores / 2:
-        return table
-    return table.repartition(cores, table.columns[0])
+    if file.is_file() and file.size() > TINY_TABLE_BYTES and file.row_groups() < cores / 2:
+        return table.repartition(cores, table.columns[0])
+    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

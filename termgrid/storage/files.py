@@ -21,7 +21,7 @@ class Location:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getFileStatus(self._path).getLen()
 
     def row_groups(self) -> int:
         """The number of pieces into which this Parquet file can be split."""

@@ -22,14 +22,30 @@ from termgrid.storage.scratch import materialize
 # A table with more segments is rewritten as one, which bounds the cost of reading it.
 MAX_SEGMENTS = 16
 
+# A delivery has a name, or is a stream's batch, whose numbers rise so that only the last is remembered.
+Delivery = str | int
+
 
 @dataclass
 class _Commit:
-    deliveries: list[str] = field(default_factory=list)
+    number: int = 0
+    # The commit that took each named delivery.
+    named: dict[str, int] = field(default_factory=dict)
+    last_batch: int = -1
     segments: list[str] = field(default_factory=list)
     # The segments with rows that hide older ones.
     hiding: list[str] = field(default_factory=list)
 
+    def has(self, delivery: Delivery) -> bool:
+        return delivery in self.named if isinstance(delivery, str) else delivery <= self.last_batch
+
+    def advance(self, delivery: Delivery) -> None:
+        self.number += 1
+        if isinstance(delivery, str):
+            self.named[delivery] = self.number
+        else:
+            self.last_batch = delivery
+
 
 class KeyedTable:
     """Rows under a key that is never null. Several rows may share a key; they change together.
@@ -44,43 +60,46 @@ class KeyedTable:
         self.key = list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _action string")
         self.columns = self._stored_schema.names[:-1]
+        self._known_commits = 0
 
-    def has(self, delivery: str) -> bool:
+    def has(self, delivery: Delivery) -> bool:
         """Whether the table has taken this delivery."""
-        return delivery in self._last_commit().deliveries
+        return self._last_commit().has(delivery)
 
     def is_new(self) -> bool:
         """Whether the table has taken no delivery yet."""
-        return not self._last_commit().deliveries
+        return self._last_commit().number == 0
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or right after the delivery ``as_of``. Later ones do not change the result."""
         commit = self._last_commit()
         if as_of is not None:
-            commit = self._read_commit(commit.deliveries.index(as_of) + 1)
+            commit = self._read_commit(commit.named[as_of])
         return self._rows(commit)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``."""
         return self.read().join(keys.select(*self.key), self.key, "left_semi")
 
-    def append(self, rows: DataFrame, delivery: str) -> None:
+    def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add rows beside the stored ones."""
         self._commit(rows.withColumn("_action", F.lit("add")), delivery)
 
-    def replace(self, rows: DataFrame, delivery: str, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, delivery: Delivery, keys: DataFrame | None = None) -> None:
         """Put rows in the place of all stored rows with one of the distinct ``keys``, or of the whole table."""
         rows = rows.withColumn("_action", F.lit("add"))
         if keys is not None:
             rows = rows.unionByName(keys.selectExpr(*self.key, "'remove' AS _action"), allowMissingColumns=True)
         self._commit(rows, delivery, hiding=True, start_over=keys is None)
 
-    def upsert(self, rows: DataFrame, delivery: str, remove_if: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, delivery: Delivery, remove_if: Column | None = None) -> None:
         """Put rows, one per key, in the place of the stored ones. A row that meets ``remove_if`` only removes."""
         action = F.lit("put") if remove_if is None else F.when(remove_if, "remove").otherwise("put")
         self._commit(rows.withColumn("_action", action), delivery, hiding=True)
 
-    def merge(self, rows: DataFrame, delivery: str, combine: Sequence[Column], remove_if: Column | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, delivery: Delivery, combine: Sequence[Column], remove_if: Column | None = None
+    ) -> None:
         """Fold rows, one per key, into the stored ones with the aggregates ``combine``."""
         if self.has(delivery):
             return
@@ -105,8 +124,15 @@ class KeyedTable:
         return _Commit(**json.loads(self._commit_file(number).read_text()))
 
     def _last_commit(self) -> _Commit:
-        names = [name for name in Location(self.spark, f"{self.path}/commits").children() if name.endswith(".json")]
-        return self._read_commit(int(names[-1].removesuffix(".json"))) if names else _Commit()
+        """Commits are numbered without gaps, so a few probes find the last without listing them all."""
+        step = 1
+        while step:
+            if self._commit_file(self._known_commits + step).exists():
+                self._known_commits += step
+                step *= 2
+            else:
+                step //= 2
+        return self._read_commit(self._known_commits) if self._known_commits else _Commit()
 
     def _rows(self, commit: _Commit) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)
@@ -129,18 +155,18 @@ class KeyedTable:
         rows.to(self._stored_schema).write.parquet(self._segment_path(name))
         return name
 
-    def _commit(self, rows: DataFrame, delivery: str, hiding: bool = False, start_over: bool = False) -> None:
+    def _commit(self, rows: DataFrame, delivery: Delivery, hiding: bool = False, start_over: bool = False) -> None:
         commit = self._last_commit()
-        if delivery in commit.deliveries:
+        if commit.has(delivery):
             return
         if start_over:
-            commit = _Commit(commit.deliveries)
+            commit.segments, commit.hiding = [], []
         segment = self._write_segment(rows)
         if hiding and commit.segments:
             commit.hiding.append(segment)
         commit.segments.append(segment)
-        commit.deliveries.append(delivery)
         if len(commit.segments) > MAX_SEGMENTS:
             whole = self._write_segment(self._rows(commit).withColumn("_action", F.lit("add")))
-            commit = _Commit(commit.deliveries, [whole])
-        self._commit_file(len(commit.deliveries)).publish_text(json.dumps(asdict(commit)))
+            commit.segments, commit.hiding = [whole], []
+        commit.advance(delivery)
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))

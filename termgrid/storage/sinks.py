@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from termgrid.session import shuffle_partitions
+# Spark numbers its files with five digits; beyond that their names no longer sort in order.
+MAX_ORDERED_FILES = 100_000
 
 
 def write_table(df: DataFrame, path: str, schema: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def write_text_single(df: DataFrame, path: str, order_by: Sequence[Column | str]
     df.repartition(1).sortWithinPartitions(*order_by).select("line").write.mode("errorifexists").text(path)
 
 
-def write_text_sorted(df: DataFrame, path: str, order_by: Sequence[Column | str], files: int | None = None) -> None:
-    """Write the ``line`` column in parallel, as files that are in order when read by name."""
-    ranges = df.repartitionByRange(files or shuffle_partitions(df.sparkSession), *order_by)
+def write_text_sorted(df: DataFrame, path: str, order_by: Sequence[Column | str], files: int) -> None:
+    """Write the ``line`` column in parallel, as ``files`` that are in order when read by name."""
+    ranges = df.repartitionByRange(min(files, MAX_ORDERED_FILES), *order_by)
     ranges.sortWithinPartitions(*order_by).select("line").write.mode("errorifexists").text(path)

@@ -7,7 +7,7 @@ from termgrid.operators.auctions import USABLE, bid_standing, with_numbers
 from termgrid.operators.sessions import ACTIVITY_SCHEMA, sessions, slot_activity
 from termgrid.sources.bids import parse_bids
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import KeyedTable
+from termgrid.storage.keyed_table import Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
@@ -52,7 +52,7 @@ def stream_bid_rates(
     sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["line"])
     totals = [F.expr("sum(bid_count) AS bid_count"), F.expr("sum(repeat_count) AS repeat_count")]
 
-    def count(bids: DataFrame, delivery: str) -> None:
+    def count(bids: DataFrame, delivery: Delivery) -> None:
         known = sightings.lookup(bids.select("line").distinct()).withColumn("was_known", F.lit(True))
         lines = materialize(
             known.unionByName(bids.selectExpr("*", "1L AS copies", "false AS was_known"))
@@ -88,7 +88,7 @@ def stream_bidder_sessions(
     stored = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["bidder", "session_start"])
     activity = KeyedTable(spark, f"{output}/activity", ACTIVITY_SCHEMA, ["bidder"])
 
-    def extend(bids: DataFrame, delivery: str) -> None:
+    def extend(bids: DataFrame, delivery: Delivery) -> None:
         activity.append(slot_activity(bids, pause_minutes), delivery)
         touched = bids.groupBy("bidder").agg(F.expr("min(logged_at) AS since"))
         reopened = (

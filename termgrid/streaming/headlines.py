@@ -8,7 +8,7 @@ from termgrid.operators.topics import topics_from_counts
 from termgrid.plans.headlines.vocabulary import year_term_table
 from termgrid.sources.headlines import headline_day, parse_headlines
 from termgrid.sources.tables import SCHEMAS, stream_table
-from termgrid.storage.keyed_table import KeyedTable
+from termgrid.storage.keyed_table import Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder
 from termgrid.streaming.runner import run_stream
 
@@ -30,7 +30,7 @@ def stream_topic_terms(
     counts = year_term_table(spark, f"{output}/counts")
     report = KeyedTable(spark, f"{output}/report", REPORT_SCHEMA, ["year", "rank"])
 
-    def refresh(changed_counts: DataFrame, delivery: str) -> None:
+    def refresh(changed_counts: DataFrame, delivery: Delivery) -> None:
         counts.upsert(changed_counts, delivery)
         report.replace(topics_from_counts(counts.read(), ["year"], n_stop, n_topics, k), delivery)
 
@@ -51,7 +51,7 @@ def stream_weekly_term_counts(
     undated = KeyedTable(spark, f"{output}/undated", SCHEMAS["headline_lines"], ["line_id"])
     totals = [F.expr("sum(on_time_count) AS on_time_count"), F.expr("sum(late_count) AS late_count")]
 
-    def add(lines: DataFrame, delivery: str) -> None:
+    def add(lines: DataFrame, delivery: Delivery) -> None:
         headlines = parse_headlines(lines).where("day IS NOT NULL").selectExpr(
             "trunc(day, 'week') AS week_start",
             f"int(datediff(date(received_at), day) > {grace_days}) AS late_count",

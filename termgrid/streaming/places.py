@@ -10,7 +10,7 @@ from termgrid.plans.places.changes import BASE, StoredDirectory
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import DIRECTORY_TABLES, directory, parse_places
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import KeyedTable
+from termgrid.storage.keyed_table import Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
@@ -38,7 +38,7 @@ def stream_geo_matches(
     matches = KeyedTable(spark, f"{output}/matches", MATCHES_SCHEMA, ["left_line_id", "right_line_id"])
     standing = materialize(directory(spark, data_dir, "B", "rec_id"))
 
-    def match(arrived: DataFrame, delivery: str) -> None:
+    def match(arrived: DataFrame, delivery: Delivery) -> None:
         pairs = spatial_text_join(arrived, near_any(standing, arrived, max_distance), max_distance, min_similarity)
         matches.append(pairs.withColumnsRenamed({"left_rec_id": "left_id", "right_rec_id": "right_id"}), delivery)
 
@@ -66,7 +66,7 @@ def stream_geo_two_sided(
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return matches_by_id(left, right, "rec_id", max_distance, min_similarity)
 
-    def match(arrived: DataFrame, delivery: str) -> None:
+    def match(arrived: DataFrame, delivery: Delivery) -> None:
         new_left, new_right = split_sides(arrived)
         if seen.is_new():
             found = join(new_left, new_right)
@@ -90,11 +90,11 @@ def stream_area_occupancy(
     stored = StoredDirectory(spark, output)
     totals = [F.expr("sum(base_count) AS base_count"), F.expr("sum(record_count) AS record_count")]
 
-    def count(moves: DataFrame, delivery: str) -> None:
+    def count(moves: DataFrame, delivery: Delivery) -> None:
         per_area = grid_cells(moves, area_size, name="area").groupBy(*areas.key).agg(*totals)
         areas.merge(per_area, delivery, totals, remove_if=F.expr("base_count = 0 AND record_count = 0"))
 
-    def apply(changes: DataFrame, delivery: str) -> None:
+    def apply(changes: DataFrame, delivery: Delivery) -> None:
         pending = stored.pending(changes)
         coming = pending.where("NOT deleted").selectExpr("x", "y", "0 AS base_count", "1 AS record_count")
         going = stored.table.lookup(pending).where("NOT deleted").selectExpr("x", "y", "0", "-1")

@@ -10,11 +10,11 @@ from termgrid.storage.scratch import materialize, scratch_scope
 def run_stream(
     stream: DataFrame,
     output: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, int], None],
     poll: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Call ``handle(rows, delivery)`` for each micro-batch. A batch that is run again keeps its name.
+    """Call ``handle(rows, number)`` for each micro-batch. A batch that is run again keeps its number.
 
     The rows are stored first. That way a stateful stream commits its state exactly once per batch,
     whether the handler reads the rows twice or, having taken the delivery before, not at all.
@@ -23,7 +23,7 @@ def run_stream(
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, spark), f"batch {number}")
+            handle(materialize(batch, spark), number)
 
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")

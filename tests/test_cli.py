@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from termgrid.cli import main
-from tests.support import assert_same_rows, text_files, tuples
+from tests.made_up_tables import awkward_rows
+from tests.support import assert_same_rows, plain_result, text_files, tuples
 
 
 @pytest.fixture
@@ -14,7 +15,7 @@ def run(spark, tmp_path):
     def run_command(command, contents, *options):
         inputs = [tmp_path / f"in {number}" for number in range(len(contents))]
         for path, text in zip(inputs, contents):
-            path.write_text(text)
+            path.write_bytes(text.encode())
         main([command, *map(str, inputs), str(tmp_path / "out"), *options])
         return tmp_path / "out"
 
@@ -61,3 +62,17 @@ def test_query_takes_parameters(spark, awkward_dir, tmp_path):
 def test_list_describes_each_query(capsys):
     main(["list"])
     assert "term_doc_frequency: The number of headlines that hold each word." in capsys.readouterr().out
+
+
+def test_a_refused_argument_gives_a_short_message(run, capsys):
+    with pytest.raises(SystemExit):
+        run("join", ["", ""], "0", "0.5")
+    assert capsys.readouterr().err == "termgrid: the distance threshold must be finite and above 0, got 0.0\n"
+
+
+def test_text_files_give_the_same_report_as_the_tables(run, awkward_dir):
+    rows = awkward_rows()
+    places = ["".join(f"{row[-1] or ''}\r\n" for row in rows[table]) for table in ("geo_a_lines", "geo_b_lines")]
+    expected = plain_result(awkward_dir, "spatial_text_join_sorted_files", "SELECT line FROM result ORDER BY line_no")
+    output = run("join", places, "100", "0.5", "--skip-invalid", "--many-files")
+    assert b"".join(text_files(output)).decode().split("\n")[:-1] == expected["line"].to_pylist()

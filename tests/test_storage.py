@@ -54,10 +54,11 @@ def test_a_stopped_merge_leaves_the_old_table_and_counts_once_when_repeated(spar
 def test_many_segments_are_rewritten_as_one(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
     for number in range(4):
-        table.upsert(frame(spark, [("a", number), (f"k{number}", number)], SCHEMA), f"delivery {number}")
+        table.upsert(frame(spark, [("a", number), (f"k{number}", number)], SCHEMA), number)
     assert sorted(tuples(table.read())) == [("a", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert table.has("delivery 0")
+    reopened = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    assert [reopened.has(number) for number in (0, 3, 4)] == [True, True, False]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
