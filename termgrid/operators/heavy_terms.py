@@ -32,7 +32,8 @@ def heavy_terms(records: DataFrame, share: float, mean_terms: float = 12.0) -> D
         F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
     )
     most_leaders = math.ceil(2 * (mean_terms + 1) / share)
-    summary = sketches.agg(
+    # Grouping by a constant gives no row for no sketches, which Spark could not combine.
+    summary = sketches.groupBy(F.lit("all").alias("scope")).agg(
         F.expr("sum(records) AS records"),
         F.expr("sum(postings) AS postings"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leaders}) AS leaders"),
