@@ -39,21 +39,19 @@ def greedy_matching(pairs: DataFrame, members: DataFrame) -> DataFrame:
     edges = materialize(
         pairs.selectExpr("left_line_id AS left_group_id", "right_line_id AS right_group_id", "distance", "similarity")
     )
-    kept = [materialize(_mutual_best(edges.selectExpr("*", "left_group_id left_head", "right_group_id right_head")))]
+    at_start = edges.selectExpr("*", "left_group_id AS left_head", "right_group_id AS right_head")
+    kept = [materialize(_mutual_best(at_start))]
     while True:
         free = materialize(free.join(from_both_ends(kept[-1], ["line_id"]), ["side", "line_id"], "left_anti"))
         edges, seen = materialize_observed(
             _between_free_groups(edges, free),
-            rows=F.expr("coalesce(sum(double(left_copies + right_copies)), 0)"),
             edges=F.expr("count(*)"),
             most_copies=F.expr("max(greatest(left_copies, right_copies))"),
         )
         if not seen["edges"]:
             break
-        free = free.join(from_both_ends(edges, ["group_id"]).select(*GROUP).distinct(), GROUP, "left_semi")
-        free_count = seen["rows"]
-        if seen["most_copies"] > BULK_COPIES and free_count > limits.ROWS_PER_TASK:
-            free, free_count = materialize_counted(free)
+        in_play = from_both_ends(edges, ["group_id"]).select(*GROUP).distinct()
+        free, free_count = materialize_counted(free.join(in_play, GROUP, "left_semi"))
         if max(seen["edges"], free_count) <= limits.ROWS_PER_TASK:
             kept.append(_finish_in_order(edges, free))
             break
@@ -160,4 +158,4 @@ def _finish_in_order(edges: DataFrame, free: DataFrame) -> DataFrame:
                     heapq.heappop(lefts)
         return pd.DataFrame(matches, columns=["left_line_id", "right_line_id", "distance", "similarity"])
 
-    return edges.groupBy().cogroup(materialize(free).groupBy()).applyInPandas(finish, MATCH_SCHEMA)
+    return edges.groupBy().cogroup(free.groupBy()).applyInPandas(finish, MATCH_SCHEMA)

@@ -108,7 +108,8 @@ def prefix_join(
 ) -> DataFrame:
     """The similar pairs between the sides of a stored table of records with a ``prefix`` and a ``signature``.
 
-    Only records that agree in ``within`` and meet the cheap ``condition`` pair.
+    Only records that agree in ``within`` and meet the cheap ``condition`` pair. Each prefix term
+    carries its record's terms along, which suits tags and headlines but not whole documents.
     """
     postings = prefixed.selectExpr("*", "posexplode_outer(prefix) AS (position, term)").drop("prefix", "prefix_len")
     if "unshared" in prefixed.columns:

@@ -72,12 +72,13 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
         .selectExpr(*key, f"{tiles} AS _tiles", "least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles) AS _left_parts")
         .selectExpr(*key, "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
     )
-    hot, hot_count = materialize_counted(_hottest(parts, key))
-    if not hot_count:
+    hot, seen = materialize_observed(_hottest(parts, key), tiles=F.expr("sum(_left_parts * _right_parts)"))
+    if not seen["tiles"]:
         return left.join(right.hint("merge"), list(key))
     # A fixed partition count keeps adaptive execution from packing the small tiles together again.
-    left = _tiles(left, hot, key, "left").repartition(4 * tasks, *key, "_tile")
-    right = _tiles(right, hot, key, "right").repartition(4 * tasks, *key, "_tile")
+    partitions = max(tasks, min(seen["tiles"], 4 * tasks))
+    left = _tiles(left, hot, key, "left").repartition(partitions, *key, "_tile")
+    right = _tiles(right, hot, key, "right").repartition(partitions, *key, "_tile")
     return left.join(right.hint("merge"), [*key, "_tile"]).drop("_tile")
 
 

@@ -51,8 +51,8 @@ def spatial_text_join(
 
     Both bounds are inclusive, and a pair must share a term even if ``min_similarity`` is 0. The
     result has each side's columns, prefixed ``left_`` and ``right_``, then ``similarity`` and
-    ``distance``. ``condition`` is a further cheap test on these prefixed columns. A caller that will drop
-    repeated pairs anyway sets ``fold_repeats``, so that a crowd of identical rows is joined once.
+    ``distance``. ``condition`` is a further cheap test on these prefixed columns. A caller that
+    drops repeated pairs anyway sets ``fold_repeats``, so that a crowd of identical rows is joined once.
 
     Where records are sparse, the grid alone leaves so few candidates that indexing their terms
     would cost more than comparing them. Crowded blocks are joined on their rarest terms instead,

@@ -21,15 +21,13 @@ def approx_vocabulary_per_period(spark: SparkSession, data_dir: str, output: str
         F.expr("count_if(coalesce(position, 0) = 0) AS headline_count"),
         F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"),
     )
-    return (
-        write_table(months, output or fresh_folder(spark, "vocabulary-sketches"))
-        .withColumn("period", F.expr("explode(array(left(month_start, 7), left(month_start, 4), 'all'))"))
-        .groupBy("period")
-        .agg(
-            F.expr("sum(headline_count) AS headline_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS vocabulary"),
-        )
-    )
+    months = write_table(months, output or fresh_folder(spark, "vocabulary-sketches"))
+    combined = [
+        F.expr("coalesce(sum(headline_count), 0) AS headline_count"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS vocabulary"),
+    ]
+    periods = months.withColumn("period", F.expr("explode(array(left(month_start, 7), left(month_start, 4)))"))
+    return periods.groupBy("period").agg(*combined).union(months.select(F.lit("all"), *combined))
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:

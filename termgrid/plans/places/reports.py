@@ -1,10 +1,8 @@
 """The close-and-similar join of two directories, written as ordered text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termgrid.operators.ordering import with_position
-from termgrid.operators.pairs import dedupe_pairs, format_pairs
+from termgrid.operators.pairs import dedupe_pairs, format_pairs, sort_pairs
 from termgrid.operators.spatial_join import spatial_text_join
 from termgrid.sources.places import directories, read_places
 from termgrid.storage.files import require_new
@@ -49,12 +47,6 @@ def write_join_files(
     return lines.select("line_no", "left_id", "right_id", "line")
 
 
-def sort_pairs(pairs: DataFrame) -> DataFrame:
-    """Add ``line_no``, in order of the ids' numbers, so that A9 precedes A11, and then of the ids."""
-    numbers = [F.expr(f"bigint(substring({side}_id, 2))") for side in ("left", "right")]
-    return with_position(pairs, [*numbers, "left_id", "right_id"], "line_no")
-
-
 def run_join_report(
     spark: SparkSession,
     left_path: str,

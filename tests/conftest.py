@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from termgrid import limits
 from termgrid.session import build_session
 from tests.made_up_tables import awkward_rows, write_tables
+from tests.support import tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -38,16 +38,9 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_tasks(spark, monkeypatch):
-    """Make small tables take the paths meant for hot keys, crowds and tables too large to broadcast."""
-    monkeypatch.setattr(limits, "ROWS_PER_TASK", 20)
-    monkeypatch.setattr(limits, "PAIRS_PER_TASK", 150)
-    monkeypatch.setattr(limits, "BROADCAST_ROWS", 6)
-    monkeypatch.setattr(limits, "INLINE_TERMS", 2)
-    monkeypatch.setattr(limits, "POINTS_PER_CELL", 4)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+def tiny_tasks(spark):
+    with tiny_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["ordinary tasks", "tiny tasks"])

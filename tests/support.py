@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from termgrid import limits
 from termgrid.plain_sql import statement
 from termgrid.sources.tables import SCHEMAS
 from termgrid.storage.files import Location
@@ -111,6 +112,18 @@ def assert_matches_plain_sql(actual: pa.Table, data_dir: str, name: str) -> None
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+@contextmanager
+def tiny_limits(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths meant for hot keys, crowds and tables too large to broadcast."""
+    sizes = {"ROWS_PER_TASK": 20, "PAIRS_PER_TASK": 150, "BROADCAST_ROWS": 6, "INLINE_TERMS": 2, "POINTS_PER_CELL": 4}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        with patch.multiple(limits, **sizes):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
     """Expect the block to die as a job would whose machine is lost right before its ``number``-th commit."""

@@ -42,7 +42,9 @@ def test_heavy_terms(spark, folder):
         assert abs(estimate - exact[term]) <= math.ceil(0.001 * total)
 
 
-def test_heavy_terms_when_the_sketch_overflows_and_records_are_longer_than_assumed(spark):
+@pytest.mark.parametrize("largest_sketch", [1_000_000, 1000])
+def test_heavy_terms_when_the_sketch_overflows_and_records_are_longer_than_assumed(spark, monkeypatch, largest_sketch):
+    monkeypatch.setattr("termgrid.operators.heavy_terms.MAX_TRACKED", largest_sketch)
     records = spark.range(0, 5000, numPartitions=5).selectExpr(
         """concat(array(concat('fifth', id % 5), concat('rare', id % 25)),
                   transform(sequence(1, 30), n -> concat(id, '-', n))) AS terms"""

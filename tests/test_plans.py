@@ -26,6 +26,11 @@ def final_plan(capsys):
     return explain
 
 
+def test_a_table_in_one_row_group_is_parsed_on_all_cores(spark, data_root):
+    tasks = all_headlines(spark, str(data_root / "sf0.1")).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism / 2
+
+
 def test_topic_report_counts_the_headlines_once(spark, folder, final_plan):
     plan = final_plan(topic_terms(all_headlines(spark, folder), ["year"], 1, 5, 5))
     assert "ReusedExchange" in plan
