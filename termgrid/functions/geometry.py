@@ -29,3 +29,18 @@ def cells_in_reach(coordinate: Column, size: Column | float, radius: Column | fl
     """
     reach = radius * (1 + 1e-9)
     return F.sequence(cell_number(coordinate - reach, size), cell_number(coordinate + reach, size))
+
+
+def bounding_box() -> Column:
+    """The aggregate ``box`` around the points ``x``, ``y`` of a group."""
+    return F.expr("named_struct('x0', min(x), 'x1', max(x), 'y0', min(y), 'y1', max(y)) AS box")
+
+
+def distance_to_box(farthest: bool = False) -> Column:
+    """The distance from ``x``, ``y`` to the nearest or ``farthest`` point of ``box``.
+
+    It uses the arithmetic of :func:`pair_distance`, so it bounds that to the last bit.
+    """
+    gap = "greatest({0} - box.{0}0, box.{0}1 - {0})" if farthest else "greatest(box.{0}0 - {0}, {0} - box.{0}1, 0)"
+    dx, dy = map(gap.format, PLANE)
+    return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")

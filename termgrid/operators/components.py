@@ -1,8 +1,10 @@
 """Connected components, in a number of passes that grows with the logarithm of the graph's size.
 
-Each pass lets every task merge the edges it holds into stars, and then merges every node into its
-neighbour of the lowest random priority, which shrinks any graph by a constant factor, long chains
-and hubs included (Boegeholz et al., In-database connected component analysis, 2020).
+Each task first merges the edges it holds into stars. Edges that come out of a spatial join lie
+together, so that settles most components on the spot, and only the links between stars of
+different tasks go on. Those are contracted: every node merges into its neighbour of the lowest
+random priority, which shrinks any graph by a constant factor, long chains and hubs included
+(Boegeholz et al., In-database connected component analysis, 2020).
 """
 
 import numpy as np
@@ -17,6 +19,18 @@ from termgrid.storage.scratch import materialize, materialize_counted, materiali
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its lowest node, for the undirected edges in two bigint columns."""
+    stars = materialize(_stars(edges.toDF("node", "other")))
+    nodes = stars.groupBy("node").agg(F.expr("min(other) AS centre"), F.expr("count(*) AS stars"))
+    nodes, seen = materialize_observed(nodes, most=F.expr("coalesce(max(stars), 0)"))
+    if seen["most"] <= 1:
+        return nodes.selectExpr("node", "centre AS component")
+    shared = salted_join(stars, nodes.where("stars > 1"), ["node"], hot_keys(nodes, ["node"], "stars", seen["most"]))
+    centres = _contract(shared.where("other != centre").select("other", "centre").distinct()).toDF("centre", "lowest")
+    return nodes.join(centres, "centre", "left").selectExpr("node", "coalesce(lowest, centre) AS component")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """The components of any graph, as a stored table."""
     edges, count = materialize_counted(edges.toDF("node", "other"))
     merges = []
     while count > limits.ROWS_PER_TASK:
@@ -35,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         children = salted_join(parents.toDF("child", "node"), labels, ["node"], hot, "left")
         labels = materialize(children.selectExpr("child AS node", "coalesce(component, node) AS component"))
     lowest = labels.groupBy("component").agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS size"))
-    return salted_lookup(labels, lowest, ["component"], "size").selectExpr("node", "lowest AS component")
+    return materialize(salted_lookup(labels, lowest, ["component"], "size").select("node", "lowest"))
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid import limits
+from termgrid.functions.geometry import bounding_box, distance_to_box
 from termgrid.operators.components import connected_components
 from termgrid.operators.copies import Folded
 from termgrid.operators.grid import CELL, TIGHT_CELL, grid_cells
@@ -72,10 +73,9 @@ def _full_cells(points: DataFrame, min_neighbours: int) -> DataFrame:
     summary = [
         "min(line_id) AS node",
         "count(*) AS points",
-        "named_struct('x0', min(x), 'x1', max(x), 'y0', min(y), 'y1', max(y)) AS box",
         "array(min_by(line_id, x), max_by(line_id, x), min_by(line_id, y), max_by(line_id, y)) AS outline",
     ]
-    cells = points.groupBy(*CELL).agg(*map(F.expr, summary))
+    cells = points.groupBy(*CELL).agg(bounding_box(), *map(F.expr, summary))
     return cells.where(F.col("points") >= max(limits.POINTS_PER_CELL + 1, min_neighbours))
 
 
@@ -91,9 +91,8 @@ def _links_missed_by_outlines(points: DataFrame, full_cells: DataFrame, links: D
 
     def facing(own: str, other: str) -> DataFrame:
         cells = unsettled.selectExpr(*key, f"{own}_node AS node", f"{other}_box AS box")
-        gap = F.expr("hypot(greatest(box.x0 - x, x - box.x1, 0), greatest(box.y0 - y, y - box.y1, 0))")
         members = balanced_join(points.where("in_full_cell").select("node", "x", "y"), cells, ["node"])
-        return materialize(members.where(gap <= radius * (1 + 1e-9)).select(*key, "x", "y"))
+        return materialize(members.where(distance_to_box() <= radius).select(*key, "x", "y"))
 
     pairs = balanced_join(as_left(facing("left", "right"), key), as_right(facing("right", "left"), key), key)
     return filter_by_distance(pairs, radius).select(*key).distinct()

@@ -13,6 +13,10 @@ from termgrid.operators.skew import hot_keys, salted_join
 from termgrid.operators.spatial_join import within_distance
 from termgrid.storage.scratch import materialize, materialize_observed
 
+# The pairs of a right place with more copies are counted exactly: whether the one record that
+# matches it happens to be drawn would otherwise swing the whole estimate.
+MANY_COPIES = 50
+
 
 def estimate_join_size(
     left: DataFrame, right: DataFrame, distances: Sequence[int], min_similarity: float, sample_size: int = 3000
@@ -24,13 +28,15 @@ def estimate_join_size(
     with all right records near it and counts for the inverse of its chance (Horvitz and Thompson 1952).
     """
     radius = float(max(distances))
-    sample = _folded(_weighted_sample(left, right, radius, sample_size))
-    partners = _folded(near_any(right, sample, radius).withColumn("weight", F.lit(1)))
+    sample = materialize(_folded(_weighted_sample(left, right, radius, sample_size)))
+    partners, seen = materialize_observed(_folded(near_any(right, sample, radius), "1"), most=F.max("weight"))
+    pairs = within_distance(sample, partners.where(F.col("weight") <= MANY_COPIES), radius, "left")
+    if (seen["most"] or 0) > MANY_COPIES:
+        heavy = partners.where(F.col("weight") > MANY_COPIES)
+        pairs = pairs.union(within_distance(materialize(_folded(near_any(left, heavy, radius), "1")), heavy, radius))
     # Inside a conditional, Spark does not compute the term overlap ahead of the signature tests.
     similar = F.when(F.col("left_signature") != 0, is_similar(min_similarity))
-    pairs = within_distance(sample, partners, radius, "left").select(
-        "distance", F.expr("left_weight * right_weight AS weight"), similar.alias("similar")
-    )
+    pairs = pairs.select("distance", F.expr("left_weight * right_weight AS weight"), similar.alias("similar"))
 
     def total(condition: str) -> str:
         return f"bigint(rint(coalesce(sum(weight) FILTER (WHERE {condition}), 0)))"
@@ -43,9 +49,9 @@ def estimate_join_size(
     return pairs.selectExpr(f"array({', '.join(rows)}) AS estimates").selectExpr("inline(estimates)")
 
 
-def _folded(records: DataFrame) -> DataFrame:
-    places = records.groupBy(*PLACE).agg(F.expr("sum(weight) AS weight"))
-    return materialize(places.withColumn("signature", signature()))
+def _folded(records: DataFrame, weight: str = "weight") -> DataFrame:
+    places = records.groupBy(*PLACE).agg(F.expr(f"sum(double({weight})) AS weight"))
+    return places.withColumn("signature", signature())
 
 
 def _weighted_sample(left: DataFrame, right: DataFrame, radius: float, sample_size: int) -> DataFrame:

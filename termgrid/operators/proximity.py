@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from termgrid.functions.geometry import bounding_box, distance_to_box
 from termgrid.operators.grid import CELL, TIGHT_CELL, block_by_cell, grid_cells, reached_cells
 from termgrid.operators.pairs import as_left, as_right, filter_by_distance
 from termgrid.operators.skew import balanced_join
@@ -29,17 +30,23 @@ def terms_in_reach(points: DataFrame, records: DataFrame, radius: float, within:
 
 
 def _hits_in_crowds(points: DataFrame, records: DataFrame, block: list[str], radius: float) -> list[DataFrame]:
-    """A term present in a point's own tight cell is certainly near, and in a crowd most are.
+    """A record that reaches all points of a small cell settles its terms for the whole cell.
 
-    Distances are measured only to the records that hold a term which the cell lacks.
+    In a crowd that settles nearly all terms. Distances are measured only for the rest.
     """
     size = radius * TIGHT_CELL
-    key = [*block, *CELL]
-    points = as_left(materialize(grid_cells(points, size)), key)
-    postings = materialize(explode_terms(records, *block, "x", "y").distinct())
-    present = materialize(grid_cells(postings, size).select(*key, "term").distinct())
-    outside = materialize(reached_cells(postings, size, radius).join(present, [*key, "term"], "left_anti"))
+    key = [*CELL, *block]
+    points = materialize(grid_cells(points, size))
+    boxes = materialize(points.groupBy(*key).agg(bounding_box()))
+    postings = reached_cells(explode_terms(records, *block, "x", "y").distinct(), size, radius)
+    postings = materialize(
+        postings.join(boxes, key)
+        .where(distance_to_box() <= radius)
+        .select(*key, "x", "y", "term", (distance_to_box(farthest=True) <= radius).alias("reaches_all"))
+    )
+    settled = materialize(postings.where("reaches_all").select(*key, "term").distinct())
+    unsettled = postings.join(settled, [*key, "term"], "left_anti")
     return [
-        balanced_join(points, as_right(present, key), key),
-        filter_by_distance(balanced_join(points, as_right(outside, key), key), radius),
+        balanced_join(as_left(points, key), as_right(settled, key), key),
+        filter_by_distance(balanced_join(as_left(points, key), as_right(unsettled, key), key), radius),
     ]

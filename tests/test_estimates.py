@@ -97,7 +97,13 @@ def test_join_size(spark, folder):
 
 def test_a_small_sample_does_not_miss_the_few_records_beside_a_crowd(spark):
     countryside = [Place(number, 1000.0 * number, 0.0, [f"t{number % 2}"]) for number in range(1, 6001)]
-    left = countryside + [Place(-number, float(number), 0.0, ["t0"]) for number in range(3)]
-    right = [place._replace(terms=["t0"]) for place in countryside] + [Place(-n, 0.0, 0.0, ["t0"]) for n in range(3000)]
+    crowd = [Place(-number, 0.0, number / 100, ["t0"]) for number in range(3000)]
+    left, right = countryside + crowd[:3], [place._replace(terms=["t0"]) for place in countryside] + crowd
     estimate = estimate_join_size(place_frame(spark, left), place_frame(spark, right), [100], 0.5, sample_size=300)
     assert tuples(estimate)[0] == pytest.approx((100, 6000 + 9000, 3000 + 9000), rel=0.1)
+
+
+def test_the_one_record_that_matches_a_much_copied_place_is_not_left_to_chance(spark):
+    left = place_frame(spark, [Place(number, 0.0, 0.0, [f"t{number}"]) for number in range(2000)])
+    right = place_frame(spark, [Place(number, 0.0, 0.0, ["t7"]) for number in range(500)])
+    assert tuples(estimate_join_size(left, right, [100], 0.5, sample_size=50)) == [(100, 2000 * 500, 500)]

@@ -19,7 +19,7 @@ def test_components_of_chains_hubs_and_loops(spark, any_task_size):
     scattered = [(-rng.randint(1, 200), -rng.randint(1, 200)) for _ in range(120)]
     edges = chain + hub + scattered + [(5000, 5000)]
     rng.shuffle(edges)
-    found = connected_components(frame(spark, edges, "a bigint, b bigint"))
+    found = connected_components(frame(spark, edges, "a bigint, b bigint").repartition(5, "a"))
     assert_same_rows(tuples(found), lowest_connected(edges).items())
 
 
