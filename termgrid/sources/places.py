@@ -11,8 +11,13 @@ DIRECTORY_TABLES = {"A": "geo_a_lines", "B": "geo_b_lines"}
 MAX_COORDINATE = 1e12
 
 _ID = rf"\A[{WHITE_SPACE}]*+([^#][0-9]{{1,18}})#"
-_COORDINATE = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-_LINE = rf"{_ID}[()]*+{_COORDINATE},{_COORDINATE}[()]*+#[^#]*+\z"
+_ANY_NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+# The usual spelling, which has too few digits to exceed MAX_COORDINATE.
+_SHORT_NUMBER = r"-?+[0-9]{1,12}+(?:\.[0-9]++)?+"
+
+
+def _line_pattern(number: str) -> str:
+    return rf"{_ID}[()]*+{number},{number}[()]*+#[^#]*+\z"
 
 
 def place_coordinates() -> tuple[Column, Column]:
@@ -29,7 +34,8 @@ def is_place() -> Column:
     """Whether ``line`` is a valid place. Never null."""
     x, y = place_coordinates()
     line = F.col("line")
-    return line.isNotNull() & line.rlike(_LINE) & (F.greatest(F.abs(x), F.abs(y)) <= MAX_COORDINATE)
+    unusual_but_valid = line.rlike(_line_pattern(_ANY_NUMBER)) & (F.greatest(F.abs(x), F.abs(y)) <= MAX_COORDINATE)
+    return line.isNotNull() & (line.rlike(_line_pattern(_SHORT_NUMBER)) | unusual_but_valid)
 
 
 def place_fault() -> Column:

@@ -17,7 +17,7 @@ def spark():
             "spark.driver.memory": "3g",
             # Tiny tables are done before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            " -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            " -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn600m",
             # An awkward zone shows up any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

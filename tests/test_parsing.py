@@ -24,6 +24,12 @@ def test_words_split_on_exactly_the_unicode_white_space(spark):
     assert lines(spark, [text]).select(term_set("line")).first()[0] == text.split()
 
 
+def test_lines_with_a_single_odd_character_split_the_same_way(spark):
+    texts = [f" a{chr(code)}b  c c" for code in range(0x3100)]
+    expected = [(list(dict.fromkeys(text.split())),) for text in texts]
+    assert tuples(lines(spark, texts).select(term_set("line"))) == expected
+
+
 def test_text_files_may_end_lines_with_lf_or_crlf(spark, tmp_path):
     (tmp_path / "in.txt").write_bytes(b"one\r\ntwo\n\nthree\rfour\r\nlast")
     rows = read_lines(spark, str(tmp_path / "in.txt")).orderBy("line_id").collect()
@@ -60,6 +66,8 @@ def test_the_first_fault_of_a_place_line_is_named(spark):
         "A" + "1" * 19 + "#(1,2)#a": "bad_id",
         "A1#(NaN,2)#a": "bad_location",
         "A1#(1,1.0000001e12)#a": "bad_location",
+        "A1#(1,1000000000001)#a": "bad_location",
+        "A1#(1000000000000,-999999999999.99999999)#a": None,
         "A1#(1,2,3)#a": "bad_location",
         "A1#(1,2)#": None,
     }
