@@ -1,52 +1,65 @@
-"""Item-to-item recommendations from implicit feedback (Deshpande and Karypis 2004)."""
+"""Item-to-item recommendations from implicit feedback (Deshpande and Karypis 2004).
+
+An item's affinity for another is the share of its users who have the other too. The matrix of
+affinities is kept as two thin factors, found in two passes over the users (Halko et al. 2011), so
+no user's items are ever paired up. For a catalogue no larger than the rank it is exact.
+"""
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termgrid.operators.ordering import top_k_per_group, with_position
-from termgrid.operators.skew import balanced_join
-from termgrid.storage.scratch import materialize
+from termgrid import limits
+from termgrid.models.term_matrix import Vocabulary, sum_by_term
+from termgrid.operators.terms import doc_frequency, leading_terms
+
+# The most scores that a task holds at once.
+SCORES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
-class ItemNeighbours:
-    """Works on a history of one row per ``user`` and ``item``, with a positive ``weight``."""
+class ItemAffinities:
+    """Works on one row per user, with their distinct items as ``terms`` and positive ``weights`` for them."""
 
-    # Per item, the items that its users most often have too, with the share of them as ``affinity``.
-    neighbours: DataFrame
-    # All items with their ``popularity``, from 1 for the one with the most users.
-    popular: DataFrame
+    catalogue: Vocabulary
+    sources: np.ndarray
+    targets: np.ndarray
 
     @classmethod
-    def fit(cls, history: DataFrame, anchors: int = 10, neighbours: int = 20) -> "ItemNeighbours":
-        """Relate each user's ``anchors`` favourite items to all their items, which is linear in the history."""
-        favourites = materialize(top_k_per_group(history, ["user"], [F.desc("weight"), "item"], anchors))
-        together = balanced_join(
-            favourites.select("user", "item"), history.selectExpr("user", "item AS other"), ["user"]
-        )
-        # An item occurs with itself for each of its users, which puts that count in its own list.
-        counts = together.groupBy("item", "other").agg(F.expr("count(*) AS users"))
-        closest = top_k_per_group(counts, ["item"], [F.desc("users"), "other"], neighbours + 1)
-        affinities = closest.selectExpr("item", "other", "users / max(users) OVER (PARTITION BY item) AS affinity")
-        users = history.groupBy("item").agg(F.expr("count(*) AS users"))
-        return cls(materialize(affinities), with_position(users, [F.desc("users"), "item"], "popularity"))
-
-    def recommend(self, history: DataFrame, k: int) -> DataFrame:
-        """``user``, ``rank`` and ``item``: the ``k`` best items that each user does not have yet."""
-        related = history.join(self.neighbours, "item").selectExpr(
-            "user", "other AS item", "weight * affinity AS score"
-        )
-        # A user with n items lacks at least k of the n + k most popular, which fill any places left.
-        sizes = history.groupBy("user").agg(F.expr("count(*) AS items"))
-        places = sizes.selectExpr("user", f"explode(sequence(1, items + {k})) AS popularity")
-        fillers = places.join(self.popular, "popularity")
-        scores = (
-            related.union(fillers.selectExpr("user", "item", "1e-6 / popularity"))
-            .groupBy("user", "item")
-            .agg(F.expr("sum(score) AS score"))
-            .join(history, ["user", "item"], "left_anti")
-        )
-        best = top_k_per_group(scores, ["user"], [F.rint(F.col("score") * 1e10).desc(), "item"], k)
-        return best.select("user", "rank", "item")
+    def fit(cls, users: DataFrame, rank: int = 48, seed: int = 0) -> "ItemAffinities":
+        catalogue = Vocabulary.of(leading_terms(doc_frequency(users), limits.MODEL_TERMS + 1))
+        probe = np.random.default_rng(seed).normal(size=(len(catalogue.terms), rank))
+        if not catalogue.terms:
+            return cls(catalogue, probe, probe)
+        targets = np.linalg.qr(sum_by_term(users, catalogue, probe)).Q
+        return cls(catalogue, sum_by_term(users, catalogue, targets) / catalogue.doc_freq[:, None], targets)
+
+    def recommend(self, users: DataFrame, k: int) -> DataFrame:
+        """Replace ``terms`` and ``weights`` by ``rank`` and ``item``: the ``k`` best items the user lacks.
+
+        An item scores the weighted sum of the affinities for it. Ties go to the more popular item.
+        """
+        names = pa.array(self.catalogue.terms, pa.string())
+        shared = users.sparkSession.sparkContext.broadcast((names, self.sources, self.targets))
+        step = SCORES_AT_ONCE // (len(names) + 1)
+        result = users.drop("terms", "weights").selectExpr("*", "bigint(NULL) AS rank", "string(NULL) AS item")
+
+        def suggest(batch):
+            items, sources, targets = shared.value
+            positions = pc.index_in(pc.list_flatten(batch["terms"]), items).fill_null(-1).to_numpy()
+            owners, known = pc.list_parent_indices(batch["terms"]).to_numpy(), positions >= 0
+            held = np.zeros((batch.num_rows, len(items)))
+            held[owners[known], positions[known]] = pc.list_flatten(batch["weights"]).to_numpy()[known]
+            scores = np.where(held > 0, -np.inf, np.around(held @ sources @ targets.T, 9))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            rows, places = np.nonzero(np.take_along_axis(held, best, axis=1) == 0)
+            repeated = batch.drop_columns(["terms", "weights"]).take(rows)
+            return repeated.append_column("rank", places + 1).append_column("item", items.take(best[rows, places]))
+
+        def suggest_all(batches):
+            return (suggest(batch.slice(start, step)) for batch in batches for start in range(0, batch.num_rows, step))
+
+        return users.mapInArrow(suggest_all, result.schema)

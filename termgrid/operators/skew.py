@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data.
 
 A hot key is cut into tiles: each side deals its rows into parts, and every part of the left meets
-every part of the right in a task of its own. Each pair of rows still meets exactly once.
+every part of the right in a task of its own. Each pair of rows still meets exactly once. Rows are
+dealt by their hash, so a retried task deals them the same way; rows equal in all columns stay together.
 """
 
 from collections.abc import Sequence
@@ -64,12 +65,14 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     """
     tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
-    sizes = sides.groupBy(*key).agg(F.expr("count_if(_left) AS _lefts"), F.expr("count_if(NOT _left) AS _rights"))
+    sizes = sides.groupBy(*key).agg(
+        F.expr("greatest(count_if(_left), 1d) AS _lefts"), F.expr("greatest(count_if(NOT _left), 1d) AS _rights")
+    )
+    load = f"greatest(_lefts * _rights / {limits.PAIRS_PER_TASK}, (_lefts + _rights) / {limits.ROWS_PER_TASK})"
     # Square tiles copy the fewest rows. A key needs no more tiles than keep every task busy.
-    tiles = f"least(ceil(double(_lefts) * _rights / {limits.PAIRS_PER_TASK}), {8 * tasks})"
     parts = (
-        sizes.where("_lefts > 0 AND _rights > 0")
-        .selectExpr(*key, f"{tiles} AS _tiles", "least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles) AS _left_parts")
+        sizes.withColumn("_tiles", F.expr(f"least(ceil({load}), {8 * tasks})"))
+        .withColumn("_left_parts", F.expr("least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles)"))
         .selectExpr(*key, "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
     )
     hot, seen = materialize_observed(_hottest(parts, key), tiles=F.expr("sum(_left_parts * _right_parts)"))

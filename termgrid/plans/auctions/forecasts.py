@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.models.prices import BidWinModel, ClosingPriceModel
-from termgrid.models.recommend import ItemNeighbours
+from termgrid.models.recommend import ItemAffinities
 from termgrid.operators.auctions import usable_bids, with_history, with_numbers
 from termgrid.operators.skew import salted_lookup
 from termgrid.sources.tables import read_table
@@ -57,15 +57,16 @@ def item_type_recommendations(spark: SparkSession, data_dir: str, k: int = 3) ->
     reach the model.
     """
     bids = read_table(spark, data_dir, "bids").where("aucid != '' AND bidder != '' AND itemtype != ''")
-    history = materialize(
-        bids.groupBy(F.expr("bidder AS user"), F.expr("itemtype AS item")).agg(
-            F.expr("count(DISTINCT aucid) AS weight"), F.expr("max(aucid) AS last_auction")
-        )
+    interests = bids.groupBy("bidder", "itemtype").agg(
+        F.expr("count(DISTINCT aucid) AS auctions"), F.expr("max(aucid) AS last_auction")
     )
-    hidden = history.groupBy("user").agg(
-        F.expr("max(struct(last_auction, item)).item AS held_out_type"), F.expr("count(*) AS types")
+    # A bidder's list has one entry per item type, however many bids they place.
+    bidders = materialize(
+        interests.groupBy("bidder")
+        .agg(F.expr("sort_array(collect_list(struct(last_auction, itemtype, auctions)), false) AS types"))
+        .withColumn("held_out_type", F.expr("if(size(types) >= 3, types[0].itemtype, NULL)"))
+        .withColumn("shown", F.expr("filter(types, type -> NOT type.itemtype <=> held_out_type)"))
+        .selectExpr("bidder", "held_out_type", "shown.itemtype AS terms", "shown.auctions AS weights")
     )
-    hidden = materialize(hidden.where("types >= 3").drop("types"))
-    training = history.join(hidden, "user", "left").where("NOT item <=> held_out_type")
-    suggestions = ItemNeighbours.fit(training).recommend(training.where("held_out_type IS NOT NULL"), k)
-    return suggestions.join(hidden, "user").selectExpr("user AS bidder", "rank", "item AS itemtype", "held_out_type")
+    suggestions = ItemAffinities.fit(bidders).recommend(bidders.where("held_out_type IS NOT NULL"), k)
+    return suggestions.selectExpr("bidder", "rank", "item AS itemtype", "held_out_type")

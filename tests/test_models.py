@@ -128,3 +128,10 @@ def test_recommendations_are_new_to_the_bidder_and_often_the_hidden_type(spark,
         assert sorted(suggestions[bidder, hidden].values()) == [1, 2, 3]
         assert set(suggestions[bidder, hidden]) & set(kinds) <= {hidden}
     assert sum(hidden in kinds for (_, hidden), kinds in suggestions.items()) >= 0.65 * len(expected)
+
+
+def test_suggestions_run_out_with_the_types_seen_in_training(spark, tmp_path):
+    placed = [("1", "ann", "lamp"), ("2", "ann", "desk"), ("3", "ann", "only hidden"), ("4", "bo", "sofa")]
+    bids = [(aucid, None, None, bidder, None, None, None, kind, None) for aucid, bidder, kind in placed]
+    suggestions = item_type_recommendations(spark, write_tables(tmp_path, {"bids": bids}))
+    assert tuples(suggestions) == [("ann", 1, "sofa", "only hidden")]
