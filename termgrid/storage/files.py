@@ -54,11 +54,14 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder with a random name, which is removed when the application ends if not before."""
+    """A new folder with a random name. Only such folders, made by this very run, are ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/termgrid-scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         super().__init__(spark, self.path)
+
+    def remove_at_exit(self) -> None:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -7,10 +7,11 @@ if it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from termgrid.storage.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_workspace_tables: ContextVar[list[TemporaryFolder]] = ContextVar("workspace_tables")
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,12 +45,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` now and return the stored copy, in the session ``spark`` or else in that of ``df``.
 
-    The copy lasts until the application ends, or the enclosing :func:`scratch_scope` if there is one.
+    The copy lasts until the application or the enclosing :func:`scratch_scope` ends, or until the
+    enclosing :class:`Workspace` has no more use for it.
     """
     spark = spark or df.sparkSession
-    path = f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = TemporaryFolder(spark, _current_folder(spark).path)
+    _workspace_tables.get([]).append(table)
+    with _shuffle_files_freed(df.sparkSession):
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table.path)
+    return spark.read.schema(df.schema).parquet(table.path)
 
 
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,10 +69,44 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["rows"]
 
 
+class Workspace:
+    """Keeps track of the tables materialized inside a ``with`` block, so that a loop can shed old ones."""
+
+    def __enter__(self) -> Self:
+        self._tables: list[TemporaryFolder] = []
+        self._token = _workspace_tables.set(self._tables)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _workspace_tables.reset(self._token)
+        _workspace_tables.get([]).extend(self._tables)
+
+    def keep_only(self, *results: DataFrame | None) -> None:
+        """Remove the tables made in this block that none of the ``results`` reads."""
+        needed = {file.split("/")[-2] for df in results if df is not None for file in df.inputFiles()}
+        for table in self._tables:
+            if table.name not in needed:
+                table.remove()
+        self._tables[:] = [table for table in self._tables if table.name in needed]
+
+
+def frees_intermediates(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that it leaves behind only the tables that its result reads."""
+
+    @wraps(function)
+    def tidy(*args, **kwargs) -> DataFrame:
+        with Workspace() as workspace:
+            result = function(*args, **kwargs)
+            workspace.keep_only(result)
+        return result
+
+    return tidy
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results made inside the block when it ends; for applications that run long."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    folder = _scratch_folder(spark)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -74,10 +115,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """A stored table never needs its shuffles again, yet by default they stay until a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, checkpoint_root(spark), prefix="termgrid-scratch-")
+    folder.remove_at_exit()
+    return folder
+
+
 def _current_folder(spark: SparkSession) -> TemporaryFolder:
     if scoped := _scope_folder.get():
         return scoped
     root = checkpoint_root(spark)
     if root not in _application_folders:
-        _application_folders[root] = TemporaryFolder(spark, root)
+        _application_folders[root] = _scratch_folder(spark)
     return _application_folders[root]
