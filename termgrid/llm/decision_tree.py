@@ -18,17 +18,12 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, least_leaf: int) -> Tree:
-    """A tree of at most ``depth`` levels with at least ``least_leaf`` rows in a leaf. Ties and no rows give False."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if depth == 0 or labels.all() or not labels.any():
-        return majority
-    impurity, feature, threshold = min(_best_cut(features, nth, labels, least_leaf) for nth in range(features.shape[1]))
-    if impurity == np.inf:
-        return majority
-    is_low = features[:, feature] <= threshold
-    low, high = (grow_tree(features[side], labels[side], depth - 1, least_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> Tree:
+    """A tree of at most ``depth`` levels, pruned so that each leaf saves more than ``leaf_cost`` errors.
+
+    Ties, and a table without rows, give False.
+    """
+    return _grow(features, labels, depth, leaf_cost)[0]
 
 
 def classify(tree: Tree, features: Sequence[float]) -> bool:
@@ -37,12 +32,27 @@ def classify(tree: Tree, features: Sequence[float]) -> bool:
     return tree
 
 
-def _best_cut(features: np.ndarray, feature: int, labels: np.ndarray, least_leaf: int) -> tuple[float, int, float]:
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> tuple[Tree, float]:
+    """The tree, and its errors plus the cost of its leaves."""
+    errors = min(labels.sum(), len(labels) - labels.sum())
+    leaf = bool(2 * labels.sum() > len(labels)), errors + leaf_cost
+    if depth == 0 or errors <= leaf_cost:
+        return leaf
+    impurity, feature, threshold = min(_best_cut(features, nth, labels) for nth in range(features.shape[1]))
+    if impurity == np.inf:
+        return leaf
+    is_low = features[:, feature] <= threshold
+    low, low_cost = _grow(features[is_low], labels[is_low], depth - 1, leaf_cost)
+    high, high_cost = _grow(features[~is_low], labels[~is_low], depth - 1, leaf_cost)
+    return min(leaf, (Split(feature, threshold, low, high), low_cost + high_cost), key=lambda option: option[1])
+
+
+def _best_cut(features: np.ndarray, feature: int, labels: np.ndarray) -> tuple[float, int, float]:
     order = np.argsort(features[:, feature], kind="stable")
     values, low_true = features[order, feature], np.cumsum(labels[order])[:-1]
     low = np.arange(1, len(labels))
     high, high_true = len(labels) - low, labels.sum() - low_true
     impurity = low_true * (low - low_true) / low + high_true * (high - high_true) / high
-    impurity[(values[1:] == values[:-1]) | (np.minimum(low, high) < least_leaf)] = np.inf
+    impurity[values[1:] == values[:-1]] = np.inf
     cut = impurity.argmin()
     return float(impurity[cut]), feature, float(values[cut] + values[cut + 1]) / 2

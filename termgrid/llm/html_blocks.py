@@ -44,7 +44,11 @@ ARTICLE_WORDS = {"article": 3, "entry": 3, "post": 3, "story": 3, "content": 1,
 
 
 class Features(NamedTuple):
-    """What the classifier sees of a block. ``in_article`` is -1 outside a marked article, and 0 if none is marked."""
+    """What the classifier sees of a block.
+
+    ``in_article`` refers to the element marked as the article, and ``in_densest`` to the one whose children
+    have the most plain text. Each is 1 inside, -1 outside, and 0 if the page sets no such element apart.
+    """
 
     words: int
     link_density: float
@@ -56,7 +60,7 @@ class Features(NamedTuple):
     is_headline: bool
     in_furniture: bool
     in_article: int
-    in_densest: bool
+    in_densest: int
 
 
 @dataclass(slots=True, eq=False)
@@ -88,6 +92,9 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any text is accepted."""
     elements, blocks = _scan(html)
     has_article = _place(elements, blocks)
+    unmarked = [block for block in blocks if not block.element.in_furniture]
+    has_bare_menu = any(block.link_density > 0.7 and block.element.tag not in PROSE for block in unmarked[:4])
+    is_flat = has_bare_menu and all(block.element.in_densest for block in blocks)
     edge = _Block("", 0, 0.0, elements[0])
     return [
         (
@@ -103,7 +110,7 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
                 block.element.tag == "h1",
                 block.element.in_furniture,
                 1 if block.element.in_article else -has_article,
-                block.element.in_densest,
+                int(not is_flat) if block.element.in_densest else -1,
             ),
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
@@ -222,7 +229,11 @@ def _place(elements: list[_Element], blocks: list[_Block]) -> bool:
     density = Counter()
     for block in blocks:
         density[block.element.parent or page] += block.words * (1 - block.link_density)
-    max(density, key=density.get, default=page).in_densest = True
+    densest = max(density, key=density.get, default=page)
+    # A body, or one of several sections, belongs together with a headline that stands beside it.
+    if densest.parent in {block.element.parent for block in blocks if block.element.tag == "h1"}:
+        densest = densest if densest.has_headline else densest.parent
+    densest.in_densest = True
     for element in inner:
         element.in_article |= element.parent.in_article
         element.in_densest |= element.parent.in_densest

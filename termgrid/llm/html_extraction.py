@@ -38,10 +38,11 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
     return texts.mapInArrow(label, "features array<double>, is_main boolean")
 
 
-def train_block_classifier(pages: DataFrame, most_blocks: int = 100_000, depth: int = 8, least_leaf: int = 8) -> Tree:
+def train_block_classifier(pages: DataFrame, most_blocks: int = 100_000, depth: int = 8, leaf_cost: int = 5) -> Tree:
     """A tree fitted to the :func:`labelled_blocks` of ``pages``, or to a sample of ``most_blocks`` of them."""
     table = labelled_blocks(pages).orderBy(F.xxhash64("features", "is_main")).limit(most_blocks).toArrow()
-    return grow_tree(to_matrix(table["features"], len(Features._fields)), table["is_main"].to_numpy(), depth, least_leaf)
+    features = to_matrix(table["features"], len(Features._fields))
+    return grow_tree(features, table["is_main"].to_numpy(), depth, leaf_cost)
 
 
 def main_text(tree: Tree, column: str = "html") -> Column:

@@ -2,8 +2,8 @@
 
 The classifier never sees what the words are, only how many there are, how many are links and where they
 stand. So the pages are composed of filler words, by rule, in the usual layouts: with sectioning
-elements, with telling class names, and with bare containers. Real labelled pages of the sites at
-hand can be used instead or as well.
+elements, with telling class names, with bare containers and with none. Real labelled pages of the
+sites at hand can be used instead or as well.
 """
 
 import random
@@ -28,7 +28,7 @@ PART_MARKS = {
 }
 
 
-def labelled_pages(spark: SparkSession, pages: int = 400, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of that many pages."""
     made = (_Page(random.Random(f"{seed}/{nth}"), STYLES[nth % len(STYLES)]) for nth in range(pages))
     rows = [{"html": page.html, "main_text": "\n\n".join(page.main_blocks)} for page in made]
@@ -40,7 +40,9 @@ class _Page:
         self._rng, self._style, self._numbers = rng, style, count()
         self.main_blocks: list[str] = []
         before = self._some("notice", "header", "menu", "advert", "sidebar")
-        article = self._marked("article", self._article())
+        article = self._article()
+        if style != "bare" or rng.random() < 0.7:
+            article = self._marked("article", article)
         after = self._some("advert", "comments", "form", "sidebar", "footer")
         self.html = f"<html><body>{before}{article}{after}</body></html>"
 
@@ -64,28 +66,40 @@ class _Page:
         return "".join(self._marked(part, self._furniture(part)) for part in parts if self._rng.random() < 0.7)
 
     def _furniture(self, part: str) -> str:
-        text = self._rng.choice(["p", "div"])
+        text, most = self._rng.choice(["p", "div"]), self._rng.choice([15, 40, 40 if self._style == "bare" else 200])
         match part:
             case "menu":
                 return self._rng.choice([f"<ul>{self._several('li', 1, 3, 1)}</ul>", self._block("div", 4, 12, 0.8)])
             case "header":
                 return self._block(self._rng.choice(["h1", "div"]), 1, 4, self._rng.randint(0, 1))
             case "sidebar":
-                return self._block("h3", 1, 3) + self._block(text, 5, 40) + f"<ul>{self._several('li', 3, 9, 1)}</ul>"
+                return self._block("h3", 1, 3) + self._block(text, 5, most) + f"<ul>{self._several('li', 3, 9, 1)}</ul>"
             case "comments":
-                posts = range(self._rng.randint(1, 4))
-                return "".join(f"<div>{self._block('div', 2, 5, 0.4)}{self._block(text, 3, 50)}</div>" for _ in posts)
+                authors = [self._block("div", 0, 4, 0.4) for _ in range(self._rng.randint(1, 4))]
+                return "".join(f"<div>{author}{self._block(text, 3, most)}</div>" for author in authors)
             case _:
-                return self._block(text, 3, 30, self._rng.choice([0, 0, 0.2, 0.6]))
+                return self._block(text, 3, most, self._rng.choice([0, 0, 0.2, 0.6]))
+
+    def _inset(self) -> str:
+        part = self._rng.choice(["advert", "comments", "footer", "form", "notice", "sidebar"])
+        return self._marked(part, self._furniture(part), self._rng.choice(STYLES[:2]))
 
     def _article(self) -> str:
         rng = self._rng
-        parts = [self._block("h1", 1, 14, is_main=True)] if rng.random() < 0.9 else []
-        if parts and self._style == "elements" and rng.random() < 0.4:
-            parts = [f"<header>{parts[0]}{self._block('p', 3, 8, 0.3)}</header>"]
-        parts.append(self._block("p", *rng.choice([(1, 20), (55, 160), (55, 160)]), is_main=True))
+        headline = self._block("h1", 1, 14, is_main=True) if rng.random() < 0.9 else ""
+        if headline and self._style in STYLES[:2] and rng.random() < 0.6:
+            headline = f"<header>{headline}{self._block('p', 3, 8, 0.3)}</header>"
+        if rng.random() < 0.5:
+            return headline + self._body(12)
+        sections = rng.choice([1, 1, 2, 3]) if headline else 1
+        bodies = "".join(f"<section>{self._body(12 // sections)}</section>" for _ in range(sections))
+        return headline + bodies + rng.choice(["", self._inset(), self._furniture("menu")])
+
+    def _body(self, most_parts: int) -> str:
+        rng = self._rng
+        parts = [self._block("p", *rng.choice([(1, 20), (55, 160), (55, 160)]), is_main=True)]
         kinds = {"prose": 10, "short": 4, "cited": 1, "heading": 2, "list": 1, "loose": 1, "links": 1, "inset": 2}
-        for kind in rng.choices(list(kinds), list(kinds.values()), k=rng.randint(2, 12)):
+        for kind in rng.choices(list(kinds), list(kinds.values()), k=rng.randint(2, most_parts)):
             match kind:
                 case "prose":
                     parts.append(self._block("p", 15, 160, rng.choice([0, 0, 0.1, 0.3]), is_main=True))
@@ -102,6 +116,5 @@ class _Page:
                 case "links":
                     parts.append(self._furniture("menu"))
                 case "inset":
-                    part = rng.choice(["advert", "comments", "footer", "form", "notice", "sidebar"])
-                    parts.append(self._marked(part, self._furniture(part), rng.choice(STYLES[:2])))
+                    parts.append(self._inset())
         return "".join(parts)
