@@ -23,6 +23,7 @@ class NaiveBayes:
     gains: DataFrame
     # Per label, what every known term costs: the log of the smoothed denominator.
     costs: DataFrame
+    label_count: int
 
     @classmethod
     def fit(cls, records: DataFrame, label: str) -> "NaiveBayes":
@@ -39,7 +40,7 @@ class NaiveBayes:
         vocabulary = counts.where("term != ''").agg(F.count_distinct("term")).scalar()
         masses = counts.groupBy("label").agg(F.expr("sum(if(term = '', 0, term_count)) AS mass"))
         costs = masses.select("label", F.log(F.greatest(F.col("mass") + vocabulary, F.lit(1))).alias("cost"))
-        return cls(gains, broadcast_if_small(costs, seen["labels"]))
+        return cls(gains, broadcast_if_small(costs, seen["labels"]), seen["labels"])
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Replace ``terms`` by the best ``label``, the least among equals, and its ``score``.
@@ -47,7 +48,8 @@ class NaiveBayes:
         The other columns must tell the records apart. Terms unseen in training are ignored.
         """
         key = [name for name in records.columns if name != "terms"]
-        known = head_tail_lookup(explode_terms(with_total_term(records), *key), self.gains, "term", "uses")
+        postings = explode_terms(with_total_term(records), *key)
+        known = head_tail_lookup(postings, self.gains, "term", "uses", row_weight=1 + self.label_count)
         # An entry without a label rides along with each real term, to count the record's known terms.
         entries = known.selectExpr(
             *key, "inline(array_append(gains, (string(NULL) AS label, double(term != '') AS gain)))"

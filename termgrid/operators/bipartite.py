@@ -14,7 +14,7 @@ from termgrid.operators.ordering import with_running_totals
 from termgrid.operators.pairs import as_left, as_right
 from termgrid.operators.set_join import check_similarity
 from termgrid.operators.skew import balanced_join, broadcast_if_small, hot_keys, salted_join, salted_lookup
-from termgrid.storage.scratch import materialize, materialize_observed
+from termgrid.storage.scratch import Workspace, frees_intermediates, materialize, materialize_observed
 
 # Peeling that has not settled after this many passes is following long chains.
 PLAIN_PEELING_PASSES = 16
@@ -56,6 +56,7 @@ def overlapping_owners(links: DataFrame, min_shared: int, min_similarity: float)
     )
 
 
+@frees_intermediates
 def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
     """The largest part of the graph in which everything has ``min_degree`` links.
 
@@ -67,27 +68,26 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
         f"stack(2, true, {first}, {second}, false, {second}, {first}) AS (is_first, member, other)"
     )
     node = ["is_first", "member"]
-    degrees = ends.groupBy(*node).agg(F.expr("count(*) AS degree"))
-    for passes in count_up():
-        degrees, seen = materialize_observed(
-            degrees, weak=F.count_if(F.col("degree") < min_degree), most=F.max("degree")
-        )
-        if not seen["weak"]:
-            return degrees.selectExpr(f"if(is_first, '{first}', '{second}') AS kind", "member", "degree")
-        if not passes:
-            hot = hot_keys(degrees, node, "degree", seen["most"])
-        if passes < PLAIN_PEELING_PASSES:
-            dropped = broadcast_if_small(degrees.where(F.col("degree") < min_degree).select(*node), seen["weak"])
-            staying = degrees.where(F.col("degree") >= min_degree)
-        else:
-            dropped = _doomed_chains(ends, degrees, min_degree, hot)
-            staying = degrees.join(dropped, node, "left_anti")
-        losses = salted_join(ends, dropped, node, hot).selectExpr("NOT is_first", "other", "-1L")
-        # Only a member that stays has a positive row; losses of those that left earlier are ignored.
-        totals = staying.union(losses).groupBy(*node).agg(
-            F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree")
-        )
-        degrees = totals.where("before > 0").drop("before")
+    metrics = {"weak": F.count_if(F.col("degree") < min_degree), "most": F.max("degree")}
+    with Workspace() as workspace:
+        degrees, seen = materialize_observed(ends.groupBy(*node).agg(F.expr("count(*) AS degree")), **metrics)
+        hot = hot_keys(degrees, node, "degree", seen["most"])
+        for passes in count_up():
+            if not seen["weak"]:
+                return degrees.selectExpr(f"if(is_first, '{first}', '{second}') AS kind", "member", "degree")
+            if passes < PLAIN_PEELING_PASSES:
+                dropped = broadcast_if_small(degrees.where(F.col("degree") < min_degree).select(*node), seen["weak"])
+                staying = degrees.where(F.col("degree") >= min_degree)
+            else:
+                dropped = _doomed_chains(ends, degrees, min_degree, hot)
+                staying = degrees.join(dropped, node, "left_anti")
+            losses = salted_join(ends, dropped, node, hot).selectExpr("NOT is_first", "other", "-1L")
+            # Only a member that stays has a positive row; losses of those that left earlier are ignored.
+            totals = staying.union(losses).groupBy(*node).agg(
+                F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree")
+            )
+            degrees, seen = materialize_observed(totals.where("before > 0").drop("before"), **metrics)
+            workspace.keep_only(degrees, hot)
 
 
 def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: DataFrame | None) -> DataFrame:

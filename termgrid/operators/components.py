@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from termgrid import limits
 from termgrid.operators.skew import hot_keys, salted_join, salted_lookup
-from termgrid.storage.scratch import materialize, materialize_counted, materialize_observed
+from termgrid.storage.scratch import (
+    Workspace,
+    frees_intermediates,
+    materialize,
+    materialize_counted,
+    materialize_observed,
+)
 
 
+@frees_intermediates
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its lowest node, for the undirected edges in two bigint columns."""
     stars = materialize(_stars(edges.toDF("node", "other")))
@@ -26,20 +33,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return nodes.selectExpr("node", "centre AS component")
     shared = salted_join(stars, nodes.where("stars > 1"), ["node"], hot_keys(nodes, ["node"], "stars", seen["most"]))
     centres = _contract(shared.where("other != centre").select("other", "centre").distinct()).toDF("centre", "lowest")
-    return nodes.join(centres, "centre", "left").selectExpr("node", "coalesce(lowest, centre) AS component")
+    centres = centres.join(nodes.groupBy("centre").count(), "centre")
+    labelled = salted_lookup(nodes, centres, ["centre"], "count", "left")
+    return labelled.selectExpr("node", "coalesce(lowest, centre) AS component")
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """The components of any graph, as a stored table."""
-    edges, count = materialize_counted(edges.toDF("node", "other"))
     merges = []
-    while count > limits.ROWS_PER_TASK:
-        stars = materialize(_stars(edges))
-        parents, hot = _choose_parents(stars, seed=len(merges))
-        merges.append((parents, hot))
-        for _ in ("node", "other"):
-            stars = salted_join(stars, parents, ["node"], hot).selectExpr("other AS node", "parent AS other")
-        edges, count = materialize_counted(stars.where("node != other").distinct())
+    with Workspace() as workspace:
+        edges, count = materialize_counted(edges.toDF("node", "other"))
+        while count > limits.ROWS_PER_TASK:
+            stars = materialize(_stars(edges))
+            parents, hot = _choose_parents(stars, seed=len(merges))
+            merges.append((parents, hot))
+            for _ in ("node", "other"):
+                stars = salted_join(stars, parents, ["node"], hot).selectExpr("other AS node", "parent AS other")
+            edges, count = materialize_counted(stars.where("node != other").distinct())
+            workspace.keep_only(edges, *(table for merge in merges for table in merge))
 
     # What is left fits in one task, where the stars are the components themselves.
     labels = materialize(_stars(edges.coalesce(1)).toDF("node", "component"))

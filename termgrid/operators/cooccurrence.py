@@ -13,7 +13,7 @@ from termgrid.operators.ordering import top_k_per_group
 from termgrid.operators.skew import broadcast_if_small, hot_keys, salted_join
 from termgrid.operators.terms import explode_terms, semi_join_terms
 from termgrid.session import tasks_for
-from termgrid.storage.scratch import materialize, materialize_observed
+from termgrid.storage.scratch import Workspace, materialize, materialize_observed
 
 
 def companion_terms(baskets: DataFrame, topics: DataFrame, most_topics: int, k: int) -> DataFrame:
@@ -92,10 +92,13 @@ def term_pagerank(baskets: DataFrame, iterations: int, damping: float = 0.85) ->
     try:
         postings.persist().count()
         scores = terms.select("term_id", "strength", F.lit(1 / count).alias("score"))
-        for _ in range(iterations):
-            senders = broadcast_if_small(scores.selectExpr("term_id", "strength", "score / strength AS sent"), count)
-            flows = salted_join(postings, senders, ["term_id"], hot).withColumn("received", received)
-            scores = materialize(flows.groupBy("term_id", "strength").agg(new_score))
+        with Workspace() as workspace:
+            for _ in range(iterations):
+                senders = scores.selectExpr("term_id", "strength", "score / strength AS sent")
+                flows = salted_join(postings, broadcast_if_small(senders, count), ["term_id"], hot)
+                flows = flows.withColumn("received", received)
+                scores = materialize(flows.groupBy("term_id", "strength").agg(new_score))
+                workspace.keep_only(scores)
     finally:
         postings.unpersist()
     return scores.join(terms.select("term_id", "term"), "term_id").select("term", "strength", "score")

@@ -20,8 +20,12 @@ def rank_in_group(df: DataFrame, group: Sequence[str], order_by: Order) -> DataF
 def top_k_per_group(df: DataFrame, group: Sequence[str], order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``; ties at the border are cut.
 
-    Groups may be of any size: Spark keeps ``k`` rows per group in each task before it shuffles.
+    Groups may be of any size: Spark keeps ``k`` rows per group in each task before it shuffles. It does
+    so only up to a threshold, so for a greater ``k`` each task's rows are first cut on their own.
     """
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rank_in_group(df.withColumn("_task", F.spark_partition_id()), [*group, "_task"], order_by)
+        df = by_task.where(F.col("rank") <= k).drop("_task", "rank")
     ranked = rank_in_group(df, group, order_by).where(F.col("rank") <= k)
     return ranked.withColumn("rank", F.col("rank").cast("bigint"))
 
@@ -33,13 +37,17 @@ def top_k(df: DataFrame, order_by: Order, k: int) -> DataFrame:
 
 
 def with_position(df: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows in the given order, without gaps.
+    """Number all rows in the given order, without gaps."""
+    return number_sorted(df.orderBy(*order_by), name, start)
 
-    Each task numbers its own range of a parallel sort, and is then shifted by the number of rows
-    in the ranges before it.
+
+def number_sorted(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a parallel sort as they stand, and store them.
+
+    Each task numbers its own range, and is then shifted by the number of rows in the ranges before it.
     """
     # The low 33 bits of the increasing id count the rows of a partition.
-    numbered = df.orderBy(*order_by).selectExpr(
+    numbered = df.selectExpr(
         "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {2**33 - 1} AS _offset"
     )
     numbered, seen = materialize_observed(numbered, last=F.max("_range"))

@@ -14,6 +14,9 @@ from termgrid import limits
 from termgrid.session import shuffle_partitions
 from termgrid.storage.scratch import materialize, materialize_counted, materialize_observed
 
+TILES = "_left_parts * _right_parts"
+IS_SPLIT = f"{TILES} > 1"
+
 
 def broadcast_if_small(df: DataFrame, most_rows: int | None) -> DataFrame:
     """Mark ``df`` for broadcast if its known bound on rows allows; otherwise Spark shuffles it."""
@@ -25,7 +28,7 @@ def hot_keys(sizes: DataFrame, key: Sequence[str], uses: str, most_uses: int | N
     if (most_uses or 0) <= limits.ROWS_PER_TASK:
         return None
     parts = F.least(F.ceil(F.col(uses) / limits.ROWS_PER_TASK), F.lit(4 * shuffle_partitions(sizes.sparkSession)))
-    return _hottest(sizes.select(*key, parts.alias("_left_parts"), F.lit(1).alias("_right_parts")), key)
+    return materialize(sizes.select(*key, parts.alias("_left_parts"), F.lit(1).alias("_right_parts")).where(IS_SPLIT))
 
 
 def salted_join(
@@ -43,16 +46,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: s
     return salted_join(rows, table, key, hot_keys(table, key, uses, seen["most"]), how)
 
 
-def head_tail_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+def head_tail_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, row_weight: int = 1) -> DataFrame:
     """Inner join with a ``table`` of one row per key, for keys as unevenly used as words.
 
     The most used keys are broadcast, so most rows stay where they are and no hot key is ever
-    shuffled. Only if there are more keys is ``rows`` read a second time, to join the long tail.
+    shuffled. Only if there are more keys is ``rows`` read a second time, to join the long tail. A wide
+    row of ``table`` counts as ``row_weight`` rows towards the limit for broadcasts.
     """
     table, count = materialize_counted(table)
-    if count <= limits.BROADCAST_ROWS:
+    most = limits.BROADCAST_ROWS // row_weight
+    if count <= most:
         return rows.join(F.broadcast(table), key)
-    head = materialize(table.orderBy(F.desc(uses), key).limit(limits.BROADCAST_ROWS))
+    head = materialize(table.orderBy(F.desc(uses), key).limit(most))
     tail = rows.join(F.broadcast(head.select(key)), key, "left_anti")
     return rows.join(F.broadcast(head), key).union(tail.join(table, key))
 
@@ -75,7 +80,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
         .withColumn("_left_parts", F.expr("least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles)"))
         .selectExpr(*key, "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
     )
-    hot, seen = materialize_observed(_hottest(parts, key), tiles=F.expr("sum(_left_parts * _right_parts)"))
+    hot, seen = materialize_observed(parts.where(IS_SPLIT), tiles=F.expr(f"sum({TILES})"))
     if not seen["tiles"]:
         return left.join(right.hint("merge"), list(key))
     # A fixed partition count keeps adaptive execution from packing the small tiles together again.
@@ -85,17 +90,20 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return left.join(right.hint("merge"), [*key, "_tile"]).drop("_tile")
 
 
-def _hottest(parts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys most in need of splitting, as many as may be broadcast. All others join unsplit."""
-    tiles = F.expr("_left_parts * _right_parts")
-    return parts.where(tiles > 1).orderBy(tiles.desc(), *key).limit(limits.BROADCAST_ROWS)
+def _with_parts(rows: DataFrame, hot: DataFrame, key: list[str]) -> DataFrame:
+    """Left join with the stored table of ``hot`` keys, however many they are, that itself gathers no hot key."""
+    if hot.count() <= limits.BROADCAST_ROWS:
+        return rows.join(F.broadcast(hot), key, "left")
+    # Each key that is not broadcast is lighter than all that are, and so has a tiny share of the rows.
+    hottest = F.broadcast(materialize(hot.orderBy(F.expr(TILES).desc(), *key).limit(limits.BROADCAST_ROWS)))
+    return rows.join(hottest, key).union(rows.join(hottest, key, "left_anti").join(hot, key, "left"))
 
 
 def _tiles(rows: DataFrame, hot: DataFrame, key: Sequence[str], side: str) -> DataFrame:
     """Deal each row into one part of its own side and copy it once per part of the other side."""
     other = "right" if side == "left" else "left"
     return (
-        rows.join(F.broadcast(hot), list(key), "left")
+        _with_parts(rows, hot, list(key))
         .fillna(1, ["_left_parts", "_right_parts"])
         .withColumn(f"_{side}_part", F.pmod(F.xxhash64(*rows.columns), f"_{side}_parts"))
         .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other}_parts - 1))"))

@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import combinations
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termgrid.operators.copies import Folded
-from termgrid.operators.ordering import exact_medians, ordered_pairs, with_position, with_running_totals
+from termgrid.operators.ordering import exact_medians, ordered_pairs, top_k_per_group, with_position, with_running_totals
 from termgrid.operators.skew import balanced_join, head_tail_lookup, salted_lookup
 from tests.support import assert_same_rows, frame, tuples
 
@@ -78,6 +79,20 @@ def test_lookups_spread_a_hot_key(rows, no_automatic_broadcast):
         assert largest_task_share(joined) < 0.6
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark, tiny_tasks, no_automatic_broadcast):
+    rows = spark.range(8000).selectExpr("id", "id % 20 AS key")
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], "count")
+    placed = Counter(tuples(joined.select("key", F.spark_partition_id())))
+    assert placed.total() == 8000 and max(placed.values()) < 300
+
+
+def test_a_large_top_k_is_cut_in_each_task_first(spark, capsys):
+    best = top_k_per_group(spark.range(0, 9000, 1, 4).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 1001)
+    assert sorted(tuples(best)) == [(number, number % 2, number // 2 + 1) for number in range(2002)]
+    best.explain()
+    assert re.search(r"hashpartitioning\(key#\w+, _task", capsys.readouterr().out)
+
+
 def test_folded_copies_all_get_the_result_of_their_first(rows):
     folded = Folded(rows, ["key"])
     sizes = Counter(key for _, key, _ in ROWS)
