@@ -18,6 +18,3 @@ INLINE_TERMS = 2_000
 
 # Points of a cell that are compared one by one; a fuller cell is first probed through its outline.
 POINTS_PER_CELL = 12
-
-# Terms of a model whose weights are sent to every executor. Asking for more is an error.
-MODEL_TERMS = 100_000

@@ -2,64 +2,31 @@
 
 An item's affinity for another is the share of its users who have the other too. The matrix of
 affinities is kept as two thin factors, found in two passes over the users (Halko et al. 2011), so
-no user's items are ever paired up. For a catalogue no larger than the rank it is exact.
+no user's items are ever paired up. For a catalogue well below the rank it is exact.
 """
 
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from termgrid.models.term_matrix import TermMatrix
+from termgrid.models.vector_tables import gram_matrix, greatest_products, times, whitening
+from termgrid.storage.scratch import frees_intermediates, materialize
 
-from termgrid import limits
-from termgrid.models.term_matrix import Vocabulary, sum_by_term
-from termgrid.operators.terms import doc_frequency, leading_terms
 
-# The most scores that a task holds at once.
-SCORES_AT_ONCE = 2**20
+@frees_intermediates
+def recommend(users: DataFrame, wanted: Column, k: int, rank: int = 64) -> DataFrame:
+    """Learn from all ``users``, and give the ``wanted`` ones the ``k`` best items that they lack.
 
+    A user is one row, with their distinct items as ``terms`` and positive ``weights`` for them; these two
+    columns give way to ``rank`` and ``item``. An item scores the weighted sum of the affinities for it.
+    Ties go to the more popular item.
+    """
+    matrix = TermMatrix(users)
+    noise = f"transform(sequence(1, {rank}), nth -> xxhash64(term, nth) / {2.0**63!r}d / sqrt(doc_freq)) AS vector"
+    sketch = materialize(matrix.sum_by_term(matrix.frequencies.selectExpr("*", noise), rank))
+    targets = sketch.select("term", "doc_freq", times("total", whitening(gram_matrix(sketch, "total", rank))).alias("vector"))
+    factors = materialize(matrix.sum_by_term(targets, rank))
 
-@dataclass(frozen=True)
-class ItemAffinities:
-    """Works on one row per user, with their distinct items as ``terms`` and positive ``weights`` for them."""
-
-    catalogue: Vocabulary
-    sources: np.ndarray
-    targets: np.ndarray
-
-    @classmethod
-    def fit(cls, users: DataFrame, rank: int = 48, seed: int = 0) -> "ItemAffinities":
-        catalogue = Vocabulary.of(leading_terms(doc_frequency(users), limits.MODEL_TERMS + 1))
-        probe = np.random.default_rng(seed).normal(size=(len(catalogue.terms), rank))
-        if not catalogue.terms:
-            return cls(catalogue, probe, probe)
-        targets = np.linalg.qr(sum_by_term(users, catalogue, probe)).Q
-        return cls(catalogue, sum_by_term(users, catalogue, targets) / catalogue.doc_freq[:, None], targets)
-
-    def recommend(self, users: DataFrame, k: int) -> DataFrame:
-        """Replace ``terms`` and ``weights`` by ``rank`` and ``item``: the ``k`` best items the user lacks.
-
-        An item scores the weighted sum of the affinities for it. Ties go to the more popular item.
-        """
-        names = pa.array(self.catalogue.terms, pa.string())
-        shared = users.sparkSession.sparkContext.broadcast((names, self.sources, self.targets))
-        step = SCORES_AT_ONCE // (len(names) + 1)
-        result = users.drop("terms", "weights").selectExpr("*", "bigint(NULL) AS rank", "string(NULL) AS item")
-
-        def suggest(batch):
-            items, sources, targets = shared.value
-            positions = pc.index_in(pc.list_flatten(batch["terms"]), items).fill_null(-1).to_numpy()
-            owners, known = pc.list_parent_indices(batch["terms"]).to_numpy(), positions >= 0
-            held = np.zeros((batch.num_rows, len(items)))
-            held[owners[known], positions[known]] = pc.list_flatten(batch["weights"]).to_numpy()[known]
-            scores = np.where(held > 0, -np.inf, np.around(held @ sources @ targets.T, 9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(held, best, axis=1) == 0)
-            repeated = batch.drop_columns(["terms", "weights"]).take(rows)
-            return repeated.append_column("rank", places + 1).append_column("item", items.take(best[rows, places]))
-
-        def suggest_all(batches):
-            return (suggest(batch.slice(start, step)) for batch in batches for start in range(0, batch.num_rows, step))
-
-        return users.mapInArrow(suggest_all, result.schema)
+    sources = factors.selectExpr("term", "transform(total, value -> value / doc_freq) AS vector")
+    tastes = matrix.rows(sources, rank, "weights").where(wanted).withColumnRenamed("terms", "excluded")
+    best = greatest_products(tastes, users.drop("terms", "weights").columns, factors, k)
+    return best.drop("product").withColumnRenamed("term", "item")

@@ -5,56 +5,66 @@ do, so each is taken to have a single one.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from termgrid.models.embeddings import context_vectors
-from termgrid.models.term_matrix import Vocabulary, sum_by_tag, sum_by_term
+from termgrid.models.term_matrix import TermMatrix
+from termgrid.models.vector_tables import map_vectors, spanning_vectors, vector_sum
+from termgrid.operators.ordering import top_k_per_group
+from termgrid.storage.scratch import Workspace, materialize_observed
 
 SMOOTHING = 0.05
 
 
-@dataclass(frozen=True)
 class ThemeModel:
-    vocabulary: Vocabulary
-    # The expected number of records per term (row) and theme (column), largest theme first.
-    counts: np.ndarray
+    """A table of each ``term`` with its ``counts``: the expected number of its records in each theme."""
+
+    def __init__(self, matrix: TermMatrix, counts: DataFrame, themes: int):
+        self._matrix, self._themes = matrix, themes
+        self.counts, seen = materialize_observed(counts, sizes=vector_sum("counts", themes), terms=F.count("*"))
+        self._sizes, self._term_count = np.array(list(seen["sizes"])), seen["terms"]
 
     @classmethod
-    def fit(
-        cls, records: DataFrame, vocabulary: Vocabulary, record_count: int, themes: int, passes: int = 4
-    ) -> "ThemeModel":
-        """Fit on a vocabulary of at least one term. Starting from groups of related words saves most passes."""
-        vectors = context_vectors(records, vocabulary, record_count, dimensions=themes + 8, passes=3)
-        model = cls(vocabulary, _seed_themes(vectors, vocabulary.doc_freq, themes))
-        for _ in range(passes):
-            counts = sum_by_term(records, vocabulary, np.log(model.term_probabilities()), model._posterior())
-            model = cls(vocabulary, counts[:, np.argsort(-counts.sum(axis=0), kind="stable")])
+    def fit(cls, matrix: TermMatrix, vocabulary: DataFrame, size: int, themes: int, passes: int = 4) -> "ThemeModel":
+        """Fit on a vocabulary of ``size`` terms, at least one. Starting from groups of related words saves most passes."""
+        themes = min(themes, size)
+        with Workspace() as workspace:
+            model = cls(matrix, _seed_themes(context_vectors(matrix, vocabulary, themes + 8), size, themes), themes)
+            for _ in range(passes):
+                sums = matrix.sum_by_term(model._log_probabilities(), themes, model._posterior())
+                model = cls(matrix, sums.selectExpr("term", "total AS counts"), themes)
+                workspace.keep_only(model.counts)
         return model
 
-    def term_probabilities(self) -> np.ndarray:
-        smoothed = self.counts + SMOOTHING
-        return smoothed / smoothed.sum(axis=0)
-
-    def leading_terms(self, spark: SparkSession, k: int) -> DataFrame:
+    def leading_terms(self, k: int) -> DataFrame:
         """Each ``theme`` with its ``k`` likeliest terms as ``leading_terms``."""
-        leaders = np.argsort(-self.counts, axis=0, kind="stable")[:k].T
-        terms = [[self.vocabulary.terms[position] for position in theme] for theme in leaders]
-        return spark.createDataFrame(pa.table({"theme": range(len(terms)), "leading_terms": terms}))
+        entries = self.counts.selectExpr("term", "posexplode(counts) AS (position, count)")
+        leaders = top_k_per_group(entries, ["position"], [F.desc("count"), "term"], k)
+        in_order = F.expr("sort_array(collect_list(struct(rank, term))).term AS leading_terms")
+        return leaders.groupBy(self._theme()).agg(in_order)
 
-    def shares(self, records: DataFrame, group: str) -> DataFrame:
+    def shares(self, group: str) -> DataFrame:
         """Each theme's expected ``share`` of the records that have a value of the text column ``group``."""
-        weights = np.log(self.term_probabilities())
-        sums = sum_by_tag(records, self.vocabulary, weights, self._posterior(), tags=f"array({group})")
-        return sums.selectExpr("tag", "records", "posexplode(total) AS (theme, expected)").selectExpr(
-            "bigint(theme) AS theme", f"tag AS {group}", "expected / records AS share"
+        sums = self._matrix.sum_by_tag(self._log_probabilities(), self._themes, self._posterior(), f"array({group})")
+        return sums.selectExpr("tag", "records", "posexplode(total) AS (position, expected)").select(
+            self._theme(), F.col("tag").alias(group), F.expr("expected / records AS share")
         )
 
+    def _theme(self) -> Column:
+        """The number of the theme at a ``position`` of the vectors; the largest is 0."""
+        numbers = np.argsort(np.argsort(-self._sizes, kind="stable"))
+        return F.lit(numbers.tolist())[F.col("position")].cast("bigint").alias("theme")
+
+    def _log_probabilities(self) -> DataFrame:
+        totals = F.lit((self._sizes + SMOOTHING * self._term_count).tolist())
+        vector = F.zip_with("counts", totals, lambda count, total: F.ln((count + SMOOTHING) / total))
+        return self.counts.select("term", vector.alias("vector"))
+
     def _posterior(self) -> Callable[[np.ndarray], np.ndarray]:
-        log_sizes = np.log(self.counts.sum(axis=0) + SMOOTHING)
+        log_sizes = np.log(self._sizes + SMOOTHING)
 
         def posterior(log_likelihoods: np.ndarray) -> np.ndarray:
             joint = log_likelihoods + log_sizes
@@ -64,14 +74,8 @@ class ThemeModel:
         return posterior
 
 
-def _seed_themes(vectors: np.ndarray, doc_freq: np.ndarray, themes: int) -> np.ndarray:
+def _seed_themes(vectors: DataFrame, size: int, themes: int) -> DataFrame:
     """Pick telling terms that point in different directions, and give every term to the closest of them."""
-    rest = vectors * np.sqrt(doc_freq)[:, None]
-    anchors = []
-    for _ in range(min(themes, len(vectors))):
-        anchor = np.argmax(np.linalg.norm(rest, axis=1))
-        anchors.append(vectors[anchor] / (np.linalg.norm(vectors[anchor]) or 1))
-        direction = rest[anchor] / (np.linalg.norm(rest[anchor]) or 1)
-        rest = rest - np.outer(rest @ direction, direction)
-    closest = np.argmax(vectors @ np.transpose(anchors), axis=1)
-    return doc_freq[:, None] * (np.eye(len(anchors))[closest] + 0.02)
+    anchors = spanning_vectors(vectors.selectExpr("transform(vector, v -> v * sqrt(doc_freq)) AS vector"), size, themes)
+    shares = map_vectors(lambda rows: np.eye(themes)[np.argmax(rows @ anchors.T, axis=1)] + 0.02, "vector")
+    return vectors.withColumn("shares", shares).selectExpr("term", "transform(shares, s -> s * doc_freq) AS counts")

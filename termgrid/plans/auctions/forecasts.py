@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.models.prices import BidWinModel, ClosingPriceModel
-from termgrid.models.recommend import ItemAffinities
+from termgrid.models.recommend import recommend
 from termgrid.operators.auctions import usable_bids, with_history, with_numbers
 from termgrid.operators.skew import salted_lookup
 from termgrid.sources.tables import read_table
@@ -68,5 +68,5 @@ def item_type_recommendations(spark: SparkSession, data_dir: str, k: int = 3) ->
         .withColumn("shown", F.expr("filter(types, type -> NOT type.itemtype <=> held_out_type)"))
         .selectExpr("bidder", "held_out_type", "shown.itemtype AS terms", "shown.auctions AS weights")
     )
-    suggestions = ItemAffinities.fit(bidders).recommend(bidders.where("held_out_type IS NOT NULL"), k)
+    suggestions = recommend(bidders, F.col("held_out_type").isNotNull(), k)
     return suggestions.selectExpr("bidder", "rank", "item AS itemtype", "held_out_type")
