@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 Point = tuple[float, float]
 
 
-def fit_centres(points: DataFrame, k: int, tolerance: float = 0.01, max_passes: int = 200) -> list[Point]:
+def fit_centres(points: DataFrame, k: int, tolerance: float = 0.01) -> list[Point]:
     """``k`` sorted centres, fewer only if there are fewer distinct points.
 
     Stops when moving each centre to the mean of its points would lower the sum of squared distances
-    by less than the share ``tolerance``. The points are read once per pass.
+    by less than the share ``tolerance``. Every other pass lowers that sum, so the passes come to an end.
+    The points are read once per pass.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     centres = _grid_means(points, math.isqrt(k))
-    for _ in range(max_passes if centres else 0):
+    while centres:
         clusters = sorted(_describe_clusters(points, centres), key=lambda cluster: (-cluster.cost, cluster.centre))
         means = [(cluster.mean_x, cluster.mean_y) for cluster in clusters]
         # Spare centres go to the farthest point of the costliest clusters.

@@ -1,45 +1,46 @@
-"""The commonest terms from a sketch of bounded size, without a count for every word."""
+"""The commonest terms by lossy counting, without a count for every word (Manku and Motwani, 2002).
 
-import math
+Whenever a task has read another 1 / error records, it lowers all its counters by one and forgets those
+that reach 0. So no count falls short by more than the share ``error`` of the records, and the number of
+counters grows only with the logarithm of the input.
+"""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.operators.terms import doc_frequency, explode_terms, with_total_term
-from termgrid.session import shuffle_partitions
 from termgrid.storage.scratch import materialize_observed
 
-# Spark's frequent-items sketch overcounts by at most this factor times (items fed / items tracked).
-SKETCH_ERROR = 2.625
-MAX_TRACKED = 1_000_000
-
 
-def heavy_terms(records: DataFrame, share: float, mean_terms: float = 12.0) -> DataFrame:
-    """Every term held by ``share`` of the records and none held by less than half that share.
+def heavy_terms(records: DataFrame, share: float) -> DataFrame:
+    """Every term held by ``share`` of the records and none held by less than three quarters of that share.
 
-    ``doc_freq`` is too high by at most a quarter of the share. The sketch is sized for records of
-    ``mean_terms`` terms; if they prove longer, the job runs once more with the true mean.
+    ``doc_freq`` is too low by at most a quarter of the share.
     """
-    tracked = math.ceil(SKETCH_ERROR * (mean_terms + 1) / (share / 4))
-    if tracked > MAX_TRACKED:
-        return doc_frequency(records).where(F.col("doc_freq") >= share * records.count())
-    # Sketches are merged in two steps, so that no task has to take in one from every input partition.
-    mergers = math.isqrt(shuffle_partitions(records.sparkSession))
-    postings = explode_terms(with_total_term(records), (F.spark_partition_id() % mergers).alias("merger"))
-    sketches = postings.groupBy("merger").agg(
-        F.expr("count_if(term = '') AS records"),
-        F.expr("count_if(term != '') AS postings"),
-        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
-    )
-    most_leaders = math.ceil(2 * (mean_terms + 1) / share)
-    # Grouping by a constant gives no row for no sketches, which Spark could not combine.
-    summary = sketches.groupBy(F.lit("all").alias("scope")).agg(
-        F.expr("sum(records) AS records"),
-        F.expr("sum(postings) AS postings"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_leaders}) AS leaders"),
-    )
-    summary, seen = materialize_observed(summary, mean=F.expr("coalesce(max(try_divide(postings, records)), 0)"))
-    if seen["mean"] > mean_terms:
-        return heavy_terms(records, share, seen["mean"])
-    leaders = summary.selectExpr("records", "inline(leaders) AS (term, doc_freq)")
-    return leaders.where((F.col("term") != "") & (F.col("doc_freq") >= 0.9 * share * F.col("records"))).drop("records")
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, got {share}")
+    counts = lossy_counts(records, share / 4).groupBy("term").agg(F.expr("sum(doc_freq) AS doc_freq"))
+    counts, seen = materialize_observed(counts, records=F.expr("coalesce(sum(if(term IS NULL, doc_freq, 0)), 0)"))
+    return counts.where(F.col("term").isNotNull() & (F.col("doc_freq") >= 0.75 * share * seen["records"] - 1e-9))
+
+
+def lossy_counts(records: DataFrame, error: float) -> DataFrame:
+    """The counters, ``term`` and ``doc_freq``, that each task is left with. A null term counts its records."""
+
+    # Nested functions travel with the job, so executors need not have this package installed.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, counts, read = pa.array([], pa.string()), np.zeros(0, np.int64), 0
+        for batch in batches:
+            coded = pa.concat_arrays([terms, pc.list_flatten(batch["terms"]).cast(pa.string())]).dictionary_encode()
+            # The terms that have counters come first, and so keep their positions.
+            totals = np.bincount(coded.indices.to_numpy()[len(terms) :], minlength=len(coded.dictionary))
+            totals[: len(terms)] += counts
+            totals -= int(error * (read + batch.num_rows)) - int(error * read)
+            terms, counts, read = coded.dictionary.filter(totals > 0), totals[totals > 0], read + batch.num_rows
+        yield pa.record_batch({"term": pa.concat_arrays([terms, pa.nulls(1, pa.string())]), "doc_freq": [*counts, read]})
+
+    return records.select("terms").mapInArrow(count, "term string, doc_freq bigint")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from termgrid.operators.heavy_terms import heavy_terms
+from termgrid.operators.heavy_terms import heavy_terms, lossy_counts
 from termgrid.operators.join_size import estimate_join_size
 from termgrid.plans.auctions.bidders import approx_shared_bidders
 from termgrid.plans.auctions.summaries import approx_bid_quantiles
@@ -42,16 +42,15 @@ def test_heavy_terms(spark, folder):
         assert abs(estimate - exact[term]) <= math.ceil(0.001 * total)
 
 
-@pytest.mark.parametrize("largest_sketch", [1_000_000, 1000])
-def test_heavy_terms_when_the_sketch_overflows_and_records_are_longer_than_assumed(spark, monkeypatch, largest_sketch):
-    monkeypatch.setattr("termgrid.operators.heavy_terms.MAX_TRACKED", largest_sketch)
-    records = spark.range(0, 5000, numPartitions=5).selectExpr(
-        """concat(array(concat('fifth', id % 5), concat('rare', id % 25)),
-                  transform(sequence(1, 30), n -> concat(id, '-', n))) AS terms"""
+def test_heavy_terms_of_long_records_keep_few_counters(spark):
+    records = spark.range(0, 20_000, numPartitions=2).selectExpr(
+        """concat(array(concat('fifth', id % 5), concat('rare', id % 5000)),
+                  transform(sequence(1, 100), n -> concat(id, '-', n))) AS terms"""
     )
-    found = dict(tuples(heavy_terms(records, share=0.1, mean_terms=3)))
+    found = dict(tuples(heavy_terms(records, share=0.001)))
     assert set(found) == {f"fifth{number}" for number in range(5)}
-    assert all(1000 <= estimate <= 1125 for estimate in found.values())
+    assert all(3995 <= estimate <= 4000 for estimate in found.values())
+    assert lossy_counts(records, error=0.00025).count() < 100
 
 
 def test_bid_quantiles(spark, folder):
