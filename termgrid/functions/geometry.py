@@ -44,3 +44,10 @@ def distance_to_box(farthest: bool = False) -> Column:
     gap = "greatest({0} - box.{0}0, box.{0}1 - {0})" if farthest else "greatest(box.{0}0 - {0}, {0} - box.{0}1, 0)"
     dx, dy = map(gap.format, PLANE)
     return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
+
+
+def distance_to_some_point() -> Column:
+    """A distance from ``x``, ``y`` within which a bounding ``box`` has a point, since each of its sides has one."""
+    near_x, near_y = map("least(abs({0} - box.{0}0), abs({0} - box.{0}1))".format, PLANE)
+    far_x, far_y = map("greatest({0} - box.{0}0, box.{0}1 - {0})".format, PLANE)
+    return F.expr(f"sqrt(least({near_x} * {near_x} + {far_y} * {far_y}, {far_x} * {far_x} + {near_y} * {near_y}))")

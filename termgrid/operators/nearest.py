@@ -6,20 +6,26 @@ The second pass searches that radius on a grid of matching cell size, so a point
 at a few tiny cells and a remote one at a few huge cells (after Zhang, Li and Jestes 2012).
 """
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid import limits
 from termgrid.operators.copies import Folded
+from termgrid.operators.crowds import nearest_candidates
 from termgrid.operators.grid import CELL, grid_cells, reached_cells
 from termgrid.operators.ordering import top_k_per_group, with_running_totals
 from termgrid.operators.pairs import as_left, as_right, filter_by_distance, split_sides, union_sides
-from termgrid.operators.skew import balanced_join, salted_lookup
-from termgrid.storage.scratch import materialize, materialize_observed
+from termgrid.operators.skew import salted_lookup
+from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 
 # Cell sizes are the powers of this number.
 LEVEL_STEP = 4
+LEVEL_CELL = [*CELL, "level"]
 
 
+@frees_intermediates
 def k_nearest(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     """``left_line_id``, ``rank``, ``right_line_id`` and ``distance``; ties go to the lower ``line_id``."""
     if k < 1:
@@ -38,14 +44,9 @@ def k_nearest(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     searches = _search_radii(_along_curve(points, box["low"], span), k).withColumn(
         "level", F.ceil(F.log(float(LEVEL_STEP), F.greatest("radius", F.lit(finest))))
     )
-    searches, seen = materialize_observed(searches, levels=F.collect_set("level"))
-
-    size = F.pow(float(LEVEL_STEP), "level")
-    key = [*CELL, "level"]
-    targets = split_sides(points)[1].withColumn("level", F.explode(F.lit(list(seen["levels"])).cast("array<bigint>")))
-    candidates = balanced_join(
-        as_left(reached_cells(searches, size, F.col("radius")), key), as_right(grid_cells(targets, size), key), key
-    )
+    searches = reached_cells(materialize(searches), _cell_size(), F.col("radius"))
+    targets = _in_searched_cells(split_sides(points)[1], searches)
+    candidates = nearest_candidates(searches, targets, LEVEL_CELL, ["line_id"], k)
     found = filter_by_distance(candidates, F.col("left_radius")).selectExpr(
         "left_line_id AS line_id", "right_line_id", "distance"
     )
@@ -53,6 +54,24 @@ def k_nearest(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     return folded.unfold(nearest).selectExpr("line_id AS left_line_id", "rank", "right_line_id", "distance")
 
 
+def _cell_size() -> Column:
+    return F.pow(float(LEVEL_STEP), "level")
+
+
+def _in_searched_cells(targets: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each target in its cell of every level in use.
+
+    Most levels are searched in few cells. Their cells are broadcast, so that no other is filled at all.
+    """
+    cells = materialize(searches.select(*LEVEL_CELL).distinct())
+    counts = dict(sorted(cells.groupBy("level").count().collect(), key=lambda row: row["count"]))
+    sparse = [level for level, total in zip(counts, accumulate(counts.values())) if total <= limits.BROADCAST_ROWS]
+    is_sparse = F.col("level").isin(sparse)
+    copies = grid_cells(targets.withColumn("level", F.explode(F.lit(list(counts)).cast("array<bigint>"))), _cell_size())
+    searched = F.broadcast(cells.where(is_sparse).withColumn("is_searched", F.lit(True)))
+    return copies.join(searched, LEVEL_CELL, "left").where(F.col("is_searched") | ~is_sparse).drop("is_searched")
+
+
 def _along_curve(points: DataFrame, low: float, span: float) -> DataFrame:
     """Add ``slot``: how many B points come before the point on the curve."""
 

@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termgrid.functions.geometry import bounding_box, distance_to_box
+from termgrid.operators.crowds import nearest_candidates
 from termgrid.operators.grid import CELL, TIGHT_CELL, block_by_cell, grid_cells, reached_cells
 from termgrid.operators.pairs import as_left, as_right, filter_by_distance
-from termgrid.operators.skew import balanced_join
+from termgrid.operators.skew import balanced_join, hot_keys, salted_join, salted_lookup
 from termgrid.operators.spatial_join import check_distance
 from termgrid.operators.terms import explode_terms
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 
 
+@frees_intermediates
 def terms_in_reach(points: DataFrame, records: DataFrame, radius: float, within: Sequence[str] = ()) -> DataFrame:
     """Each row of ``points`` once per ``term`` that some record within ``radius`` of it holds.
 
@@ -25,28 +28,33 @@ def terms_in_reach(points: DataFrame, records: DataFrame, radius: float, within:
     found = filter_by_distance(pairs, radius).selectExpr(*own, "explode(right_terms) AS term")
     if crowded:
         for hits in _hits_in_crowds(*crowded, key, radius):
-            found = found.union(hits.selectExpr(*own, "right_term"))
+            found = found.union(hits.selectExpr(*own, "term"))
     return found.distinct()
 
 
 def _hits_in_crowds(points: DataFrame, records: DataFrame, block: list[str], radius: float) -> list[DataFrame]:
     """A record that reaches all points of a small cell settles its terms for the whole cell.
 
-    In a crowd that settles nearly all terms. Distances are measured only for the rest.
+    In a crowd that settles nearly all terms. For each of the rest, a point looks for its nearest holder.
     """
     size = radius * TIGHT_CELL
     key = [*CELL, *block]
     points = materialize(grid_cells(points, size))
-    boxes = materialize(points.groupBy(*key).agg(bounding_box()))
     postings = reached_cells(explode_terms(records, *block, "x", "y").distinct(), size, radius)
+    boxes = points.groupBy(*key).agg(bounding_box()).join(postings.groupBy(*key).count(), key)
     postings = materialize(
-        postings.join(boxes, key)
+        salted_lookup(postings, boxes, key, "count")
         .where(distance_to_box() <= radius)
         .select(*key, "x", "y", "term", (distance_to_box(farthest=True) <= radius).alias("reaches_all"))
     )
-    settled = materialize(postings.where("reaches_all").select(*key, "term").distinct())
-    unsettled = postings.join(settled, [*key, "term"], "left_anti")
-    return [
-        balanced_join(as_left(points, key), as_right(settled, key), key),
-        filter_by_distance(balanced_join(as_left(points, key), as_right(unsettled, key), key), radius),
-    ]
+    terms, seen = materialize_observed(
+        postings.groupBy(*key, "term").agg(F.expr("max(reaches_all) AS is_settled"), F.expr("count(*) AS holders")),
+        most=F.max("holders"),
+    )
+    searches = materialize(balanced_join(points, terms.drop("holders"), key))
+
+    key = [*key, "term"]
+    holders = salted_join(postings, terms.where("NOT is_settled"), key, hot_keys(terms, key, "holders", seen["most"]))
+    unsettled = searches.where("NOT is_settled").withColumn("radius", F.lit(float(radius)))
+    candidates = nearest_candidates(unsettled, holders.select(*key, "x", "y"), key, [*points.columns, "term"], 1)
+    return [as_left(searches.where("is_settled"), key), filter_by_distance(candidates, radius)]

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from termgrid import limits
+from termgrid.operators.crowds import nearest_candidates
 from termgrid.operators.density import density_clusters
 from termgrid.operators.keyword_search import best_answers
 from termgrid.operators.nearest import k_nearest
@@ -40,6 +43,34 @@ def test_k_nearest_with_fewer_than_k_records(spark, available):
     assert_same_rows(tuples(found), nearest(LEFT, RIGHT[:available], 3))
 
 
+def facing_crowds(size):
+    rng = random.Random(size)
+    return [[Place(n, x + rng.random(), rng.random(), [f"t{n % 2}"]) for n in range(size)] for x in (0, 100)]
+
+
+def test_a_crowd_facing_a_crowd_compares_few_pairs_a_point(spark, monkeypatch):
+    monkeypatch.setattr(limits, "PAIRS_PER_TASK", 1000)
+    pairs_a_point = []
+    for size in (300, 3000):
+        left, right = facing_crowds(size)
+        searches, targets = (place_frame(spark, side).selectExpr("*", "0 AS key", "200d AS radius") for side in (left, right))
+        pairs = tuples(nearest_candidates(searches, targets, ["key"], ["line_id"], 3).select("left_line_id", "right_line_id"))
+        points = np.array([complex(b.x, b.y) for b in right])
+        needed = {(a.line_id, b) for a in left for b in np.argpartition(abs(points - complex(a.x, a.y)), 3)[:3]}
+        assert needed <= set(pairs) and len(set(pairs)) == len(pairs)
+        pairs_a_point.append(len(pairs) / size)
+    assert max(pairs_a_point) < 50
+
+
+def test_terms_in_reach_of_a_facing_crowd(spark, monkeypatch):
+    monkeypatch.setattr(limits, "PAIRS_PER_TASK", 1000)
+    left, right = facing_crowds(200)
+    found = terms_in_reach(place_frame(spark, left).drop("terms"), place_frame(spark, right), 99.5)
+    expected = {(a.line_id, b.terms[0]) for a in left for b in right if a.distance(b) <= 99.5}
+    assert 100 < len(expected) < 300
+    assert_same_rows(tuples(found.select("line_id", "term")), expected)
+
+
 def test_keyword_search(spark, any_task_size):
     expected = []
     for a in LEFT:
