@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from termgrid.functions.geometry import PLANE, pair_distance
 from termgrid.functions.numbers import six_decimals
 from termgrid.functions.sets import is_similar, jaccard
-from termgrid.operators.ordering import with_position
 
 
 def as_left(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -85,10 +84,9 @@ def closest_pair() -> list[Column]:
     ]
 
 
-def sort_pairs(pairs: DataFrame) -> DataFrame:
-    """Add ``line_no``, in order of the ids' numbers, so that A9 precedes A11, and then of the ids."""
-    numbers = [F.expr(f"bigint(substring({side}_id, 2))") for side in ("left", "right")]
-    return with_position(pairs, [*numbers, "left_id", "right_id"], "line_no")
+def pair_order() -> list[Column | str]:
+    """The order of a report: by the ids' numbers, so that A9 precedes A11, and then by the ids."""
+    return [*(F.expr(f"bigint(substring({side}_id, 2))") for side in ("left", "right")), "left_id", "right_id"]
 
 
 def format_pairs(pairs: DataFrame) -> DataFrame:

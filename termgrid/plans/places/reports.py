@@ -1,13 +1,17 @@
 """The close-and-similar join of two directories, written as ordered text."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrid.operators.pairs import dedupe_pairs, format_pairs, sort_pairs
-from termgrid.operators.spatial_join import spatial_text_join
+from termgrid.operators.ordering import number_sorted
+from termgrid.operators.pairs import dedupe_pairs, format_pairs, pair_order, split_sides, union_sides
+from termgrid.operators.set_join import check_similarity
+from termgrid.operators.spatial_join import check_distance, spatial_text_join
+from termgrid.session import tasks_for
 from termgrid.sources.places import directories, read_places
 from termgrid.storage.files import require_new
-from termgrid.storage.scratch import fresh_folder, materialize
-from termgrid.storage.sinks import write_text_single, write_text_sorted
+from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize, materialize_counted
+from termgrid.storage.sinks import sorted_ranges, write_lines, write_text_single
 
 
 def matches_by_id(
@@ -19,6 +23,19 @@ def matches_by_id(
     return pairs.select("left_id", "right_id", "distance", "similarity")
 
 
+def _closest_matches(
+    left: DataFrame, right: DataFrame, id_column: str, max_distance: float, min_similarity: float
+) -> tuple[DataFrame, int]:
+    """One stored row per pair of ids, and the number of tasks to sort them with. Each input is parsed once."""
+    check_distance(max_distance)
+    check_similarity(min_similarity)
+    parsed = materialize(union_sides(left, right).select("side", id_column, "x", "y", "terms"))
+    matches = matches_by_id(*split_sides(parsed), id_column, max_distance, min_similarity)
+    pairs, count = materialize_counted(dedupe_pairs(matches, ["left_id", "right_id"]))
+    return pairs, max(tasks_for(left.sparkSession, count), 2)
+
+
+@frees_intermediates
 def write_join_report(
     left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float
 ) -> DataFrame:
@@ -27,24 +44,28 @@ def write_join_report(
     Ids count by their number alone, so ``A007``, ``a7`` and ``A7`` are one id.
     """
     require_new(left.sparkSession, output)
-    matches = matches_by_id(left, right, "id_number", max_distance, min_similarity)
+    pairs, tasks = _closest_matches(left, right, "id_number", max_distance, min_similarity)
     numbers = ["left_number", "right_number"]
-    pairs = materialize(dedupe_pairs(matches.toDF(*numbers, "distance", "similarity"), numbers))
+    pairs = pairs.toDF(*numbers, "distance", "similarity")
     labelled = pairs.selectExpr("*", "concat('A', left_number) AS left_id", "concat('B', right_number) AS right_id")
-    write_text_single(format_pairs(labelled), output, numbers)
+    write_text_single(format_pairs(labelled), output, numbers, tasks)
     return pairs
 
 
+@frees_intermediates
 def write_join_files(
     left: DataFrame, right: DataFrame, output: str, max_distance: float, min_similarity: float
 ) -> DataFrame:
     """Write the same lines with ids as written, in parallel, and return them with their ``line_no``."""
     require_new(left.sparkSession, output)
-    matches = matches_by_id(left, right, "rec_id", max_distance, min_similarity)
-    lines = format_pairs(sort_pairs(dedupe_pairs(matches, ["left_id", "right_id"])))
-    files = max(len(lines.inputFiles()), left.sparkSession.sparkContext.defaultParallelism, 2)
-    write_text_sorted(lines, output, ["line_no"], files)
-    return lines.select("line_no", "left_id", "right_id", "line")
+    pairs, files = _closest_matches(left, right, "rec_id", max_distance, min_similarity)
+    # One sort serves both the files and the numbering. A lost partition is sorted again from its shuffle.
+    lines = format_pairs(sorted_ranges(pairs, pair_order(), files)).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_lines(lines, output)
+        return number_sorted(lines, "line_no").select("line_no", "left_id", "right_id", "line")
+    finally:
+        lines.unpersist()
 
 
 def run_join_report(

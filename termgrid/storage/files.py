@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,20 +36,27 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = self._path_class(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self._publish(draft)
+
+    def publish_concatenation(self, parts: "Location") -> None:
+        """Create this file, whole or not at all, from the bytes of a folder's part files in name order."""
+        draft = self._path_class(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as target:
+            for name in parts.children():
+                if name.startswith("part-"):
+                    with closing(parts._fs.open(self._path_class(parts._path, name))) as source:
+                        source.transferTo(target)
+        self._publish(draft)
+
+    def _publish(self, draft) -> None:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from termgrid.storage.files import Location, TemporaryFolder, require_new
+from termgrid.storage.scratch import checkpoint_root
+
 # Spark numbers its files with five digits; beyond that their names no longer sort in order.
 MAX_ORDERED_FILES = 100_000
 
@@ -17,16 +20,32 @@ def write_table(df: DataFrame, path: str, schema: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_text_single(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
-    """Write the ``line`` column as one ordered UTF-8 file.
+def sorted_ranges(df: DataFrame, order_by: Sequence[Column | str], files: int) -> DataFrame:
+    """A parallel sort into a fixed number of partitions, each of which becomes one file."""
+    return df.repartitionByRange(min(files, MAX_ORDERED_FILES), *order_by).sortWithinPartitions(*order_by)
 
-    One file means one writing task, so this is for reports; large results belong in
-    :func:`write_text_sorted`. All work before the write stays parallel.
-    """
-    df.repartition(1).sortWithinPartitions(*order_by).select("line").write.mode("errorifexists").text(path)
+
+def write_lines(df: DataFrame, path: str) -> None:
+    """Write the ``line`` column as UTF-8 files whose names are in the order of the partitions."""
+    df.select("line").write.mode("errorifexists").text(path)
 
 
 def write_text_sorted(df: DataFrame, path: str, order_by: Sequence[Column | str], files: int) -> None:
     """Write the ``line`` column in parallel, as ``files`` that are in order when read by name."""
-    ranges = df.repartitionByRange(min(files, MAX_ORDERED_FILES), *order_by)
-    ranges.sortWithinPartitions(*order_by).select("line").write.mode("errorifexists").text(path)
+    write_lines(sorted_ranges(df, order_by, files), path)
+
+
+def write_text_single(df: DataFrame, path: str, order_by: Sequence[Column | str], tasks: int = 1) -> None:
+    """Write the ``line`` column as one ordered UTF-8 file.
+
+    That many ``tasks`` sort, format and encode their ranges side by side; a report of bounded size needs
+    only one. All that is serial is copying their bytes into the file.
+    """
+    spark = df.sparkSession
+    require_new(spark, path)
+    parts = TemporaryFolder(spark, checkpoint_root(spark), prefix="termgrid-parts-")
+    try:
+        write_text_sorted(df, parts.path, order_by, tasks)
+        Location(spark, f"{path}/part-00000.txt").publish_concatenation(parts)
+    finally:
+        parts.remove()

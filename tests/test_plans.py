@@ -7,8 +7,11 @@ import pytest
 from termgrid.operators.spatial_join import spatial_text_join
 from termgrid.operators.topics import topic_terms
 from termgrid.plans.auctions.summaries import top_auctions_per_item_type
+from termgrid.plans.places import reports
 from termgrid.sources.headlines import all_headlines
 from termgrid.sources.places import directories
+from termgrid.storage import sinks
+from tests.support import text_files
 
 
 @pytest.fixture
@@ -52,3 +55,21 @@ def test_top_k_per_group_is_cut_before_its_shuffle_and_reads_only_its_columns(sp
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert "ReadSchema: struct<aucid:string,itemtype:string>" in plan
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(aucid\)", plan)
+
+
+@pytest.mark.parametrize("job", [reports.spatial_text_join_report, reports.spatial_text_join_sorted_files])
+def test_join_reports_sort_once_and_in_parallel(spark, data_root, tmp_path, monkeypatch, job):
+    written, write_lines = [], sinks.write_lines
+
+    def write_and_note(lines, path):
+        write_lines(lines, path)
+        written.append((lines._jdf.queryExecution().analyzed().toString(), spark.read.text(path).inputFiles()))
+
+    monkeypatch.setattr(sinks, "write_lines", write_and_note)
+    monkeypatch.setattr(reports, "write_lines", write_and_note)
+    pairs = job(spark, str(data_root / "sf0.01"), str(tmp_path / "out"))
+    [(plan, files)] = written
+    assert len(files) > 1 and len(re.findall("Repartition", plan)) == len(re.findall(r"Sort \[", plan)) == 1
+    lines = b"".join(text_files(tmp_path / "out")).decode().splitlines()
+    numbers = [tuple(map(int, re.match(r"\(.(\d+),.(\d+)", line).groups())) for line in lines]
+    assert numbers == sorted(numbers) and len(numbers) == pairs.count()
