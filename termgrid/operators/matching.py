@@ -1,33 +1,40 @@
-"""Greedy one-to-one matching, best pairs first, without going through the pairs one by one.
+"""Greedy one-to-one matching, best pairs first, without going through all the pairs in one place.
 
 A pair that is the best remaining one for both its records is kept by the greedy order whatever
-happens elsewhere, so each pass keeps all such pairs at once (Preis 1999; Blelloch et al. 2012).
+happens elsewhere (Preis 1999; Blelloch et al. 2012), and that settles most records at once. The pairs
+that remain are sorted by connected component and then by merit, and cut into pieces of equal size. In
+each pass, every piece decides all that does not depend on an earlier piece. So a chain of ever better
+pairs takes a pass per piece, not per pair.
 
-Copies of a record stay folded into a *group*: they have the same pairs, and differ only in that
-the lowest free ``line_id``, the group's *head*, goes first.
+Many copies of a record stay folded into a *group*: they have the same pairs, and differ only in that
+the lowest free ``line_id``, the group's *head*, goes first. Groups are served in bulk, by rank.
 """
 
-import heapq
-from collections import defaultdict
+import math
 from functools import reduce
-from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid import limits
-from termgrid.operators.ordering import with_running_totals
+from termgrid.operators.components import connected_components
+from termgrid.operators.ordering import with_position, with_running_totals
 from termgrid.operators.pairs import as_left, as_right, from_both_ends, split_sides
-from termgrid.operators.skew import salted_lookup
-from termgrid.storage.scratch import materialize, materialize_counted, materialize_observed
+from termgrid.operators.skew import hot_keys, salted_join, salted_lookup
+from termgrid.storage.scratch import Workspace, materialize, materialize_observed
 
 MATCH_SCHEMA = "left_line_id bigint, right_line_id bigint, distance double, similarity double"
 GROUP = ["side", "group_id"]
+EDGE = ["left_group_id", "right_group_id", "distance", "similarity"]
 
-# A group with more free copies than this is served in bulk instead of one copy per pass.
+# Groups of up to this many copies are always unfolded into single records.
 BULK_COPIES = 3
 
+# Larger ones are, up to the greatest of these sizes at which all pairs together still make one piece.
+GROUP_SIZES = (1, BULK_COPIES, 10, 30, 100, 1000, math.inf)
+
 
 def greedy_matching(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Keep each pair whose records are both free, by similarity descending, distance, left and right id.
@@ -35,49 +42,144 @@ def greedy_matching(pairs: DataFrame, members: DataFrame) -> DataFrame:
     ``pairs`` links groups, each named by its lowest ``line_id``. ``members`` lists the ``side``,
     ``line_id`` and group (``first_id``) of all records.
     """
-    free = members.selectExpr("side", "first_id AS group_id", "line_id")
-    edges = materialize(
-        pairs.selectExpr("left_line_id AS left_group_id", "right_line_id AS right_group_id", "distance", "similarity")
-    )
-    at_start = edges.selectExpr("*", "left_group_id AS left_head", "right_group_id AS right_head")
-    kept = [materialize(_mutual_best(at_start))]
-    while True:
-        free = materialize(free.join(from_both_ends(kept[-1], ["line_id"]), ["side", "line_id"], "left_anti"))
-        edges, seen = materialize_observed(
-            _between_free_groups(edges, free),
-            edges=F.expr("count(*)"),
-            most_copies=F.expr("max(greatest(left_copies, right_copies))"),
-        )
-        if not seen["edges"]:
-            break
-        in_play = from_both_ends(edges, ["group_id"]).select(*GROUP).distinct()
-        free, free_count = materialize_counted(free.join(in_play, GROUP, "left_semi"))
-        if max(seen["edges"], free_count) <= limits.ROWS_PER_TASK:
-            kept.append(_finish_in_order(edges, free))
-            break
-        certain = _mutual_best(edges)
-        if seen["most_copies"] > BULK_COPIES:
-            certain = certain.union(_served_in_bulk(edges, free)).distinct()
-        kept.append(materialize(certain))
+    with Workspace() as workspace:
+        edges = materialize(pairs.select("left_line_id", "right_line_id", "distance", "similarity").toDF(*EDGE))
+        kept = [materialize(_mutual_best(edges))]
+        free = _without_matched(members.selectExpr("side", "first_id AS group_id", "line_id"), kept[0])
+        edges, sizes = _live_edges(edges.withColumn("component", F.lit(0)), free)
+        edges, budget = _with_components(edges), max(sizes[BULK_COPIES], limits.ROWS_PER_TASK)
+        while sizes[1]:
+            affordable = max(copies for copies, size in sizes.items() if size <= budget)
+            if sizes[affordable] > sizes[1]:
+                edges, free = _unfold_groups(edges, free, affordable)
+            else:
+                certain = [_decide_in_pieces(edges)]
+                if sizes[math.inf] > sizes[1]:
+                    certain += [_served_in_bulk(edges, free), *_pooled_ties(edges, free)]
+                kept.append(materialize(reduce(DataFrame.union, certain).distinct()))
+                free = _without_matched(free, kept[-1])
+            edges, sizes = _live_edges(edges, free)
+            workspace.keep_only(edges, free, *kept)
+        workspace.keep_only(*kept)
     return reduce(DataFrame.union, kept)
 
 
-def _between_free_groups(edges: DataFrame, free: DataFrame) -> DataFrame:
-    """The edges whose groups both have a free record, with each group's ``head`` and free ``copies``."""
-    heads = materialize(free.groupBy(*GROUP).agg(F.expr("min(line_id) AS head"), F.expr("count(*) AS copies")))
-    left, right = split_sides(heads)
-    bare = edges.select("left_group_id", "right_group_id", "distance", "similarity")
-    return bare.join(as_left(left), "left_group_id").join(as_right(right), "right_group_id")
+def _without_matched(free: DataFrame, matches: DataFrame) -> DataFrame:
+    return materialize(free.join(from_both_ends(matches, ["line_id"]), ["side", "line_id"], "left_anti"))
+
+
+def _groups_in_play(edges: DataFrame, free: DataFrame) -> DataFrame:
+    """The groups that have an edge and a free record, with their ``degree``, ``head`` and free ``copies``."""
+    degrees = from_both_ends(edges, ["group_id"]).groupBy(*GROUP).agg(F.expr("count(*) AS degree"))
+    return free.groupBy(*GROUP).agg(F.expr("min(line_id) AS head"), F.expr("count(*) AS copies")).join(degrees, GROUP)
+
+
+def _attach(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges between ``groups``, with the columns of both ends. The edges of a hub are spread over tasks."""
+    groups, seen = materialize_observed(groups, most=F.max("degree"))
+    edges = edges.select(*EDGE, "component")
+    for end, own in zip(("left", "right"), split_sides(groups)):
+        own, key = (as_left if end == "left" else as_right)(own), [f"{end}_group_id"]
+        edges = salted_join(edges, own, key, hot_keys(own, key, f"{end}_degree", seen["most"]))
+    return edges
+
+
+def _live_edges(edges: DataFrame, free: DataFrame) -> tuple[DataFrame, dict[float, float]]:
+    """The edges between groups with free records, and how many they become if groups up to each size are unfolded."""
+
+    def unfolded(size: float) -> Column:
+        left, right = (F.when(F.col(own) <= size, F.col(own)).otherwise(1.0) for own in ("left_copies", "right_copies"))
+        return F.sum(left * right)
+
+    metrics = {str(size): unfolded(size) for size in GROUP_SIZES}
+    edges, seen = materialize_observed(_attach(edges, _groups_in_play(edges, free)), **metrics)
+    return edges, {size: seen[str(size)] or 0 for size in GROUP_SIZES}
+
+
+def _with_components(edges: DataFrame) -> DataFrame:
+    """Label each edge with its ``component``. Should two nodes share a hash, theirs merely count as one."""
+    nodes = [F.xxhash64(F.lit(end), f"{end}_group_id") for end in ("left", "right")]
+    edges = edges.drop("component").withColumn("node", nodes[0])
+    components = connected_components(edges.select(*nodes)).join(edges.groupBy("node").count(), "node")
+    return materialize(salted_lookup(edges, components, ["node"], "count").drop("node", "count"))
+
+
+def _unfold_groups(edges: DataFrame, free: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
+    """The edges and free records still in play, with each copy of a group up to that size made a group of its own."""
+    sized = salted_lookup(free, _groups_in_play(edges, free), GROUP, "copies")
+    part = F.when(F.col("copies") > size, F.col("group_id")).otherwise(F.col("line_id"))
+    sized = materialize(sized.withColumn("part", part))
+    edges = _attach(edges, sized.groupBy(*GROUP, "degree").agg(F.collect_set("part").alias("parts")))
+    for end in ("left", "right"):
+        edges = edges.withColumn(f"{end}_group_id", F.explode(f"{end}_parts"))
+    return edges, sized.selectExpr("side", "part AS group_id", "line_id")
 
 
 def _mutual_best(edges: DataFrame) -> DataFrame:
-    """The heads of the groups that are each other's first choice."""
-    ends = from_both_ends(edges, ["group_id"], "left_head", "right_head", "distance", "similarity")
-    first = F.expr("min(struct(-similarity AS rank, distance, left_head, right_head, similarity)) AS choice")
-    votes = ends.groupBy(*GROUP).agg(first).selectExpr(
-        "choice.left_head AS left_line_id", "choice.right_head AS right_line_id", "choice.distance", "choice.similarity"
+    """The first records of the groups that are each other's first choice, while all records are free."""
+    ends = from_both_ends(edges, ["group_id"], *EDGE)
+    first = F.expr("min(struct(-similarity AS rank, distance, left_group_id, right_group_id, similarity)) AS choice")
+    votes = ends.groupBy(*GROUP).agg(first).select(*(f"choice.{name}" for name in EDGE))
+    mutual = votes.groupBy(*EDGE).count().where("count = 2").drop("count")
+    return mutual.toDF("left_line_id", "right_line_id", "distance", "similarity")
+
+
+def _decide_in_pieces(edges: DataFrame) -> DataFrame:
+    """The pairs of heads that are certain to be kept, judging by each piece of the sorted edges alone."""
+    order = ["component", F.desc("similarity"), "distance", "left_head", "right_head"]
+    placed = with_position(edges, order, "turn", start=0)
+    placed = placed.withColumn("piece", F.expr(f"turn div {limits.ROWS_PER_TASK}"))
+    visits = from_both_ends(placed, ["group_id"], "piece AS visited").select(*GROUP, "visited").distinct()
+    met_before = visits.withColumn("first", F.min("visited").over(Window.partitionBy(*GROUP))).where("visited > first")
+
+    # Nested functions travel with the job, so executors need not have this package installed.
+    def decide(piece: pa.Table, doubtful: pa.Table) -> pa.Table:
+        piece, states, ends, after_match = piece.sort_by("turn"), [], [], []
+        for side, end in (("A", "left"), ("B", "right")):
+            groups, own = np.unique(piece[f"{end}_group_id"].to_numpy(), return_inverse=True)
+            ends.append((own + len(states)).tolist())
+            in_doubt = np.isin(groups, doubtful["group_id"].to_numpy()[doubtful["side"].to_numpy() == side])
+            states += np.where(in_doubt, "unknown", "free").tolist()
+            after_match.append(np.where(piece[f"{end}_copies"].to_numpy() > 1, "unknown", "taken").tolist())
+        is_kept = np.zeros(piece.num_rows, bool)
+        for row, (left, right) in enumerate(zip(*ends)):
+            if states[left] == states[right] == "free":
+                is_kept[row], states[left], states[right] = True, after_match[0][row], after_match[1][row]
+            elif "taken" not in (states[left], states[right]):
+                states[left] = states[right] = "unknown"
+        kept = piece.select(["left_head", "right_head", "distance", "similarity"]).filter(is_kept)
+        return kept.rename_columns({"left_head": "left_line_id", "right_head": "right_line_id"})
+
+    return placed.groupBy("piece").cogroup(met_before.groupBy("visited")).applyInArrow(decide, MATCH_SCHEMA)
+
+
+def _pooled_ties(edges: DataFrame, free: DataFrame) -> list[DataFrame]:
+    """Pair by rank the records of two sets of groups that are each other's equally good first choices.
+
+    A set of groups is named by the exclusive or of their hashes, so that no set is ever gathered. There
+    is no table to return if no group is torn between several first choices.
+    """
+    ends = from_both_ends(edges, ["group_id", "copies"], "struct(-similarity AS rank, distance) AS merit")
+    levels = ends.groupBy(*GROUP, "copies", "merit").agg(
+        F.expr("bit_xor(xxhash64(other_group_id)) AS wanted"), F.expr("count(*) > 1 AS is_torn")
+    )
+    choices = levels.groupBy(*GROUP, "copies").agg(F.expr("min(struct(merit, wanted, is_torn)) AS choice"))
+    choices, seen = materialize_observed(
+        choices.selectExpr(*GROUP, "copies", "choice.merit.*", "choice.wanted", "choice.is_torn"), torn=F.max("is_torn")
+    )
+    if not seen["torn"]:
+        return []
+    alike = ["side", "rank", "distance", "wanted"]
+    pools = choices.groupBy(*alike).agg(F.expr("bit_xor(xxhash64(group_id)) AS own"), F.expr("count(*) AS groups"))
+    pooled = salted_lookup(choices, pools, alike, "groups").selectExpr(
+        "*", "if(side = 'A', own, wanted) AS left_pool", "if(side = 'A', wanted, own) AS right_pool"
     )
-    return votes.groupBy(*votes.columns).count().where("count = 2").drop("count")
+    pool = ["rank", "distance", "left_pool", "right_pool"]
+    records = salted_lookup(free, pooled, GROUP, "copies").select("side", *pool, "line_id")
+    left, right = split_sides(with_running_totals(records, ["side", *pool], ["line_id"], {"turn": F.lit(1)}))
+    key = [*pool, "turn"]
+    pairs = as_left(left, key).join(as_right(right, key), key)
+    return [pairs.selectExpr("left_line_id", "right_line_id", "distance", "-rank AS similarity")]
 
 
 def _served_in_bulk(edges: DataFrame, free: DataFrame) -> DataFrame:
@@ -120,42 +222,3 @@ def _served_in_bulk(edges: DataFrame, free: DataFrame) -> DataFrame:
         "distance",
         "-rank AS similarity",
     )
-
-
-def _finish_in_order(edges: DataFrame, free: DataFrame) -> DataFrame:
-    """Go through a remainder that fits in one task. Its long chains would each take many passes."""
-
-    def finish(edge_rows: pd.DataFrame, free_rows: pd.DataFrame) -> pd.DataFrame:
-        stacks = defaultdict(list)
-        for row in free_rows.sort_values("line_id", ascending=False).itertuples():
-            stacks[row.side, row.group_id].append(row.line_id)
-
-        def lowest(heap):
-            """The group with the lowest free record, from a heap of (head when last seen, group)."""
-            while heap:
-                head, group = heap[0]
-                if not stacks[group]:
-                    heapq.heappop(heap)
-                elif stacks[group][-1] != head:
-                    heapq.heapreplace(heap, (stacks[group][-1], group))
-                else:
-                    return group
-            return None
-
-        matches = []
-        ordered = edge_rows.sort_values(["similarity", "distance"], ascending=[False, True]).itertuples()
-        for score, tied in groupby(ordered, key=lambda edge: (edge.distance, edge.similarity)):
-            lefts, partners = [], defaultdict(list)
-            for edge in tied:
-                left = "A", edge.left_group_id
-                if left not in partners:
-                    heapq.heappush(lefts, (edge.left_head, left))
-                heapq.heappush(partners[left], (edge.right_head, ("B", edge.right_group_id)))
-            while left := lowest(lefts):
-                if right := lowest(partners[left]):
-                    matches.append((stacks[left].pop(), stacks[right].pop(), *score))
-                else:
-                    heapq.heappop(lefts)
-        return pd.DataFrame(matches, columns=["left_line_id", "right_line_id", "distance", "similarity"])
-
-    return edges.groupBy().cogroup(free.groupBy()).applyInPandas(finish, MATCH_SCHEMA)

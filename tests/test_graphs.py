@@ -2,16 +2,38 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from termgrid import limits
-from termgrid.operators import bipartite
+from termgrid.operators import bipartite, matching
 from termgrid.operators.components import connected_components
 from termgrid.operators.matching import greedy_matching
 from tests.support import assert_same_rows, frame, lowest_connected, tuples
 
 
+@pytest.fixture
+def passes():
+    with patch.object(matching, "_decide_in_pieces", wraps=matching._decide_in_pieces) as spy:
+        yield spy
+
+
+def check_matching(spark, groups, edges):
+    pairs = [(a, b, *score) for left, right, *score in edges for a in groups["A"][left] for b in groups["B"][right]]
+    expected, taken = [], set()
+    for pair in sorted(pairs, key=lambda pair: (-pair[3], pair[2], pair[0], pair[1])):
+        if taken.isdisjoint(zip("AB", pair)):
+            taken.update(zip("AB", pair))
+            expected.append(pair)
+
+    members = [(side, member, first) for side in "AB" for first, group in groups[side].items() for member in group]
+    found = greedy_matching(
+        frame(spark, edges, matching.MATCH_SCHEMA), frame(spark, members, "side string, line_id bigint, first_id bigint")
+    )
+    assert_same_rows(tuples(found), expected)
+
+
 def test_components_of_chains_hubs_and_loops(spark, any_task_size):
     rng = random.Random(1)
     chain = [(number, number + 1) for number in range(300)]
@@ -39,19 +61,24 @@ def test_matching_equals_going_through_the_pairs_in_order(spark, monkeypatch, se
         for right, rights in groups["B"].items()
         if rng.random() < (0.6 if len(lefts) + len(rights) > 10 else 0.1)
     ]
-    pairs = [(a, b, *score) for left, right, *score in edges for a in groups["A"][left] for b in groups["B"][right]]
-    expected, taken = [], set()
-    for pair in sorted(pairs, key=lambda pair: (-pair[3], pair[2], pair[0], pair[1])):
-        if taken.isdisjoint(zip("AB", pair)):
-            taken.update(zip("AB", pair))
-            expected.append(pair)
+    check_matching(spark, groups, edges)
 
-    members = [(side, member, first) for side in "AB" for first, group in groups[side].items() for member in group]
-    found = greedy_matching(
-        frame(spark, edges, "left_line_id bigint, right_line_id bigint, distance double, similarity double"),
-        frame(spark, members, "side string, line_id bigint, first_id bigint"),
-    )
-    assert_same_rows(tuples(found), expected)
+
+@pytest.mark.parametrize("copies", [10, 10_000])
+def test_tied_groups_of_copies_take_one_pass(spark, passes, copies):
+    members = spark.range(2 * copies).selectExpr("explode(array('A', 'B')) AS side", "id AS line_id", "id % 2 AS first_id")
+    edges = frame(spark, [(left, right, 1.0, 0.5) for left in (0, 1) for right in (0, 1)], matching.MATCH_SCHEMA)
+    assert sorted(tuples(greedy_matching(edges, members))) == [(own, own, 1.0, 0.5) for own in range(2 * copies)]
+    assert passes.call_count == 1
+
+
+def test_a_long_chain_and_a_hub_take_a_pass_per_piece(spark, monkeypatch, passes):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 1200)
+    chain = [(link // 2, (link + 1) // 2, float(link), 0.5) for link in range(2000)]
+    hub = [(2000 + number, 1000, 5000.0 + number % 7, 0.5) for number in range(1300)]
+    singles = {number: [number] for number in range(4000)}
+    check_matching(spark, {"A": singles, "B": singles}, chain + hub)
+    assert passes.call_count == 2
 
 
 @pytest.mark.parametrize("plain_passes", [0, 100])
