@@ -7,8 +7,9 @@ from termgrid.functions.numbers import as_double
 from termgrid.operators.auctions import with_numbers
 from termgrid.sources.bids import BID_SCHEMA, is_bid, parse_bids
 from termgrid.sources.tables import BID_FIELDS, read_table
-from termgrid.storage.keyed_table import KeyedTable
-from termgrid.storage.scratch import fresh_folder
+from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.line_ledger import merge_new_lines
+from termgrid.storage.scratch import frees_intermediates, fresh_folder
 from termgrid.storage.sinks import write_table
 
 # What breaks each rule that can be checked on one row. A field that is not numeric is null here.
@@ -59,20 +60,27 @@ def auction_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "aucid string, bid_count bigint, high_bid double", ["aucid"])
 
 
-def merge_bids(table: KeyedTable, bids: DataFrame, delivery: str) -> None:
+def merge_bids(table: KeyedTable, bids: DataFrame, delivery: Delivery) -> None:
     """Add a delivery of bids to the stored summary, unless it was added before."""
     combine = [F.expr("sum(bid_count) AS bid_count"), F.expr("max(high_bid) AS high_bid")]
     rows = bids.where("aucid != ''").select("aucid", F.lit(1).alias("bid_count"), as_double("bid").alias("high_bid"))
     table.merge(rows.groupBy("aucid").agg(*combine), delivery, combine)
 
 
+@frees_intermediates
 def auction_counts_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "log"
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Store a summary of the archive's auctions, merge the bid log into it, and say what changed."""
+    """Store a summary of the archive's auctions, merge the bid log into it, and say what changed.
+
+    The archive is read only for a new table. Each run adds the log lines that the table has not counted,
+    so a log may be delivered in parts or again after it grew. A ``delivery`` name cannot be reused for
+    other lines.
+    """
     table = auction_table(spark, output or fresh_folder(spark, "auction-counts"))
     merge_bids(table, read_table(spark, data_dir, "bids"), "archive")
-    merge_bids(table, parse_bids(read_table(spark, data_dir, "bid_lines")), delivery)
+    log = read_table(spark, data_dir, "bid_lines")
+    merge_new_lines(table, log, lambda lines, taken_as: merge_bids(table, parse_bids(lines), taken_as), delivery)
     archived = table.read(as_of="archive").selectExpr("aucid", "bid_count AS archived")
     return table.read().join(archived, "aucid", "left").selectExpr(
         "aucid",

@@ -16,8 +16,9 @@ from termgrid.operators.terms import (
 )
 from termgrid.sources.headlines import HEADLINE_SCHEMA, all_headlines, is_headline, parse_headlines
 from termgrid.sources.tables import read_for_parsing
-from termgrid.storage.keyed_table import KeyedTable
-from termgrid.storage.scratch import fresh_folder, materialize
+from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.line_ledger import merge_new_lines
+from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
 from termgrid.storage.sinks import write_table
 
 
@@ -99,25 +100,39 @@ def headline_topic_tags(spark: SparkSession, data_dir: str, n_stop: int = 20, n_
 
 def year_term_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored number of headlines per year and term."""
-    return KeyedTable(spark, path, "year string, term string, term_count bigint", ["year", "term"])
+    schema = "year string, term string, term_count bigint"
+    return KeyedTable(spark, path, schema, ["year", "term"], F.expr("coalesce(try_cast(year AS int), 0)"))
 
 
-def merge_term_counts(table: KeyedTable, lines: DataFrame, delivery: str) -> None:
-    """Add a delivery of headline lines to the stored counts, unless it was added before."""
-    counts = group_term_counts(parse_headlines(lines), ["year"])
-    table.merge(counts, delivery, [F.expr("sum(term_count) AS term_count")])
+def merge_term_counts(table: KeyedTable, lines: DataFrame, name: str | None = None) -> None:
+    """Add to the stored counts those headline lines that no earlier delivery held."""
 
+    def merge(new_lines: DataFrame, delivery: Delivery) -> None:
+        counts = group_term_counts(parse_headlines(new_lines), ["year"])
+        table.merge(counts, delivery, [F.expr("sum(term_count) AS term_count")])
 
+    merge_new_lines(table, lines, merge, name)
+
+
+@frees_intermediates
 def term_counts_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-01-01 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2024-01-01 00:00:00",
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Store the yearly term counts of lines received before ``cutoff``, merge in the rest, and compare."""
+    """Merge new lines into the stored yearly term counts, and compare them with the counts first stored.
+
+    A new table starts with the lines received before ``cutoff``. After that the cutoff plays no part: each
+    run adds the lines that the table has not counted. A ``delivery`` name cannot be reused for other lines.
+    """
     lines = read_for_parsing(spark, data_dir, "headline_lines")
-    is_base = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     table = year_term_table(spark, output or fresh_folder(spark, "term-counts"))
-    merge_term_counts(table, lines.where(is_base), f"before {cutoff}")
-    merge_term_counts(table, lines.where(~is_base), f"from {cutoff}")
-    base = table.read(as_of=f"before {cutoff}").withColumnRenamed("term_count", "earlier")
+    if table.is_new():
+        merge_term_counts(table, lines.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")), "base")
+    merge_term_counts(table, lines, delivery)
+    base = table.read(as_of="base").withColumnRenamed("term_count", "earlier")
     return (
         table.read()
         .join(base, ["year", "term"], "left")

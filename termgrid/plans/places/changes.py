@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.text import sorted_text
 from termgrid.operators.grid import near_any
-from termgrid.operators.ordering import top_k_per_group
+from termgrid.operators.ordering import top_k_per_group, with_running_totals
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import directories, directory, is_place, parse_places
 from termgrid.sources.tables import SCHEMAS, read_table
-from termgrid.storage.keyed_table import KeyedTable
-from termgrid.storage.scratch import fresh_folder, materialize
+from termgrid.storage.keyed_table import Content, KeyedTable, hash_partition
+from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
+from termgrid.storage.sinks import write_table
 
 BASE = "base"
 
+# The partitions of a table whose key has no useful order. A table keeps the number it was made with.
+PARTITIONS = 32
+
 
 def is_change() -> Column:
     """Whether a row of the feed counts: a known kind and a valid line. Never null."""
@@ -32,8 +36,9 @@ class StoredDirectory:
         " x double, y double, terms array<string>"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"])
+    def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
+        by_id = hash_partition(partitions, "rec_id")
+        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], by_id)
         self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"])
 
     def load(self, places: DataFrame) -> None:
@@ -44,22 +49,28 @@ class StoredDirectory:
     def records(self) -> DataFrame:
         return self.table.read().where("NOT deleted")
 
-    def pending(self, changes: DataFrame) -> DataFrame:
-        """The rows that a delivery has to write: per id its last change, if that is newer than what is stored."""
+    def pending(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that a delivery has to write, and the stored ones that they replace.
+
+        They are each id's last change, if that is newer than what is stored. The table is read once.
+        """
         order = [F.desc("changed_at"), F.desc("change_id")]
         last = top_k_per_group(parse_places(changes.where(is_change())), ["rec_id"], order, 1).selectExpr(
             "*", "'change' AS origin", "change_id AS source_id", "change_kind = 'delete' AS deleted"
         )
-        applied = self.table.read().where("origin = 'change'")
-        stored = applied.selectExpr("rec_id", "struct(changed_at, source_id) AS stored")
+        last = materialize(last.select(*self.table.columns))
+        known = materialize(self.table.lookup(last))
+        stored = known.where("origin = 'change'").selectExpr("rec_id", "struct(changed_at, source_id) AS stored")
         newer = last.join(stored, "rec_id", "left").where("stored IS NULL OR stored < struct(changed_at, source_id)")
-        return materialize(newer.select(*self.table.columns))
+        newer = materialize(newer.drop("stored"))
+        return newer, known.join(newer, "rec_id", "left_semi")
 
-    def apply(self, changes: DataFrame, delivery: str) -> None:
-        """Take a delivery of changes, setting aside those that do not count."""
+    def apply(self, changes: DataFrame, name: str | None = None) -> None:
+        """Take a delivery of changes. Those that do not count are set aside, once however often they come."""
+        delivery = Content.of(changes, name)
         if not self.table.has(delivery):
-            self.rejected.append(changes.where(~is_change()), delivery)
-            self.table.upsert(self.pending(changes), delivery)
+            self.rejected.upsert(changes.where(~is_change()).dropDuplicates(["change_id"]), delivery.fingerprint)
+            self.table.upsert(self.pending(changes)[0], delivery)
 
 
 class StoredMatches:
@@ -79,11 +90,12 @@ class StoredMatches:
         if not self.table.has(BASE):
             self.table.append(self._match(self._left, right), BASE)
 
-    def apply(self, changes: DataFrame, delivery: str) -> None:
+    def apply(self, changes: DataFrame, name: str | None = None) -> None:
         """Match only the changed ids again, against only the left records around them."""
+        delivery = Content.of(changes, name)
         if self._applied.table.has(delivery):
             return
-        pending = self._applied.pending(changes)
+        pending, _ = self._applied.pending(changes)
         upserts = pending.where("NOT deleted").selectExpr("source_id AS line_id", "rec_id", "x", "y", "terms")
         matches = self._match(near_any(self._left, upserts, self._thresholds[0]), upserts)
         # The changes are recorded last, so a job that stopped in between finds them pending again.
@@ -95,25 +107,34 @@ class StoredMatches:
         return matches.groupBy("left_id", "right_id").agg(F.expr("max(similarity) AS similarity"))
 
 
+@frees_intermediates
 def geo_changes_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "changes"
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Store directory B, apply the change feed to it, and return the final directory."""
+    """Store directory B, apply the change feed to it, and return the final directory.
+
+    A feed is known by what it holds, so any new one is applied and a replay changes nothing. A ``delivery``
+    name cannot be reused for another feed. Changes that do not count go to ``output/rejected``.
+    """
     stored = StoredDirectory(spark, output or fresh_folder(spark, "directory"))
     stored.load(directory(spark, data_dir, "B", "rec_id"))
     stored.apply(read_table(spark, data_dir, "geo_b_changes"), delivery)
     return stored.records().select("origin", "source_id", "rec_id", "x", "y", sorted_text("terms").alias("terms"))
 
 
+@frees_intermediates
 def matches_refresh(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    delivery: str = "changes",
+    delivery: str | None = None,
     max_distance: float = 100.0,
     min_similarity: float = 0.5,
 ) -> DataFrame:
-    """Store the matches, bring them up to date with the change feed, and say which appeared or vanished."""
+    """Store the matches, bring them up to date with the change feed, and say which appeared or vanished.
+
+    Feeds are told apart as in :func:`geo_changes_upsert`.
+    """
     left, right = directories(spark, data_dir, "rec_id")
     matches = StoredMatches(left, output or fresh_folder(spark, "matches"), max_distance, min_similarity)
     matches.load(right)
@@ -129,3 +150,30 @@ def matches_refresh(
         "old_similarity",
         "new_similarity",
     )
+
+
+@frees_intermediates
+def geo_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every B place with the period in which it held, to read the directory as of any time.
+
+    A version is a record of the directory (``valid_from`` is null) or an upsert. It ends, at ``valid_to``,
+    with the next change of its id, whose kind is ``ended_by``. Reading each id's past backwards, that change
+    is a running maximum, so an id that is edited all the time spans many tasks.
+    """
+    records = directory(spark, data_dir, "B", "rec_id").selectExpr("*", "'base' AS origin", "line_id AS source_id")
+    changes = parse_places(read_table(spark, data_dir, "geo_b_changes").where(is_change()).distinct()).selectExpr(
+        "*", "'change' AS origin", "change_id AS source_id", "changed_at AS valid_from"
+    )
+    version = ["origin", "source_id", "rec_id", "x", "y", "terms", "valid_from"]
+    events = records.unionByName(changes, allowMissingColumns=True).withColumn("terms", sorted_text("terms"))
+    earliness = "TIMESTAMP_NTZ '1970-01-01' - valid_from AS time, ~source_id AS number"
+    ended = with_running_totals(
+        materialize(events.select(*version, "change_kind")),
+        ["rec_id"],
+        [F.desc_nulls_last("valid_from"), F.desc("source_id")],
+        maxima={"next": F.expr(f"if(origin = 'change', struct({earliness}, valid_from, change_kind), NULL)")},
+    )
+    history = ended.where("NOT change_kind <=> 'delete'").selectExpr(
+        *version, "next.valid_from AS valid_to", "next.change_kind AS ended_by"
+    )
+    return write_table(history, output or fresh_folder(spark, "place-history"))

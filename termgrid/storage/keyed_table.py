@@ -4,82 +4,128 @@ Each delivery writes only the rows it changes, to a new folder under ``segments/
 publishes a small file under ``commits/`` that lists the segments in force and the deliveries
 taken so far. Readers go by the newest commit, so a job that stops half way leaves the old table,
 and running it again finishes the work. One job at a time may write to a table.
+
+A table may be partitioned. A delivery then reads and rewrites only the partitions that it touches.
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termgrid.storage.files import Location
+from termgrid.storage.files import Location, TemporaryFolder
 from termgrid.storage.scratch import materialize
 
-# A table with more segments is rewritten as one, which bounds the cost of reading it.
+# More segments of one generation in a partition are rewritten as one of the next generation. So both
+# the segments to read and the times a row is rewritten grow only with the logarithm of the deliveries.
 MAX_SEGMENTS = 16
 
+
+class Content(NamedTuple):
+    """A named delivery together with a fingerprint of its rows."""
+
+    name: str
+    fingerprint: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str | None = None) -> "Content":
+        """Identify rows, in whatever order they come. Without a ``name`` they are named by their fingerprint."""
+        row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
+        count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+        fingerprint = f"{count}-{int(total or 0) % 2**64:016x}"
+        return cls(name or fingerprint, fingerprint)
+
+
 # A delivery has a name, or is a stream's batch, whose numbers rise so that only the last is remembered.
-Delivery = str | int
+Delivery = Content | str | int
+
+
+def hash_partition(partitions: int, *columns: Column | str) -> Column:
+    """A partition number for keys that have no useful order."""
+    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
 
 
 @dataclass
 class _Commit:
     number: int = 0
-    # The commit that took each named delivery.
+    # The commit that took each named delivery, and the fingerprints of those that have one.
     named: dict[str, int] = field(default_factory=dict)
+    fingerprints: dict[str, str] = field(default_factory=dict)
     last_batch: int = -1
-    segments: list[str] = field(default_factory=list)
-    # The segments with rows that hide older ones.
-    hiding: list[str] = field(default_factory=list)
+    # Per partition, from old to new: the ``name`` and ``generation`` of a segment, and whether it ``hides`` older rows.
+    partitions: dict[str, list[dict]] = field(default_factory=dict)
 
     def has(self, delivery: Delivery) -> bool:
+        if isinstance(delivery, Content):
+            if delivery.name in self.named and self.fingerprints.get(delivery.name) != delivery.fingerprint:
+                raise ValueError(f"the table has taken other rows under the delivery name {delivery.name!r}")
+            return delivery.name in self.named
         return delivery in self.named if isinstance(delivery, str) else delivery <= self.last_batch
 
     def advance(self, delivery: Delivery) -> None:
         self.number += 1
-        if isinstance(delivery, str):
+        if isinstance(delivery, Content):
+            self.named[delivery.name], self.fingerprints[delivery.name] = self.number, delivery.fingerprint
+        elif isinstance(delivery, str):
             self.named[delivery] = self.number
         else:
             self.last_batch = delivery
 
+    def segment_names(self) -> set[str]:
+        return {segment["name"] for segments in self.partitions.values() for segment in segments}
+
 
 class KeyedTable:
     """Rows under a key that is never null. Several rows may share a key; they change together.
 
-    Each stored row has an ``_action``: ``add`` stands beside the key's older rows, ``put`` takes
-    their place, and ``remove`` only hides them.
+    ``partition`` is an integer expression over the key. Each stored row has an ``_action``: ``add``
+    stands beside the key's older rows, ``put`` takes their place, and ``remove`` only hides them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: Column | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _action string")
-        self.columns = self._stored_schema.names[:-1]
+        self._partition = partition
+        self._stored_schema = StructType.fromDDL(f"{schema}, _action string, _commit bigint")
+        self.columns = self._stored_schema.names[:-2]
         self._known_commits = 0
+        self._own_segments: list[TemporaryFolder] = []
 
     def has(self, delivery: Delivery) -> bool:
-        """Whether the table has taken this delivery."""
+        """Whether the table has taken this delivery. A name that was used for other content is refused."""
         return self._last_commit().has(delivery)
 
     def is_new(self) -> bool:
         """Whether the table has taken no delivery yet."""
         return self._last_commit().number == 0
 
+    def fingerprints(self) -> list[str]:
+        """Those of the deliveries taken as :class:`Content`."""
+        return list(self._last_commit().fingerprints.values())
+
     def read(self, as_of: str | None = None) -> DataFrame:
-        """The table now, or right after the delivery ``as_of``. Later ones do not change the result."""
+        """The table now, or right after the named delivery ``as_of``. Later named ones do not change the result."""
         commit = self._last_commit()
         if as_of is not None:
             commit = self._read_commit(commit.named[as_of])
-        return self._rows(commit)
+        return self._rows(commit.partitions)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which ``keys`` fall. No other file is opened."""
+        partitions = self._last_commit().partitions
+        if partitions and self._partition is not None:
+            touched = {str(number) for (number,) in keys.select(self._partition).distinct().collect()}
+            partitions = {number: partitions[number] for number in touched & partitions.keys()}
+        return self._rows(partitions)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return self.read().join(keys.select(*self.key), self.key, "left_semi")
+        """The stored rows whose key occurs in ``keys``, which is read twice."""
+        return self.read_around(keys).join(keys.select(*self.key), self.key, "left_semi")
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add rows beside the stored ones."""
@@ -90,12 +136,12 @@ class KeyedTable:
         rows = rows.withColumn("_action", F.lit("add"))
         if keys is not None:
             rows = rows.unionByName(keys.selectExpr(*self.key, "'remove' AS _action"), allowMissingColumns=True)
-        self._commit(rows, delivery, hiding=True, start_over=keys is None)
+        self._commit(rows, delivery, hides=True, start_over=keys is None)
 
     def upsert(self, rows: DataFrame, delivery: Delivery, remove_if: Column | None = None) -> None:
         """Put rows, one per key, in the place of the stored ones. A row that meets ``remove_if`` only removes."""
         action = F.lit("put") if remove_if is None else F.when(remove_if, "remove").otherwise("put")
-        self._commit(rows.withColumn("_action", action), delivery, hiding=True)
+        self._commit(rows.withColumn("_action", action), delivery, hides=True)
 
     def merge(
         self, rows: DataFrame, delivery: Delivery, combine: Sequence[Column], remove_if: Column | None = None
@@ -109,13 +155,14 @@ class KeyedTable:
         self.upsert(rows, delivery, remove_if)
 
     def unused_segments(self) -> list[str]:
-        """Folders left by rewrites and stopped jobs. They may be deleted once no job is running."""
-        live = set(self._last_commit().segments)
-        names = Location(self.spark, f"{self.path}/segments").children()
-        return [self._segment_path(name) for name in names if name not in live]
+        """Folders that neither the table nor a named state of it needs. They may be deleted once no job is running.
 
-    def _segment_path(self, name: str) -> str:
-        return f"{self.path}/segments/{name}"
+        A running stream removes those that it wrote itself, one commit after they fell out of use.
+        """
+        last = self._last_commit()
+        live = last.segment_names().union(*(self._read_commit(own).segment_names() for own in last.named.values()))
+        names = Location(self.spark, f"{self.path}/segments").children()
+        return [f"{self.path}/segments/{name}" for name in names if name not in live]
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{number:012d}.json")
@@ -134,39 +181,77 @@ class KeyedTable:
                 step //= 2
         return self._read_commit(self._known_commits) if self._known_commits else _Commit()
 
-    def _rows(self, commit: _Commit) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
-        if not commit.segments:
-            return reader.parquet().select(*self.columns).limit(0)
-        segments = {
-            name: reader.parquet(self._segment_path(name)).withColumn("_segment", F.lit(number))
-            for number, name in enumerate(commit.segments)
-        }
-        rows = reduce(DataFrame.union, segments.values()).where("_action != 'remove'")
-        if commit.hiding:
-            hiders = reduce(DataFrame.union, (segments[name] for name in commit.hiding)).where("_action != 'add'")
-            hiders = hiders.selectExpr(*(f"{name} AS _hider_{name}" for name in (*self.key, "_segment")))
-            same_key = " AND ".join(f"{name} = _hider_{name}" for name in self.key)
-            rows = rows.join(hiders, F.expr(f"{same_key} AND _segment < _hider__segment"), "left_anti")
-        return rows.select(*self.columns)
-
-    def _write_segment(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.to(self._stored_schema).write.parquet(self._segment_path(name))
-        return name
-
-    def _commit(self, rows: DataFrame, delivery: Delivery, hiding: bool = False, start_over: bool = False) -> None:
+    def _rows(self, partitions: dict[str, list[dict]]) -> DataFrame:
+        return self._unhidden(partitions).where("_action != 'remove'").select(*self.columns)
+
+    def _unhidden(self, partitions: dict[str, list[dict]]) -> DataFrame:
+        """The stored rows of these segments that no later row among them hides."""
+
+        def scan(pieces: Iterable[tuple[str, dict]]) -> DataFrame:
+            paths = [f"{self.path}/segments/{segment['name']}/_partition={number}" for number, segment in pieces]
+            rows = self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+            return rows if paths else rows.limit(0)
+
+        pieces = [(number, segment) for number, segments in partitions.items() for segment in segments]
+        hiding = [piece for piece in pieces if piece[1]["hides"]]
+        if not hiding:
+            return scan(pieces)
+        hiders = scan(hiding).where("_action != 'add'")
+        hiders = hiders.selectExpr(*(f"{name} AS _hider_{name}" for name in (*self.key, "_commit")))
+        same_key = " AND ".join(f"{name} = _hider_{name}" for name in self.key)
+        return scan(pieces).join(hiders, F.expr(f"{same_key} AND _commit < _hider__commit"), "left_anti")
+
+    def _write_segment(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """The name of the new segment, and the partitions in which it has rows."""
+        segment = TemporaryFolder(self.spark, f"{self.path}/segments")
+        self._own_segments.append(segment)
+        rows = rows.to(self._stored_schema).withColumn("_partition", self._partition_number())
+        if self._partition is not None:
+            rows = rows.hint("rebalance", "_partition")
+        rows.write.partitionBy("_partition").parquet(segment.path)
+        return segment.name, [name.partition("=")[2] for name in segment.children() if "=" in name]
+
+    def _partition_number(self) -> Column:
+        return F.lit(0) if self._partition is None else self._partition
+
+    def _commit(self, rows: DataFrame, delivery: Delivery, hides: bool = False, start_over: bool = False) -> None:
         commit = self._last_commit()
         if commit.has(delivery):
             return
-        if start_over:
-            commit.segments, commit.hiding = [], []
-        segment = self._write_segment(rows)
-        if hiding and commit.segments:
-            commit.hiding.append(segment)
-        commit.segments.append(segment)
-        if len(commit.segments) > MAX_SEGMENTS:
-            whole = self._write_segment(self._rows(commit).withColumn("_action", F.lit("add")))
-            commit.segments, commit.hiding = [whole], []
+        in_use = commit.segment_names()
         commit.advance(delivery)
+        if start_over:
+            commit.partitions = {}
+        name, touched = self._write_segment(rows.withColumn("_commit", F.lit(commit.number)))
+        for number in touched:
+            segments = commit.partitions.setdefault(number, [])
+            segments.append({"name": name, "generation": 0, "hides": hides and bool(segments)})
+        while touched:
+            touched = self._compact(commit, touched)
         self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        self._reclaim(in_use | commit.segment_names(), is_named=not isinstance(delivery, int))
+
+    def _compact(self, commit: _Commit, touched: list[str]) -> list[str]:
+        """Rewrite the youngest generation of the partitions in which it is full, and return these partitions."""
+        full = {}
+        for number in touched:
+            segments = commit.partitions[number]
+            youngest = [segment for segment in segments if segment["generation"] == segments[-1]["generation"]]
+            if len(youngest) > MAX_SEGMENTS:
+                full[number], commit.partitions[number] = youngest, segments[: -len(youngest)]
+        if not full:
+            return []
+        has_older = self._partition_number().isin([int(number) for number in full if commit.partitions[number]])
+        name, rewritten = self._write_segment(self._unhidden(full).where(F.expr("_action != 'remove'") | has_older))
+        for number in rewritten:
+            older, generation = commit.partitions[number], full[number][0]["generation"] + 1
+            hides = bool(older) and any(segment["hides"] for segment in full[number])
+            older.append({"name": name, "generation": generation, "hides": hides})
+        return rewritten
+
+    def _reclaim(self, in_use: set[str], is_named: bool) -> None:
+        """Remove the unused segments that this object wrote. Those of a named state stay for good."""
+        for segment in self._own_segments:
+            if segment.name not in in_use:
+                segment.remove()
+        self._own_segments = [segment for segment in self._own_segments if segment.name in in_use and not is_named]

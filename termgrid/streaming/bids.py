@@ -1,10 +1,11 @@
 """Boards, rates and sessions that stay current while the bid log grows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.operators.auctions import USABLE, bid_standing, with_numbers
 from termgrid.operators.sessions import ACTIVITY_SCHEMA, sessions, slot_activity
+from termgrid.operators.skew import salted_lookup
 from termgrid.sources.bids import parse_bids
 from termgrid.sources.tables import stream_table
 from termgrid.storage.keyed_table import Delivery, KeyedTable
@@ -13,9 +14,10 @@ from termgrid.streaming.runner import run_stream
 
 BOARD_SCHEMA = "aucid string, bid_count bigint, leader string, high_bid double"
 RATES_SCHEMA = "hour_start timestamp_ntz, itemtype string, bid_count bigint, repeat_count bigint"
-SIGHTINGS_SCHEMA = "line string, itemtype string, logged_at timestamp_ntz, copies bigint"
+SIGHTINGS_SCHEMA = "day int, line string, itemtype string, logged_at timestamp_ntz, copies bigint"
 SESSIONS_SCHEMA = (
-    "bidder string, session_start timestamp_ntz, session_end timestamp_ntz, bid_count bigint, auction_count bigint"
+    "day int, bidder string, session_start timestamp_ntz, session_end timestamp_ntz, bid_count bigint,"
+    " auction_count bigint"
 )
 
 
@@ -23,6 +25,10 @@ def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_bids(stream_table(spark, data_dir, "bid_lines"))
 
 
+def _day_of(time: str) -> Column:
+    return F.expr(f"unix_date(date({time}))")
+
+
 def stream_auction_leaders(
     spark: SparkSession, data_dir: str, output: str | None = None, poll: str | None = None
 ) -> DataFrame:
@@ -44,35 +50,31 @@ def stream_bid_rates(
 ) -> DataFrame:
     """Count bids per hour and item type. Identical lines are one bid, at the earliest time any was logged.
 
-    The earliest copy may arrive last, so dropping later arrivals would not do: each batch takes
-    back what its lines counted for so far, and counts them again.
+    The earliest copy may arrive last, so dropping later arrivals would not do: each batch takes back what
+    its lines counted for so far, and counts them again. The state store tells on which days a line was
+    seen, so only repeated lines are looked up, and only in those days.
     """
     output = output or fresh_folder(spark, "live-rates")
-    rates = KeyedTable(spark, f"{output}/rates", RATES_SCHEMA, ["hour_start", "itemtype"])
-    sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["line"])
+    rates = KeyedTable(spark, f"{output}/rates", RATES_SCHEMA, ["hour_start", "itemtype"], _day_of("hour_start"))
+    sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["day", "line"], F.col("day"))
     totals = [F.expr("sum(bid_count) AS bid_count"), F.expr("sum(repeat_count) AS repeat_count")]
 
-    def count(bids: DataFrame, delivery: Delivery) -> None:
-        known = sightings.lookup(bids.select("line").distinct()).withColumn("was_known", F.lit(True))
-        lines = materialize(
-            known.unionByName(bids.selectExpr("*", "1L AS copies", "false AS was_known"))
-            .groupBy("line", "itemtype")
-            .agg(
-                F.expr("min(logged_at) FILTER (WHERE was_known) AS counted_at"),
-                F.expr("sum(copies) FILTER (WHERE was_known) AS counted_copies"),
-                F.expr("min(logged_at) AS logged_at"),
-                F.expr("sum(copies) AS copies"),
-            )
-        )
+    def count(lines: DataFrame, delivery: Delivery) -> None:
+        known = materialize(sightings.lookup(lines.where("copies > 1").selectExpr("explode(days) AS day", "line")))
         moves = lines.selectExpr("logged_at", "itemtype", "1 AS bid_count", "copies - 1 AS repeat_count").union(
-            lines.where("counted_at IS NOT NULL").selectExpr("counted_at", "itemtype", "-1", "1 - counted_copies")
+            known.selectExpr("logged_at", "itemtype", "-1", "1 - copies")
         )
         hourly = moves.groupBy(F.window("logged_at", "1 hour"), "itemtype").agg(*totals)
         # The sightings are written last, so a batch that is run again takes back the same counts.
         rates.merge(hourly.withColumn("hour_start", F.col("window.start")), delivery, totals, F.expr("bid_count = 0"))
-        sightings.upsert(lines, delivery)
+        sightings.replace(lines.withColumn("day", _day_of("logged_at")), delivery, keys=known)
 
-    run_stream(_arriving(spark, data_dir).select("line", "itemtype", "logged_at"), output, count, poll)
+    seen = _arriving(spark, data_dir).groupBy("line", "itemtype").agg(
+        F.expr("min(logged_at) AS logged_at"),
+        F.expr("count(*) AS copies"),
+        F.collect_set(_day_of("logged_at")).alias("days"),
+    )
+    run_stream(seen, output, count, poll, mode="update")
     return rates.read()
 
 
@@ -81,26 +83,38 @@ def stream_bidder_sessions(
 ) -> DataFrame:
     """Group each bidder's bids into sessions, which end after a pause of more than ``pause_minutes``.
 
-    A late bid may extend or join old sessions, so each batch reopens its bidders' sessions from
-    the first one that a new bid could touch.
+    A late bid may extend or join old sessions. So a session is stored under every day it spans, and a
+    batch reopens its bidders' sessions of the days within a pause of its bids. No other day is read.
     """
     output = output or fresh_folder(spark, "live-sessions")
-    stored = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["bidder", "session_start"])
-    activity = KeyedTable(spark, f"{output}/activity", ACTIVITY_SCHEMA, ["bidder"])
+    stored = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["day", "bidder", "session_start"], F.col("day"))
+    activity = KeyedTable(spark, f"{output}/activity", f"day int, {ACTIVITY_SCHEMA}", ["day", "bidder"], F.col("day"))
+    pause = f"INTERVAL {pause_minutes} MINUTES"
+
+    def on_each_day(periods: DataFrame) -> DataFrame:
+        return periods.withColumn("day", F.explode(F.sequence(_day_of("session_start"), _day_of("session_end"))))
 
     def extend(bids: DataFrame, delivery: Delivery) -> None:
-        activity.append(slot_activity(bids, pause_minutes), delivery)
-        touched = bids.groupBy("bidder").agg(F.expr("min(logged_at) AS since"))
-        reopened = (
-            stored.read()
-            .join(touched, "bidder")
-            .where(f"since <= session_end + INTERVAL {pause_minutes} MINUTES")
-            .select(*stored.key)
+        arrived = materialize(slot_activity(bids, pause_minutes))
+        activity.append(arrived.withColumn("day", _day_of("first_at")), delivery)
+        reach = arrived.selectExpr("*", f"first_at - {pause} AS session_start", f"last_at + {pause} AS session_end")
+        touched = materialize(on_each_day(reach).groupBy(*activity.key).agg(F.expr("sum(bids) AS bids")))
+        reopened = stored.read_around(touched).join(touched, activity.key, "left_semi").drop("day").distinct()
+        reopened = materialize(on_each_day(reopened))
+        # All of a touched day is reopened. Of another day, only the sessions that reach into a touched one.
+        scope = reopened.selectExpr(*activity.key, "struct(session_start, session_end) AS period", "bid_count").union(
+            touched.selectExpr(*activity.key, "NULL", "bids")
+        )
+        scope = scope.groupBy(*activity.key).agg(
+            F.expr("max(period IS NULL) AS is_touched"),
+            F.expr("collect_list(period) AS periods"),
+            F.expr("sum(bid_count) AS uses"),
+        )
+        recent = salted_lookup(activity.read_around(scope), scope, activity.key, "uses").where(
+            "is_touched OR exists(periods, period -> first_at BETWEEN period.session_start AND period.session_end)"
         )
-        horizons = materialize(touched.union(reopened).groupBy("bidder").agg(F.expr("min(since) AS since")))
-        recent = activity.read().join(horizons, "bidder").where("first_at >= since")
-        stored.replace(sessions(recent, pause_minutes), delivery, keys=reopened)
+        stored.replace(on_each_day(sessions(recent.select(*arrived.columns), pause_minutes)), delivery, keys=reopened)
 
     bids = _arriving(spark, data_dir).where("bidder != ''").select("bidder", "aucid", "logged_at")
     run_stream(bids, output, extend, poll)
-    return stored.read()
+    return stored.read().where(F.col("day") == _day_of("session_start")).drop("day")

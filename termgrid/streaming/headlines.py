@@ -44,10 +44,11 @@ def stream_weekly_term_counts(
 ) -> DataFrame:
     """Count terms per week of publication, apart for headlines received within ``grace_days`` and later.
 
-    Lines without a real day go to ``output/undated``.
+    A batch reads and writes only the months of its own weeks. Lines without a real day go to ``output/undated``.
     """
     output = output or fresh_folder(spark, "weekly-terms")
-    weeks = KeyedTable(spark, f"{output}/weeks", WEEKS_SCHEMA, ["week_start", "term"])
+    by_month = F.expr("100 * year(week_start) + month(week_start)")
+    weeks = KeyedTable(spark, f"{output}/weeks", WEEKS_SCHEMA, ["week_start", "term"], by_month)
     undated = KeyedTable(spark, f"{output}/undated", SCHEMAS["headline_lines"], ["line_id"])
     totals = [F.expr("sum(on_time_count) AS on_time_count"), F.expr("sum(late_count) AS late_count")]
 

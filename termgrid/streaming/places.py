@@ -3,22 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.operators.grid import grid_cells, near_any
+from termgrid.operators.grid import grid_cells, near_any, reached_cells
 from termgrid.operators.pairs import closest_pair, dedupe_pairs, split_sides, union_sides
 from termgrid.operators.spatial_join import spatial_text_join
-from termgrid.plans.places.changes import BASE, StoredDirectory
+from termgrid.plans.places.changes import BASE, PARTITIONS, StoredDirectory
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import DIRECTORY_TABLES, directory, parse_places
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.keyed_table import Delivery, KeyedTable, hash_partition
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
 PAIRS_SCHEMA = "left_id string, right_id string, distance double, similarity double"
 MATCHES_SCHEMA = f"left_line_id bigint, right_line_id bigint, {PAIRS_SCHEMA}"
-SEEN_SCHEMA = "side string, line_id bigint, rec_id string, x double, y double, terms array<string>"
+PLACES_SCHEMA = "side string, line_id bigint, rec_id string, x double, y double, terms array<string>"
 AREAS_SCHEMA = "area_x bigint, area_y bigint, base_count bigint, record_count bigint"
 
+# Stored places are partitioned by square regions this many times as wide as the distance of a match.
+REGION_WIDTH = 64
+
+
+class _StoredPlaces:
+    """Places of either side, stored so that those around some points are found without reading the others."""
+
+    def __init__(self, spark: SparkSession, path: str, radius: float, partitions: int):
+        self._radius, self._size = radius, REGION_WIDTH * float(radius)
+        schema, region = f"{PLACES_SCHEMA}, region_x bigint, region_y bigint", ["region_x", "region_y"]
+        by_side_and_region = 2 * hash_partition(partitions, *region) + F.expr("int(side = 'B')")
+        self.table = KeyedTable(spark, path, schema, ["side", *region, "line_id"], by_side_and_region)
+
+    def add(self, places: DataFrame, delivery: Delivery) -> None:
+        self.table.append(grid_cells(places, self._size, name="region"), delivery)
+
+    def around(self, points: DataFrame, side: str) -> DataFrame:
+        """A superset of that side's places within the radius of any of the points."""
+        regions = reached_cells(points, self._size, self._radius, name="region").withColumn("side", F.lit(side))
+        return materialize(near_any(self.table.read_around(regions).select(*points.columns), points, self._radius))
+
 
 def _arriving(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     places = parse_places(stream_table(spark, data_dir, DIRECTORY_TABLES[side]))
@@ -32,14 +53,19 @@ def stream_geo_matches(
     poll: str | None = None,
     max_distance: float = 100.0,
     min_similarity: float = 0.5,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
-    """Match the places arriving for directory A against the standing directory B, each pair once."""
+    """Match the places arriving for directory A against the standing directory B, each pair once.
+
+    Directory B is stored by region when the job first starts, in that many ``partitions``.
+    """
     output = output or fresh_folder(spark, "live-matches")
     matches = KeyedTable(spark, f"{output}/matches", MATCHES_SCHEMA, ["left_line_id", "right_line_id"])
-    standing = materialize(directory(spark, data_dir, "B", "rec_id"))
+    standing = _StoredPlaces(spark, f"{output}/places", max_distance, partitions)
+    standing.add(directory(spark, data_dir, "B", "rec_id").withColumn("side", F.lit("B")), BASE)
 
     def match(arrived: DataFrame, delivery: Delivery) -> None:
-        pairs = spatial_text_join(arrived, near_any(standing, arrived, max_distance), max_distance, min_similarity)
+        pairs = spatial_text_join(arrived, standing.around(arrived, "B"), max_distance, min_similarity)
         matches.append(pairs.withColumnsRenamed({"left_rec_id": "left_id", "right_rec_id": "right_id"}), delivery)
 
     run_stream(_arriving(spark, data_dir, "A"), output, match, poll)
@@ -53,6 +79,7 @@ def stream_geo_two_sided(
     poll: str | None = None,
     max_distance: float = 100.0,
     min_similarity: float = 0.5,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Keep the closest match per pair of ids current while both directories arrive.
 
@@ -60,34 +87,39 @@ def stream_geo_two_sided(
     stream-to-stream join. Each batch joins only its new places, with the old ones around them.
     """
     output = output or fresh_folder(spark, "live-pairs")
-    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ["left_id", "right_id"])
-    seen = KeyedTable(spark, f"{output}/places", SEEN_SCHEMA, ["side", "line_id"])
+    ids = ["left_id", "right_id"]
+    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ids, hash_partition(partitions, *ids))
+    seen = _StoredPlaces(spark, f"{output}/places", max_distance, partitions)
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return matches_by_id(left, right, "rec_id", max_distance, min_similarity)
 
     def match(arrived: DataFrame, delivery: Delivery) -> None:
         new_left, new_right = split_sides(arrived)
-        if seen.is_new():
+        if seen.table.is_new():
             found = join(new_left, new_right)
         else:
-            old_left, old_right = split_sides(seen.read())
-            any_right = near_any(old_right, new_left, max_distance).unionByName(new_right)
-            found = join(new_left, any_right).union(join(near_any(old_left, new_right, max_distance), new_right))
+            any_right = seen.around(new_left, "B").unionByName(new_right)
+            found = join(new_left, any_right).union(join(seen.around(new_right, "A"), new_right))
         pairs.merge(dedupe_pairs(found, pairs.key), delivery, closest_pair())
-        seen.append(arrived, delivery)
+        seen.add(arrived, delivery)
 
     run_stream(union_sides(_arriving(spark, data_dir, "A"), _arriving(spark, data_dir, "B")), output, match, poll)
     return pairs.read()
 
 
 def stream_area_occupancy(
-    spark: SparkSession, data_dir: str, output: str | None = None, poll: str | None = None, area_size: float = 5000.0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    poll: str | None = None,
+    area_size: float = 5000.0,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Keep the number of B places per map area current while the change feed adds, moves and deletes them."""
     output = output or fresh_folder(spark, "live-areas")
     areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, ["area_x", "area_y"])
-    stored = StoredDirectory(spark, output)
+    stored = StoredDirectory(spark, output, partitions)
     totals = [F.expr("sum(base_count) AS base_count"), F.expr("sum(record_count) AS record_count")]
 
     def count(moves: DataFrame, delivery: Delivery) -> None:
@@ -95,9 +127,9 @@ def stream_area_occupancy(
         areas.merge(per_area, delivery, totals, remove_if=F.expr("base_count = 0 AND record_count = 0"))
 
     def apply(changes: DataFrame, delivery: Delivery) -> None:
-        pending = stored.pending(changes)
+        pending, replaced = stored.pending(changes)
         coming = pending.where("NOT deleted").selectExpr("x", "y", "0 AS base_count", "1 AS record_count")
-        going = stored.table.lookup(pending).where("NOT deleted").selectExpr("x", "y", "0", "-1")
+        going = replaced.where("NOT deleted").selectExpr("x", "y", "0", "-1")
         # The directory is written last, so a batch that is run again sees the same changes pending.
         count(coming.union(going), delivery)
         stored.table.upsert(pending, delivery)

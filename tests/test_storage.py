@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from termgrid.catalog import all_queries
-from termgrid.plans.places.changes import geo_changes_upsert, matches_refresh
+from termgrid.plans.headlines.associations import term_centrality
+from termgrid.plans.places.changes import StoredDirectory, geo_changes_upsert, matches_refresh
 from termgrid.storage import keyed_table
 from termgrid.storage.files import Location
-from termgrid.storage.keyed_table import KeyedTable
-from termgrid.storage.scratch import checkpoint_root, materialize, materialize_counted, scratch_scope
+from termgrid.storage.keyed_table import Content, KeyedTable
+from termgrid.storage.scratch import Workspace, checkpoint_root, materialize, materialize_counted, scratch_scope
 from tests.made_up_tables import awkward_rows, write_tables
-from tests.support import assert_matches_plain_sql, frame, stop_at_commit, tuples
+from tests.support import assert_matches_plain_sql, assert_same_rows, frame, plain_result, stop_at_commit, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -61,6 +62,39 @@ def test_many_segments_are_rewritten_as_one(spark, table, monkeypatch):
     assert [reopened.has(number) for number in (0, 3, 4)] == [True, True, False]
 
 
+def test_small_batches_leave_other_partitions_alone_and_dead_segments_go(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"))
+    table.append(frame(spark, [("a", 0), ("bb", 5), ("ccc", 6)], SCHEMA), 0)
+    cold = {file: file.read_bytes() for file in tmp_path.glob("segments/*/_partition=[23]/*.parquet")}
+    for file in cold:
+        # Unreadable on purpose: any batch that opened these files would fail.
+        file.write_bytes(b"not parquet")
+    for batch in range(1, 19):
+        table.merge(frame(spark, [("a", 1)], SCHEMA), batch, [F.expr("sum(value) AS value")])
+    assert set(tmp_path.glob("segments/*/_partition=[23]/*.parquet")) == set(cold) and len(cold) == 2
+    assert len(list(tmp_path.glob("segments/*"))) == 4 and table.unused_segments() == []
+    for file, content in cold.items():
+        file.write_bytes(content)
+    assert sorted(tuples(table.read())) == [("a", 18), ("bb", 5), ("ccc", 6)]
+
+
+def test_a_removal_survives_the_rewrite_of_its_own_generation(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
+    table.append(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "base")
+    for batch, row in enumerate([("c", 1), ("d", 1), ("a", None), ("b", 2), ("e", 1), ("f", 1)]):
+        table.upsert(frame(spark, [row], SCHEMA), batch, F.col("value").isNull())
+    assert sorted(tuples(table.read())) == [("b", 2), ("c", 1), ("d", 1), ("e", 1), ("f", 1)]
+    assert sorted(tuples(table.read(as_of="base"))) == [("a", 1), ("b", 1)]
+
+
+def test_a_delivery_is_known_by_its_rows_and_keeps_its_name(spark, table):
+    rows = frame(spark, [("a", 1), ("b", None)], SCHEMA)
+    table.append(rows, Content.of(rows, "monday"))
+    assert table.has(Content.of(rows.orderBy(F.desc("key")), "monday"))
+    with pytest.raises(ValueError, match="other rows under the delivery name"):
+        table.append(rows, Content.of(rows.fillna(2), "monday"))
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     target = Location(spark, str(tmp_path / "note"))
     target.publish_text("één")
@@ -83,6 +117,23 @@ def test_a_scope_removes_only_its_own_intermediate_results(spark):
     assert materialize(outer).count() == 3
 
 
+def test_a_workspace_keeps_what_is_read_and_all_that_is_not_its_own(spark):
+    outer = materialize(spark.range(3))
+    with Workspace() as workspace:
+        needed, spent = materialize(outer), materialize(outer)
+        workspace.keep_only(needed.where("id > 0"), None)
+    assert [Location(spark, df.inputFiles()[0]).exists() for df in (outer, needed, spent)] == [True, True, False]
+
+
+def test_a_loop_keeps_only_the_tables_that_it_still_needs(spark, awkward_dir):
+    tables = []
+    for iterations in (1, 4):
+        with scratch_scope(spark):
+            file = term_centrality(spark, awkward_dir, iterations=iterations).inputFiles()[0]
+            tables.append(len(list(Path(urlparse(file).path).parents[1].iterdir())))
+    assert tables[0] == tables[1]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -107,7 +158,7 @@ def test_loading_keeps_every_other_line_unchanged(spark, awkward_dir, tmp_path,
 
 @pytest.mark.parametrize(
     ("name", "last_commit"),
-    [("term_counts_merge", 2), ("auction_counts_merge", 2), ("geo_changes_upsert", 3), ("matches_refresh", 3)],
+    [("term_counts_merge", 4), ("auction_counts_merge", 3), ("geo_changes_upsert", 3), ("matches_refresh", 3)],
 )
 def test_merge_jobs_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, name, last_commit):
     job = all_queries()[name]
@@ -124,3 +175,37 @@ def test_an_older_change_in_a_later_delivery_does_not_undo_a_newer_one(spark, aw
         folder = write_tables(tmp_path / f"in{part}", rows | {"geo_b_changes": rows["geo_b_changes"][part::2]})
         result = job(spark, folder, str(tmp_path / "out"), delivery=f"part {part}")
     assert_matches_plain_sql(result.toArrow(), awkward_dir, job.__name__)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("term_counts_merge", "headline_lines"),
+        ("auction_counts_merge", "bid_lines"),
+        ("geo_changes_upsert", "geo_b_changes"),
+        ("matches_refresh", "geo_b_changes"),
+    ],
+)
+def test_overlapping_deliveries_and_a_replay_give_a_fresh_result(spark, awkward_dir, tmp_path, name, table):
+    rows = awkward_rows()
+    base = [row for row in rows[table] if table == "headline_lines" and row[1].year < 2024]
+    later = [row for row in rows[table] if row not in base]
+    third = len(later) // 3
+    assert third
+    first = write_tables(tmp_path / "first", rows | {table: base + later[:-third]})
+    second = write_tables(tmp_path / "second", rows | {table: later[third:]})
+    for folder in (first, second, first):
+        result = all_queries()[name](spark, folder, str(tmp_path / "out"))
+    assert_matches_plain_sql(result.toArrow(), awkward_dir, name)
+    if name == "geo_changes_upsert":
+        valid = "SELECT line_id FROM result WHERE side = 'C' AND fault IS NULL"
+        valid = {change_id for (change_id,) in tuples(plain_result(awkward_dir, "place_lines", valid))}
+        rejected = {row for row in rows[table] if row[0] not in valid or row[2] not in ("upsert", "delete")}
+        assert rejected
+        assert_same_rows(tuples(StoredDirectory(spark, str(tmp_path / "out")).rejected.read()), rejected)
+
+
+def test_a_respelled_or_moved_cutoff_counts_no_line_twice(spark, awkward_dir, tmp_path):
+    for cutoff in ("2024-01-01 00:00:00", "2024-01-01", "2020-06-01"):
+        result = all_queries()["term_counts_merge"](spark, awkward_dir, str(tmp_path), cutoff)
+    assert_matches_plain_sql(result.toArrow(), awkward_dir, "term_counts_merge")

@@ -1,12 +1,15 @@
 """Each stream gets its rows in random order over three batches, and is stopped inside the second."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from termgrid.catalog import all_queries
+from termgrid.sources.tables import SCHEMAS
+from termgrid.storage.keyed_table import KeyedTable
 from tests.made_up_tables import awkward_rows, write_part, write_tables
-from tests.support import assert_matches_plain_sql, stop_at_commit
+from tests.support import assert_matches_plain_sql, assert_same_rows, plain_result, stop_at_commit, tuples
 
 # The tables that each job reads as streams, and how many commits one of its batches makes.
 STREAMS = {
@@ -42,3 +45,29 @@ def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, tm
         run()
     deliver(2)
     assert_matches_plain_sql(run().toArrow(), awkward_dir, name)
+    if name == "stream_weekly_term_counts":
+        dated = tuples(plain_result(awkward_dir, "headlines", "SELECT line_id FROM result WHERE day IS NOT NULL"))
+        undated = KeyedTable(spark, str(tmp_path / "out/undated"), SCHEMAS["headline_lines"], ["line_id"])
+        assert_same_rows(tuples(undated.read()), [row for row in rows["headline_lines"] if row[:1] not in dated])
+
+
+@pytest.mark.parametrize("name", ["stream_bid_rates", "stream_bidder_sessions"])
+def test_a_late_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
+    def bid(number, minutes, amount):
+        return number, datetime(2024, 12, 1) + timedelta(minutes=minutes), f"{amount % 3},{amount},1,ann,0,1,9,lamp,7"
+
+    # One bid on a day of its own, then two sessions that each span days. A late copy of a bid joins them.
+    steady = [bid(number, 20 * number, number) for number in range(300) if number != 150]
+    folder = write_tables(tmp_path / "in", {"bid_lines": [bid(-1, -14_400, 1000), *steady]})
+    all_queries()[name](spark, folder, str(tmp_path / "out"))
+    quiet_day = (datetime(2024, 11, 21) - datetime(1970, 1, 1)).days
+    cold = {file: file.read_bytes() for file in tmp_path.glob(f"out/*/segments/*/_partition={quiet_day}/*.parquet")}
+    assert len(cold) == 2
+    for file in cold:
+        # Unreadable on purpose: a batch that opened these files would fail.
+        file.write_bytes(bytes(len(cold[file])))
+    write_part(tmp_path / "in", "bid_lines", [bid(150, 20 * 150, 299)], 1)
+    result = all_queries()[name](spark, folder, str(tmp_path / "out"))
+    for file, content in cold.items():
+        file.write_bytes(content)
+    assert_matches_plain_sql(result.toArrow(), folder, name)
