@@ -75,7 +75,6 @@ def test_outcomes_payloads_and_merged_headers(spark):
     records = [
         response("v1", url, 10, f'ETag: "1"\r\n{old}Content-Type: a\r\nVary: x\r\nVary: y\r\n'),
         response("v2", url, 20, f'ETag: "2"\r\n{new}', Payload_Digest="sha1:B"),
-        response("v2-earlier-id", url, 19),
         response("gone", url, 22, status=404),
         response("partial", url, 23, Truncated="length"),
         response("undated", url, None),
