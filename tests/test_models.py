@@ -4,18 +4,23 @@ import math
 import random
 from collections import defaultdict
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from termgrid import limits
 from termgrid.models.centres import fit_centres
+from termgrid.models.recommend import recommend
 from termgrid.plans.auctions.forecasts import bid_win_model, closing_price_model, item_type_recommendations
 from termgrid.plans.headlines.learning import headline_topic_model, term_embeddings
 from termgrid.plans.places.areas import geo_service_centres
+from termgrid.plans.places.learning import linkage_probability_model, place_location_model
 from tests.made_up_tables import write_tables
-from tests.support import frame, plain_result, tuples
+from tests.support import assert_same_rows, frame, plain_result, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +68,51 @@ def test_nearest_words_come_from_the_same_theme_and_are_exactly_the_nearest(spar
         assert row.cosine == pytest.approx(cosines[-row.rank], abs=1e-8)
 
 
+@pytest.fixture(scope="module")
+def rare_theme(tmp_path_factory):
+    """Made-up headlines: 3,300 unrelated words in 20 headlines each, and a theme of words that are all rarer."""
+    rng = random.Random(2)
+    lines = []
+    for year, prefix, words, uses in ((2020, "common", 3300, 20), ("20??", "rare", 600, 19)):
+        for _ in range(uses):
+            order = [f"{prefix}{number}" for number in rng.sample(range(words), words)]
+            lines += [f"{year}0101,{' '.join(order[start : start + 6])}" for start in range(0, words, 6)]
+    rows = [(line_id, datetime(2022, 1, 1), line) for line_id, line in enumerate(lines)]
+    return write_tables(tmp_path_factory.mktemp("rare"), {"headline_lines": rows})
+
+
+def test_a_theme_of_rare_words_in_undated_headlines_is_found(spark, rare_theme, monkeypatch):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 5000)
+    rows = headline_topic_model(spark, rare_theme, themes=3).collect()
+    own = max((row for row in rows if row.year == "20??"), key=lambda row: row.share)
+    assert own.share > 0.9 and all(term.startswith("rare") for term in own.leading_terms.split())
+
+
+def test_rare_words_are_each_others_neighbours(spark, rare_theme):
+    rows = term_embeddings(spark, rare_theme, dimensions=8, n_topics=4000, k=3).where("topic LIKE 'rare%'").collect()
+    assert len(rows) == 600 * 3 and all(row.neighbour.startswith("rare") for row in rows)
+
+
+def test_a_catalogue_may_be_of_any_size(spark):
+    users = spark.range(60_000).selectExpr(
+        "id",
+        """CASE WHEN id = 0 THEN array('tea') WHEN id < 5000 THEN array('tea', 'cake')
+                ELSE array(concat('a', id), concat('b', id)) END AS terms""",
+        "array_repeat(1L, size(terms)) AS weights",
+    )
+    assert tuples(recommend(users, F.col("id") == 0, k=1, rank=4)) == [(0, 1, "cake")]
+
+
+def test_centres_move_for_as_many_passes_as_they_need(monkeypatch):
+    def creeping_cluster(points, centres):
+        mean = min(centres[0][0] + 1, 500.0)
+        return [SimpleNamespace(centre=0, size=1, cost=1, mean_x=mean, mean_y=0.0, divisible=False)]
+
+    monkeypatch.setattr("termgrid.models.centres._grid_means", lambda *_: [(0.0, 0.0)])
+    monkeypatch.setattr("termgrid.models.centres._describe_clusters", creeping_cluster)
+    assert fit_centres(None, 1) == [(500.0, 0.0)]
+
+
 @pytest.mark.parametrize("data", ["delivered", "awkward_dir"])
 def test_centres_are_all_used_settled_and_no_worse_than_a_grid(spark, request, data):
     rows = geo_service_centres(spark, request.getfixturevalue(data)).toPandas()
@@ -135,3 +185,34 @@ def test_suggestions_run_out_with_the_types_seen_in_training(spark, tmp_path):
     bids = [(aucid, None, None, bidder, None, None, None, kind, None) for aucid, bidder, kind in placed]
     suggestions = item_type_recommendations(spark, write_tables(tmp_path, {"bids": bids}))
     assert tuples(suggestions) == [("ann", 1, "sofa", "only hidden")]
+
+
+def test_many_places_are_located_from_their_terms(spark, delivered):
+    errors = place_location_model(spark, delivered).toPandas().error.dropna()
+    assert (errors <= 1000).mean() >= 0.25
+
+
+def test_link_probabilities_equal_fitting_pair_by_pair(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    levels = """SELECT left_line_id, right_line_id,
+                       (distance <= 50)::INT + (distance <= 100)::INT + (distance <= 150)::INT,
+                       (similarity >= 0.25)::INT + (similarity >= 0.5)::INT + (similarity >= 0.75)::INT
+                FROM result WHERE left_side = 'A' AND right_side = 'B' AND distance <= 200"""
+    termless = tuples(plain_result(folder, "places", "SELECT side, line_id FROM result WHERE terms = []"))
+    pairs = [pair for pair in tuples(plain_result(folder, "near_pairs", levels)) if not {*zip("AB", pair)} & {*termless}]
+    share, matches, others = 0.1, [[0.1, 0.2, 0.3, 0.4]] * 2, [[0.4, 0.3, 0.2, 0.1]] * 2
+
+    def score(pair):
+        match = share * matches[0][pair[2]] * matches[1][pair[3]]
+        return match / (match + (1 - share) * others[0][pair[2]] * others[1][pair[3]])
+
+    def chances(weights):
+        sums = (np.bincount([pair[measure] for pair in pairs], weights, 4) for measure in (2, 3))
+        return [((own + 1) / (sum(weights) + 4)).tolist() for own in sums]
+
+    for _ in range(20):
+        scores = [score(pair) for pair in pairs]
+        share, matches, others = sum(scores) / len(scores), chances(scores), chances([1 - own for own in scores])
+    expected = [(*pair, score(pair)) for pair in pairs if round(score(pair), 9) >= 0.5]
+    assert 0 < len(expected) < len(pairs)
+    assert_same_rows(tuples(linkage_probability_model(spark, folder)), expected)
