@@ -39,6 +39,11 @@ def serial() -> Column:
     return F.monotonically_increasing_id().alias("serial")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def apply_in_buckets(rows: DataFrame, buckets: int, function: Callable, schema: str) -> DataFrame:
     """Call ``function`` with each ``bucket``, an int below ``buckets``. Every task gets equally many."""
     tasks = min(buckets, shuffle_partitions(rows.sparkSession))

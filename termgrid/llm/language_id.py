@@ -60,7 +60,11 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, per_language: int = 1000, most_examples: int = 20_000, landmarks: int = 512, ridge: float = 0.01
+    labelled: DataFrame,
+    per_language: int = 1000,
+    most_examples: int = 20_000,
+    landmarks: int = 512,
+    ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text`` on a sample of at most ``per_language`` rows a language, ``most_examples`` in all.
 

@@ -72,7 +72,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per row of ``docs``: ``doc_id``, ``size``, ``source_size``, the source's ``target`` and the size ``taken``."""
+        """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
         times = self._draws.groupBy("serial").count()
         return self._streams.join(times, "serial", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "size * coalesce(count, 0) AS taken"

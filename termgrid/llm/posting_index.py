@@ -132,7 +132,8 @@ class PostingIndex:
         uses = found.groupBy("vector_key").count()
         smallest = top_k_per_group(self._members.distinct(), ["vector_key"], ["vec_id"], most)
         ids = smallest.groupBy("vector_key").agg(F.collect_list("vec_id").alias("ids")).join(uses, "vector_key")
-        return salted_lookup(found, ids, ["vector_key"], "count").selectExpr("query_id", "explode(ids) AS vec_id", "score")
+        copies = salted_lookup(found, ids, ["vector_key"], "count")
+        return copies.selectExpr("query_id", "explode(ids) AS vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

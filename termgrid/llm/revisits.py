@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.llm.frames import serial
+from termgrid.llm.frames import let, serial
 from termgrid.operators.ordering import with_running_totals
 from termgrid.operators.skew import hot_keys, salted_join
 from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
@@ -112,7 +112,8 @@ def _header(name: str) -> Column:
 def _captures(records: DataFrame) -> DataFrame:
     """The full responses and the not-modified revisits, with their canonical URL and validators."""
     is_response = F.expr("warc_type = 'response' AND http_status = 200 AND truncated IS NULL")
-    is_revisit = F.expr("warc_type = 'revisit' AND coalesce(contains(profile, '/server-not-modified'), http_status = 304)")
+    is_not_modified = F.expr("coalesce(contains(profile, '/server-not-modified'), http_status = 304)")
+    is_revisit = (F.col("warc_type") == "revisit") & is_not_modified
     return records.where(is_response | is_revisit).select(
         serial(),
         "record_id",
@@ -143,7 +144,8 @@ def _verdicts(revisits: DataFrame) -> DataFrame:
 
 def _merge_headers(stored: Column, fresh: Column, updated_headers: Sequence[str]) -> Column:
     updates = F.filter(fresh, lambda field: F.lower(field["name"]).isin([name.lower() for name in updated_headers]))
-    # The array of one element makes Spark work out the updated names once a row, not once a field.
-    names = F.array(F.transform(updates, lambda field: F.lower(field["name"])))
-    kept = F.transform(names, lambda own: F.filter(stored, lambda field: ~F.array_contains(own, F.lower(field["name"]))))
-    return F.concat(kept[0], updates)
+    kept = let(
+        F.transform(updates, lambda field: F.lower(field["name"])),
+        lambda updated: F.filter(stored, lambda field: ~F.array_contains(updated, F.lower(field["name"]))),
+    )
+    return F.concat(kept, updates)

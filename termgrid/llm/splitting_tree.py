@@ -5,11 +5,10 @@ a multivariate hypergeometric draw of exactly as many blocks as that child's sha
 to its right child. A node is one row, and all of it is SQL expressions over hashes, so reruns agree.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.llm.frames import let
 from termgrid.operators.ordering import with_running_totals
 from termgrid.session import shuffle_partitions
 from termgrid.storage.scratch import materialize
@@ -58,7 +57,7 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     def consider(best: Column, k: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(seed, k), 12) + 0.5) / 2.0**52
         next_odds = (marked - k) / (k + 1) * (draws - k) / (population - marked - draws + k + 1)
-        return _let(
+        return let(
             best["log_odds"] - F.ln(-F.ln(uniform)),
             lambda score: state(
                 best["log_odds"] + F.ln(next_odds),
@@ -77,7 +76,7 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
         return F.struct(unseen.alias("unseen"), wanted.alias("wanted"), drawn.alias("drawn"))
 
     def draw_kind(urn: Column, count: Column) -> Column:
-        return _let(
+        return let(
             hypergeometric(urn["unseen"], count, urn["wanted"], F.xxhash64(seed, F.size(urn["drawn"]))),
             lambda k: state(urn["unseen"] - count, urn["wanted"] - k, F.array_append(urn["drawn"], k)),
         )
@@ -86,11 +85,6 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
     return F.aggregate(counts, state(total, draws, F.array().cast("array<bigint>")), draw_kind)["drawn"]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _roots(quotas: DataFrame) -> DataFrame:
     """One node per tree. All blocks in a row are the slots ``tree_start`` to ``tree_end`` of the trees."""
     placed = with_running_totals(quotas, [], ["source_key"], {"sources": F.lit(1), "slots": F.col("quota")})
@@ -109,9 +103,10 @@ def _children(nodes: DataFrame, shards: int, half: int, seed: int) -> DataFrame:
         return F.expr(f"{slot} div {shards} * {half} + least(greatest({slot} % {shards} - shard, 0), {half})")
 
     capacity = left_slots_before("tree_end") - left_slots_before("tree_start")
-    drawn = multivariate_hypergeometric(F.col("shares.blocks"), capacity, F.xxhash64("tree", "shard", F.lit([half, seed])))
-    left = "zip_with(shares, drawn, (s, n) -> struct(s.source_key, s.quota, s.first, n AS blocks))"
-    right = "zip_with(shares, drawn, (s, n) -> struct(s.source_key, s.quota, s.first + n AS first, s.blocks - n AS blocks))"
+    node_seed = F.xxhash64("tree", "shard", F.lit([half, seed]))
+    drawn = multivariate_hypergeometric(F.col("shares.blocks"), capacity, node_seed)
+    share = "zip_with(shares, drawn, (s, n) -> struct(s.source_key, s.quota, {} AS first, {} AS blocks))"
+    left, right = share.format("s.first", "n"), share.format("s.first + n", "s.blocks - n")
     return nodes.withColumn("drawn", drawn).selectExpr(
         "tree", "tree_start", "tree_end", f"stack(2, shard, {left}, shard + {half}, {right}) AS (shard, shares)"
     )

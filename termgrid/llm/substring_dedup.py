@@ -33,6 +33,7 @@ PROBE_BYTES = 16 * 2**20
 
 SPAN_COLUMNS = ("doc_id", "text_key", "start", "end")
 SPAN_SCHEMA = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
+REMOVAL_SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>"
 
 
 @frees_intermediates
@@ -56,8 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         spans=F.expr("coalesce(sum(size(spans)), 0)"),
     )
     marked = texts.join(broadcast_if_small(spans, seen["spans"]), ["doc_id", "text_key"], "left")
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>, text binary"
-    return marked.mapInArrow(_cut_spans, schema).withColumn("text", F.col("text").cast("string"))
+    return marked.mapInArrow(_cut_spans, f"{REMOVAL_SCHEMA}, text binary").withColumn("text", F.col("text").cast("string"))
 
 
 def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:

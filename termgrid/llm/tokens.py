@@ -23,7 +23,7 @@ LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0
 MARKS = ".,;:!?"
 
 # Encoded both ways, this shows whether a vocabulary treats words and marks independently of their neighbours.
-PROBE = f" The  cat's\tmat,\n\nof the {LETTERS}. (12) a{MARKS} " + " ".join(f"{x}{mark}" for x in "aÉ" for mark in MARKS)
+PROBE = f" The  cat's\tmat,\n\nof the {LETTERS}. (12) a{MARKS} " + " ".join(f"É{mark}" for mark in MARKS)
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,8 @@ from tests.support import frame
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "block bucket content count fingerprint ids kept length position rank row salt score serial shard size start".split()
-)
+    "block bucket content count fingerprint ids kept length position rank row salt score serial shard size start"
+).split()
 
 # Made up for the tests: missing and blank texts, a missing id, a repeated row, a repeated id, odd
 # characters, a very long text and a very long word.

@@ -23,11 +23,15 @@ LAYOUTS = {
     "elements": f"""<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}<aside>Read more on rivers
         </aside></article><section id=comments><article><p>{COMMENT * 9}</article></section></main><footer>Imprint""",
     "classes": f"""<div class="cookieNotice">We use cookies to improve this site.</div><div class="page with-sidebar">
-        <div class="post">{ARTICLE}<div class="ad-slot">Buy boots now</div></div><div id="sidebar"><p>{COMMENT}</div></div>""",
+        <div class="post">{ARTICLE}<div class="ad-slot">Buy boots now</div></div>
+        <div id="sidebar"><p>{COMMENT}</div></div>""",
     "nested body": f"""<article><header>{ARTICLE.replace("</h1>", "</h1><p>By a reporter</p></header><div>")}</div>
-        <form><label>Your address</label><input><button>Send</button></form><footer>Filed under weather</footer></article>""",
-    "one large form": f"<form><div class=menu>{MENU}</div><div id=content>{ARTICLE}</div><div class=footer>Imprint</form>",
-    "bare containers": f"<div>{MENU}</div><div>{ARTICLE}</div><div><div><p>{COMMENT}</div></div><div>All rights reserved",
+        <form><label>Your address</label><input><button>Send</button></form>
+        <footer>Filed under weather</footer></article>""",
+    "one large form": f"""<form><div class=menu>{MENU}</div><div id=content>{ARTICLE}</div>
+        <div class=footer>Imprint</form>""",
+    "bare containers": f"""<div>{MENU}</div><div>{ARTICLE}</div><div><div><p>{COMMENT}</div></div>
+        <div>All rights reserved""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Cheap flights<tr><td>All rights reserved</table>",
     "nothing else": ARTICLE,
 }
@@ -95,7 +99,8 @@ def test_delivered_pages_give_exactly_their_articles(spark, data_root):
 
 def test_null_empty_repeated_and_very_long_pages(spark, tree):
     long_page = (4, f"<article>{f'<p>{MORE}' * 3000}</article>")
-    pages = documents(spark, [(None, None), (2, ""), (3, "<nav>menu</nav>"), long_page, long_page], "id bigint, html string")
+    rows = [(None, None), (2, ""), (3, "<nav>menu</nav>"), long_page, long_page]
+    pages = documents(spark, rows, "id bigint, html string")
     expected = [(None, ""), (2, ""), (3, ""), *[(4, "\n\n".join([MORE] * 3000))] * 2]
     assert_same_rows(tuples(pages.select("id", main_text(tree))), expected)
 

@@ -60,7 +60,8 @@ def test_rare_languages_are_learned_and_the_whole_text_counts(spark, model):
     rng = random.Random(2)
     rows = [(0, sentence(rng, lang, 8).upper(), lang) for lang in SYLLABLES for _ in range(10)]
     rows.append((0, "ka " * 100_000 + sentence(rng, "ωω", 200), "ωω"))
-    assert all(lang == own for lang, own in tuples(documents(spark, rows, SCHEMA).select("lang", model.predict()["lang"].alias("own"))))
+    predicted = documents(spark, rows, SCHEMA).select("lang", model.predict()["lang"].alias("own"))
+    assert all(lang == own for lang, own in tuples(predicted))
 
 
 def test_texts_without_letters_are_undetermined_and_dropped(spark, model):

@@ -72,8 +72,9 @@ def test_odd_documents_and_a_hot_length_fill_padded_sequences(spark, vocabulary,
     docs = ODD_DOCS + [(number, "a very common length") for number in range(500)]
     packing = Packing(documents(spark, docs), vocabulary, window=64)
     sequences = check_layout(packing.pieces().collect(), docs, vocabulary, 64)
+    padding = packed([7] * 64)
     expected = [
-        (number, [p.doc_id for p in own], [p.length for p in own], (b"".join(p.ids for p in own) + packed([7] * 64))[:256])
+        (number, [p.doc_id for p in own], [p.length for p in own], (b"".join(p.ids for p in own) + padding)[:256])
         for number, own in sequences.items()
     ]
     assert_same_rows(tuples(packing.sequences(pad_id=7)), expected)

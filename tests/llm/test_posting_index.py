@@ -62,7 +62,8 @@ def test_boundary_vectors_are_replicated_and_recall_is_measured(spark):
 def test_odd_vectors_ties_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(posting_index, "TASK_VALUES", 12)
     lattice = [(25 * (5 * x + y), [x + 1.0, float(y)]) for x in range(5) for y in range(5)]
-    good = [*lattice, *((1000 + number, [2.0, -0.0 if number % 2 else 0.0]) for number in range(300)), (-100, [1e30, 1.0])]
+    copies = [(1000 + number, [2.0, -0.0 if number % 2 else 0.0]) for number in range(300)]
+    good = [*lattice, *copies, (-100, [1e30, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     rows = [*good, good[0], (None, [1.0, 1.0]), *((2000 + 100 * nth, bad) for nth, bad in enumerate(unusable))]
     vectors = documents(spark, rows, SCHEMA)

@@ -39,7 +39,8 @@ def resolve(spark, records):
 
 def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n" * 50_000
-    first, second = response("a", "http://x/", 5, "X-Long: one\r\n two\r\n", body), record("warcinfo", "b", None, None, b"i")
+    first = response("a", "http://x/", 5, "X-Long: one\r\n two\r\n", body)
+    second = record("warcinfo", "b", None, None, b"i")
     (tmp_path / "plain.warc").write_bytes(first + second)
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
     # Damaged on purpose.
@@ -52,7 +53,8 @@ def test_plain_gzipped_and_damaged_files(spark, tmp_path):
         (*[None] * 5, "the file ends inside a record"),
         (*[None] * 5, "a record does not start with a WARC version"),
     ]
-    found = read_warc(spark, str(tmp_path)).select("record_id", "warc_date", "http_status", "http_headers", "payload", "error")
+    records = read_warc(spark, str(tmp_path))
+    found = records.select("record_id", "warc_date", "http_status", "http_headers", "payload", "error")
     assert_same_rows(tuples(found), expected)
 
 

@@ -53,7 +53,8 @@ def test_the_index_finds_exactly_the_near_pairs_of_each_group(monkeypatch, dista
     monkeypatch.setattr(gray_index, "FRONTIER", 300)
     codes = crowds_of_codes(distance)
     index = GrayIndex(np.array([code % 3 for code in codes]), np.array(codes, np.uint64))
-    found = [sorted(pair) for batch in index.neighbours(distance) for pair in index.fingerprints[np.array(batch).T].tolist()]
+    batches = (index.fingerprints[np.transpose(batch)].tolist() for batch in index.neighbours(distance))
+    found = [sorted(pair) for batch in batches for pair in batch]
     expected = [[a, b] for a, b in combinations(codes, 2) if a % 3 == b % 3 and (a ^ b).bit_count() <= distance]
     assert sorted(found) == expected
 

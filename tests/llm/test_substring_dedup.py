@@ -19,7 +19,8 @@ def chatter(seed, count):
 
 def removed_positions(docs, window):
     """For each document, the positions of the words to remove, by comparing all windows."""
-    windows = [list(zip(*(words(text)[nth:] for nth in range(window)))) if doc_id is not None else [] for doc_id, text in docs]
+    compared = [words(text) if doc_id is not None else [] for doc_id, text in docs]
+    windows = [list(zip(*(own[nth:] for nth in range(window)))) for own in compared]
     first = {}
     for (doc_id, _), own in zip(docs, windows):
         for passage in own:
@@ -55,7 +56,7 @@ def test_odd_rows_and_a_hot_passage_match_brute_force(spark, monkeypatch, small_
         monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 3000)
         monkeypatch.setattr(substring_dedup, "PROBE_BYTES", 1500)
     counting = [str(number) for number in range(70_000)]
-    hot = [(1000 + number, f"own{number} a passage that very many documents share end{number}") for number in range(150)]
+    hot = [(1000 + number, f"own{number} a passage that so many texts share end{number}") for number in range(150)]
     docs = [*ODD_DOCS, *chatter(1, 150), *hot, (7, " ".join(counting[66_000:])), (8, " ".join(counting))]
     docs.append((2**42, ODD_DOCS[-2][1][5000:9000]))
     expected = [
