@@ -37,5 +37,6 @@ class Gazetteer:
         cells = votes.selectExpr(key, "inline(votes)").groupBy(key, *CELL)
         cells = cells.agg(F.expr("sum(vote) AS votes"), F.expr("max(struct(vote, x, y)) AS spot"))
         spots = cells.groupBy(key).agg(F.expr("max(struct(votes, spot)).spot AS spot"))
-        estimate = {f"predicted_{axis}": F.coalesce(f"spot.{axis}", F.lit(usual)) for axis, usual in zip("xy", self._busiest)}
+        usual_x, usual_y = map(F.lit, self._busiest)
+        estimate = {"predicted_x": F.coalesce("spot.x", usual_x), "predicted_y": F.coalesce("spot.y", usual_y)}
         return records.join(spots, key, "left").withColumns(estimate).drop("spot")

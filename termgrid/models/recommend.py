@@ -23,7 +23,8 @@ def recommend(users: DataFrame, wanted: Column, k: int, rank: int = 64) -> DataF
     matrix = TermMatrix(users)
     noise = f"transform(sequence(1, {rank}), nth -> xxhash64(term, nth) / {2.0**63!r}d / sqrt(doc_freq)) AS vector"
     sketch = materialize(matrix.sum_by_term(matrix.frequencies.selectExpr("*", noise), rank))
-    targets = sketch.select("term", "doc_freq", times("total", whitening(gram_matrix(sketch, "total", rank))).alias("vector"))
+    to_basis = whitening(gram_matrix(sketch, "total", rank))
+    targets = sketch.select("term", "doc_freq", times("total", to_basis).alias("vector"))
     factors = materialize(matrix.sum_by_term(targets, rank))
 
     sources = factors.selectExpr("term", "transform(total, value -> value / doc_freq) AS vector")

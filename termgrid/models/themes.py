@@ -29,7 +29,7 @@ class ThemeModel:
 
     @classmethod
     def fit(cls, matrix: TermMatrix, vocabulary: DataFrame, size: int, themes: int, passes: int = 4) -> "ThemeModel":
-        """Fit on a vocabulary of ``size`` terms, at least one. Starting from groups of related words saves most passes."""
+        """Fit on ``size`` terms, at least one. Starting from groups of related words saves most passes."""
         themes = min(themes, size)
         with Workspace() as workspace:
             model = cls(matrix, _seed_themes(context_vectors(matrix, vocabulary, themes + 8), size, themes), themes)

@@ -41,6 +41,7 @@ def lossy_counts(records: DataFrame, error: float) -> DataFrame:
             totals[: len(terms)] += counts
             totals -= int(error * (read + batch.num_rows)) - int(error * read)
             terms, counts, read = coded.dictionary.filter(totals > 0), totals[totals > 0], read + batch.num_rows
-        yield pa.record_batch({"term": pa.concat_arrays([terms, pa.nulls(1, pa.string())]), "doc_freq": [*counts, read]})
+        yield pa.record_batch({"term": terms, "doc_freq": counts})
+        yield pa.record_batch({"term": pa.nulls(1, pa.string()), "doc_freq": [read]})
 
     return records.select("terms").mapInArrow(count, "term string, doc_freq bigint")

@@ -29,8 +29,8 @@ def competing_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(first) AS first_bid_at"), F.expr("max(last) AS last_bid_at"), F.expr("count(*) AS bidder_count")
         )
     )
-    attended = materialize(salted_lookup(entries, auctions, AUCTION, "bidder_count").select(*AUCTION, "bidder", *PERIOD))
-    crossing = with_overlap_count(attended, ["itemtype", "bidder"], *PERIOD).groupBy(*AUCTION)
+    attended = salted_lookup(entries, auctions, AUCTION, "bidder_count").select(*AUCTION, "bidder", *PERIOD)
+    crossing = with_overlap_count(materialize(attended), ["itemtype", "bidder"], *PERIOD).groupBy(*AUCTION)
     crossing = crossing.agg(F.expr("count_if(overlaps > 0) AS cross_bidders"))
     rivals = with_overlap_count(auctions, ["itemtype"], *PERIOD).join(crossing, AUCTION)
     return rivals.selectExpr(*AUCTION, *PERIOD, "overlaps AS rival_count", "bidder_count", "cross_bidders")

@@ -33,18 +33,21 @@ def monthly_news_digest(spark: SparkSession, data_dir: str, n_stop: int = 20, pi
         covered_terms += seen["terms"]
         chosen = reduce(DataFrame.union, turns)
         covered = chosen.groupBy("month_start").agg(F.expr("flatten(collect_list(terms)) AS covered"))
-        candidates = headlines.join(broadcast_if_small(covered, covered_terms), "month_start")
-        candidates = candidates.withColumn("terms", F.expr("filter(terms, own -> NOT array_contains(covered, own.term))"))
+        candidates = headlines.join(broadcast_if_small(covered, covered_terms), "month_start").withColumn(
+            "terms", F.expr("filter(terms, own -> NOT array_contains(covered, own.term))")
+        )
     texts = read_table(spark, data_dir, "headline_lines").join(broadcast_if_small(chosen, covered_terms), "line_id")
     return texts.selectExpr("month_start", "rank", "line_id", "substring(line, 10) AS headline", "gain")
 
 
 def _weighted_headlines(spark: SparkSession, data_dir: str, n_stop: int) -> DataFrame:
     """Each headline's ``size`` in terms, and those of its ``terms`` that are no stopwords with their weights."""
-    headlines = materialize(dated_headlines(spark, data_dir).selectExpr("trunc(day, 'month') AS month_start", "line_id", "terms"))
+    month = F.trunc("day", "month").alias("month_start")
+    headlines = materialize(dated_headlines(spark, data_dir).select(month, "line_id", "terms"))
     counts = materialize(group_term_counts(headlines, ["month_start"]))
     stopwords = select_stopwords(counts.groupBy("term").agg(F.expr("sum(term_count) AS doc_freq")), n_stop)
     postings = explode_terms(headlines, "month_start", "line_id", F.size("terms").alias("size"))
-    weighted = salted_lookup(postings, anti_join_terms(counts, stopwords, n_stop), ["month_start", "term"], "term_count")
+    weights = anti_join_terms(counts, stopwords, n_stop)
+    weighted = salted_lookup(postings, weights, ["month_start", "term"], "term_count")
     terms = F.expr("collect_list(struct(term, term_count AS weight)) AS terms")
     return materialize(weighted.groupBy("month_start", "line_id", "size").agg(terms))

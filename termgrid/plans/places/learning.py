@@ -57,9 +57,9 @@ def linkage_probability_model(
         links = spatial_text_join(*split_sides(places), reach, likeness / LEVELS)
     else:
         links = with_jaccard(within_distance(*split_sides(places), reach))
-    probability = F.lit(probabilities.tolist())[F.col("nearness")][F.col("likeness")].alias("probability")
-    links = _with_levels(links, max_distance).select("left_line_id", "right_line_id", "nearness", "likeness", probability)
-    return links.where("round(probability, 9) >= 0.5")
+    probability = F.lit(probabilities.tolist())[F.col("nearness")][F.col("likeness")]
+    links = _with_levels(links, max_distance).select("left_line_id", "right_line_id", "nearness", "likeness")
+    return links.withColumn("probability", probability).where("round(probability, 9) >= 0.5")
 
 
 def _with_levels(pairs: DataFrame, max_distance: float) -> DataFrame:

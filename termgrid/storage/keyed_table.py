@@ -86,7 +86,9 @@ class KeyedTable:
     stands beside the key's older rows, ``put`` takes their place, and ``remove`` only hides them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)

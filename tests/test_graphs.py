@@ -28,9 +28,8 @@ def check_matching(spark, groups, edges):
             expected.append(pair)
 
     members = [(side, member, first) for side in "AB" for first, group in groups[side].items() for member in group]
-    found = greedy_matching(
-        frame(spark, edges, matching.MATCH_SCHEMA), frame(spark, members, "side string, line_id bigint, first_id bigint")
-    )
+    members = frame(spark, members, "side string, line_id bigint, first_id bigint")
+    found = greedy_matching(frame(spark, edges, matching.MATCH_SCHEMA), members)
     assert_same_rows(tuples(found), expected)
 
 
@@ -66,7 +65,8 @@ def test_matching_equals_going_through_the_pairs_in_order(spark, monkeypatch, se
 
 @pytest.mark.parametrize("copies", [10, 10_000])
 def test_tied_groups_of_copies_take_one_pass(spark, passes, copies):
-    members = spark.range(2 * copies).selectExpr("explode(array('A', 'B')) AS side", "id AS line_id", "id % 2 AS first_id")
+    ids = spark.range(2 * copies)
+    members = ids.selectExpr("explode(array('A', 'B')) AS side", "id AS line_id", "id % 2 AS first_id")
     edges = frame(spark, [(left, right, 1.0, 0.5) for left in (0, 1) for right in (0, 1)], matching.MATCH_SCHEMA)
     assert sorted(tuples(greedy_matching(edges, members))) == [(own, own, 1.0, 0.5) for own in range(2 * copies)]
     assert passes.call_count == 1

@@ -199,7 +199,8 @@ def test_link_probabilities_equal_fitting_pair_by_pair(spark, data_root):
                        (similarity >= 0.25)::INT + (similarity >= 0.5)::INT + (similarity >= 0.75)::INT
                 FROM result WHERE left_side = 'A' AND right_side = 'B' AND distance <= 200"""
     termless = tuples(plain_result(folder, "places", "SELECT side, line_id FROM result WHERE terms = []"))
-    pairs = [pair for pair in tuples(plain_result(folder, "near_pairs", levels)) if not {*zip("AB", pair)} & {*termless}]
+    near = tuples(plain_result(folder, "near_pairs", levels))
+    pairs = [pair for pair in near if not {*zip("AB", pair)} & {*termless}]
     share, matches, others = 0.1, [[0.1, 0.2, 0.3, 0.4]] * 2, [[0.4, 0.3, 0.2, 0.1]] * 2
 
     def score(pair):

@@ -53,8 +53,8 @@ def test_a_crowd_facing_a_crowd_compares_few_pairs_a_point(spark, monkeypatch):
     pairs_a_point = []
     for size in (300, 3000):
         left, right = facing_crowds(size)
-        searches, targets = (place_frame(spark, side).selectExpr("*", "0 AS key", "200d AS radius") for side in (left, right))
-        pairs = tuples(nearest_candidates(searches, targets, ["key"], ["line_id"], 3).select("left_line_id", "right_line_id"))
+        sides = (place_frame(spark, side).selectExpr("*", "0 AS key", "200d AS radius") for side in (left, right))
+        pairs = tuples(nearest_candidates(*sides, ["key"], ["line_id"], 3).select("left_line_id", "right_line_id"))
         points = np.array([complex(b.x, b.y) for b in right])
         needed = {(a.line_id, b) for a in left for b in np.argpartition(abs(points - complex(a.x, a.y)), 3)[:3]}
         assert needed <= set(pairs) and len(set(pairs)) == len(pairs)

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from termgrid.operators.copies import Folded
-from termgrid.operators.ordering import exact_medians, ordered_pairs, top_k_per_group, with_position, with_running_totals
+from termgrid.operators.ordering import (
+    exact_medians,
+    ordered_pairs,
+    top_k_per_group,
+    with_position,
+    with_running_totals,
+)
 from termgrid.operators.skew import balanced_join, head_tail_lookup, salted_lookup
 from tests.support import assert_same_rows, frame, tuples
 
