@@ -16,7 +16,7 @@ from termgrid.operators.copies import Folded
 from termgrid.operators.crowds import nearest_candidates
 from termgrid.operators.grid import CELL, grid_cells, reached_cells
 from termgrid.operators.ordering import top_k_per_group, with_running_totals
-from termgrid.operators.pairs import as_left, as_right, filter_by_distance, split_sides, union_sides
+from termgrid.operators.pairs import filter_by_distance, split_sides, union_sides
 from termgrid.operators.skew import salted_lookup
 from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 

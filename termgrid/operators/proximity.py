@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.geometry import bounding_box, distance_to_box
 from termgrid.operators.crowds import nearest_candidates
 from termgrid.operators.grid import CELL, TIGHT_CELL, block_by_cell, grid_cells, reached_cells
-from termgrid.operators.pairs import as_left, as_right, filter_by_distance
+from termgrid.operators.pairs import as_left, filter_by_distance
 from termgrid.operators.skew import balanced_join, hot_keys, salted_join, salted_lookup
 from termgrid.operators.spatial_join import check_distance
 from termgrid.operators.terms import explode_terms
