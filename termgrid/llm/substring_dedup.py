@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         spans=F.expr("coalesce(sum(size(spans)), 0)"),
     )
     marked = texts.join(broadcast_if_small(spans, seen["spans"]), ["doc_id", "text_key"], "left")
-    return marked.mapInArrow(_cut_spans, f"{REMOVAL_SCHEMA}, text binary").withColumn("text", F.col("text").cast("string"))
+    cut = marked.mapInArrow(_cut_spans, f"{REMOVAL_SCHEMA}, text binary")
+    return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:

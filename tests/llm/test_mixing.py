@@ -2,7 +2,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from termgrid.llm import splitting_tree
