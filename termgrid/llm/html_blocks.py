@@ -225,19 +225,25 @@ def _place(elements: list[_Element], blocks: list[_Block]) -> bool:
     surest = max((element.article_mark for element in marked), default=0)
     for element in marked:
         element.in_article = element.article_mark == surest
+    for element in inner:
+        element.in_article |= element.parent.in_article
+
+    _densest([block for block in blocks if block.element.in_article or not surest], page).in_densest = True
+    for element in inner:
+        element.in_densest |= element.parent.in_densest
+    return surest > 0
 
+
+def _densest(blocks: list[_Block], page: _Element) -> _Element:
+    """The element whose children have the most unlinked words. Words beside a headline count threefold."""
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     density = Counter()
     for block in blocks:
-        density[block.element.parent or page] += block.words * (1 - block.link_density)
+        holder = block.element.parent or page
+        density[holder] += block.words * (1 - block.link_density) * (3 if holder in titled else 1)
     densest = max(density, key=density.get, default=page)
     # A body, or one of several sections, belongs together with a headline that stands beside it.
-    if densest.parent in {block.element.parent for block in blocks if block.element.tag == "h1"}:
-        densest = densest if densest.has_headline else densest.parent
-    densest.in_densest = True
-    for element in inner:
-        element.in_article |= element.parent.in_article
-        element.in_densest |= element.parent.in_densest
-    return surest > 0
+    return densest.parent if densest.parent in titled and not densest.has_headline else densest
 
 
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:

@@ -63,17 +63,19 @@ class _Page:
         return "".join(self._block(*block, **options) for _ in range(self._rng.randint(2, 6)))
 
     def _some(self, *parts: str) -> str:
-        return "".join(self._marked(part, self._furniture(part)) for part in parts if self._rng.random() < 0.7)
+        present = [part for part in parts if self._rng.random() < 0.7]
+        return "".join(self._marked(part, self._furniture(part, self._style != "bare")) for part in present)
 
-    def _furniture(self, part: str) -> str:
-        text, most = self._rng.choice(["p", "div"]), self._rng.choice([15, 40, 40 if self._style == "bare" else 200])
+    def _furniture(self, part: str, may_be_long: bool = True) -> str:
+        text, most = self._rng.choice(["p", "div"]), self._rng.choice([15, 40, 200 if may_be_long else 40])
         match part:
             case "menu":
                 return self._rng.choice([f"<ul>{self._several('li', 1, 3, 1)}</ul>", self._block("div", 4, 12, 0.8)])
             case "header":
                 return self._block(self._rng.choice(["h1", "div"]), 1, 4, self._rng.randint(0, 1))
             case "sidebar":
-                return self._block("h3", 1, 3) + self._block(text, 5, most) + f"<ul>{self._several('li', 3, 9, 1)}</ul>"
+                teasers = f"<ul>{self._several('li', 3, 18, 1)}</ul>"
+                return self._block("h3", 1, 3) + self._block(text, 5, most) + teasers
             case "comments":
                 authors = [self._block("div", 0, 4, 0.4) for _ in range(self._rng.randint(1, 4))]
                 return "".join(f"<div>{author}{self._block(text, 3, most)}</div>" for author in authors)
@@ -93,7 +95,8 @@ class _Page:
             return headline + self._body(12)
         sections = rng.choice([1, 1, 2, 3]) if headline else 1
         bodies = "".join(f"<section>{self._body(12 // sections)}</section>" for _ in range(sections))
-        return headline + bodies + rng.choice(["", self._inset(), self._furniture("menu")])
+        after = (rng.choice([self._inset(), self._inset(), self._furniture("menu")]) for _ in range(rng.randint(0, 4)))
+        return headline + bodies + "".join(after)
 
     def _body(self, most_parts: int) -> str:
         rng = self._rng

@@ -32,6 +32,8 @@ LAYOUTS = {
         <div class=footer>Imprint</form>""",
     "bare containers": f"""<div>{MENU}</div><div>{ARTICLE}</div><div><div><p>{COMMENT}</div></div>
         <div>All rights reserved""",
+    "long unmarked comments": f"<article>{ARTICLE}</article><div>{f'<p>{COMMENT}' * 40}</div>",
+    "bare with long comments": f"<div>{ARTICLE}</div><div>{f'<p>{COMMENT}' * 12}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Cheap flights<tr><td>All rights reserved</table>",
     "nothing else": ARTICLE,
 }
