@@ -31,6 +31,9 @@ BUCKET_BYTES = 6 * 2**20
 # A long document has a home for each section of this many windows, so no document overfills a shard.
 SECTION_WINDOWS = 4096
 
+# The odd multiplier of Fibonacci hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # A mark is one number: a home of 31 bits, a bit that is set for references, and a position of 31 bits.
 POSITION_BITS = 31
 
@@ -38,15 +41,15 @@ POSITION_BITS = 31
 # nearly always 0, so on its own it compresses to nothing.
 PARCEL = {"fingerprints": "<u8", "doc_ids": "<i8", "positions_low": "<u2", "positions_high": "<u2"}
 
-MARKS_SCHEMA = "doc_id bigint, marks binary"
+# Marks travel back in the same way, to the bucket of their document.
+MARKS_SCHEMA = "bucket int, marked_ids binary, marks binary"
 PASSAGE_SCHEMA = "home bigint, is_reference boolean, doc_id bigint, text_key bigint, start bigint, text binary"
 
 
 @frees_intermediates
 def route_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The probes and references, as in :data:`PASSAGE_SCHEMA`, of rows of ``doc_id``, ``text_key`` and binary ``text``."""
-    marks = materialize(_marks(texts.select("doc_id", "text"), window))
-    marks, documents = materialize_counted(marks.groupBy("doc_id").agg(F.listagg("marks").alias("marks")))
+    """The probes and references (:data:`PASSAGE_SCHEMA`) in rows of ``doc_id``, ``text_key`` and binary ``text``."""
+    marks, documents = materialize_counted(_marks(texts.select("doc_id", "text"), window))
     marked = texts.join(broadcast_if_small(marks.select("doc_id"), documents), "doc_id", "left_semi")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,7 @@ def window_fingerprints(word_hashes: np.ndarray, window: int) -> np.ndarray:
     """A 64-bit fingerprint of each run of ``window`` words."""
     fingerprints = np.zeros(max(len(word_hashes) - window + 1, 0), np.uint64)
     for nth in range(window):
-        fingerprints *= np.uint64(0x9E3779B97F4A7C15)
+        fingerprints *= MULTIPLIER
         fingerprints += word_hashes[nth : nth + len(fingerprints)]
     return fingerprints
 
@@ -71,7 +74,7 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _marks(texts: DataFrame, window: int) -> DataFrame:
-    """Rows of :data:`MARKS_SCHEMA`, any number to a document."""
+    """Each ``doc_id`` that has any, with its packed ``marks``."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(total // BUCKET_BYTES, shuffle_partitions(texts.sparkSession))
 
@@ -80,17 +83,28 @@ def _marks(texts: DataFrame, window: int) -> DataFrame:
             rows = sorted(set(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())))
             parcels, marks = _settle_batch(rows, window, buckets)
             # The marks made here ride along with the parcels, so the texts are hashed only once.
-            marks = marks.append_column("bucket", [(marks["doc_id"].to_numpy() % buckets).astype(np.int32)])
-            yield from pa.concat_tables([parcels, marks], promote_options="default").to_batches()
+            yield from pa.concat_tables([marks, parcels], promote_options="default").to_batches()
 
     def settle(table: pa.Table) -> pa.Table:
         fingerprints, doc_ids, low, high = (from_binary(table[name], dtype) for name, dtype in PARCEL.items())
         later, first = _repeats(fingerprints, doc_ids)
-        found = _mark_repeats(later, first, doc_ids, high.astype(np.int32) << 16 | low)
+        found = _mark_repeats(later, first, doc_ids, high.astype(np.int32) << 16 | low, buckets)
         return pa.concat_tables([found, table.select(found.column_names).drop_null().cast(found.schema)])
 
-    schema = ", ".join(["bucket int", *(f"{name} binary" for name in PARCEL), MARKS_SCHEMA])
-    return apply_in_buckets(texts.mapInArrow(send, schema), buckets, settle, MARKS_SCHEMA)
+    def gather(table: pa.Table) -> pa.Table:
+        return _pack("doc_id", from_binary(table["marked_ids"], "<i8"), {"marks": from_binary(table["marks"], "<i8")})
+
+    sent = texts.mapInArrow(send, ", ".join([MARKS_SCHEMA, *(f"{name} binary" for name in PARCEL)]))
+    marks = materialize(apply_in_buckets(sent, buckets, settle, MARKS_SCHEMA))
+    return apply_in_buckets(marks, buckets, gather, "doc_id bigint, marks binary")
+
+
+def _pack(name: str, keys: np.ndarray, contents: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each distinct key, with its entries of each of the ``contents`` in one binary cell."""
+    order = np.argsort(keys, kind="stable")
+    bounds = run_bounds(keys[order])
+    cells = {column: to_binary(values[order], bounds) for column, values in contents.items()}
+    return pa.table({name: keys[order[bounds[:-1]]], **cells})
 
 
 def _settle_batch(rows: list[tuple[int, bytes]], window: int, buckets: int) -> tuple[pa.Table, pa.Table]:
@@ -111,14 +125,10 @@ def _settle_batch(rows: list[tuple[int, bytes]], window: int, buckets: int) -> t
 
     # The bucket comes from a second hash, the plain sum of the window's word hashes.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
-    bucket = (((sums[window:] - sums[:-window])[starts[sent]] >> 16) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    sent, bucket = sent[order], bucket[order]
-    bounds = run_bounds(bucket)
+    bucket = (((sums[window:] - sums[:-window])[starts[sent]] >> 16) % buckets).astype(np.int32)
     contents = zip(PARCEL.items(), (fingerprints, doc_ids, positions & 0xFFFF, positions >> 16))
-    parcels = {name: to_binary(values[sent].astype(dtype, copy=False), bounds) for (name, dtype), values in contents}
-    parcels = pa.table({"bucket": bucket[bounds[:-1]].astype(np.int32), **parcels})
-    return parcels, _mark_repeats(later, first, doc_ids, positions)
+    parcels = {name: values[sent].astype(dtype, copy=False) for (name, dtype), values in contents}
+    return _pack("bucket", bucket, parcels), _mark_repeats(later, first, doc_ids, positions, buckets)
 
 
 def _repeats(fingerprints: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,19 +145,21 @@ def _repeats(fingerprints: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np
     return shared[shared != first], first[shared != first]
 
 
-def _mark_repeats(later: np.ndarray, first: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> pa.Table:
+def _mark_repeats(
+    later: np.ndarray, first: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, buckets: int
+) -> pa.Table:
     """Mark each window that a document with a smaller id has first as a probe, and that first as a reference."""
     across = doc_ids[later] != doc_ids[first]
     later, first = later[across], first[across]
     originals = np.unique(first)
     marked, owner = np.concatenate([later, originals]), np.concatenate([first, originals])
     section = doc_ids[owner].view(np.uint64) ^ (positions[owner] // SECTION_WINDOWS).astype(np.uint64) << 44
-    home = (section * np.uint64(0x9E3779B97F4A7C15) >> 33).astype(np.int64)
+    home = (section * MULTIPLIER >> 33).astype(np.int64)
     marks = (home << 1 | (marked == owner)) << POSITION_BITS | positions[marked]
-    order = np.lexsort((marks, doc_ids[marked]))
-    documents = doc_ids[marked][order]
-    bounds = run_bounds(documents)
-    return pa.table({"doc_id": documents[bounds[:-1]], "marks": to_binary(marks[order].astype("<i8"), bounds)})
+    order = np.argsort(doc_ids[marked])
+    marked_ids, marks = doc_ids[marked[order]].astype("<i8"), marks[order].astype("<i8")
+    bucket = ((marked_ids.view("<u8") * MULTIPLIER >> 32) % buckets).astype(np.int32)
+    return _pack("bucket", bucket, {"marked_ids": marked_ids, "marks": marks})
 
 
 def _passages(row: dict, window: int) -> Iterator[dict]:
