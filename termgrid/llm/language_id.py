@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from termgrid.llm.arrays import from_binary, to_binary
 from termgrid.llm.frames import decodable
 from termgrid.operators.ordering import top_k, top_k_per_group
+from termgrid.operators.skew import salted_lookup
 from termgrid.storage.scratch import materialize_counted, scratch_scope
 
 UNDETERMINED = "und"
@@ -130,7 +131,11 @@ def _sample(labelled: DataFrame, per_language: int, most_examples: int) -> DataF
     """``rank``, ``lang`` and ``text`` of the examples. They are chosen by id, so no other text is shuffled."""
     key = ["lang", "luck"]
     rows = labelled.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "xxhash64(doc_id) AS luck", "text")
-    turns = top_k_per_group(rows.select(*key), ["lang"], ["luck"], per_language)
+    keys = rows.select(*key).distinct()
+    # Each language is first thinned to about twice its quota, so that ranking a large one is little work.
+    sized = salted_lookup(keys, keys.groupBy("lang").count(), ["lang"], "count")
+    likely = sized.where(F.pmod("luck", "count") < 2 * per_language + 64)
+    turns = top_k_per_group(likely, ["lang"], ["luck"], per_language)
     chosen = top_k(turns.groupBy(*key).agg(F.min("rank").alias("turn")), ["turn", *key], most_examples)
     examples = rows.join(F.broadcast(chosen), key).groupBy("rank", "lang")
     return examples.agg(F.min(_text_with_letters("text")).alias("text")).where("text IS NOT NULL")
