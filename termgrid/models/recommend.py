@@ -8,7 +8,7 @@ no user's items are ever paired up. For a catalogue well below the rank it is ex
 from pyspark.sql import Column, DataFrame
 
 from termgrid.models.term_matrix import TermMatrix
-from termgrid.models.vector_tables import gram_matrix, greatest_products, times, whitening
+from termgrid.models.vector_tables import gram_matrix, greatest_products, random_vector, times, whitening
 from termgrid.storage.scratch import frees_intermediates, materialize
 
 
@@ -16,18 +16,17 @@ from termgrid.storage.scratch import frees_intermediates, materialize
 def recommend(users: DataFrame, wanted: Column, k: int, rank: int = 64) -> DataFrame:
     """Learn from all ``users``, and give the ``wanted`` ones the ``k`` best items that they lack.
 
-    A user is one row, with their distinct items as ``terms`` and positive ``weights`` for them; these two
+    A user is one row, with their distinct items as ``terms`` and positive ``amounts`` for them; these two
     columns give way to ``rank`` and ``item``. An item scores the weighted sum of the affinities for it.
     Ties go to the more popular item.
     """
     matrix = TermMatrix(users)
-    noise = f"transform(sequence(1, {rank}), nth -> xxhash64(term, nth) / {2.0**63!r}d / sqrt(doc_freq)) AS vector"
-    sketch = materialize(matrix.sum_by_term(matrix.frequencies.selectExpr("*", noise), rank))
+    noise = matrix.frequencies.select("term", random_vector("term", rank, "pow(doc_freq, -0.5)").alias("vector"))
+    sketch = materialize(matrix.sum_by_term(noise, rank))
     to_basis = whitening(gram_matrix(sketch, "total", rank))
-    targets = sketch.select("term", "doc_freq", times("total", to_basis).alias("vector"))
-    factors = materialize(matrix.sum_by_term(targets, rank))
+    targets = materialize(sketch.select("term", "doc_freq", times("total", to_basis).alias("vector")))
+    sources = matrix.sum_by_term(targets, rank).selectExpr("term", "transform(total, sum -> sum / doc_freq) AS vector")
 
-    sources = factors.selectExpr("term", "transform(total, value -> value / doc_freq) AS vector")
-    tastes = matrix.rows(sources, rank, "weights").where(wanted).withColumnRenamed("terms", "excluded")
-    best = greatest_products(tastes, users.drop("terms", "weights").columns, factors, k)
+    tastes = matrix.rows(sources, rank).where(wanted).withColumnRenamed("terms", "excluded")
+    best = greatest_products(tastes, users.drop("terms", "amounts").columns, targets, k)
     return best.drop("product").withColumnRenamed("term", "item")

@@ -47,11 +47,12 @@ class ThemeModel:
         return leaders.groupBy(self._theme()).agg(in_order)
 
     def shares(self, group: str) -> DataFrame:
-        """Each theme's expected ``share`` of the records that have a value of the text column ``group``."""
-        sums = self._matrix.sum_by_tag(self._log_probabilities(), self._themes, self._posterior(), f"array({group})")
-        return sums.selectExpr("tag", "records", "posexplode(total) AS (position, expected)").select(
-            self._theme(), F.col("tag").alias(group), F.expr("expected / records AS share")
-        )
+        """Each theme's expected ``share`` of the records that have a value of the column ``group``."""
+        records = self._matrix.rows(self._log_probabilities(), self._themes, self._posterior())
+        total = vector_sum("vector", self._themes).alias("total")
+        sums = records.groupBy(group).agg(F.expr("count(*) AS records"), total)
+        expected = sums.selectExpr(group, "records", "posexplode(total) AS (position, expected)")
+        return expected.select(self._theme(), group, F.expr("expected / records AS share"))
 
     def _theme(self) -> Column:
         """The number of the theme at a ``position`` of the vectors; the largest is 0."""
@@ -59,8 +60,8 @@ class ThemeModel:
         return F.lit(numbers.tolist())[F.col("position")].cast("bigint").alias("theme")
 
     def _log_probabilities(self) -> DataFrame:
-        totals = F.lit((self._sizes + SMOOTHING * self._term_count).tolist())
-        vector = F.zip_with("counts", totals, lambda count, total: F.ln((count + SMOOTHING) / total))
+        totals = self._sizes + SMOOTHING * self._term_count
+        vector = map_vectors(lambda counts: np.log((counts + SMOOTHING) / totals), "counts")
         return self.counts.select("term", vector.alias("vector"))
 
     def _posterior(self) -> Callable[[np.ndarray], np.ndarray]:

@@ -66,7 +66,7 @@ def item_type_recommendations(spark: SparkSession, data_dir: str, k: int = 3) ->
         .agg(F.expr("sort_array(collect_list(struct(last_auction, itemtype, auctions)), false) AS types"))
         .withColumn("held_out_type", F.expr("if(size(types) >= 3, types[0].itemtype, NULL)"))
         .withColumn("shown", F.expr("filter(types, type -> NOT type.itemtype <=> held_out_type)"))
-        .selectExpr("bidder", "held_out_type", "shown.itemtype AS terms", "shown.auctions AS weights")
+        .selectExpr("bidder", "held_out_type", "shown.itemtype AS terms", "shown.auctions AS amounts")
     )
     suggestions = recommend(bidders, F.col("held_out_type").isNotNull(), k)
     return suggestions.selectExpr("bidder", "rank", "item AS itemtype", "held_out_type")

@@ -98,7 +98,7 @@ def test_a_catalogue_may_be_of_any_size(spark):
         "id",
         """CASE WHEN id = 0 THEN array('tea') WHEN id < 5000 THEN array('tea', 'cake')
                 ELSE array(concat('a', id), concat('b', id)) END AS terms""",
-        "array_repeat(1L, size(terms)) AS weights",
+        "array_repeat(1L, size(terms)) AS amounts",
     )
     assert tuples(recommend(users, F.col("id") == 0, k=1, rank=4)) == [(0, 1, "cake")]
 
