@@ -47,5 +47,6 @@ def write_text_single(df: DataFrame, path: str, order_by: Sequence[Column | str]
     try:
         write_text_sorted(df, parts.path, order_by, tasks)
         Location(spark, f"{path}/part-00000.txt").publish_concatenation(parts)
+        Location(spark, f"{path}/_SUCCESS").publish_text("")
     finally:
         parts.remove()
