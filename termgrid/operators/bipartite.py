@@ -13,7 +13,7 @@ from termgrid.operators.components import connected_components
 from termgrid.operators.ordering import with_running_totals
 from termgrid.operators.pairs import as_left, as_right
 from termgrid.operators.set_join import check_similarity
-from termgrid.operators.skew import balanced_join, broadcast_if_small, hot_keys, salted_join, salted_lookup
+from termgrid.operators.skew import HotKeys, balanced_join, broadcast_if_small, hot_keys, salted_join, salted_lookup
 from termgrid.storage.scratch import Workspace, frees_intermediates, materialize, materialize_observed
 
 # Peeling that has not settled after this many passes is following long chains.
@@ -87,10 +87,10 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
                 F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree")
             )
             degrees, seen = materialize_observed(totals.where("before > 0").drop("before"), **metrics)
-            workspace.keep_only(degrees, hot)
+            workspace.keep_only(degrees, *(hot or ()))
 
 
-def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: DataFrame | None) -> DataFrame:
+def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: HotKeys | None) -> DataFrame:
     """The weak members, and all that hang on them through members without a link to spare."""
     node = ["is_first", "member"]
     fragile = degrees.where(F.col("degree") <= min_degree)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid import limits
-from termgrid.operators.skew import hot_keys, salted_join, salted_lookup
+from termgrid.operators.skew import HotKeys, hot_keys, salted_join, salted_lookup
 from termgrid.storage.scratch import (
     Workspace,
     frees_intermediates,
@@ -50,7 +50,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             for _ in ("node", "other"):
                 stars = salted_join(stars, parents, ["node"], hot).selectExpr("other AS node", "parent AS other")
             edges, count = materialize_counted(stars.where("node != other").distinct())
-            workspace.keep_only(edges, *(table for merge in merges for table in merge))
+            workspace.keep_only(edges, *(table for own, keys in merges for table in (own, *(keys or ()))))
 
     # What is left fits in one task, where the stars are the components themselves.
     labels = materialize(_stars(edges.coalesce(1)).toDF("node", "component"))
@@ -63,7 +63,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     return materialize(salted_lookup(labels, lowest, ["component"], "size").select("node", "lowest"))
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]:
+def _choose_parents(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys | None]:
     """Each node's ``parent`` among itself and its neighbours, and the nodes of very high degree."""
     around = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     choices = around.selectExpr(

@@ -6,6 +6,7 @@ dealt by their hash, so a retried task deals them the same way; rows equal in al
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,39 @@ TILES = "_left_parts * _right_parts"
 IS_SPLIT = f"{TILES} > 1"
 
 
+class HotKeys(NamedTuple):
+    """Stored tables of the keys to split, with their numbers of parts.
+
+    ``hottest`` may be broadcast. If that is not all, each further one of ``all_keys`` is lighter than every
+    key in it, and so has a tiny share of the rows.
+    """
+
+    hottest: DataFrame
+    all_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, parts: DataFrame, count: int) -> "HotKeys":
+        if count <= limits.BROADCAST_ROWS:
+            return cls(parts, None)
+        return cls(materialize(parts.orderBy(F.expr(TILES).desc()).limit(limits.BROADCAST_ROWS)), parts)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int | None) -> DataFrame:
     """Mark ``df`` for broadcast if its known bound on rows allows; otherwise Spark shuffles it."""
     return F.broadcast(df) if most_rows is not None and most_rows <= limits.BROADCAST_ROWS else df
 
 
-def hot_keys(sizes: DataFrame, key: Sequence[str], uses: str, most_uses: int | None) -> DataFrame | None:
+def hot_keys(sizes: DataFrame, key: Sequence[str], uses: str, most_uses: int | None) -> HotKeys | None:
     """The keys that :func:`salted_join` should split, given how many rows use each; None if none."""
     if (most_uses or 0) <= limits.ROWS_PER_TASK:
         return None
     parts = F.least(F.ceil(F.col(uses) / limits.ROWS_PER_TASK), F.lit(4 * shuffle_partitions(sizes.sparkSession)))
-    return materialize(sizes.select(*key, parts.alias("_left_parts"), F.lit(1).alias("_right_parts")).where(IS_SPLIT))
+    split = sizes.select(*key, parts.alias("_left_parts"), F.lit(1).alias("_right_parts")).where(IS_SPLIT)
+    return HotKeys.of(*materialize_counted(split))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: DataFrame | None, how: str = "inner"
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotKeys | None, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join with a ``table`` of one row per key, splitting the rows of ``hot`` keys."""
     if hot is None:
@@ -80,9 +99,10 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
         .withColumn("_left_parts", F.expr("least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles)"))
         .selectExpr(*key, "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
     )
-    hot, seen = materialize_observed(parts.where(IS_SPLIT), tiles=F.expr(f"sum({TILES})"))
+    split, seen = materialize_observed(parts.where(IS_SPLIT), keys=F.count("*"), tiles=F.expr(f"sum({TILES})"))
     if not seen["tiles"]:
         return left.join(right.hint("merge"), list(key))
+    hot = HotKeys.of(split, seen["keys"])
     # A fixed partition count keeps adaptive execution from packing the small tiles together again.
     partitions = max(tasks, min(seen["tiles"], 4 * tasks))
     left = _tiles(left, hot, key, "left").repartition(partitions, *key, "_tile")
@@ -90,16 +110,15 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     return left.join(right.hint("merge"), [*key, "_tile"]).drop("_tile")
 
 
-def _with_parts(rows: DataFrame, hot: DataFrame, key: list[str]) -> DataFrame:
-    """Left join with the stored table of ``hot`` keys, however many they are, that itself gathers no hot key."""
-    if hot.count() <= limits.BROADCAST_ROWS:
-        return rows.join(F.broadcast(hot), key, "left")
-    # Each key that is not broadcast is lighter than all that are, and so has a tiny share of the rows.
-    hottest = F.broadcast(materialize(hot.orderBy(F.expr(TILES).desc(), *key).limit(limits.BROADCAST_ROWS)))
-    return rows.join(hottest, key).union(rows.join(hottest, key, "left_anti").join(hot, key, "left"))
+def _with_parts(rows: DataFrame, hot: HotKeys, key: list[str]) -> DataFrame:
+    """Left join with the hot keys, however many they are, that itself gathers no hot key."""
+    hottest = F.broadcast(hot.hottest)
+    if hot.all_keys is None:
+        return rows.join(hottest, key, "left")
+    return rows.join(hottest, key).union(rows.join(hottest, key, "left_anti").join(hot.all_keys, key, "left"))
 
 
-def _tiles(rows: DataFrame, hot: DataFrame, key: Sequence[str], side: str) -> DataFrame:
+def _tiles(rows: DataFrame, hot: HotKeys, key: Sequence[str], side: str) -> DataFrame:
     """Deal each row into one part of its own side and copy it once per part of the other side."""
     other = "right" if side == "left" else "left"
     return (
