@@ -18,9 +18,10 @@ from termgrid.llm.arrays import offsets_of, split_words, to_lists
 BATCH_BYTES = 6 * 2**20
 REMEMBERED_STEMS = 400_000
 
-# A plain word is a stem of Latin-1 letters, perhaps followed by sentence marks.
+# A plain word is a stem of Latin-1 letters, perhaps followed by ASCII punctuation.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-MARKS = ".,;:!?"
+MARKS = string.punctuation
+PLAIN_WORD = f"^[{LETTERS}]+[[:punct:]]*$"
 
 # Encoded both ways, this shows whether a vocabulary treats words and marks independently of their neighbours.
 PROBE = f" The  cat's\tmat,\n\nof the {LETTERS}. (12) a{MARKS} " + " ".join(f"É{mark}" for mark in MARKS)
@@ -78,7 +79,7 @@ class TextEncoder:
         counts, words = split_words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        is_plain = pc.match_substring_regex(distinct, f"^[{LETTERS}]+[{MARKS}]*$")
+        is_plain = pc.match_substring_regex(distinct, PLAIN_WORD)
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, MARKS)), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), distinct)
         ids = pc.binary_join_element_wise(

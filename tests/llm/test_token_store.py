@@ -1,5 +1,6 @@
 import random
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,19 @@ def skewed_ids(count: int) -> np.ndarray:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_the_library(name):
     vocabulary, rng = Vocabulary.load(name, end_id=1), random.Random(1)
-    bits = [*LETTERS, *MARKS * 4, *" " * 30, *"\t\n\x0b\x1c\x85\xa0́ İΣ12-_😀", "'s", "'ll", "<|endoftext|>"]
+    bits = [*LETTERS, *MARKS, *" " * 30, *"\t\n\x0b\x1c\x85\xa0́ İΣ12-_😀", "'s", "'ll", "<|endoftext|>"]
     texts = [text or "" for _, text in ODD_DOCS] + ["".join(rng.choices(bits, k=40)) for _ in range(3000)]
     encoded = TextEncoder(vocabulary, "I").encode(pa.array(texts)).to_pylist()
     assert encoded == [packed(ids) for ids in library_ids(vocabulary, texts)]
 
 
+def test_plain_words_bypass_the_normaliser(vocabulary, monkeypatch):
+    encoder = TextEncoder(vocabulary, "I")
+    monkeypatch.setattr(encoder, "_encode_whole", whole := Mock(wraps=encoder._encode_whole))
+    encoder.encode(pa.array(["Größe und Maß... oder?) it's"]))
+    assert whole.call_args.args == (["", "...", "?)", "it's"],)
+
+
 @pytest.mark.parametrize("count", [1, 2, 255, 256, 257, 1024, 5000])
 def test_each_segment_decodes_on_its_own(monkeypatch, count):
     monkeypatch.setattr(rans, "MOST_LANES", 4)
