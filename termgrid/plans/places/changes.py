@@ -9,7 +9,7 @@ from termgrid.operators.ordering import top_k_per_group, with_running_totals
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import directories, directory, is_place, parse_places
 from termgrid.sources.tables import SCHEMAS, read_table
-from termgrid.storage.keyed_table import Content, KeyedTable, hash_partition
+from termgrid.storage.keyed_table import Content, KeyedTable
 from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
 from termgrid.storage.sinks import write_table
 
@@ -37,8 +37,7 @@ class StoredDirectory:
     )
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
-        by_id = hash_partition(partitions, "rec_id")
-        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], by_id)
+        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], F.xxhash64("rec_id"), partitions)
         self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"])
 
     def load(self, places: DataFrame) -> None:

@@ -44,11 +44,6 @@ class Content(NamedTuple):
 Delivery = Content | str | int
 
 
-def hash_partition(partitions: int, *columns: Column | str) -> Column:
-    """A partition number for keys that have no useful order."""
-    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
-
-
 @dataclass
 class _Commit:
     number: int = 0
@@ -56,6 +51,7 @@ class _Commit:
     named: dict[str, int] = field(default_factory=dict)
     fingerprints: dict[str, str] = field(default_factory=dict)
     last_batch: int = -1
+    buckets: int | None = None
     # Per partition, from old to new: the ``name`` and ``generation`` of a segment, and whether it ``hides`` older rows.
     partitions: dict[str, list[dict]] = field(default_factory=dict)
 
@@ -82,21 +78,31 @@ class _Commit:
 class KeyedTable:
     """Rows under a key that is never null. Several rows may share a key; they change together.
 
-    ``partition`` is an integer expression over the key. Each stored row has an ``_action``: ``add``
-    stands beside the key's older rows, ``put`` takes their place, and ``remove`` only hides them.
+    ``partition`` is an integer expression over the key. A hash is taken modulo ``buckets``; a table keeps
+    the number of buckets that it was first written with.
+
+    Each stored row has an ``_action``: ``add`` stands beside the key's older rows, ``put`` takes their
+    place, and ``remove`` only hides them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._partition = partition
         self._stored_schema = StructType.fromDDL(f"{schema}, _action string, _commit bigint")
         self.columns = self._stored_schema.names[:-2]
         self._known_commits = 0
         self._own_segments: list[TemporaryFolder] = []
+        self._buckets = buckets and (self._last_commit().buckets or buckets)
+        self._partition = F.pmod(partition, F.lit(self._buckets)) if buckets else partition
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the table has taken this delivery. A name that was used for other content is refused."""
@@ -222,6 +228,7 @@ class KeyedTable:
             return
         in_use = commit.segment_names()
         commit.advance(delivery)
+        commit.buckets = self._buckets
         if start_over:
             commit.partitions = {}
         name, touched = self._write_segment(rows.withColumn("_commit", F.lit(commit.number)))

@@ -10,7 +10,7 @@ from termgrid.plans.places.changes import BASE, PARTITIONS, StoredDirectory
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import DIRECTORY_TABLES, directory, parse_places
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import Delivery, KeyedTable, hash_partition
+from termgrid.storage.keyed_table import Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
@@ -28,9 +28,8 @@ class _StoredPlaces:
 
     def __init__(self, spark: SparkSession, path: str, radius: float, partitions: int):
         self._radius, self._size = radius, REGION_WIDTH * float(radius)
-        schema, region = f"{PLACES_SCHEMA}, region_x bigint, region_y bigint", ["region_x", "region_y"]
-        by_side_and_region = 2 * hash_partition(partitions, *region) + F.expr("int(side = 'B')")
-        self.table = KeyedTable(spark, path, schema, ["side", *region, "line_id"], by_side_and_region)
+        schema, region = f"{PLACES_SCHEMA}, region_x bigint, region_y bigint", ["side", "region_x", "region_y"]
+        self.table = KeyedTable(spark, path, schema, [*region, "line_id"], F.xxhash64(*region), partitions)
 
     def add(self, places: DataFrame, delivery: Delivery) -> None:
         self.table.append(grid_cells(places, self._size, name="region"), delivery)
@@ -38,7 +37,8 @@ class _StoredPlaces:
     def around(self, points: DataFrame, side: str) -> DataFrame:
         """A superset of that side's places within the radius of any of the points."""
         regions = reached_cells(points, self._size, self._radius, name="region").withColumn("side", F.lit(side))
-        return materialize(near_any(self.table.read_around(regions).select(*points.columns), points, self._radius))
+        stored = self.table.read_around(regions).where(F.col("side") == side).select(*points.columns)
+        return materialize(near_any(stored, points, self._radius))
 
 
 def _arriving(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
@@ -88,7 +88,7 @@ def stream_geo_two_sided(
     """
     output = output or fresh_folder(spark, "live-pairs")
     ids = ["left_id", "right_id"]
-    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ids, hash_partition(partitions, *ids))
+    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ids, F.xxhash64(*ids), partitions)
     seen = _StoredPlaces(spark, f"{output}/places", max_distance, partitions)
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:

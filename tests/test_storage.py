@@ -78,6 +78,15 @@ def test_small_batches_leave_other_partitions_alone_and_dead_segments_go(spark,
     assert sorted(tuples(table.read())) == [("a", 18), ("bb", 5), ("ccc", 6)]
 
 
+def test_a_table_keeps_its_first_number_of_buckets(spark, tmp_path):
+    rows = frame(spark, [(key, 1) for key in "abcdef"], SCHEMA)
+    for batch, buckets in enumerate([2, 7]):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.xxhash64("key"), buckets)
+        table.merge(rows, batch, [F.expr("sum(value) AS value")])
+    assert sorted(tuples(table.read())) == [(key, 2) for key in "abcdef"]
+    assert {folder.name for folder in tmp_path.glob("segments/*/_partition=*")} <= {"_partition=0", "_partition=1"}
+
+
 def test_a_removal_survives_the_rewrite_of_its_own_generation(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
     table.append(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "base")
