@@ -43,6 +43,8 @@ class _Page:
         article = self._article()
         if style != "bare" or rng.random() < 0.7:
             article = self._marked("article", article)
+        else:
+            before = self._furniture("menu") + before
         after = self._some("advert", "comments", "form", "sidebar", "footer")
         self.html = f"<html><body>{before}{article}{after}</body></html>"
 
@@ -63,7 +65,8 @@ class _Page:
         return "".join(self._block(*block, **options) for _ in range(self._rng.randint(2, 6)))
 
     def _some(self, *parts: str) -> str:
-        present = [part for part in parts if self._rng.random() < 0.7]
+        chance = self._rng.choice([0, 0.7, 0.9])
+        present = [part for part in parts if self._rng.random() < chance]
         return "".join(self._marked(part, self._furniture(part, self._style != "bare")) for part in present)
 
     def _furniture(self, part: str, may_be_long: bool = True) -> str:
