@@ -7,7 +7,7 @@ regression per language separates it from the rest. As the kernel is a product o
 landmarks fold into the weights, and scoring a batch of texts is one matrix product.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,11 +77,10 @@ def train_language_model(
         examples, count = materialize_counted(_sample(labelled, per_language, most_examples))
         if not count:
             return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
-        grams, basis = _landmark_basis(examples, landmarks)
-        labels, kernel = _kernel_rows(examples, grams, basis)
+        basis = _landmark_basis(examples, landmarks)
+        labels, kernel = _kernel_rows(examples, basis)
 
-    unit = _unit_columns(basis)
-    strengths, directions = np.linalg.eigh((unit.T @ unit).astype(np.float64))
+    strengths, directions = np.linalg.eigh(presence_kernel(basis, basis))
     independent = strengths > 1e-6 * strengths.max()
     whitening = directions[:, independent] / np.sqrt(strengths[independent])
     features = kernel @ whitening
@@ -89,7 +88,7 @@ def train_language_model(
     languages, own = np.unique(np.array(labels, object), return_inverse=True)
     targets = own[:, None] == np.arange(len(languages))
     solution = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets)
-    return LanguageModel(languages.tolist(), grams, unit @ (whitening @ solution).astype(np.float32))
+    return LanguageModel(languages.tolist(), *_gram_weights(basis, whitening @ solution))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
@@ -109,6 +108,25 @@ def presence_bits(text: str) -> np.ndarray:
     return present
 
 
+def packed_presence(text: str) -> np.ndarray:
+    """:func:`presence_bits`, 64 to a number."""
+    return np.packbits(presence_bits(text)).view(np.uint64)
+
+
+def presence_kernel(texts: Iterable[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+    """The kernel of each text (rows) with each landmark (columns), all given as :func:`packed_presence`.
+
+    Shared n-grams are counted on the packed bits; as floats, the landmarks would take 32 times the memory.
+    """
+    sizes = _gram_count(landmarks)
+    rows = [_gram_count(landmarks & own) / np.sqrt(sizes * _gram_count(own)) for own in texts]
+    return np.array(rows).reshape(-1, len(landmarks))
+
+
+def _gram_count(packed: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(packed).sum(axis=-1, dtype=np.uint32).astype(np.float64)
+
+
 def _text_with_letters(column: str) -> Column:
     return F.when(F.col(column).rlike(r"\p{L}"), decodable(column))
 
@@ -141,33 +159,35 @@ def _sample(labelled: DataFrame, per_language: int, most_examples: int) -> DataF
     return examples.agg(F.min(_text_with_letters("text")).alias("text")).where("text IS NOT NULL")
 
 
-def _landmark_basis(examples: DataFrame, landmarks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that occur in any landmark, and which of them (rows) occur in each landmark (columns)."""
+def _landmark_basis(examples: DataFrame, landmarks: int) -> np.ndarray:
+    """The :func:`packed_presence` of each landmark."""
 
     @F.arrow_udf("binary")
-    def packed_presence(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(presence_bits(text.as_py())).tobytes() for text in texts], pa.binary())
+    def presence(texts: pa.Array) -> pa.Array:
+        return pa.array([packed_presence(text.as_py()).tobytes() for text in texts], pa.binary())
 
     last = examples.select("rank").orderBy("rank").limit(landmarks).agg(F.max("rank")).first()[0]
-    packed = examples.where(F.col("rank") <= last).select("rank", packed_presence("text").alias("bits")).toArrow()
-    bits = from_binary(packed.sort_by("rank")["bits"], "B").reshape(packed.num_rows, -1)
-    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits)))
-    return grams, np.stack([np.unpackbits(landmark)[grams] for landmark in bits], axis=1)
-
+    packed = examples.where(F.col("rank") <= last).select("rank", presence("text").alias("bits")).toArrow()
+    return from_binary(packed.sort_by("rank")["bits"], "u8").reshape(packed.num_rows, -1)
 
-def _unit_columns(basis: np.ndarray) -> np.ndarray:
-    return basis / np.sqrt(basis.sum(axis=0, dtype=np.float32))
 
-
-def _kernel_rows(examples: DataFrame, grams: np.ndarray, basis: np.ndarray) -> tuple[list[str], np.ndarray]:
+def _kernel_rows(examples: DataFrame, basis: np.ndarray) -> tuple[list[str], np.ndarray]:
     """Each example's language and its kernel values with the landmarks."""
-    width, packed = basis.shape[1], np.packbits(basis, axis=1)
 
     def against_landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _times_presence(batch["text"], grams, _unit_columns(np.unpackbits(packed, axis=1, count=width)))
-            cells = to_binary(values.ravel(), np.arange(len(values) + 1) * width)
+            values = presence_kernel((packed_presence(text.as_py()) for text in batch["text"]), basis)
+            cells = to_binary(values.astype(np.float32).ravel(), np.arange(len(values) + 1) * len(basis))
             yield pa.record_batch({"rank": batch["rank"], "lang": batch["lang"], "kernel": cells})
 
     rows = examples.mapInArrow(against_landmarks, "rank bigint, lang string, kernel binary").toArrow().sort_by("rank")
-    return rows["lang"].to_pylist(), from_binary(rows["kernel"], "f").reshape(-1, width)
+    return rows["lang"].to_pylist(), from_binary(rows["kernel"], "f").reshape(-1, len(basis))
+
+
+def _gram_weights(basis: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of any landmark, and their weights: each landmark's ``coefficients`` spread over its own."""
+    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(basis).view(np.uint8)))
+    weights = np.zeros((len(grams), coefficients.shape[1]))
+    for landmark, own in zip(basis, coefficients / np.sqrt(_gram_count(basis))[:, None]):
+        weights[np.flatnonzero(np.unpackbits(landmark.view(np.uint8))[grams])] += own
+    return grams, weights.astype(np.float32)

@@ -1,12 +1,19 @@
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from termgrid.llm.language_id import keep_identified, presence_bits, train_language_model
+from termgrid.llm.language_id import (
+    keep_identified,
+    packed_presence,
+    presence_bits,
+    presence_kernel,
+    train_language_model,
+)
 from termgrid.llm.queries import document_languages
 from tests.llm.support import ODD_DOCS, documents
 from tests.support import tuples
@@ -38,6 +45,20 @@ def test_the_kernel_counts_shared_grams_of_all_lengths():
     one, other = "Der Bär, der Bär!", "le barbare d'ÄR"
     assert np.count_nonzero(presence_bits(one) & presence_bits(other)) == len(grams(one) & grams(other))
 
+    packed = np.stack([packed_presence(one), packed_presence(other)])
+    shared = len(grams(one) & grams(other)) / math.sqrt(len(grams(one)) * len(grams(other)))
+    assert presence_kernel(packed, packed) == pytest.approx(np.array([[1, shared], [shared, 1]]))
+    assert presence_kernel([], packed).shape == (0, 2)
+
+
+def test_landmarks_that_hold_every_gram_stay_packed():
+    landmarks = np.full((512, len(packed_presence(""))), 2**64 - 1, np.uint64)
+    tracemalloc.start()
+    values = presence_kernel(landmarks[:3], landmarks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (values == 1).all() and peak < 2 * landmarks.nbytes
+
 
 def test_held_out_documents_are_identified(spark, data_root):
     table = pq.read_table(data_root / "sf0.01/documents.parquet")
