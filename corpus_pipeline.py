@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 Its result is written as Parquet and read again, so a lost executor costs at most part of one stage. All
 stages but the last return the columns of ``documents``, further ones included. The operators say what
 becomes of nulls and repeated rows; an empty table passes through every stage.
+
+The stages that hand texts to Python make the session's Arrow batches small, unless their size is already set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,18 @@ from termgrid.llm.tokens import Vocabulary
 from termgrid.storage.scratch import Workspace, materialize
 
 LEAST_LANGUAGE_SCORE = 0.5
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, and with whole texts Spark's own reach 64 MB."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(2 * 2**20))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that are not mostly in one language learned from ``lang``."""
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())), LEAST_LANGUAGE_SCORE)
 
 
@@ -41,6 +51,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by SimHash, keep that with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, SHINGLE_WORDS, NEAR_BITS)
 
 
@@ -51,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every row, with the sequence and the offset at which they lie."""
+    use_small_batches(spark)
     return Packing(docs, Vocabulary.load(VOCABULARY_FILE, END_ID), SEQUENCE_TOKENS).pieces()
 
 
