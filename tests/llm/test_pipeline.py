@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from termgrid.storage.scratch import materialize
 from tests.llm.support import ODD_DOCS, ascii_lower, documents, library_ids, packed
@@ -42,3 +44,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_texts_reach_python_in_small_batches_unless_the_user_chose_a_size(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    session = spark.newSession()
+    corpus_pipeline.use_small_batches(session)
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+    batches = texts.mapInArrow(sizes, "rows bigint, size bigint").collect()
+    assert sum(batch.rows for batch in batches) == 2000 and max(batch.size for batch in batches) < 3 * 2**20
+
+    session.conf.set(corpus_pipeline.ARROW_BATCH_BYTES, "32m")
+    corpus_pipeline.use_small_batches(session)
+    assert session.conf.get(corpus_pipeline.ARROW_BATCH_BYTES) == "32m"
