@@ -94,7 +94,9 @@ def _members(rows: DataFrame, distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``copies``, its ``first`` row and its ``component``."""
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, serial)) AS first")
     distinct = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
-    components = connected_components(fingerprint_links(distinct, distance)).toDF("fingerprint", "component")
+    # Searching and merging in one task would take two Python workers for each core, and workers stay alive.
+    links = materialize(fingerprint_links(distinct, distance))
+    components = connected_components(links).toDF("fingerprint", "component")
     members = distinct.join(components, "fingerprint", "left")
     return materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
 
