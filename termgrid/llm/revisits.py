@@ -25,6 +25,9 @@ TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 # Scheme, host with port, path and query of an absolute URL.
 URL_PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
+# The escapes of letters, digits and "-._~", which mean the same as those characters (RFC 3986, section 2.3).
+NEEDLESS_ESCAPE = r"^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)$"
+
 # From the most to the least telling.
 VALIDATORS = ("etag", "last_modified", "payload_digest")
 
@@ -33,9 +36,11 @@ def canonical_url(url: Column) -> Column:
     """One spelling for equivalent URLs, or null if it is no absolute URL.
 
     Scheme and host are lower-cased. Angle brackets, user, default port, dot segments, fragment and
-    tracking parameters are removed, and the other parameters are sorted.
+    tracking parameters are removed, and the other parameters are sorted. Needless percent escapes are
+    decoded, and the others upper-cased.
     """
-    scheme, host, path, query = (F.regexp_extract(F.btrim(url, F.lit(" \t<>")), URL_PARTS, nth) for nth in range(1, 5))
+    url = F.btrim(F.when(url.contains("%"), _with_uniform_escapes(url)).otherwise(url), F.lit(" \t<>"))
+    scheme, host, path, query = (F.regexp_extract(url, URL_PARTS, nth) for nth in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     path = F.when(path == "", "/").when(path.contains("/."), _without_dot_segments(path)).otherwise(path)
     parameters = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
@@ -96,6 +101,15 @@ def resolve_revisits(records: DataFrame, updated_headers: Sequence[str] = UPDATE
     )
 
 
+def _with_uniform_escapes(url: Column) -> Column:
+    def respell(piece: Column) -> Column:
+        escape = F.upper(piece.substr(1, 3))
+        uniform = F.when(escape.rlike(NEEDLESS_ESCAPE), F.url_decode(escape)).otherwise(escape)
+        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), F.concat(uniform, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(url, "(?=%)"), respell), "")
+
+
 def _without_dot_segments(path: Column) -> Column:
     def walk(before: Column, segment: Column) -> Column:
         up = F.regexp_replace(before, "/[^/]*$", "")

@@ -64,6 +64,9 @@ def test_canonical_urls(spark):
         "<https://example.org:443/a/./b/../C?z=1&utm_source=x&&a=2#top>": "https://example.org/a/C?a=2&z=1",
         "https://example.org:80/../.hidden/x/..?fbclid=1": "https://example.org:80/.hidden/",
         "http://example.org?q=a@b/../c": "http://example.org/?q=a@b/../c",
+        "http://%45xample.org/%7eann/%41%7a%2D%5f%39?%71=%c3%a9": "http://example.org/~ann/Az-_9?q=%C3%A9",
+        "http://example.org/a%2fb%3f%40%5b%60%7b/c/%2e%2E/%2541": "http://example.org/a%2Fb%3F%40%5B%60%7B/%2541",
+        "http://example.org/100%/%zz+%4": "http://example.org/100%/%zz+%4",
         "/relative": None,
         "": None,
         None: None,
