@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.operators.skew import broadcast_if_small, hot_keys, salted_join
-from termgrid.storage.scratch import materialize_observed
+from termgrid import limits
+from termgrid.operators.pairs import as_left, as_right, split_sides
+from termgrid.operators.skew import balanced_join, broadcast_if_small, hot_keys, salted_join
+from termgrid.storage.scratch import materialize, materialize_observed
 
 # What makes two records the same place.
 PLACE = ("x", "y", "terms")
@@ -54,3 +56,14 @@ class Folded:
         key = [*self._scope, "first_id"]
         hot = hot_keys(self.distinct.withColumnRenamed("line_id", "first_id"), key, "copies", self._most_copies)
         return salted_join(self.members(), results.withColumnRenamed("line_id", "first_id"), key, hot)
+
+    def unfold_pairs(self, pairs: DataFrame, *keep: str) -> DataFrame:
+        """Repeat each pair of an A and a B row of ``distinct`` for all their copies, with its columns ``keep``."""
+        firsts = ["left_line_id AS left_first_id", "right_line_id AS right_first_id"]
+        pairs = pairs.selectExpr(*firsts, "double(left_copies) * right_copies AS repeats", *keep)
+        pairs, seen = materialize_observed(pairs, total=F.expr("coalesce(sum(repeats), 0)"))
+        # If the whole result is no more than the work of one task, no key can be hot.
+        join = DataFrame.join if seen["total"] <= limits.PAIRS_PER_TASK else balanced_join
+        left, right = split_sides(self.members())
+        pairs = join(join(pairs, as_left(left), ["left_first_id"]), as_right(right), ["right_first_id"])
+        return pairs.drop("left_first_id", "right_first_id", "repeats")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.sets import signature
+from termgrid.operators.copies import Folded
 from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides
 from termgrid.operators.skew import balanced_join
 from termgrid.operators.terms import explode_terms
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import frees_intermediates, materialize
 
 HASHES_PER_BAND = 4
 
@@ -22,11 +23,13 @@ def band_count(min_similarity: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall, band_misses)) if band_misses else 1
 
 
+@frees_intermediates
 def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recall: float = 0.995) -> DataFrame:
     """Most pairs that reach ``min_similarity``, and all with equal terms, with their exact ``similarity``.
 
     Records are ``line_id`` and ``terms``. Unlike the exact join this needs no term counts, and a
-    small vocabulary does not slow it down. The bands carry no terms; candidates fetch theirs.
+    small vocabulary does not slow it down. Each side's equal term sets are sketched and compared once.
+    The bands carry no terms; candidates fetch theirs.
     """
 
     def band(number: int) -> str:
@@ -34,7 +37,8 @@ def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recal
         return f"xxhash64({', '.join(f'min(hash(code, {seed}))' for seed in seeds)})"
 
     bands = ", ".join(band(number) for number in range(band_count(min_similarity, recall)))
-    records = materialize(union_sides(left, right).select("side", "line_id", "terms", signature().alias("signature")))
+    folded = Folded(materialize(union_sides(left, right).select("side", "line_id", "terms")), ["terms"])
+    records = folded.distinct.withColumn("signature", signature())
     coded = explode_terms(records, "side", "line_id", "signature").withColumn("code", F.xxhash64("term"))
     sketches = coded.groupBy("side", "line_id", "signature").agg(
         F.expr("count(*) AS size"), F.expr(f"array({bands}) AS bands")
@@ -46,11 +50,12 @@ def minhash_join(left: DataFrame, right: DataFrame, min_similarity: float, recal
     candidates = (
         balanced_join(as_left(left_postings, ["band"]), as_right(right_postings, ["band"]), ["band"])
         .where(F.expr("bit_count(left_signature ^ right_signature)") <= most_different)
-        # Copies agree on every band; one of them is enough.
+        # Equal sets agree on every band; one of them is enough.
         .where("left_whole != right_whole OR left_band_no = 0")
         .select("left_line_id", "right_line_id")
         .distinct()
     )
     left, right = split_sides(records)
     pairs = candidates.join(as_left(left), "left_line_id").join(as_right(right), "right_line_id")
-    return filter_by_similarity(pairs, min_similarity).select("left_line_id", "right_line_id", "similarity")
+    similar = folded.unfold_pairs(filter_by_similarity(pairs, min_similarity), "similarity")
+    return similar.select("left_line_id", "right_line_id", "similarity")

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.sets import prefix_length, signature, would_reach
+from termgrid.operators.copies import Folded
 from termgrid.operators.grid import grid_cells, neighbor_cells
 from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides
 from termgrid.operators.skew import balanced_join, head_tail_lookup
 from termgrid.operators.terms import explode_terms
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import frees_intermediates, materialize
 
 SKETCH_BUCKETS = 2**16
 
@@ -92,14 +93,19 @@ def prefix_volume(left: DataFrame, right: DataFrame, min_similarity: float) -> D
     )
 
 
+@frees_intermediates
 def set_similarity_join(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
     """Every pair that shares a term and reaches ``min_similarity``, once, with its ``similarity``.
 
-    On each side the columns other than ``terms`` must tell the records apart.
+    On each side ``line_id`` identifies a record. Equal term sets are compared only once, so copies and the
+    branches of a chain cost no more than the pairs that they really have.
     """
     check_similarity(min_similarity)
-    ordered = materialize(order_terms_by_rarity(union_sides(left, right)).withColumn("signature", signature()))
-    pairs = prefix_join(prefix_terms(ordered, min_similarity), min_similarity)
+    folded = Folded(materialize(union_sides(left, right)), ["terms"])
+    term_sets = order_terms_by_rarity(folded.distinct.drop("serial"))
+    ordered = materialize(term_sets.withColumn("signature", signature()))
+    similar = prefix_join(prefix_terms(ordered, min_similarity), min_similarity)
+    pairs = folded.unfold_pairs(similar, "left_terms", "right_terms", "similarity")
     return pairs.select(*as_left(left).columns, *as_right(right).columns, "similarity")
 
 

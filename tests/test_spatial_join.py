@@ -5,7 +5,9 @@ import math
 import pytest
 
 from termgrid.operators.grid import near_any
+from termgrid.operators.minhash import minhash_join
 from termgrid.operators.set_join import cell_term_postings, order_terms_by_rarity, prefix_terms, set_similarity_join
+from termgrid.operators.skew import balanced_join
 from termgrid.operators.spatial_join import spatial_text_join, spatial_text_self_join, within_distance
 from termgrid.plans.places.reports import run_join_report, spatial_text_join_sorted_files
 from tests.support import Place, assert_same_rows, place_frame, random_places, text_files, tuples
@@ -62,6 +64,24 @@ def test_similarity_join(sides, any_task_size):
     assert_same_rows(tuples(pairs), [pair[:2] for pair in matches(LEFT, RIGHT, math.inf, 0.6)])
 
 
+@pytest.mark.parametrize("join", [set_similarity_join, minhash_join])
+def test_equal_term_sets_are_compared_once_and_all_get_their_pairs(spark, tiny_tasks, monkeypatch, join):
+    candidates = []
+
+    def counted_join(*arguments):
+        pairs = balanced_join(*arguments)
+        candidates.append(pairs.select(*PAIR).distinct().count())
+        return pairs
+
+    monkeypatch.setattr(f"{join.__module__}.balanced_join", counted_join)
+    left = [Place(number, 0.0, 0.0, list("abcde" if number % 2 else "edcba")) for number in range(40)]
+    right = [Place(number, 0.0, 0.0, list(["abcde", "abcd", "abcx", ""][number % 4])) for number in range(120)]
+    pairs = join(place_frame(spark, left), place_frame(spark, right), 0.8).select(*PAIR, "similarity")
+    expected = [(a, b, similarity) for a, b, _, similarity in matches(left, right, math.inf, 0.8)]
+    assert_same_rows(tuples(pairs), expected)
+    assert len(expected) == 40 * 60 and 2 <= sum(candidates) <= 3
+
+
 def test_near_any_loses_no_row_in_reach(sides):
     kept = [row.line_id for row in near_any(*sides, 5).collect()]
     assert {a.line_id for a in LEFT if any(a.distance(b) <= 5 for b in RIGHT)} <= set(kept)
