@@ -1,6 +1,7 @@
 """The part of a posting-list index that every task holds in memory: centroids and a graph over them."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -37,6 +38,13 @@ def nearest_rows(vectors: np.ndarray, candidates: np.ndarray, count: int) -> np.
     return np.concatenate(found)
 
 
+def shortlist(queries: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be among a query's ``most`` nearest, allowing for the rounding of a matrix product."""
+    squares, last = squared_distances(queries, vectors), min(most, len(vectors)) - 1
+    slack = 1e-12 * ((queries * queries).sum(axis=1) + (vectors * vectors).sum(axis=1).max())
+    return np.nonzero(squares <= (np.partition(squares, last, axis=1)[:, last] + slack)[:, None])
+
+
 def balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of clusters of about equal size, with related clusters next to each other."""
     centroids = np.array(_bisect(sample, lists, rng))
@@ -61,7 +69,11 @@ def _bisect(points: np.ndarray, lists: int, rng: np.random.Generator) -> list[np
 
 
 class CentroidGraph:
-    """Links each centroid to its nearest ones, and to those before and after it, which keeps all connected."""
+    """Links each centroid to its nearest ones, and to those before and after it, which keeps all connected.
+
+    The nearest links never leave a large, well-separated cluster, so a search reaches it only from an entry
+    point inside. :meth:`add_entries` finds the entry points that are lacking.
+    """
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
@@ -77,12 +89,31 @@ class CentroidGraph:
         A centroid is chosen if it is at most ``ratio`` times as far as the nearest one found, though
         never fewer than ``least`` or more than ``most``.
         """
-        rows, chosen = [], []
+        return _in_blocks(self._search, vectors, self.rows_per_search, ratio, least, most)
+
+    def exact_search(
+        self, vectors: np.ndarray, ratio: float, least: int, most: float = math.inf
+    ) -> tuple[np.ndarray, ...]:
+        """Like :meth:`search`, but every vector meets every centroid in a matrix product, so none is missed."""
+        step = max(BLOCK_VALUES // len(self.centroids), 1)
+        return _in_blocks(self._exact_search, vectors, step, ratio, least, most)
+
+    def add_entries(self, vectors: np.ndarray, ratio: float, least: int, most: float = math.inf) -> bool:
+        """Make an entry point of each centroid that this search misses, and tell whether there was a new one."""
+        before, size = len(self._entries), len(self.centroids)
         for start in range(0, len(vectors), self.rows_per_search):
-            row, centroid = self._search(vectors[start : start + self.rows_per_search], ratio, least, most)
-            rows.append(start + row)
-            chosen.append(centroid)
-        return np.concatenate(rows), np.concatenate(chosen)
+            some = vectors[start : start + self.rows_per_search]
+            row, wanted = self.exact_search(some, ratio, least, most)
+            found_row, found = self.search(some, ratio, least, most)
+            self._entries = np.union1d(self._entries, wanted[~np.isin(row * size + wanted, found_row * size + found)])
+        return len(self._entries) > before
+
+    def _exact_search(self, vectors: np.ndarray, ratio: float, least: int, most: float) -> tuple[np.ndarray, ...]:
+        row, centroid = shortlist(vectors, self.centroids, min(max(least, most), len(self.centroids)))
+        far = distances(vectors, row, self.centroids, centroid)
+        order = np.lexsort((far, row))
+        _, is_chosen = _choose(row[order], far[order], ratio, least, most)
+        return row[order[is_chosen]], centroid[order[is_chosen]]
 
     def _search(self, vectors: np.ndarray, ratio: float, least: int, most: float) -> tuple[np.ndarray, np.ndarray]:
         """A beam search for all vectors in step. It goes on from every centroid that is chosen or in the beam."""
@@ -97,9 +128,7 @@ class CentroidGraph:
             far = np.concatenate([far, distances(vectors, fresh // size, self.centroids, fresh % size)])
             order = np.lexsort((far, pool // size))
             pool, far = pool[order], far[order]
-            nearest = run_starts(pool // size)
-            rank = np.arange(len(pool)) - nearest
-            is_chosen = (rank < least) | (rank < most) & (far / ratio <= far[nearest])
+            rank, is_chosen = _choose(pool // size, far, ratio, least, most)
             stays = is_chosen | (rank < BEAM)
             opened = pool[stays & (order >= known)]
             pool, far, is_chosen = pool[stays], far[stays], is_chosen[stays]
@@ -107,3 +136,19 @@ class CentroidGraph:
             reached = np.sort(reached[~visited[reached]])
             fresh = reached[np.diff(reached, prepend=-1) > 0]
         return np.divmod(pool[is_chosen], size)
+
+
+def _in_blocks(search: Callable, vectors: np.ndarray, step: int, *choice: float) -> tuple[np.ndarray, ...]:
+    rows, chosen = [], []
+    for start in range(0, len(vectors), step):
+        row, centroid = search(vectors[start : start + step], *choice)
+        rows.append(start + row)
+        chosen.append(centroid)
+    return np.concatenate(rows), np.concatenate(chosen)
+
+
+def _choose(rows: np.ndarray, far: np.ndarray, ratio: float, least: int, most: float) -> tuple[np.ndarray, ...]:
+    """For candidates sorted by row and then distance, the rank of each in its row and whether it is chosen."""
+    nearest = run_starts(rows)
+    rank = np.arange(len(rows)) - nearest
+    return rank, (rank < least) | (rank < most) & (far / ratio <= far[nearest])

@@ -5,6 +5,9 @@ posted to the list of its nearest centroid and, if it lies near a boundary, to a
 the lists whose centroids are within some ratio of the distance to its nearest. That ratio is set on
 the sample against brute force, so it is small for clustered vectors and large for shapeless ones.
 
+A misfiled vector would be lost to every query, so postings and the ratio go by the exact nearest centroids.
+Only queries walk the graph, which gains entry points until it agrees with brute force on trial searches.
+
 The lists are laid end to end and cut into equal blocks, so a crowded list spans several tasks, and
 copies of a vector share their postings.
 """
@@ -26,7 +29,7 @@ from termgrid.llm.centroid_graph import (
     balanced_centroids,
     distances,
     nearest_rows,
-    squared_distances,
+    shortlist,
 )
 from termgrid.llm.frames import visit
 from termgrid.operators.ordering import top_k_per_group
@@ -84,6 +87,7 @@ class PostingIndex:
         lists = max(min(count // list_size, len(sample) // 8), 1)
         self._graph = CentroidGraph(balanced_centroids(sample, lists, np.random.default_rng(0)))
         self.ratio = _ratio_for(recall, sample, self._graph, boundary, replicas)
+        _fit_entries(self._graph, sample[:TRIAL_QUERIES], self.ratio)
 
         postings = materialize(_post(distinct, self._graph, boundary, replicas))
         sizes = postings.groupBy("list").count().toArrow()
@@ -161,19 +165,31 @@ def _ratio_for(recall: float, sample: np.ndarray, graph: CentroidGraph, boundary
     trial, nth = np.nonzero(neighbours != np.arange(len(trials))[:, None])
     if not len(trial):
         return 1.0
-    pair, posted = graph.search(sample[neighbours[trial, nth]], boundary, 1, replicas)
+    pair, posted = graph.exact_search(sample[neighbours[trial, nth]], boundary, 1, replicas)
     needed = np.minimum.reduceat(distances(trials, trial[pair], graph.centroids, posted), run_bounds(pair)[:-1])
-    row, own = graph.search(trials, 1, 1, 1)
+    row, own = graph.exact_search(trials, 1, 1, 1)
     ratios = needed / np.maximum(distances(trials, row, graph.centroids, own)[trial], 1e-100)
     return max(float(np.quantile(ratios, recall, method="higher")), 1.0)
 
 
+def _fit_entries(graph: CentroidGraph, trials: np.ndarray, ratio: float) -> None:
+    """Add entry points until no trial query misses a list. At worst all centroids become one, which is brute force.
+
+    The centroids serve as queries too, so that a cluster is reached even if no trial query lies in it.
+    """
+    is_growing = True
+    while is_growing:
+        is_growing = graph.add_entries(graph.centroids, 1, FEWEST_LISTS, FEWEST_LISTS)
+        is_growing |= graph.add_entries(trials, ratio, FEWEST_LISTS)
+
+
 def _post(distinct: DataFrame, graph: CentroidGraph, boundary: float, replicas: int) -> DataFrame:
     """Each vector once for every ``list`` that holds it."""
+    width = graph.centroids.shape[1]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lists = graph.search(to_matrix(batch["embedding"], graph.centroids.shape[1]), boundary, 1, replicas)
+            rows, lists = graph.exact_search(to_matrix(batch["embedding"], width), boundary, 1, replicas)
             yield batch.take(rows).append_column("list", pa.array(lists))
 
     return distinct.mapInArrow(post, distinct.selectExpr("*", "0L AS list").schema)
@@ -214,7 +230,7 @@ def _scan_block(postings: pa.Table, visitors: pa.Table, width: int, most: int) -
     for start, end in pairwise(run_bounds(own_list)):
         asking, step = opener[opened == own_list[start]], max(BLOCK_VALUES // (end - start), 1)
         for some in np.split(asking, range(step, len(asking), step)):
-            row, column = _shortlist(queries[some], vectors[start:end], most)
+            row, column = shortlist(queries[some], vectors[start:end], most)
             pairs.append(np.stack([some[row], start + column]))
     query, posting = np.concatenate(pairs, axis=1)
 
@@ -225,10 +241,3 @@ def _scan_block(postings: pa.Table, visitors: pa.Table, width: int, most: int) -
     best = order[np.arange(len(order)) - run_starts(query[order]) < most]
     found = postings.select(["vec_id", "vector_key"]).take(posting[best]).append_column("score", [scores[best]])
     return found.add_column(0, "query_id", visitors["query_id"].take(query[best]))
-
-
-def _shortlist(queries: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among a query's ``most`` nearest, allowing for the rounding of a matrix product."""
-    squares, last = squared_distances(queries, vectors), min(most, len(vectors)) - 1
-    slack = 1e-12 * ((queries * queries).sum(axis=1) + (vectors * vectors).sum(axis=1).max())
-    return np.nonzero(squares <= (np.partition(squares, last, axis=1)[:, last] + slack)[:, None])

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from termgrid.llm import posting_index
@@ -39,6 +40,29 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     assert rows.tolist() == list(range(len(vectors))) and (found == nearest).mean() > 0.98
 
 
+def test_the_exact_search_is_brute_force_even_far_from_the_origin():
+    points = clustered(500) + 1e8
+    centroids, vectors = points[:300], points[300:]
+    expected = []
+    for row, vector in enumerate(vectors):
+        nearest = sorted((math.dist(vector, centroid), number) for number, centroid in enumerate(centroids))
+        expected += [(row, number) for far, number in nearest[:4] if far <= 1.1 * nearest[0][0]]
+    assert list(zip(*CentroidGraph(centroids).exact_search(vectors, ratio=1.1, least=1, most=4))) == expected
+
+
+def test_many_large_tight_clusters_keep_their_neighbours(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    vectors = rng.permutation(np.repeat(rng.normal(size=(150, 64)), 1300, axis=0))
+    vectors += 0.05 * rng.normal(size=vectors.shape)
+    ids = np.arange(len(vectors))
+    table = pa.table({"vec_id": ids, "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet", row_group_size=25_000)
+    found = {(row[0], row[2]) for row in tuples(embedding_neighbours(spark, str(tmp_path)))}
+    nearest = zip(ids[::100], nearest_rows(vectors[::100], vectors, 11))
+    expected = {(query, other) for query, others in nearest for other in others if other != query}
+    assert len(expected & found) / len(expected) >= 0.9
+
+
 def test_delivered_embeddings_reach_the_recall_with_exact_scores(spark, data_root):
     table = pq.read_table(data_root / "sf0.1/embeddings.parquet")
     vectors = dict(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist()))
