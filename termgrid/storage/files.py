@@ -10,6 +10,7 @@ class Location:
     """A path together with the file system that serves it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
@@ -47,14 +48,35 @@ class Location:
         self._publish(draft)
 
     def publish_concatenation(self, parts: "Location") -> None:
-        """Create this file, whole or not at all, from the bytes of a folder's part files in name order."""
-        draft = self._path_class(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as target:
-            for name in parts.children():
-                if name.startswith("part-"):
-                    with closing(parts._fs.open(self._path_class(parts._path, name))) as source:
-                        source.transferTo(target)
-        self._publish(draft)
+        """Create this file, whole or not at all, from the lines of a folder's part files in name order.
+
+        One task streams them through an executor. A byte order mark at the start of a part is left out.
+        """
+        lines = parts._part_lines()
+        if not lines.getNumPartitions():
+            self.publish_text("")
+            return
+        draft = TemporaryFolder(self._spark, self._path.getParent().toString(), prefix="_draft-")
+        try:
+            lines.coalesce(1).saveAsTextFile(draft.path)
+            self._publish(self._path_class(draft._path, "part-00000"))
+        finally:
+            draft.remove()
+
+    def _part_lines(self):
+        """A JVM RDD whose partitions follow the names of the part files. A DataFrame would order them by size."""
+        context, mapreduce = self._spark.sparkContext._jsc, self._jvm.org.apache.hadoop.mapreduce
+        job = mapreduce.Job.getInstance(context.hadoopConfiguration())
+        for name in self.children():
+            if name.startswith("part-"):
+                mapreduce.lib.input.FileInputFormat.addInputPath(job, self._path_class(self._path, name))
+        settings = job.getConfiguration()
+        # By default a CR would end a line too, and several threads would list the files in any order.
+        settings.set("textinputformat.record.delimiter", "\n")
+        settings.set("mapreduce.input.fileinputformat.list-status.num-threads", "1")
+        types = "mapreduce.lib.input.TextInputFormat", "io.LongWritable", "io.Text"
+        classes = [settings.getClassByName(f"org.apache.hadoop.{name}") for name in types]
+        return context.newAPIHadoopRDD(settings, *classes).values()
 
     def _publish(self, draft) -> None:
         if self.exists() or not self._fs.rename(draft, self._path):

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termgrid.storage.files import Location, TemporaryFolder, require_new
@@ -39,14 +40,21 @@ def write_text_single(df: DataFrame, path: str, order_by: Sequence[Column | str]
     """Write the ``line`` column as one ordered UTF-8 file.
 
     That many ``tasks`` sort, format and encode their ranges side by side; a report of bounded size needs
-    only one. All that is serial is copying their bytes into the file.
+    only one. All that is serial is the last task, which copies their lines into the file.
     """
     spark = df.sparkSession
     require_new(spark, path)
     parts = TemporaryFolder(spark, checkpoint_root(spark), prefix="termgrid-parts-")
     try:
-        write_text_sorted(df, parts.path, order_by, tasks)
+        write_lines(_with_byte_order_marks(sorted_ranges(df, order_by, tasks)), parts.path)
         Location(spark, f"{path}/part-00000.txt").publish_concatenation(parts)
         Location(spark, f"{path}/_SUCCESS").publish_text("")
     finally:
         parts.remove()
+
+
+def _with_byte_order_marks(df: DataFrame) -> DataFrame:
+    """Start each partition with the mark that text readers drop, so that a first line keeps one of its own."""
+    # The low 33 bits of this id count the rows of a partition.
+    mark = F.when(F.monotonically_increasing_id() % 2**33 == 0, "\ufeff")
+    return df.select(F.concat_ws("", mark, "line").alias("line"))

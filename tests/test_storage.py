@@ -12,6 +12,7 @@ from termgrid.storage import keyed_table
 from termgrid.storage.files import Location
 from termgrid.storage.keyed_table import Content, KeyedTable
 from termgrid.storage.scratch import Workspace, checkpoint_root, materialize, materialize_counted, scratch_scope
+from termgrid.storage.sinks import write_text_single
 from tests.made_up_tables import awkward_rows, write_tables
 from tests.support import assert_matches_plain_sql, assert_same_rows, frame, plain_result, stop_at_commit, tuples
 
@@ -112,6 +113,32 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert target.read_text() == "één"
 
 
+def test_a_single_file_is_written_by_tasks_and_not_by_the_caller(spark, tmp_path):
+    def written_by_this_thread():
+        systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getThreadStatistics().getBytesWritten() for system in systems)
+
+    before = written_by_this_thread()
+    write_text_single(spark.range(200_000).selectExpr("id", "string(id) AS line"), str(tmp_path / "out"), ["id"], 12)
+    written = written_by_this_thread() - before
+    assert (tmp_path / "out/part-00000.txt").read_text().splitlines() == [str(number) for number in range(200_000)]
+    assert written < 1000
+
+
+# Made up for the test: lines that a text reader would alter, of very different lengths.
+@pytest.mark.parametrize("lines", [[], [""], [f"\ufeff{number}\ré\t{'x' * number}\r" for number in range(300)]])
+def test_a_single_file_keeps_every_byte_in_order_across_splits(spark, tmp_path, lines):
+    rows = frame(spark, list(enumerate(lines))[::-1], "number int, line string")
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("mapreduce.input.fileinputformat.split.maxsize", "257")
+    try:
+        write_text_single(rows, str(tmp_path / "out"), ["number"], 12)
+    finally:
+        settings.unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert (tmp_path / "out/part-00000.txt").read_bytes() == "".join(f"{line}\n" for line in lines).encode()
+    assert Location(spark, str(tmp_path / "out")).children() == ["_SUCCESS", "part-00000.txt"]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored, count = materialize_counted(spark.range(5))
     assert count == 5
