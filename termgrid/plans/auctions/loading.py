@@ -7,7 +7,7 @@ from termgrid.functions.numbers import as_double
 from termgrid.operators.auctions import with_numbers
 from termgrid.sources.bids import BID_SCHEMA, is_bid, parse_bids
 from termgrid.sources.tables import BID_FIELDS, read_table
-from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
 from termgrid.storage.line_ledger import merge_new_lines
 from termgrid.storage.scratch import frees_intermediates, fresh_folder
 from termgrid.storage.sinks import write_table
@@ -57,7 +57,8 @@ def bids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored number of bids and high bid per auction."""
-    return KeyedTable(spark, path, "aucid string, bid_count bigint, high_bid double", ["aucid"])
+    schema = "aucid string, bid_count bigint, high_bid double"
+    return KeyedTable(spark, path, schema, ["aucid"], F.xxhash64("aucid"), PARTITIONS)
 
 
 def merge_bids(table: KeyedTable, bids: DataFrame, delivery: Delivery) -> None:

@@ -9,15 +9,12 @@ from termgrid.operators.ordering import top_k_per_group, with_running_totals
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import directories, directory, is_place, parse_places
 from termgrid.sources.tables import SCHEMAS, read_table
-from termgrid.storage.keyed_table import Content, KeyedTable
+from termgrid.storage.keyed_table import PARTITIONS, Content, KeyedTable
 from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
 from termgrid.storage.sinks import write_table
 
 BASE = "base"
 
-# The partitions of a table whose key has no useful order. A table keeps the number it was made with.
-PARTITIONS = 32
-
 
 def is_change() -> Column:
     """Whether a row of the feed counts: a known kind and a valid line. Never null."""
@@ -38,7 +35,9 @@ class StoredDirectory:
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
         self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], F.xxhash64("rec_id"), partitions)
-        self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"])
+        self.rejected = KeyedTable(
+            spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"], F.xxhash64("change_id"), partitions
+        )
 
     def load(self, places: DataFrame) -> None:
         """Store the places that all changes build on."""
@@ -79,7 +78,7 @@ class StoredMatches:
 
     def __init__(self, left: DataFrame, path: str, max_distance: float, min_similarity: float):
         spark = left.sparkSession
-        self.table = KeyedTable(spark, f"{path}/matches", self.SCHEMA, ["right_id"])
+        self.table = KeyedTable(spark, f"{path}/matches", self.SCHEMA, ["right_id"], F.xxhash64("right_id"), PARTITIONS)
         self._left = left
         self._thresholds = max_distance, min_similarity
         self._applied = StoredDirectory(spark, path)

@@ -25,6 +25,10 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def row_groups(self) -> int:
         """The number of pieces into which this Parquet file can be split."""
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
@@ -95,6 +99,9 @@ class TemporaryFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(self._path_class(self._path, name), True)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -1,7 +1,7 @@
 """A Parquet table that takes deliveries atomically and at most once.
 
-Each delivery writes only the rows it changes, to a new folder under ``segments/``, and then
-publishes a small file under ``commits/`` that lists the segments in force and the deliveries
+Each delivery writes the partitions that it changes to a new folder under ``segments/``, and then
+publishes a small file under ``commits/`` that lists where each partition lies and the deliveries
 taken so far. Readers go by the newest commit, so a job that stops half way leaves the old table,
 and running it again finishes the work. One job at a time may write to a table.
 
@@ -9,7 +9,7 @@ A table may be partitioned. A delivery then reads and rewrites only the partitio
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -20,9 +20,15 @@ from pyspark.sql.types import StructType
 from termgrid.storage.files import Location, TemporaryFolder
 from termgrid.storage.scratch import materialize
 
-# More segments of one generation in a partition are rewritten as one of the next generation. So both
-# the segments to read and the times a row is rewritten grow only with the logarithm of the deliveries.
-MAX_SEGMENTS = 16
+# The partitions of a table whose key has no useful order. A table keeps the number it was made with.
+PARTITIONS = 32
+
+# An append rewrites the end of a partition only while that is smaller than this, so that small
+# deliveries neither pile up files nor copy an ever larger table.
+FULL_BYTES = 2**23
+
+# The names of the segments that hold each partition. Only appends give it more than one.
+Layout = dict[str, list[str]]
 
 
 class Content(NamedTuple):
@@ -52,8 +58,7 @@ class _Commit:
     fingerprints: dict[str, str] = field(default_factory=dict)
     last_batch: int = -1
     buckets: int | None = None
-    # Per partition, from old to new: the ``name`` and ``generation`` of a segment, and whether it ``hides`` older rows.
-    partitions: dict[str, list[dict]] = field(default_factory=dict)
+    layout: Layout = field(default_factory=dict)
 
     def has(self, delivery: Delivery) -> bool:
         if isinstance(delivery, Content):
@@ -72,7 +77,7 @@ class _Commit:
             self.last_batch = delivery
 
     def segment_names(self) -> set[str]:
-        return {segment["name"] for segments in self.partitions.values() for segment in segments}
+        return {name for name, _ in _pieces(self.layout)}
 
 
 class KeyedTable:
@@ -80,9 +85,6 @@ class KeyedTable:
 
     ``partition`` is an integer expression over the key. A hash is taken modulo ``buckets``; a table keeps
     the number of buckets that it was first written with.
-
-    Each stored row has an ``_action``: ``add`` stands beside the key's older rows, ``put`` takes their
-    place, and ``remove`` only hides them.
     """
 
     def __init__(
@@ -97,10 +99,10 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._stored_schema = StructType.fromDDL(f"{schema}, _action string, _commit bigint")
-        self.columns = self._stored_schema.names[:-2]
+        self._schema = StructType.fromDDL(schema)
+        self.columns = self._schema.names
         self._known_commits = 0
-        self._own_segments: list[TemporaryFolder] = []
+        self._own_pieces: dict[tuple[str, str], TemporaryFolder] = {}
         self._buckets = buckets and (self._last_commit().buckets or buckets)
         self._partition = F.pmod(partition, F.lit(self._buckets)) if buckets else partition
 
@@ -121,15 +123,11 @@ class KeyedTable:
         commit = self._last_commit()
         if as_of is not None:
             commit = self._read_commit(commit.named[as_of])
-        return self._rows(commit.partitions)
+        return self._rows(commit.layout)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``keys`` fall. No other file is opened."""
-        partitions = self._last_commit().partitions
-        if partitions and self._partition is not None:
-            touched = {str(number) for (number,) in keys.select(self._partition).distinct().collect()}
-            partitions = {number: partitions[number] for number in touched & partitions.keys()}
-        return self._rows(partitions)
+        return self._rows(self._touched(keys))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``, which is read twice."""
@@ -137,38 +135,56 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add rows beside the stored ones."""
-        self._commit(rows.withColumn("_action", F.lit("add")), delivery)
+        if self.has(delivery):
+            return
+        rows = self._for_rereading(rows.to(self._schema))
+        ends = {
+            number: names[-1:]
+            for number, names in self._touched(rows).items()
+            if Location(self.spark, self._folder(names[-1], number)).total_size() < FULL_BYTES
+        }
+        self._commit(rows.unionByName(self._rows(ends)), delivery, ends)
 
     def replace(self, rows: DataFrame, delivery: Delivery, keys: DataFrame | None = None) -> None:
         """Put rows in the place of all stored rows with one of the distinct ``keys``, or of the whole table."""
-        rows = rows.withColumn("_action", F.lit("add"))
-        if keys is not None:
-            rows = rows.unionByName(keys.selectExpr(*self.key, "'remove' AS _action"), allowMissingColumns=True)
-        self._commit(rows, delivery, hides=True, start_over=keys is None)
+        if self.has(delivery):
+            return
+        rows, old = rows.to(self._schema), self._last_commit().layout
+        if keys is not None and old:
+            rows, keys = materialize(rows), keys.select(*self.key)
+            old = self._touched(keys.union(rows.select(*self.key)))
+            rows = rows.unionByName(self._rows(old).join(keys, self.key, "left_anti"))
+        self._commit(rows, delivery, old)
 
     def upsert(self, rows: DataFrame, delivery: Delivery, remove_if: Column | None = None) -> None:
         """Put rows, one per key, in the place of the stored ones. A row that meets ``remove_if`` only removes."""
-        action = F.lit("put") if remove_if is None else F.when(remove_if, "remove").otherwise("put")
-        self._commit(rows.withColumn("_action", action), delivery, hides=True)
+        if self.has(delivery):
+            return
+        rows = self._for_rereading(rows)
+        old = self._touched(rows)
+        others = self._rows(old).join(rows.select(*self.key), self.key, "left_anti")
+        self._commit(_without(rows, remove_if).to(self._schema).unionByName(others), delivery, old)
 
     def merge(
         self, rows: DataFrame, delivery: Delivery, combine: Sequence[Column], remove_if: Column | None = None
     ) -> None:
-        """Fold rows, one per key, into the stored ones with the aggregates ``combine``."""
+        """Fold rows into the stored ones with the aggregates ``combine``. Either side has one row per key."""
         if self.has(delivery):
             return
-        if not self.is_new():
-            rows = materialize(rows.select(*self.columns))
-            rows = rows.unionByName(self.lookup(rows)).groupBy(*self.key).agg(*combine)
-        self.upsert(rows, delivery, remove_if)
+        rows = self._for_rereading(rows.to(self._schema))
+        if old := self._touched(rows):
+            rows = rows.unionByName(self._rows(old)).groupBy(*self.key).agg(*combine)
+        self._commit(_without(rows, remove_if), delivery, old)
 
     def unused_segments(self) -> list[str]:
         """Folders that neither the table nor a named state of it needs. They may be deleted once no job is running.
 
         A running stream removes those that it wrote itself, one commit after they fell out of use.
+        Until then they count as needed, since a reader may have started on the state before the last.
         """
         last = self._last_commit()
-        live = last.segment_names().union(*(self._read_commit(own).segment_names() for own in last.named.values()))
+        kept = [number for number in {*last.named.values(), last.number - 1} if number > 0]
+        live = last.segment_names().union(*(self._read_commit(number).segment_names() for number in kept))
         names = Location(self.spark, f"{self.path}/segments").children()
         return [f"{self.path}/segments/{name}" for name in names if name not in live]
 
@@ -189,78 +205,66 @@ class KeyedTable:
                 step //= 2
         return self._read_commit(self._known_commits) if self._known_commits else _Commit()
 
-    def _rows(self, partitions: dict[str, list[dict]]) -> DataFrame:
-        return self._unhidden(partitions).where("_action != 'remove'").select(*self.columns)
+    def _for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Rows are read once to find their partitions and again to write them, except by a new table."""
+        return rows if self.is_new() else materialize(rows)
 
-    def _unhidden(self, partitions: dict[str, list[dict]]) -> DataFrame:
-        """The stored rows of these segments that no later row among them hides."""
+    def _touched(self, keys: DataFrame) -> Layout:
+        """The stored partitions into which ``keys`` fall."""
+        layout = self._last_commit().layout
+        if not layout or self._partition is None:
+            return layout
+        touched = {str(number) for (number,) in keys.select(self._partition).distinct().collect()}
+        return {number: layout[number] for number in touched & layout.keys()}
 
-        def scan(pieces: Iterable[tuple[str, dict]]) -> DataFrame:
-            paths = [f"{self.path}/segments/{segment['name']}/_partition={number}" for number, segment in pieces]
-            rows = self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
-            return rows if paths else rows.limit(0)
+    def _folder(self, name: str, number: str) -> str:
+        return f"{self.path}/segments/{name}/_partition={number}"
 
-        pieces = [(number, segment) for number, segments in partitions.items() for segment in segments]
-        hiding = [piece for piece in pieces if piece[1]["hides"]]
-        if not hiding:
-            return scan(pieces)
-        hiders = scan(hiding).where("_action != 'add'")
-        hiders = hiders.selectExpr(*(f"{name} AS _hider_{name}" for name in (*self.key, "_commit")))
-        same_key = " AND ".join(f"{name} = _hider_{name}" for name in self.key)
-        return scan(pieces).join(hiders, F.expr(f"{same_key} AND _commit < _hider__commit"), "left_anti")
+    def _rows(self, layout: Layout) -> DataFrame:
+        paths = [self._folder(*piece) for piece in sorted(_pieces(layout))]
+        rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
 
-    def _write_segment(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """The name of the new segment, and the partitions in which it has rows."""
+    def _commit(self, rows: DataFrame, delivery: Delivery, old: Layout) -> None:
+        """Write ``rows`` as a new segment, and publish it in the place of the ``old`` part of the table."""
         segment = TemporaryFolder(self.spark, f"{self.path}/segments")
-        self._own_segments.append(segment)
-        rows = rows.to(self._stored_schema).withColumn("_partition", self._partition_number())
+        rows = rows.to(self._schema).withColumn("_partition", F.lit(0) if self._partition is None else self._partition)
         if self._partition is not None:
             rows = rows.hint("rebalance", "_partition")
         rows.write.partitionBy("_partition").parquet(segment.path)
-        return segment.name, [name.partition("=")[2] for name in segment.children() if "=" in name]
-
-    def _partition_number(self) -> Column:
-        return F.lit(0) if self._partition is None else self._partition
+        written = [name.partition("=")[2] for name in segment.children() if "=" in name]
 
-    def _commit(self, rows: DataFrame, delivery: Delivery, hides: bool = False, start_over: bool = False) -> None:
         commit = self._last_commit()
-        if commit.has(delivery):
-            return
-        in_use = commit.segment_names()
+        before, commit.layout = commit.layout, {}
+        for number, names in before.items():
+            if kept := [name for name in names if name not in old.get(number, ())]:
+                commit.layout[number] = kept
+        for number in written:
+            commit.layout.setdefault(number, []).append(segment.name)
+            self._own_pieces[segment.name, number] = segment
+        if not written:
+            segment.remove()
         commit.advance(delivery)
         commit.buckets = self._buckets
-        if start_over:
-            commit.partitions = {}
-        name, touched = self._write_segment(rows.withColumn("_commit", F.lit(commit.number)))
-        for number in touched:
-            segments = commit.partitions.setdefault(number, [])
-            segments.append({"name": name, "generation": 0, "hides": hides and bool(segments)})
-        while touched:
-            touched = self._compact(commit, touched)
         self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
-        self._reclaim(in_use | commit.segment_names(), is_named=not isinstance(delivery, int))
-
-    def _compact(self, commit: _Commit, touched: list[str]) -> list[str]:
-        """Rewrite the youngest generation of the partitions in which it is full, and return these partitions."""
-        full = {}
-        for number in touched:
-            segments = commit.partitions[number]
-            youngest = [segment for segment in segments if segment["generation"] == segments[-1]["generation"]]
-            if len(youngest) > MAX_SEGMENTS:
-                full[number], commit.partitions[number] = youngest, segments[: -len(youngest)]
-        if not full:
-            return []
-        has_older = self._partition_number().isin([int(number) for number in full if commit.partitions[number]])
-        name, rewritten = self._write_segment(self._unhidden(full).where(F.expr("_action != 'remove'") | has_older))
-        for number in rewritten:
-            older, generation = commit.partitions[number], full[number][0]["generation"] + 1
-            hides = bool(older) and any(segment["hides"] for segment in full[number])
-            older.append({"name": name, "generation": generation, "hides": hides})
-        return rewritten
-
-    def _reclaim(self, in_use: set[str], is_named: bool) -> None:
-        """Remove the unused segments that this object wrote. Those of a named state stay for good."""
-        for segment in self._own_segments:
-            if segment.name not in in_use:
+        self._remove_replaced(_pieces(before) | _pieces(commit.layout), is_named=not isinstance(delivery, int))
+
+    def _remove_replaced(self, in_use: set[tuple[str, str]], is_named: bool) -> None:
+        """Remove the unused copies of partitions that this object wrote. Those of a named state stay for good."""
+        live = {name for name, _ in in_use}
+        for name, number in self._own_pieces.keys() - in_use:
+            segment = self._own_pieces.pop((name, number))
+            if name in live:
+                segment.remove_child(f"_partition={number}")
+            else:
                 segment.remove()
-        self._own_segments = [segment for segment in self._own_segments if segment.name in in_use and not is_named]
+        if is_named:
+            self._own_pieces.clear()
+
+
+def _pieces(layout: Layout) -> set[tuple[str, str]]:
+    return {(name, number) for number, names in layout.items() for name in names}
+
+
+def _without(rows: DataFrame, remove_if: Column | None) -> DataFrame:
+    return rows if remove_if is None else rows.where(~remove_if.eqNullSafe(True))

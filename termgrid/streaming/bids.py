@@ -8,7 +8,7 @@ from termgrid.operators.sessions import ACTIVITY_SCHEMA, sessions, slot_activity
 from termgrid.operators.skew import salted_lookup
 from termgrid.sources.bids import parse_bids
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
@@ -34,7 +34,7 @@ def stream_auction_leaders(
 ) -> DataFrame:
     """Keep a live board of each auction's number of bids, high bid and leading bidder."""
     output = output or fresh_folder(spark, "live-board")
-    board = KeyedTable(spark, f"{output}/board", BOARD_SCHEMA, ["aucid"])
+    board = KeyedTable(spark, f"{output}/board", BOARD_SCHEMA, ["aucid"], F.xxhash64("aucid"), PARTITIONS)
     standings = (
         with_numbers(_arriving(spark, data_dir).where("aucid != ''"))
         .groupBy("aucid")

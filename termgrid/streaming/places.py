@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from termgrid.operators.grid import grid_cells, near_any, reached_cells
 from termgrid.operators.pairs import closest_pair, dedupe_pairs, split_sides, union_sides
 from termgrid.operators.spatial_join import spatial_text_join
-from termgrid.plans.places.changes import BASE, PARTITIONS, StoredDirectory
+from termgrid.plans.places.changes import BASE, StoredDirectory
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import DIRECTORY_TABLES, directory, parse_places
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
 from termgrid.streaming.runner import run_stream
 
@@ -118,7 +118,8 @@ def stream_area_occupancy(
 ) -> DataFrame:
     """Keep the number of B places per map area current while the change feed adds, moves and deletes them."""
     output = output or fresh_folder(spark, "live-areas")
-    areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, ["area_x", "area_y"])
+    area = ["area_x", "area_y"]
+    areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, area, F.xxhash64(*area), partitions)
     stored = StoredDirectory(spark, output, partitions)
     totals = [F.expr("sum(base_count) AS base_count"), F.expr("sum(record_count) AS record_count")]
 

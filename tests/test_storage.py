@@ -53,12 +53,11 @@ def test_a_stopped_merge_leaves_the_old_table_and_counts_once_when_repeated(spar
     assert tuples(table.read()) == [("a", 2)]
 
 
-def test_many_segments_are_rewritten_as_one(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
+def test_many_segments_are_rewritten_as_one(spark, table):
     for number in range(4):
         table.upsert(frame(spark, [("a", number), (f"k{number}", number)], SCHEMA), number)
     assert sorted(tuples(table.read())) == [("a", 3), ("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     reopened = KeyedTable(spark, table.path, SCHEMA, ["key"])
     assert [reopened.has(number) for number in (0, 3, 4)] == [True, True, False]
 
@@ -73,7 +72,8 @@ def test_small_batches_leave_other_partitions_alone_and_dead_segments_go(spark,
     for batch in range(1, 19):
         table.merge(frame(spark, [("a", 1)], SCHEMA), batch, [F.expr("sum(value) AS value")])
     assert set(tmp_path.glob("segments/*/_partition=[23]/*.parquet")) == set(cold) and len(cold) == 2
-    assert len(list(tmp_path.glob("segments/*"))) == 4 and table.unused_segments() == []
+    assert len(list(tmp_path.glob("segments/*"))) == 3 and table.unused_segments() == []
+    assert len(list(tmp_path.glob("segments/*/_partition=1"))) == 2
     for file, content in cold.items():
         file.write_bytes(content)
     assert sorted(tuples(table.read())) == [("a", 18), ("bb", 5), ("ccc", 6)]
@@ -88,8 +88,24 @@ def test_a_table_keeps_its_first_number_of_buckets(spark, tmp_path):
     assert {folder.name for folder in tmp_path.glob("segments/*/_partition=*")} <= {"_partition=0", "_partition=1"}
 
 
-def test_a_removal_survives_the_rewrite_of_its_own_generation(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
+def test_the_files_of_a_table_hold_just_its_rows(spark, table):
+    table.append(frame(spark, [("a", 1), ("b", 2), ("c", 3)], SCHEMA), 0)
+    table.upsert(frame(spark, [("a", None), ("b", 0)], SCHEMA), 1, F.col("value") == 0)
+    assert_same_rows(tuples(spark.read.parquet(*table.read().inputFiles())), [("a", None), ("c", 3)])
+
+
+def test_an_append_rewrites_only_a_small_end(spark, table, monkeypatch):
+    for batch in range(2):
+        table.append(frame(spark, [("a", batch)], SCHEMA), batch)
+    full = set(table.read().inputFiles())
+    assert len({Path(file).parent for file in full}) == 1
+    monkeypatch.setattr(keyed_table, "FULL_BYTES", 1)
+    table.append(frame(spark, [("a", 2)], SCHEMA), 2)
+    assert full < set(table.read().inputFiles())
+    assert sorted(tuples(table.read())) == [("a", 0), ("a", 1), ("a", 2)]
+
+
+def test_a_removal_survives_later_rewrites(spark, table):
     table.append(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "base")
     for batch, row in enumerate([("c", 1), ("d", 1), ("a", None), ("b", 2), ("e", 1), ("f", 1)]):
         table.upsert(frame(spark, [row], SCHEMA), batch, F.col("value").isNull())
