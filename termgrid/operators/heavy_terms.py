@@ -5,6 +5,7 @@ that reach 0. So no count falls short by more than the share ``error`` of the re
 counters grows only with the logarithm of the input.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from termgrid.storage.scratch import materialize_observed
 
+# Records that a task reads at least before it lowers its counters again.
+FEWEST_RECORDS = 1000
+
 
 def heavy_terms(records: DataFrame, share: float) -> DataFrame:
     """Every term held by ``share`` of the records and none held by less than three quarters of that share.
@@ -29,18 +33,35 @@ def heavy_terms(records: DataFrame, share: float) -> DataFrame:
 
 
 def lossy_counts(records: DataFrame, error: float) -> DataFrame:
-    """The counters, ``term`` and ``doc_freq``, that each task is left with. A null term counts its records."""
+    """The counters, ``term`` and ``doc_freq``, that each task is left with. A null term counts its records.
+
+    Counters are lowered at fixed numbers of records, so they do not depend on the size of Arrow batches. One
+    lowering is saved for the end, where it clears out the terms seen just once since the one before.
+    """
+    stride = max(math.ceil(1 / error), FEWEST_RECORDS)
 
     # Nested functions travel with the job, so executors need not have this package installed.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, counts, read = pa.array([], pa.string()), np.zeros(0, np.int64), 0
+        terms, counts, read, lowered = pa.array([], pa.string()), np.zeros(0, np.int64), 0, 0
+
+        def lower(in_all: int) -> None:
+            nonlocal terms, counts, lowered
+            counts -= in_all - lowered
+            terms, counts, lowered = terms.filter(counts > 0), counts[counts > 0], in_all
+
         for batch in batches:
-            coded = pa.concat_arrays([terms, pc.list_flatten(batch["terms"]).cast(pa.string())]).dictionary_encode()
-            # The terms that have counters come first, and so keep their positions.
-            totals = np.bincount(coded.indices.to_numpy()[len(terms) :], minlength=len(coded.dictionary))
-            totals[: len(terms)] += counts
-            totals -= int(error * (read + batch.num_rows)) - int(error * read)
-            terms, counts, read = coded.dictionary.filter(totals > 0), totals[totals > 0], read + batch.num_rows
+            waiting = batch["terms"]
+            while len(waiting):
+                room = stride - read % stride
+                some, waiting = waiting[:room], waiting[room:]
+                coded = pa.concat_arrays([terms, pc.list_flatten(some).cast(pa.string())]).dictionary_encode()
+                # The terms that have counters come first, and so keep their positions.
+                totals = np.bincount(coded.indices.to_numpy()[len(terms) :], minlength=len(coded.dictionary))
+                totals[: len(terms)] += counts
+                terms, counts, read = coded.dictionary, totals, read + len(some)
+                if read % stride == 0:
+                    lower(max(int(error * read) - 1, 0))
+        lower(int(error * read))
         yield pa.record_batch({"term": terms, "doc_freq": counts})
         yield pa.record_batch({"term": pa.nulls(1, pa.string()), "doc_freq": [read]})
 

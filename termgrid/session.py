@@ -4,12 +4,16 @@ Every function of the library also works in a session that the caller built: the
 change speed, never results.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from termgrid import limits
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task holds several copies of a batch outside the heap, and with whole texts Spark's own reach 64 MB.
+    ARROW_BATCH_BYTES: "2m",
     # Streaming counts never expire, so they belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +38,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting under an override: how many blocks rely on it, and the value to go back to.
+_overrides: dict[tuple[int, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the launcher's choice applies."""
@@ -39,6 +49,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Where blocks overlap, in any threads, the last to end restores it."""
+    key = id(spark), name
+    with _overrides_lock:
+        blocks, before = _overrides.get(key) or (0, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _overrides[key] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            blocks, before = _overrides.pop(key)
+            if blocks > 1:
+                _overrides[key] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

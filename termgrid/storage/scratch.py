@@ -16,6 +16,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid.session import overridden
 from termgrid.storage.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -51,7 +52,8 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     table = TemporaryFolder(spark, _current_folder(spark).path)
     _workspace_tables.get([]).append(table)
-    with _shuffle_files_freed(df.sparkSession):
+    # A stored table never needs its shuffles again, yet by default they stay until a garbage collection.
+    with overridden(df.sparkSession, SHUFFLE_CLEANUP, "true"):
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table.path)
     return spark.read.schema(df.schema).parquet(table.path)
 
@@ -115,17 +117,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """A stored table never needs its shuffles again, yet by default they stay until a garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, checkpoint_root(spark), prefix="termgrid-scratch-")
     folder.remove_at_exit()

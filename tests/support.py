@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from termgrid import limits
 from termgrid.plain_sql import statement
-from termgrid.sources.tables import SCHEMAS
 from termgrid.storage.files import Location
 
 
@@ -75,10 +74,9 @@ def lowest_connected(edges: Iterable[tuple]) -> dict:
 def plain_result(data_dir: str, name: str, then: str = "SELECT * FROM result") -> pa.Table:
     """Run the named plain-SQL statement over a data folder, and ``then`` over its ``result``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(f"WITH result AS ({statement(name)}) {then}").to_arrow_table()
 
 

@@ -12,6 +12,7 @@ from termgrid.plans.auctions.summaries import approx_bid_quantiles
 from termgrid.plans.headlines.estimates import approx_heavy_terms, approx_vocabulary_per_period
 from termgrid.plans.places.blocking import approx_join_size
 from termgrid.plans.places.joins import approx_term_similarity_join
+from termgrid.session import ARROW_BATCH_BYTES, overridden
 from tests.support import Place, place_frame, plain_result, tuples
 
 
@@ -42,15 +43,18 @@ def test_heavy_terms(spark, folder):
         assert abs(estimate - exact[term]) <= math.ceil(0.001 * total)
 
 
-def test_heavy_terms_of_long_records_keep_few_counters(spark):
+@pytest.mark.parametrize("batch_bytes", ["300k", "2m", "64m"])
+def test_heavy_terms_of_long_records_keep_few_counters(spark, batch_bytes):
     records = spark.range(0, 20_000, numPartitions=2).selectExpr(
         """concat(array(concat('fifth', id % 5), concat('rare', id % 5000)),
                   transform(sequence(1, 100), n -> concat(id, '-', n))) AS terms"""
     )
-    found = dict(tuples(heavy_terms(records, share=0.001)))
+    with overridden(spark, ARROW_BATCH_BYTES, batch_bytes):
+        found = dict(tuples(heavy_terms(records, share=0.001)))
+        counters = lossy_counts(records, error=0.00025).count()
     assert set(found) == {f"fifth{number}" for number in range(5)}
     assert all(3995 <= estimate <= 4000 for estimate in found.values())
-    assert lossy_counts(records, error=0.00025).count() < 100
+    assert counters == 2 * (len(found) + 1)
 
 
 def test_bid_quantiles(spark, folder):
