@@ -5,9 +5,11 @@ Its result is written as Parquet and read again, so a lost executor costs at mos
 stages but the last return the columns of ``documents``, further ones included. The operators say what
 becomes of nulls and repeated rows; an empty table passes through every stage.
 
-The stages that hand texts to Python make the session's Arrow batches small, unless their size is already set.
+Every stage reads each text whole, however long, and leaves the session's settings as it found them.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.llm.exact_dedup import drop_exact_duplicates
@@ -26,22 +28,22 @@ from termgrid.llm.queries import (
 )
 from termgrid.llm.simhash import drop_near_duplicates
 from termgrid.llm.tokens import Vocabulary
+from termgrid.session import ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS, overridden
 from termgrid.storage.scratch import Workspace, materialize
 
 LEAST_LANGUAGE_SCORE = 0.5
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """A task holds several copies of a batch outside the heap, and with whole texts Spark's own reach 64 MB."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, str(2 * 2**20))
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python in small batches, unless the session names a size of its own."""
+    size = spark.conf.get(ARROW_BATCH_BYTES, None) or RECOMMENDED_SETTINGS[ARROW_BATCH_BYTES]
+    return overridden(spark, ARROW_BATCH_BYTES, size)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that are not mostly in one language learned from ``lang``."""
-    use_small_batches(spark)
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())), LEAST_LANGUAGE_SCORE)
+    with small_batches(spark):
+        return keep_identified(docs, train_language_model(docs.where(~is_held_out())), LEAST_LANGUAGE_SCORE)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,8 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents linked by SimHash, keep that with the smallest id."""
-    use_small_batches(spark)
-    return drop_near_duplicates(docs, SHINGLE_WORDS, NEAR_BITS)
+    with small_batches(spark):
+        return drop_near_duplicates(docs, SHINGLE_WORDS, NEAR_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every row, with the sequence and the offset at which they lie."""
-    use_small_batches(spark)
-    return Packing(docs, Vocabulary.load(VOCABULARY_FILE, END_ID), SEQUENCE_TOKENS).pieces()
+    with small_batches(spark):
+        return Packing(docs, Vocabulary.load(VOCABULARY_FILE, END_ID), SEQUENCE_TOKENS).pieces()
 
 
 STAGES = [
@@ -78,7 +80,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
     docs = read_corpus_table(spark, sf_dir)
-    with Workspace() as workspace:
+    with small_batches(spark), Workspace() as workspace:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
             workspace.keep_only(docs)
