@@ -1,5 +1,6 @@
 """Column expressions and ways of dealing out work that several operators share."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ def decodable(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z lower-cased and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def word_count(column: str = "text") -> Column:
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("bigint")
 
@@ -34,6 +40,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_with(df: DataFrame, *names: str) -> DataFrame:
+    """Undo :func:`whole_row`, and add the columns ``names`` in place of any of the caller's that are called so."""
+    own = [name for name in df.schema["row"].dataType.names if name.lower() not in names]
+    return df.select(*(F.col("row")[name].alias(name) for name in own), *names)
+
+
 def serial() -> Column:
     """A number that tells repeated rows apart. It is stable only once the rows are stored."""
     return F.monotonically_increasing_id().alias("serial")

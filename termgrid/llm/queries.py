@@ -8,11 +8,13 @@ its operator did, with digests in place of texts and token ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid.llm.clustering import Clustering
 from termgrid.llm.exact_dedup import exact_duplicates
-from termgrid.llm.frames import word_count
+from termgrid.llm.frames import ascii_lower, word_count
 from termgrid.llm.html_extraction import main_text, train_block_classifier
 from termgrid.llm.labelled_pages import labelled_pages
 from termgrid.llm.language_id import train_language_model
+from termgrid.llm.manifest import Manifest, folded_root, record_digest, witness_digest
 from termgrid.llm.mixing import Mix, cyclic_weights
 from termgrid.llm.packing import Packing
 from termgrid.llm.posting_index import PostingIndex
@@ -20,6 +22,8 @@ from termgrid.llm.simhash import near_duplicates
 from termgrid.llm.substring_dedup import remove_repeated_passages
 from termgrid.llm.token_store import read_tokens, write_tokens
 from termgrid.llm.tokens import Vocabulary
+from termgrid.llm.url_filter import Rule, judge_urls
+from termgrid.llm.url_vocabulary import DEFAULT_VOCABULARY
 from termgrid.storage.scratch import frees_intermediates, fresh_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -28,6 +32,12 @@ SEQUENCE_TOKENS = 2048
 SOURCE_WEIGHTS = [1, 2, 3]
 SHINGLE_WORDS = 4
 NEAR_BITS = 4
+URL_RULES = [
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -102,3 +112,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", is_held_out().alias("held_out"), verdict["lang"].alias("lang_pred"), verdict["score"].alias("score")
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, with the rule or the terms that decided."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES, DEFAULT_VOCABULARY).drop("url").withColumn("terms", F.array_join("terms", " "))
+
+
+@frees_intermediates
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, with its squared distance, the inertias and its centroid's digest."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return Clustering(embeddings, width=64, clusters=8, rounds=10, seed=3).assignments()
+
+
+@frees_intermediates
+def audited_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' Merkle manifest, one tree a language, and what an audit of a tampered copy would find.
+
+    In that copy, A to Z are lower-cased in about a third of the texts. Each of its records is folded with
+    the witness of the original, and is ``verified`` if that gives the root.
+    """
+
+    def leaf(text: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    text = F.col("text")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf(ascii_lower(text)))
+    docs = read_corpus_table(spark, data_dir)
+    entries = docs.select("doc_id", "lang", leaf(text).alias("leaf"), tampered.alias("tampered"))
+    audited = Manifest(entries, group="lang", order="doc_id").witnesses().select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        witness_digest(F.col("witness")).alias("proof_sha256"),
+        folded_root(F.coalesce("tampered", "leaf"), F.col("witness")).alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
+from termgrid.session import ARROW_BATCH_BYTES
 from termgrid.storage.scratch import materialize
 from tests.llm.support import ODD_DOCS, ascii_lower, documents, library_ids, packed
 from tests.support import tuples
@@ -41,9 +42,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     assert Counter((piece.doc_id, piece.start, piece.ids) for piece in pieces) == Counter(expected)
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_table_passes_through_all_stages_and_no_setting_changes(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
+    session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_BYTES)
+    before = dict(session.conf.getAll)
+    assert tuples(corpus_pipeline.run(session, str(tmp_path))) == []
+    assert dict(session.conf.getAll) == before
+    corpus_pipeline.identify_languages(session, documents(session, [], SCHEMA), str(tmp_path))
+    assert dict(session.conf.getAll) == before
 
 
 def test_texts_reach_python_in_small_batches_unless_the_user_chose_a_size(spark):
@@ -52,11 +59,12 @@ def test_texts_reach_python_in_small_batches_unless_the_user_chose_a_size(spark)
             yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
 
     session = spark.newSession()
-    corpus_pipeline.use_small_batches(session)
+    session.conf.unset(ARROW_BATCH_BYTES)
     texts = session.range(0, 2000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
-    batches = texts.mapInArrow(sizes, "rows bigint, size bigint").collect()
+    with corpus_pipeline.small_batches(session):
+        batches = texts.mapInArrow(sizes, "rows bigint, size bigint").collect()
     assert sum(batch.rows for batch in batches) == 2000 and max(batch.size for batch in batches) < 3 * 2**20
 
-    session.conf.set(corpus_pipeline.ARROW_BATCH_BYTES, "32m")
-    corpus_pipeline.use_small_batches(session)
-    assert session.conf.get(corpus_pipeline.ARROW_BATCH_BYTES) == "32m"
+    session.conf.set(ARROW_BATCH_BYTES, "32m")
+    with corpus_pipeline.small_batches(session):
+        assert session.conf.get(ARROW_BATCH_BYTES) == "32m"
