@@ -1,34 +1,32 @@
 """Language identification with a string kernel.
 
-The kernel of two texts is the number of character n-grams, of all lengths from 1 to 4, that are present
-in both, normalised to 1 for equal texts (the blended presence-bits kernel of Ionescu, Popescu and Cahill,
-2014). It is approximated through a set of landmark texts (Williams and Seeger, 2001), and one ridge
-regression per language separates it from the rest. As the kernel is a product of presence matrices, the
-landmarks fold into the weights, and scoring a batch of texts is one matrix product.
+The kernel (:mod:`.string_kernel`) is approximated through a set of landmark segments (Williams and Seeger, 2001),
+and one ridge regression per language separates it from the rest. As the kernel is a product of presence matrices,
+the landmarks fold into the weights, and scoring a batch of segments is one matrix product. A text's outputs are
+pooled from all its segments, so a book scores as its pages do.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.llm.arrays import from_binary, to_binary
 from termgrid.llm.frames import decodable
+from termgrid.llm.string_kernel import MOST_SEGMENTS, Presence, segments_of
 from termgrid.operators.ordering import top_k, top_k_per_group
 from termgrid.operators.skew import salted_lookup
-from termgrid.storage.scratch import materialize_counted, scratch_scope
+from termgrid.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-LONGEST_GRAM = 4
+SEGMENTS_PER_PRODUCT = 24
 
-# N-grams are told apart by this many bits of a multiplicative hash, which bounds the size of a model.
-GRAM_BITS = 17
-GRAM_MULTIPLIER = 0x9E3779B1
-
-TEXTS_PER_PRODUCT = 64
+# Each of these tasks returns sums of the size of the landmarks' kernel matrix.
+TRAINING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -39,11 +37,23 @@ class LanguageModel:
     grams: np.ndarray
     weights: np.ndarray
 
+    def outputs(self, texts: pa.Array) -> np.ndarray:
+        """The regression outputs of each text (rows): the mean over its segments, 0 for a null text.
+
+        A segment weighs as much as it has distinct n-grams, so filler does not outvote prose.
+        """
+        totals, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for rows, _, segments in _segment_batches(texts):
+            np.add.at(totals, rows, segments.times(self.grams, self.weights) * segments.sizes[:, None])
+            np.add.at(sizes, rows, segments.sizes)
+        return totals / np.maximum(sizes, 1)[:, None]
+
     def predict(self, column: str = "text") -> Column:
-        """A struct of ``lang`` and ``score``, its share from 0 to 1 of all positive regression outputs.
+        """A struct of ``lang`` and ``score``, its share from 0 to 1 of all positive :meth:`outputs`.
 
-        The whole text counts, and ties go to the language that sorts first. A text that is null or has
-        no letter is ``und`` with score 0, as is every text if nothing was learned.
+        Every character counts, and the score does not fall with length; it falls where languages are mixed.
+        Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
+        as is every text if nothing was learned.
         """
 
         @F.arrow_udf("lang string, score double")
@@ -51,8 +61,9 @@ class LanguageModel:
             names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if self.languages:
                 rows = np.flatnonzero(texts.is_valid())
-                outputs = _times_presence(texts.drop_null(), self.grams, self.weights)
-                positive = np.maximum(outputs, 0).astype(np.float64)
+                # Rounding keeps the noise of single-precision products from deciding a tie.
+                outputs = self.outputs(texts)[rows].round(5)
+                positive = np.maximum(outputs, 0)
                 names[rows] = np.array(self.languages, object)[outputs.argmax(axis=1)]
                 scores[rows] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
             return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
@@ -70,25 +81,27 @@ def train_language_model(
     """Learn ``lang`` from ``text`` on a sample of at most ``per_language`` rows a language, ``most_examples`` in all.
 
     A hash of ``doc_id`` picks the sample and serves nothing else; rows of one language that share an id
-    count once. The languages take turns in supplying examples and ``landmarks``. Rows without a
-    language or without a letter teach nothing, and other columns are ignored.
+    count once. The languages take turns in supplying examples and ``landmarks``. All segments of an example
+    teach, and together they count as one. Rows without a language or without a letter teach nothing, and
+    other columns are ignored.
     """
+    if not 0 < landmarks <= MOST_SEGMENTS:
+        raise ValueError(f"landmarks must lie between 1 and {MOST_SEGMENTS}")
     with scratch_scope(labelled.sparkSession):
-        examples, count = materialize_counted(_sample(labelled, per_language, most_examples))
-        if not count:
-            return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
-        basis = _landmark_basis(examples, landmarks)
-        labels, kernel = _kernel_rows(examples, basis)
-
-    strengths, directions = np.linalg.eigh(presence_kernel(basis, basis))
+        examples = materialize(_sample(labelled, per_language, most_examples))
+        languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
+        if not languages:
+            return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
+        chosen = _landmark_segments(examples, landmarks)
+        squares, moments = np.hsplit(_normal_equations(examples, chosen, languages), [len(chosen)])
+
+    basis = Presence(chosen)
+    strengths, directions = np.linalg.eigh(basis.kernel(basis))
     independent = strengths > 1e-6 * strengths.max()
     whitening = directions[:, independent] / np.sqrt(strengths[independent])
-    features = kernel @ whitening
-
-    languages, own = np.unique(np.array(labels, object), return_inverse=True)
-    targets = own[:, None] == np.arange(len(languages))
-    solution = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets)
-    return LanguageModel(languages.tolist(), *_gram_weights(basis, whitening @ solution))
+    regularised = whitening.T @ squares @ whitening + ridge * np.eye(whitening.shape[1])
+    coefficients = whitening @ np.linalg.solve(regularised, whitening.T @ moments)
+    return LanguageModel(languages, basis.grams, basis.spread(coefficients))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
@@ -97,52 +110,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -
     return docs.where((verdict["lang"] != UNDETERMINED) & (verdict["score"] >= least_score))
 
 
-def presence_bits(text: str) -> np.ndarray:
-    """Which n-grams occur in the lower-cased text, with a space before and after it."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    present = np.zeros(2**GRAM_BITS, bool)
-    hashes = np.ones(len(points) + 1, np.uint32)
-    for before in range(LONGEST_GRAM):
-        hashes = (hashes[:-1] * np.uint32(GRAM_MULTIPLIER) + points[before:]) * np.uint32(GRAM_MULTIPLIER)
-        present[(hashes >> (32 - GRAM_BITS)).astype(np.intp)] = True
-    return present
-
-
-def packed_presence(text: str) -> np.ndarray:
-    """:func:`presence_bits`, 64 to a number."""
-    return np.packbits(presence_bits(text)).view(np.uint64)
-
-
-def presence_kernel(texts: Iterable[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
-    """The kernel of each text (rows) with each landmark (columns), all given as :func:`packed_presence`.
-
-    Shared n-grams are counted on the packed bits; as floats, the landmarks would take 32 times the memory.
-    """
-    sizes = _gram_count(landmarks)
-    rows = [_gram_count(landmarks & own) / np.sqrt(sizes * _gram_count(own)) for own in texts]
-    return np.array(rows).reshape(-1, len(landmarks))
-
-
-def _gram_count(packed: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(packed).sum(axis=-1, dtype=np.uint32).astype(np.float64)
-
-
 def _text_with_letters(column: str) -> Column:
     return F.when(F.col(column).rlike(r"\p{L}"), decodable(column))
 
 
-def _times_presence(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' presence vectors, scaled to length 1, times a matrix with one row for each of ``grams``."""
-    products = np.empty((len(texts), matrix.shape[1]), np.float32)
-    block = np.empty((TEXTS_PER_PRODUCT, len(grams)), np.float32)
-    for start in range(0, len(texts), TEXTS_PER_PRODUCT):
-        sizes = []
-        for row, text in enumerate(texts.slice(start, TEXTS_PER_PRODUCT).to_pylist()):
-            present = presence_bits(text)
-            block[row] = present.take(grams)
-            sizes.append(np.count_nonzero(present))
-        products[start : start + len(sizes)] = block[: len(sizes)] @ matrix / np.sqrt(sizes)[:, None]
-    return products
+def _segment_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Presence]]:
+    """A few segments at a time, with the row of each one's text and the share of that text that it is."""
+    cut = ((row, segments_of(text.as_py())) for row, text in enumerate(texts) if text.is_valid)
+    pieces = ((row, 1 / len(own), segment) for row, own in cut for segment in own)
+    while batch := list(islice(pieces, SEGMENTS_PER_PRODUCT)):
+        rows, shares, segments = zip(*batch)
+        yield np.array(rows), np.array(shares), Presence(segments)
 
 
 def _sample(labelled: DataFrame, per_language: int, most_examples: int) -> DataFrame:
@@ -159,35 +137,30 @@ def _sample(labelled: DataFrame, per_language: int, most_examples: int) -> DataF
     return examples.agg(F.min(_text_with_letters("text")).alias("text")).where("text IS NOT NULL")
 
 
-def _landmark_basis(examples: DataFrame, landmarks: int) -> np.ndarray:
-    """The :func:`packed_presence` of each landmark."""
+def _landmark_segments(examples: DataFrame, landmarks: int) -> list[str]:
+    """The middle segment of each of the first examples."""
 
-    @F.arrow_udf("binary")
-    def presence(texts: pa.Array) -> pa.Array:
-        return pa.array([packed_presence(text.as_py()).tobytes() for text in texts], pa.binary())
+    @F.arrow_udf("string")
+    def middle_segment(texts: pa.Array) -> pa.Array:
+        return pa.array((own[len(own) // 2] for own in (segments_of(text.as_py()) for text in texts)), pa.string())
 
     last = examples.select("rank").orderBy("rank").limit(landmarks).agg(F.max("rank")).first()[0]
-    packed = examples.where(F.col("rank") <= last).select("rank", presence("text").alias("bits")).toArrow()
-    return from_binary(packed.sort_by("rank")["bits"], "u8").reshape(packed.num_rows, -1)
+    chosen = examples.where(F.col("rank") <= last).select("rank", middle_segment("text"))
+    return [segment for _, segment in sorted(chosen.collect())]
 
 
-def _kernel_rows(examples: DataFrame, basis: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Each example's language and its kernel values with the landmarks."""
+def _normal_equations(examples: DataFrame, landmarks: list[str], languages: list[str]) -> np.ndarray:
+    """K'K beside K'Y, where K is the kernel of all segments with the landmarks and Y marks their languages."""
+    shape = len(landmarks), len(landmarks) + len(languages)
 
-    def against_landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        basis, sums = Presence(landmarks), np.zeros(shape)
         for batch in batches:
-            values = presence_kernel((packed_presence(text.as_py()) for text in batch["text"]), basis)
-            cells = to_binary(values.astype(np.float32).ravel(), np.arange(len(values) + 1) * len(basis))
-            yield pa.record_batch({"rank": batch["rank"], "lang": batch["lang"], "kernel": cells})
-
-    rows = examples.mapInArrow(against_landmarks, "rank bigint, lang string, kernel binary").toArrow().sort_by("rank")
-    return rows["lang"].to_pylist(), from_binary(rows["kernel"], "f").reshape(-1, len(basis))
-
-
-def _gram_weights(basis: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of any landmark, and their weights: each landmark's ``coefficients`` spread over its own."""
-    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(basis).view(np.uint8)))
-    weights = np.zeros((len(grams), coefficients.shape[1]))
-    for landmark, own in zip(basis, coefficients / np.sqrt(_gram_count(basis))[:, None]):
-        weights[np.flatnonzero(np.unpackbits(landmark.view(np.uint8))[grams])] += own
-    return grams, weights.astype(np.float32)
+            own = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
+            for rows, shares, segments in _segment_batches(batch["text"]):
+                kernel, targets = segments.kernel(basis), own[rows, None] == np.arange(len(languages))
+                sums += (kernel.T * shares) @ np.hstack([kernel, targets])
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    parts = examples.coalesce(TRAINING_TASKS).mapInArrow(add_up, "sums binary").collect()
+    return sum(np.frombuffer(part.sums) for part in parts).reshape(shape)

@@ -4,17 +4,14 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from termgrid.llm.language_id import (
-    keep_identified,
-    packed_presence,
-    presence_bits,
-    presence_kernel,
-    train_language_model,
-)
+from termgrid.llm.language_id import keep_identified, train_language_model
 from termgrid.llm.queries import document_languages
+from termgrid.llm.string_kernel import SEGMENT_CHARS, Presence, segments_of
 from tests.llm.support import ODD_DOCS, documents
 from tests.support import tuples
 
@@ -37,27 +34,79 @@ def model(spark):
     return train_language_model(documents(spark, rows, SCHEMA), per_language=20, landmarks=16)
 
 
-def test_the_kernel_counts_shared_grams_of_all_lengths():
-    def grams(text):
-        padded = f" {text.lower()} "
-        return {padded[start : start + n] for n in range(1, 5) for start in range(len(padded) - n + 1)}
+def grams(text):
+    return {text[start : start + n] for n in range(1, 5) for start in range(len(text) - n + 1)}
+
+
+def plain_kernel(texts, others):
+    rows, columns = ([grams(f" {text.lower()} ") for text in side] for side in (texts, others))
+    return np.array([[len(one & other) / math.sqrt(len(one) * len(other)) for other in columns] for one in rows])
 
-    one, other = "Der Bär, der Bär!", "le barbare d'ÄR"
-    assert np.count_nonzero(presence_bits(one) & presence_bits(other)) == len(grams(one) & grams(other))
 
-    packed = np.stack([packed_presence(one), packed_presence(other)])
-    shared = len(grams(one) & grams(other)) / math.sqrt(len(grams(one)) * len(grams(other)))
-    assert presence_kernel(packed, packed) == pytest.approx(np.array([[1, shared], [shared, 1]]))
-    assert presence_kernel([], packed).shape == (0, 2)
+def large_script(rng, first_letter, length):
+    """A made-up language of 3,000 unevenly used letters."""
+    return "".join(map(chr, (first_letter + 3000 ** rng.random(length)).astype(int).tolist()))
 
 
-def test_landmarks_that_hold_every_gram_stay_packed():
-    landmarks = np.full((512, len(packed_presence(""))), 2**64 - 1, np.uint64)
+def test_the_kernel_counts_shared_grams_of_all_lengths():
+    texts = ["Der Bär, der Bär!", "le barbare d'ÄR", "a", "\x00", "😀漢字"]
+    presence = Presence([segment for text in texts for segment in segments_of(text)])
+    assert presence.kernel(presence) == pytest.approx(plain_kernel(texts, texts), abs=1e-12)
+
+
+@pytest.mark.parametrize("length", [1, SEGMENT_CHARS - 2, SEGMENT_CHARS - 1, 10_000])
+def test_segments_are_short_and_hold_every_gram(length):
+    text = large_script(np.random.default_rng(0), 0x4E00, length)
+    segments = segments_of(text)
+    assert set().union(*map(grams, segments)) == grams(f" {text} ") and max(map(len, segments)) <= SEGMENT_CHARS + 3
+
+
+def test_outputs_equal_plain_kernel_ridge_regression_if_every_example_is_a_landmark(spark):
+    rng, langs = random.Random(3), sorted(SYLLABLES)
+    labels = langs * 8
+    texts, unseen = ([sentence(rng, lang, rng.randint(2, 30)) for lang in labels] for _ in range(2))
+    learned = train_language_model(documents(spark, zip(range(24), texts, labels), SCHEMA), ridge=0.05)
+    targets = np.array(labels)[:, None] == np.array(langs)
+    dual = np.linalg.solve(plain_kernel(texts, texts) + 0.05 * np.eye(len(texts)), targets)
+    assert learned.outputs(pa.array(unseen)) == pytest.approx(plain_kernel(unseen, texts) @ dual, abs=1e-5)
+
+
+def test_texts_of_any_length_and_script_keep_their_label_and_score(spark, corpus):
+    rng, scripts = np.random.default_rng(4), {"han": 0x4E00, "hangul": 0xAC00}
+    rows = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in corpus]
+    rows += [(nth, large_script(rng, first, 50 * nth), lang) for lang, first in scripts.items() for nth in range(1, 30)]
+    learned = train_language_model(documents(spark, rows, SCHEMA))
+
+    english = " ".join(doc["text"] for doc in corpus if doc["lang"] == "en").split()
+    texts = []
+    for length in (1000, 50_000, 500_000, 2_000_000):
+        texts += [(length, large_script(rng, first, length), lang) for lang, first in scripts.items()]
+        texts.append((length, " ".join(random.Random(length).choices(english, k=length // 7)), "en"))
+    kept = keep_identified(documents(spark, texts, SCHEMA), learned, least_score=0.85)
+    found = tuples(kept.select("lang", learned.predict()["lang"].alias("own")))
+    assert sorted(found) == sorted((lang, lang) for *_, lang in texts)
+
+
+def test_the_score_tells_how_much_of_a_text_is_in_its_language(spark, model):
+    rng = random.Random(5)
+    rows = [(0, sentence(rng, "kk", 3000) + " " + sentence(rng, "ωω", words)) for words in (0, 600, 9000)]
+    found = sorted(tuples(documents(spark, rows).select(F.length("text"), model.predict())))
+    pure, mixed, ending = (verdict for _, verdict in found)
+    assert [pure["lang"], mixed["lang"], ending["lang"]] == ["kk", "kk", "ωω"] and pure["score"] > mixed["score"] + 0.1
+
+
+def test_a_very_long_text_needs_little_more_memory_than_itself(model):
+    texts = pa.array([large_script(np.random.default_rng(6), 0x4E00, 2_000_000)])
     tracemalloc.start()
-    values = presence_kernel(landmarks[:3], landmarks)
+    model.outputs(texts)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert (values == 1).all() and peak < 2 * landmarks.nbytes
+    assert peak < 8 * texts.nbytes
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    rows = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")], SCHEMA)
+    assert tuples(rows.select(train_language_model(rows).predict())) == [({"lang": "aa", "score": 0.5},)] * 2
 
 
 def test_held_out_documents_are_identified(spark, data_root):
