@@ -1,32 +1,28 @@
-"""Which passages are worth putting into a reference shard, and which shard each other passage should meet.
+"""Dealing passages to reference shards so that equal windows of words always meet, without comparing any windows.
 
-Streaming every document through the automaton of every shard would be quadratic. So the fingerprints
-of all windows of words are compared first. A window that an earlier document seems to have becomes
-part of a *probe*, that earlier window becomes part of a *reference*, and both get the same ``home``.
-Fingerprints only route: a collision can never remove a word. It could hide a repeat, with a chance of
-about 1e-13 a window, whatever the size of the corpus, as a fingerprint competes only within its bucket.
+Streaming every document through the automaton of every shard would be quadratic. Instead a window is known by its
+*seed*: of its runs of about half as many words, the one with the smallest hash (a minimizer; Roberts et al., 2004).
+Equal windows have equal seeds, and neighbouring windows mostly share theirs, so a text falls into a few *stretches*.
 
-Each batch of documents settles its own repeats and sends on every distinct window once, so a passage
-that most documents share loads its bucket with one entry a batch.
+A seed that only one document has rules its windows out. A shared seed proves nothing, and only tells which automaton
+to ask. So a collision of hashes costs some work, but can neither hide a repeat nor invent one.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.llm.arrays import from_binary, offsets_of, ranges, run_bounds, small_batches, to_binary
-from termgrid.llm.frames import apply_in_buckets
-from termgrid.operators.skew import broadcast_if_small
-from termgrid.session import shuffle_partitions
+from termgrid.llm.arrays import offsets_of, ranges, small_batches
+from termgrid.operators.skew import broadcast_if_small, salted_lookup
 from termgrid.storage.scratch import frees_intermediates, materialize, materialize_counted
 
-# The text whose windows are compared at once, in a batch or in a bucket.
-BUCKET_BYTES = 6 * 2**20
+BATCH_BYTES = 2**20
 
 # A long document has a home for each section of this many windows, so no document overfills a shard.
 SECTION_WINDOWS = 4096
@@ -34,160 +30,144 @@ SECTION_WINDOWS = 4096
 # The odd multiplier of Fibonacci hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# A mark is one number: a home of 31 bits, a bit that is set for references, and a position of 31 bits.
-POSITION_BITS = 31
+# ``start`` counts the words of the document before the passage. All passages of a ``home`` go to one shard.
+PASSAGE_SCHEMA = "doc_id bigint, text_key bigint, start bigint, text binary, home bigint, is_reference boolean"
 
-# The windows of a batch travel to a bucket as one row of packed arrays. The upper half of a position is
-# nearly always 0, so on its own it compresses to nothing.
-PARCEL = {"fingerprints": "<u8", "doc_ids": "<i8", "positions_low": "<u2", "positions_high": "<u2"}
 
-# Marks travel back in the same way, to the bucket of their document.
-MARKS_SCHEMA = "bucket int, marked_ids binary, marks binary"
-PASSAGE_SCHEMA = "home bigint, is_reference boolean, doc_id bigint, text_key bigint, start bigint, text binary"
+class Stretches(NamedTuple):
+    """Runs of ``windows`` consecutive windows that have one ``seed``, from word ``start`` of the text in ``row``."""
+
+    row: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    seed: np.ndarray
+
+
+def stretches_of(texts: Sequence[Sequence[bytes]], window: int, seed_words: int) -> Stretches:
+    """Every window of these lists of words lies in exactly one stretch."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    hashes = _word_hashes(list(chain.from_iterable(texts)))
+    runs = np.zeros(max(len(hashes) - seed_words + 1, 0), np.uint64)
+    for nth in range(seed_words):
+        runs += hashes[nth : nth + len(runs)]
+        runs *= MULTIPLIER
+    seeds = runs[: max(len(hashes) - window + 1, 0)].copy()
+    for nth in range(1, window - seed_words + 1):
+        np.minimum(seeds, runs[nth : nth + len(seeds)], out=seeds)
+
+    windows = np.maximum(sizes - window + 1, 0)
+    row, start = np.repeat(np.arange(len(texts)), windows), ranges(np.zeros_like(windows), windows)
+    seeds = seeds[offsets_of(sizes)[row] + start].view(np.int64)
+    first = np.flatnonzero((start == 0) | (seeds != np.roll(seeds, 1)))
+    return Stretches(row[first], start[first], np.diff(first, append=len(seeds)), seeds[first])
 
 
 @frees_intermediates
-def route_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The probes and references (:data:`PASSAGE_SCHEMA`) in rows of ``doc_id``, ``text_key`` and binary ``text``."""
+def route_to_first_holders(texts: DataFrame, window: int) -> DataFrame:
+    """The stretches with shared seeds (:data:`PASSAGE_SCHEMA`) in rows of ``doc_id``, ``text_key`` and binary ``text``.
+
+    Those of the first document to have a seed are references, and all later ones are probes. A seed's home is the
+    place where it first stands. So a copied passage stays in one piece, and a shard does not grow with its copies.
+    """
     marks, documents = materialize_counted(_marks(texts.select("doc_id", "text"), window))
     marked = texts.join(broadcast_if_small(marks.select("doc_id"), documents), "doc_id", "left_semi")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 2**20):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             if passages := [passage for row in batch.to_pylist() for passage in _passages(row, window)]:
                 yield pa.RecordBatch.from_pylist(passages)
 
     return marked.join(marks.hint("merge"), "doc_id").mapInArrow(cut, PASSAGE_SCHEMA)
 
 
-def window_fingerprints(word_hashes: np.ndarray, window: int) -> np.ndarray:
-    """A 64-bit fingerprint of each run of ``window`` words."""
-    fingerprints = np.zeros(max(len(word_hashes) - window + 1, 0), np.uint64)
-    for nth in range(window):
-        fingerprints *= MULTIPLIER
-        fingerprints += word_hashes[nth : nth + len(fingerprints)]
-    return fingerprints
+def route_among_themselves(passages: DataFrame, window: int, home_bytes: int) -> DataFrame:
+    """Make each stretch of ``passages`` both a reference and a probe, at a home that is its seed.
+
+    Where the stretches of one seed exceed ``home_bytes``, their windows are dealt out one by one. Equal references
+    are entered once, under the smallest id, so even a window that most documents have leaves its shard small.
+    """
+    stretches = materialize(_cut_into_stretches(passages, window, _seed_words(window)))
+    holders = _holders(stretches, "home", "sum(length(text)) AS bytes")
+    shared = materialize(salted_lookup(stretches, holders, ["home"], "uses"))
+    is_crowded = F.col("bytes") > home_bytes
+    dealt = _cut_into_stretches(shared.where(is_crowded).drop("home"), window, seed_words=window)
+    pieces = shared.where(~is_crowded).unionByName(dealt)
+    references = pieces.where("doc_id < last_id").groupBy("home", "text").agg(F.expr("min(doc_id) AS doc_id"))
+    probes = pieces.where("doc_id > first_id").select("doc_id", "text_key", "start", "text", "home")
+    return probes.withColumn("is_reference", F.lit(False)).unionByName(
+        references.withColumn("is_reference", F.lit(True)), allowMissingColumns=True
+    )
+
+
+def _seed_words(window: int) -> int:
+    """Shorter seeds make fewer stretches, but more of them are shared by chance."""
+    return (window + 1) // 2
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _holders(stretches: DataFrame, seed: str, further: str) -> DataFrame:
+    """``first_id``, ``last_id``, ``uses`` and a ``further`` aggregate for each seed that several documents have."""
+    totals = "min(doc_id) AS first_id", "max(doc_id) AS last_id", "count(*) AS uses", further
+    return stretches.groupBy(seed).agg(*map(F.expr, totals)).where("first_id < last_id")
+
+
 def _marks(texts: DataFrame, window: int) -> DataFrame:
-    """Each ``doc_id`` that has any, with its packed ``marks``."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total // BUCKET_BYTES, shuffle_partitions(texts.sparkSession))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BUCKET_BYTES):
-            rows = sorted(set(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())))
-            parcels, marks = _settle_batch(rows, window, buckets)
-            # The marks made here ride along with the parcels, so the texts are hashed only once.
-            yield from pa.concat_tables([marks, parcels], promote_options="default").to_batches()
-
-    def settle(table: pa.Table) -> pa.Table:
-        fingerprints, doc_ids, low, high = (from_binary(table[name], dtype) for name, dtype in PARCEL.items())
-        later, first = _repeats(fingerprints, doc_ids)
-        found = _mark_repeats(later, first, doc_ids, high.astype(np.int32) << 16 | low, buckets)
-        return pa.concat_tables([found, table.select(found.column_names).drop_null().cast(found.schema)])
-
-    def gather(table: pa.Table) -> pa.Table:
-        return _pack("doc_id", from_binary(table["marked_ids"], "<i8"), {"marks": from_binary(table["marks"], "<i8")})
-
-    sent = texts.mapInArrow(send, ", ".join([MARKS_SCHEMA, *(f"{name} binary" for name in PARCEL)]))
-    marks = materialize(apply_in_buckets(sent, buckets, settle, MARKS_SCHEMA))
-    return apply_in_buckets(marks, buckets, gather, "doc_id bigint, marks binary")
-
-
-def _pack(name: str, keys: np.ndarray, contents: dict[str, np.ndarray]) -> pa.Table:
-    """One row for each distinct key, with its entries of each of the ``contents`` in one binary cell."""
-    order = np.argsort(keys, kind="stable")
-    bounds = run_bounds(keys[order])
-    cells = {column: to_binary(values[order], bounds) for column, values in contents.items()}
-    return pa.table({name: keys[order[bounds[:-1]]], **cells})
-
-
-def _settle_batch(rows: list[tuple[int, bytes]], window: int, buckets: int) -> tuple[pa.Table, pa.Table]:
-    """The parcels of the distinct windows in these documents, sorted by id, and the marks of the other windows."""
-    hashes = [_word_hashes(text.split()) for _, text in rows]
-    words = np.array([len(own) for own in hashes])
-    hashes, windows = np.concatenate(hashes), np.maximum(words - window + 1, 0)
-    starts = ranges(offsets_of(words)[:-1], windows)
-    fingerprints = window_fingerprints(hashes, window)[starts]
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), windows)
-    doc_ids = np.array([doc_id for doc_id, _ in rows], np.int64)[row]
-    positions = (starts - offsets_of(words)[row]).astype(np.int32)
-
-    later, first = _repeats(fingerprints, row)
-    travels = np.ones(len(starts), bool)
-    travels[later] = (doc_ids[later] == doc_ids[first]) & (row[later] != row[first])
-    sent = np.flatnonzero(travels)
-
-    # The bucket comes from a second hash, the plain sum of the window's word hashes.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
-    bucket = (((sums[window:] - sums[:-window])[starts[sent]] >> 16) % buckets).astype(np.int32)
-    contents = zip(PARCEL.items(), (fingerprints, doc_ids, positions & 0xFFFF, positions >> 16))
-    parcels = {name: values[sent].astype(dtype, copy=False) for (name, dtype), values in contents}
-    return _pack("bucket", bucket, parcels), _mark_repeats(later, first, doc_ids, positions, buckets)
-
-
-def _repeats(fingerprints: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries that are not the first, by rank and then place, with their fingerprint; and that first for each."""
-    order = np.argsort(fingerprints)
-    in_order = fingerprints[order]
-    is_shared = np.zeros(len(order), bool)
-    twins = np.flatnonzero(in_order[1:] == in_order[:-1])
-    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
-    shared = np.flatnonzero(is_shared)
-    shared = shared[np.lexsort((rank[shared], fingerprints[shared]))]
-    bounds = run_bounds(fingerprints[shared])
-    first = np.repeat(shared[bounds[:-1]], np.diff(bounds))
-    return shared[shared != first], first[shared != first]
-
-
-def _mark_repeats(
-    later: np.ndarray, first: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, buckets: int
-) -> pa.Table:
-    """Mark each window that a document with a smaller id has first as a probe, and that first as a reference."""
-    across = doc_ids[later] != doc_ids[first]
-    later, first = later[across], first[across]
-    originals = np.unique(first)
-    marked, owner = np.concatenate([later, originals]), np.concatenate([first, originals])
-    section = doc_ids[owner].view(np.uint64) ^ (positions[owner] // SECTION_WINDOWS).astype(np.uint64) << 44
-    home = (section * MULTIPLIER >> 33).astype(np.int64)
-    marks = (home << 1 | (marked == owner)) << POSITION_BITS | positions[marked]
-    order = np.argsort(doc_ids[marked])
-    marked_ids, marks = doc_ids[marked[order]].astype("<i8"), marks[order].astype("<i8")
-    bucket = ((marked_ids.view("<u8") * MULTIPLIER >> 32) % buckets).astype(np.int32)
-    return _pack("bucket", bucket, {"marked_ids": marked_ids, "marks": marks})
+    """Each ``doc_id`` that shares a seed, with ``marks``: the longest runs of windows of one home and role."""
+
+    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            words = [text.split() for text in batch["text"].to_pylist()]
+            row, *found = stretches_of(words, window, _seed_words(window))
+            yield pa.record_batch([batch["doc_id"].take(row), *found], ["doc_id", "start", "windows", "seed"])
+
+    seeds = materialize(texts.mapInArrow(find_seeds, "doc_id bigint, start bigint, windows bigint, seed bigint"))
+    homes = _holders(seeds, "seed", "min_by(start, doc_id) AS first_start").selectExpr(
+        "seed", "uses", "first_id", f"xxhash64(first_id, first_start div {SECTION_WINDOWS}) AS home"
+    )
+    shared = salted_lookup(seeds, homes, ["seed"], "uses").selectExpr(
+        "doc_id", "home", "doc_id = first_id AS is_reference", "start", "windows"
+    )
+    # Stretches that follow each other without a gap have skipped equally many windows.
+    route = ["doc_id", "home", "is_reference"]
+    so_far = Window.partitionBy(*route).orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        shared.repartition("doc_id")
+        .withColumn("skipped", F.expr("start + windows") - F.sum("windows").over(so_far))
+        .groupBy(*route, "skipped")
+        .agg(F.expr("min(start) AS start"), F.expr("max(start + windows) AS end"))
+        .groupBy("doc_id")
+        .agg(F.expr("collect_set(struct(home, is_reference, start, end)) AS marks"))
+    )
 
 
 def _passages(row: dict, window: int) -> Iterator[dict]:
-    """Cut out the stretches of a document whose marked windows overlap and have the same home and role."""
+    """Rows that share an id share their marks. A needless mark costs some work and changes no result."""
     words = row["text"].split()
-    fingerprints = window_fingerprints(_word_hashes(words), window)
-    marks = np.frombuffer(row["marks"], "<i8")
-    # Rows that share an id share their marks. A needless mark costs some work and changes no result.
-    marks = marks[marks % 2**POSITION_BITS < len(fingerprints)]
-    if not len(marks):
-        return
-
-    # A window that the document itself repeats was compared only where it first stands.
-    later, first = _repeats(fingerprints, np.zeros(len(fingerprints), np.int8))
-    probes = marks[(marks >> POSITION_BITS) % 2 == 0]
-    probe_at = np.full(len(fingerprints), -1)
-    probe_at[probes % 2**POSITION_BITS] = probes
-    echoes = (probe_at[first] + later - first)[probe_at[first] >= 0]
-
-    marks = np.sort(np.concatenate([marks, echoes]))
-    breaks = np.flatnonzero(np.diff(marks) > window) + 1
-    for begin, end in pairwise([0, *breaks.tolist(), len(marks)]):
-        route, start = divmod(int(marks[begin]), 2**POSITION_BITS)
+    for mark in row["marks"]:
         yield {
-            "home": route >> 1,
-            "is_reference": bool(route & 1),
             "doc_id": row["doc_id"],
             "text_key": row["text_key"],
-            "start": start,
-            "text": b" ".join(words[start : start + int(marks[end - 1] - marks[begin]) + window]),
+            "start": mark["start"],
+            "text": b" ".join(words[mark["start"] : mark["end"] + window - 1]),
+            "home": mark["home"],
+            "is_reference": mark["is_reference"],
         }
+
+
+def _cut_into_stretches(passages: DataFrame, window: int, seed_words: int) -> DataFrame:
+    """One row for each stretch, with its own ``start`` and ``text`` and with its seed as ``home``."""
+    others = [name for name in passages.columns if name not in ("start", "text")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            words = [text.split() for text in batch["text"].to_pylist()]
+            row, start, windows, seed = stretches_of(words, window, seed_words)
+            bounds = zip(row.tolist(), start.tolist(), (start + windows + window - 1).tolist())
+            texts = pa.array((b" ".join(words[nth][first:end]) for nth, first, end in bounds), pa.binary())
+            columns = [*batch.select(others).take(row).columns, batch["start"].to_numpy()[row] + start, texts, seed]
+            yield pa.record_batch(columns, [*others, "start", "text", "home"])
+
+    return passages.mapInArrow(cut, passages.selectExpr(*others, "start", "text", "start AS home").schema)

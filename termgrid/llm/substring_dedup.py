@@ -1,8 +1,12 @@
 """Removing the passages that a document repeats from documents with smaller ids.
 
-The passages that occur again (:mod:`.passage_routing`) are dealt into reference shards of bounded size,
-and tasks build a suffix automaton of each shard. The candidate stretches of the documents are streamed
-through the automaton of their shard; its matching statistics alone decide what goes.
+Passages that might repeat are dealt into reference shards of bounded size (:mod:`.passage_routing`), and tasks build
+a suffix automaton of each shard. Later passages are streamed through the automaton of their shard. Nothing before
+that step knows which windows repeat: the matching statistics find the spans and where they end.
+
+There are two passes. In the first, a passage meets the earliest document that has its seeds, which settles copies of
+any length and number in one sweep. What that document lacks may still stand in another, so in the second pass the
+few unmatched windows meet each other.
 
 The automata in most demand are broadcast, so the passages that meet them are never gathered by shard.
 A broadcast has to be bounded, so any further shard is copied to just the tasks that need it.
@@ -16,13 +20,14 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.arrays import small_batches
 from termgrid.llm.frames import doc_id, text_or_empty, visit
-from termgrid.llm.passage_routing import route_passages
+from termgrid.llm.passage_routing import route_among_themselves, route_to_first_holders
 from termgrid.llm.suffix_automaton import SuffixAutomaton, merge_spans
 from termgrid.operators.skew import broadcast_if_small
-from termgrid.storage.scratch import frees_intermediates, materialize_observed
+from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 
 # The usual text of a reference shard. Its automaton is about 7 times as large when sent, and 80 times in memory.
 SHARD_BYTES = 2**19
@@ -31,8 +36,8 @@ BROADCAST_SHARDS = 8
 # The probe text that one task streams through its copy of an automaton.
 PROBE_BYTES = 16 * 2**20
 
-SPAN_COLUMNS = ("doc_id", "text_key", "start", "end")
-SPAN_SCHEMA = ", ".join(f"{name} bigint" for name in SPAN_COLUMNS)
+# A run of words [start, end). It keeps its text only if it is no repeat.
+RUN_SCHEMA = pa.schema({**dict.fromkeys(["doc_id", "text_key", "start", "end"], pa.int64()), "text": pa.binary()})
 REMOVAL_SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>"
 
 
@@ -44,14 +49,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     the input. ``spans`` are the maximal runs [start, end) of such words, counted from 0. Each goes with the
     white space after it, and everything else stays byte for byte.
 
-    A null text is empty. Rows with the same id take nothing from each other, and a row with a null id
-    neither loses nor causes anything. Other columns are ignored; an empty table gives an empty result.
+    A null text is empty, and a very long one is searched whole, across several shards. Rows with the same id take
+    nothing from each other, and a row with a null id neither loses nor causes anything. Other columns are
+    ignored; an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("window must be positive")
     texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    spans = _repeated_spans(route_passages(texts.where("doc_id IS NOT NULL"), window), window)
+    spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), window)
     spans, seen = materialize_observed(
         spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")),
         spans=F.expr("coalesce(sum(size(spans)), 0)"),
@@ -61,9 +67,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
-    """Rows of :data:`SPAN_SCHEMA`. The spans of a document may overlap."""
-    spark = passages.sparkSession
+@frees_intermediates
+def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """The runs that are repeats; those of a document may overlap.
+
+    A window's earliest occurrence is either a reference of the first pass or unmatched by it, and so is a
+    reference of one of the two passes.
+    """
+    first = _stream_through_automata(route_to_first_holders(texts, window), window)
+    unmatched = first.where("text IS NOT NULL").drop("end")
+    second = _stream_through_automata(route_among_themselves(unmatched, window, SHARD_BYTES), window)
+    return first.union(second).where("text IS NULL").drop("text")
+
+
+@frees_intermediates
+def _stream_through_automata(passages: DataFrame, window: int) -> DataFrame:
+    """The probes among ``passages``, cut into runs (:data:`RUN_SCHEMA`) by the references of their shards."""
+    spark, schema = passages.sparkSession, from_arrow_schema(RUN_SCHEMA)
     reference_bytes = F.expr("coalesce(sum(if(is_reference, bytes, 0)), 0)")
     passages, seen = materialize_observed(passages.withColumn("bytes", F.octet_length("text")), size=reference_bytes)
     shards = max(-(-seen["size"] // SHARD_BYTES), BROADCAST_SHARDS)
@@ -89,12 +109,10 @@ def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
     def build_and_stream(shard: pa.Table, own_probes: pa.Table) -> pa.Table:
         return _match(_automaton(shard), own_probes.to_pylist(), window)
 
-    in_place = probes.where(is_broadcast).sortWithinPartitions("shard").mapInArrow(stream, SPAN_SCHEMA)
+    in_place = probes.where(is_broadcast).sortWithinPartitions("shard").mapInArrow(stream, schema)
     load = F.col("bytes") / PROBE_BYTES
-    others = visit(
-        references.where(~is_broadcast), probes.where(~is_broadcast), "shard", load, build_and_stream, SPAN_SCHEMA
-    )
-    return in_place.union(others)
+    rest = visit(references.where(~is_broadcast), probes.where(~is_broadcast), "shard", load, build_and_stream, schema)
+    return materialize(in_place.union(rest))
 
 
 def _automaton(shard: pa.Table) -> SuffixAutomaton:
@@ -106,12 +124,13 @@ def _build_shard(shard: pa.Table) -> pa.Table:
 
 
 def _match(automaton: SuffixAutomaton, probes: Iterator[dict], window: int) -> pa.Table:
-    spans = [
-        (probe["doc_id"], probe["text_key"], probe["start"] + start, probe["start"] + end)
-        for probe in probes
-        for start, end in automaton.repeated_spans(probe["text"].split(), probe["doc_id"], window)
-    ]
-    return pa.table({name: pa.array(map(itemgetter(nth), spans), pa.int64()) for nth, name in enumerate(SPAN_COLUMNS)})
+    runs = []
+    for probe in probes:
+        words, before = probe["text"].split(), probe["start"]
+        for start, end, is_repeat in automaton.runs(words, probe["doc_id"], window):
+            text = None if is_repeat else b" ".join(words[start:end])
+            runs.append((probe["doc_id"], probe["text_key"], before + start, before + end, text))
+    return pa.Table.from_struct_array(pa.array(runs, pa.struct(RUN_SCHEMA)))
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

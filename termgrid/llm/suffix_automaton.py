@@ -2,6 +2,7 @@
 
 import marshal
 from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 from typing import Self
 
 # Ends each passage, so that no match runs from one into the next. No word is empty.
@@ -74,10 +75,14 @@ class SuffixAutomaton:
                 length = longest[state]
             yield length
 
-    def repeated_spans(self, words: Iterable[bytes], doc_id: int, least_words: int) -> list[list[int]]:
-        """The maximal spans [start, end) covered by matches of at least ``least_words`` words."""
-        matches = enumerate(self.matching_statistics(words, doc_id), start=1)
-        return merge_spans((end - length, end) for end, length in matches if length >= least_words)
+    def runs(self, words: Iterable[bytes], doc_id: int, window: int) -> Iterator[tuple[int, int, bool]]:
+        """The words [start, end) of each maximal run of windows that are all repeats, or of which none is."""
+        start = 0
+        lengths = islice(self.matching_statistics(words, doc_id), window - 1, None)
+        for is_repeat, run in groupby(length >= window for length in lengths):
+            windows = len(list(run))
+            yield start, start + windows + window - 1, is_repeat
+            start += windows
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[list[int]]:

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from termgrid.llm import passage_routing, substring_dedup
+from termgrid.llm.passage_routing import route_to_first_holders, stretches_of
 from termgrid.llm.queries import repeated_passages
 from termgrid.llm.substring_dedup import remove_repeated_passages
 from termgrid.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import ODD_DOCS, documents, words
-from tests.support import assert_matches_plain_sql, assert_same_rows, tuples
+from tests.support import assert_matches_plain_sql, assert_same_rows, frame, tuples
 
 
 def chatter(seed, count):
@@ -51,12 +52,12 @@ def test_delivered_documents_match_plain_sql(spark, corpus_dir):
 @pytest.mark.parametrize("small_shards", [False, True])
 def test_odd_rows_and_a_hot_passage_match_brute_force(spark, monkeypatch, small_shards):
     if small_shards:
-        monkeypatch.setattr(passage_routing, "BUCKET_BYTES", 4000)
+        monkeypatch.setattr(passage_routing, "BATCH_BYTES", 4000)
         monkeypatch.setattr(passage_routing, "SECTION_WINDOWS", 16)
         monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 3000)
         monkeypatch.setattr(substring_dedup, "PROBE_BYTES", 1500)
     counting = [str(number) for number in range(70_000)]
-    hot = [(1000 + number, f"own{number} a passage that so many texts share end{number}") for number in range(150)]
+    hot = [(1000 + number, f"own{number} a passage that so many texts share {number % 7}") for number in range(150)]
     docs = [*ODD_DOCS, *chatter(1, 150), *hot, (7, " ".join(counting[66_000:])), (8, " ".join(counting))]
     docs.append((2**42, ODD_DOCS[-2][1][5000:9000]))
     expected = [
@@ -73,10 +74,31 @@ def test_spans_go_with_their_white_space_and_the_rest_stays(spark):
     assert sorted(found) == [(1, [], "a b c d"), (2, [1, 9], " x\ny\n\nb c z "), (3, [], "A b c\n"), (4, [0], "")]
 
 
-def test_colliding_fingerprints_remove_nothing(spark, monkeypatch):
+@pytest.mark.parametrize(("window", "seed_words"), [(1, 1), (5, 3), (5, 5), (13, 7)])
+def test_every_window_lies_in_one_stretch_and_equal_windows_have_equal_seeds(window, seed_words):
+    texts = [text.translate(str.maketrans("cdef", "aaab")).encode().split() for _, text in chatter(2, 60)]
+    places, seeds = [], {}
+    for row, first, windows, seed in zip(*stretches_of(texts, window, seed_words)):
+        for start in range(first, first + windows):
+            places.append((row, start))
+            assert seeds.setdefault(tuple(texts[row][start : start + window]), seed) == seed
+    assert places == [(row, start) for row, own in enumerate(texts) for start in range(len(own) - window + 1)]
+
+
+def test_routing_does_not_know_which_windows_repeat(spark):
+    original = [f"w{number}" for number in range(600)]
+    edited = ["other" if number % 13 == 0 else word for number, word in enumerate(original)]
+    docs = [(1, " ".join(original)), (2, " ".join(edited))]
+    texts = frame(spark, docs, "doc_id bigint, text string").selectExpr("doc_id", "0L text_key", "binary(text) text")
+    assert route_to_first_holders(texts, 13).where("NOT is_reference").count() > 20
+    assert tuples(remove_repeated_passages(documents(spark, docs)).select("n_removed")) == [(0,), (0,)]
+
+
+def test_colliding_hashes_neither_invent_nor_hide_a_repeat(spark, monkeypatch):
     monkeypatch.setattr(passage_routing, "_word_hashes", lambda own: np.zeros(len(own), np.uint64))
-    docs = [(number, " ".join(f"w{number}-{nth}" for nth in range(30))) for number in range(20)]
-    assert set(tuples(remove_repeated_passages(documents(spark, docs)).select("n_removed"))) == {(0,)}
+    docs = [(number, " ".join(f"w{number % 20}-{nth}" for nth in range(30))) for number in range(25)]
+    found = tuples(remove_repeated_passages(documents(spark, docs)).select("doc_id", "n_removed"))
+    assert sorted(found) == [(number, 30 * (number >= 20)) for number in range(25)]
 
 
 def test_an_empty_table(spark):
