@@ -4,6 +4,10 @@ A document is cut only where it is longer than the window. The histogram of all
 a plan (:mod:`.packing_plan`) that says how many pieces of each length go where. Pieces are then
 numbered by a parallel sort, and each finds its sequence from its number by arithmetic, so a length
 that most pieces share is spread over tasks like any other.
+
+The plan lists sequences recipe by recipe, and a mix repeats documents. So pieces of one length are dealt out in a
+random order in which every copy has its own luck, and the sequences get their ids through a seeded permutation.
+Read in order of id, they are a shuffle of the whole corpus.
 """
 
 from collections.abc import Iterator
@@ -11,58 +15,65 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.arrays import byte_lengths, from_binary, offsets_of, ranges, small_batches, to_binary
 from termgrid.llm.frames import decodable, doc_id, serial
 from termgrid.llm.packing_plan import Recipe, plan_packing
 from termgrid.llm.tokens import BATCH_BYTES, TextEncoder, Vocabulary
-from termgrid.operators.ordering import with_position
+from termgrid.operators.ordering import with_position, with_running_totals
 from termgrid.operators.skew import broadcast_if_small
 from termgrid.storage.scratch import materialize
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 SLOT_COLUMNS = ("length", "first_position", "pieces", "first_sequence", "per_sequence", "first_offset")
 
+SHUFFLE_ROUNDS = 48
+
 
 class Packing:
     """The ``text`` of all documents, packed into sequences of at most ``window`` ids.
 
-    ``depth`` is the most pieces in a combination given to the solver; leftovers may lie deeper. A null
-    text is empty and so is just the end id. Every row is packed, also one with a null or repeated
-    ``doc_id``. Other columns are ignored, and an empty table gives no sequences.
+    ``depth`` is the most pieces in a combination given to the solver; leftovers may lie deeper. ``seed`` decides
+    the order. A null text is empty and so is just the end id, and a very long one is cut into whole windows. Every
+    row is packed; rows that share a ``doc_id``, null included, are told apart by ``copy``, from 0 for the longest.
+    Other columns are ignored, and an empty table gives no sequences.
     """
 
-    def __init__(self, docs: DataFrame, vocabulary: Vocabulary, window: int = 2048, depth: int = 3):
+    def __init__(self, docs: DataFrame, vocabulary: Vocabulary, window: int = 2048, depth: int = 3, seed: int = 0):
         if window < 1 or depth < 1:
             raise ValueError("window and depth must be positive")
         self._window = window
         self._pieces = materialize(_cut(docs, vocabulary, window))
         histogram = dict(self._pieces.groupBy("length").count().collect())
         self._piece_count = sum(histogram.values())
-        slots = docs.sparkSession.createDataFrame(_slots(plan_packing(histogram, window, depth), histogram))
+        recipes = plan_packing(histogram, window, depth)
+        slots = docs.sparkSession.createDataFrame(_slots(recipes, histogram))
+        planned_id = F.expr("first_sequence + nth div per_sequence")
 
-        order = ["length", F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens"), "serial"]
-        numbered = with_position(self._pieces.drop("ids"), order, "position", start=0)
+        order = ["length", F.xxhash64("doc_id", "copy", "start", F.lit(seed)), "serial"]
+        numbered = with_position(_with_copy_numbers(self._pieces.drop("ids")), order, "position", start=0)
         # The plan has a few rows for each length up to the window, however many pieces there are.
         placed = numbered.join(F.broadcast(slots), "length").withColumn("nth", F.expr("position - first_position"))
-        self._placed = placed.where("nth >= 0 AND nth < pieces").selectExpr(
+        self._placed = placed.where("nth >= 0 AND nth < pieces").select(
             "serial",
             *PIECE_COLUMNS,
-            "first_sequence + nth div per_sequence AS sequence_id",
-            "first_offset + nth % per_sequence * length AS offset",
+            permuted(planned_id, sum(recipe.sequences for recipe in recipes), seed).alias("sequence_id"),
+            F.expr("first_offset + nth % per_sequence * length AS offset"),
+            "copy",
         )
 
     def layout(self) -> DataFrame:
         """Per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32``, the document's
-        ``doc_tokens``, ``sequence_id`` (from 0 without gaps) and ``offset`` in that sequence."""
+        ``doc_tokens``, ``sequence_id`` (from 0 without gaps), ``offset`` in that sequence, and ``copy``."""
         return self._placed.drop("serial")
 
     def pieces(self) -> DataFrame:
         """:meth:`layout` with each piece's ``ids``, little-endian and 32 bits wide."""
-        places = broadcast_if_small(self._placed.select("serial", "sequence_id", "offset"), self._piece_count)
-        return self._pieces.join(places, "serial").select(*PIECE_COLUMNS, "sequence_id", "offset", "ids")
+        place = "sequence_id", "offset", "copy"
+        places = broadcast_if_small(self._placed.select("serial", *place), self._piece_count)
+        return self._pieces.join(places, "serial").select(*PIECE_COLUMNS, *place, "ids")
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, and its ``ids`` padded to the window."""
@@ -81,6 +92,28 @@ class Packing:
         )
 
 
+def permuted(number: Column, count: int, seed: int) -> Column:
+    """A pseudo-random bijection on the longs below ``count`` (swap-or-not; Hoang, Morris and Rogaway, 2012).
+
+    Each round pairs the numbers off, and a coin that both partners share decides whether they trade places.
+    """
+
+    def swap_or_not(own: Column, step: Column) -> Column:
+        key = F.xxhash64(step, F.lit(seed))
+        partner = F.pmod(F.pmod(key, size) - own, size)
+        return F.when(F.xxhash64(key, F.greatest(own, partner)) < 0, partner).otherwise(own)
+
+    size = F.lit(max(count, 1))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), number, swap_or_not)
+
+
+def _with_copy_numbers(pieces: DataFrame) -> DataFrame:
+    """Longer rows come first, so all pieces of a row have equally many others of that id and start before them."""
+    named = pieces.withColumn("name", F.expr("coalesce(string(doc_id), '')"))
+    order = [F.desc("doc_tokens"), "text_key", "serial"]
+    return with_running_totals(named, ["name", "start"], order, {"copy": F.lit(1)}).drop("name", "text_key")
+
+
 def _cut(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
     """Each document as whole windows and one shorter rest."""
 
@@ -96,6 +129,7 @@ def _cut(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owner),
+                    "text_key": batch["text_key"].take(owner),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": tokens[owner],
@@ -103,8 +137,9 @@ def _cut(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
                 }
             )
 
-    texts = docs.select(doc_id(), decodable().alias("text"))
-    pieces = texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    texts = docs.select(doc_id(), decodable().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    schema = "doc_id bigint, text_key bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    pieces = texts.mapInArrow(cut, schema)
     return pieces.select("*", F.crc32("ids").alias("ids_crc32"), serial())
 
 

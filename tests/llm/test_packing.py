@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations_with_replacement
+from functools import cache
+from itertools import accumulate, combinations, combinations_with_replacement, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termgrid.llm import packing_plan
-from termgrid.llm.packing import Packing
+from termgrid.llm.packing import Packing, permuted
 from termgrid.llm.packing_plan import filling_combinations, nonnegative_least_squares, plan_packing
 from termgrid.llm.queries import packed_pieces
 from tests.llm.support import ODD_DOCS, checksum, documents, library_ids, packed
@@ -20,6 +22,10 @@ def check_layout(pieces, docs, vocabulary, window):
         for start in range(0, len(ids), window)
     ]
     assert_same_rows([piece[:5] for piece in pieces], expected)
+    rows = Counter()
+    for piece in pieces:
+        rows[piece.doc_id, piece.copy, piece.doc_tokens] += piece.length
+    assert len({row[:2] for row in rows}) == len(docs) and all(row[2] == tokens for row, tokens in rows.items())
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         sequences[piece.sequence_id].append(piece)
@@ -62,6 +68,42 @@ def test_the_solver_beats_greedy_packing(monkeypatch):
     assert sum(recipe.sequences for recipe in plan_packing(histogram, 100, 3)) == 7000
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_a_small_plan_is_within_one_sequence_of_an_exhaustive_optimum(seed):
+    rng, window = np.random.default_rng(seed), 24
+    lengths, counts = rng.choice(range(4, 20), 5, replace=False).tolist(), tuple(rng.integers(1, 6, 5).tolist())
+    fillings = [uses for uses in product(range(7), repeat=5) if 0 < np.dot(uses, lengths) <= window]
+
+    @cache
+    def fewest(left):
+        rests = (tuple(have - used for have, used in zip(left, uses)) for uses in fillings)
+        return min((1 + fewest(rest) for rest in rests if min(rest) >= 0), default=0)
+
+    planned = sum(recipe.sequences for recipe in plan_packing(dict(zip(lengths, counts)), window, 3))
+    assert fewest(counts) <= planned <= fewest(counts) + 1
+
+
+@pytest.mark.parametrize("count", [1, 2, 1000, 1009])
+def test_sequence_ids_are_permuted_anew_by_each_seed(spark, count):
+    one, other = zip(*tuples(spark.range(count).select(*(permuted(F.col("id"), count, seed) for seed in (0, 1)))))
+    assert sorted(one) == sorted(other) == list(range(count))
+    assert np.sum(np.equal(one, other)) <= 8
+
+
+def test_repeats_lie_no_closer_than_by_chance_and_ids_do_not_follow_lengths(spark, vocabulary):
+    rng = np.random.default_rng(0)
+    docs = [(number, " ".join(rng.choice(["the", "of", "and"], rng.integers(1, 90)))) for number in range(700)] * 3
+    pieces = Packing(documents(spark, docs), vocabulary, window=64).layout().collect()
+    count = len(check_layout(pieces, docs, vocabulary, 64))
+    places = defaultdict(list)
+    for piece in pieces:
+        places[piece.doc_id, piece.start].append(piece.sequence_id)
+    gaps = np.array([abs(one - other) for own in places.values() for one, other in combinations(own, 2)])
+    by_chance = 3 / count * len(gaps)
+    assert (gaps <= 1).sum() < by_chance + 4 * by_chance**0.5 and gaps.mean() == pytest.approx(count / 3, rel=0.06)
+    assert abs(np.corrcoef([(piece.sequence_id, piece.length) for piece in pieces], rowvar=False)[0, 1]) < 0.08
+
+
 def test_delivered_documents_are_packed_with_little_padding(spark, vocabulary, corpus_dir, corpus):
     pieces = packed_pieces(spark, corpus_dir).collect()
     sequences = check_layout(pieces, [(doc["doc_id"], doc["text"]) for doc in corpus], vocabulary, 2048)
