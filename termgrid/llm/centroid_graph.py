@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
 from termgrid.llm.arrays import run_starts
 
 NEAREST_LINKS = 16
+LONG_LINKS = 6
 BEAM = 16
 
 # The numbers in one temporary matrix.
@@ -47,7 +49,7 @@ def shortlist(queries: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.n
 
 def balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
     """Centroids of clusters of about equal size, with related clusters next to each other."""
-    centroids = np.array(_bisect(sample, lists, rng))
+    centroids = np.array([sample[part].mean(axis=0) for part in balanced_parts(sample, lists, rng)])
     for _ in range(3):
         own = nearest_rows(sample, centroids, 1)[:, 0]
         sums, sizes = np.zeros_like(centroids), np.bincount(own, minlength=lists)[:, None]
@@ -56,30 +58,44 @@ def balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator)
     return centroids
 
 
-def _bisect(points: np.ndarray, lists: int, rng: np.random.Generator) -> list[np.ndarray]:
-    """Two-means, with each side held to the share of the points that its number of lists calls for."""
-    if lists == 1:
-        return [points.mean(axis=0)]
-    cut = len(points) * (lists // 2) // lists
+def balanced_parts(points: np.ndarray, parts: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The rows of equally large parts: two-means again and again, with each side held to its share of the points."""
+    if parts == 1:
+        return [np.arange(len(points))]
+    cut = len(points) * (parts // 2) // parts
     direction = rng.standard_normal(points.shape[1])
     for _ in range(6):
-        left, right = np.split(points[np.argpartition(points @ direction, cut)], [cut])
-        direction = right.mean(axis=0) - left.mean(axis=0)
-    return _bisect(left, lists // 2, rng) + _bisect(right, lists - lists // 2, rng)
+        left, right = np.split(np.argpartition(points @ direction, cut), [cut])
+        direction = points[right].mean(axis=0) - points[left].mean(axis=0)
+    sides = (left, parts // 2), (right, parts - parts // 2)
+    return [side[part] for side, count in sides for part in balanced_parts(points[side], count, rng)]
+
+
+def exact_search(
+    vectors: np.ndarray, centroids: np.ndarray, ratio: float, least: int, most: float
+) -> tuple[np.ndarray, ...]:
+    """Like :meth:`CentroidGraph.search`, but every vector meets every centroid, so none is missed."""
+    step = max(BLOCK_VALUES // len(centroids), 1)
+    return _in_blocks(partial(_exact_search, centroids), vectors, step, ratio, least, most)
 
 
 class CentroidGraph:
     """Links each centroid to its nearest ones, and to those before and after it, which keeps all connected.
 
-    The nearest links never leave a large, well-separated cluster, so a search reaches it only from an entry
-    point inside. :meth:`add_entries` finds the entry points that are lacking.
+    The nearest links never leave a large, well-separated cluster. So there are also long links, to the nearest of
+    every 4th centroid, of every 16th and so on, along which a search comes closer at every scale. Where clusters
+    are all equally far apart no link points the way; :meth:`add_entries` finds the entry points that are lacking.
     """
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
         own = np.arange(len(centroids))
-        nearest = nearest_rows(centroids, centroids, min(NEAREST_LINKS + 1, len(own)))
-        self._links = np.column_stack([nearest, np.roll(own, 1), np.roll(own, -1)])
+        links = [nearest_rows(centroids, centroids, min(NEAREST_LINKS + 1, len(own)))]
+        sparse = own[::4]
+        while len(sparse) > LONG_LINKS > 0:
+            links.append(sparse[nearest_rows(centroids, centroids[sparse], LONG_LINKS)])
+            sparse = sparse[::4]
+        self._links = np.column_stack([*links, np.roll(own, 1), np.roll(own, -1)])
         self._entries = own[:: math.isqrt(len(own))]
         self.rows_per_search = max(BLOCK_VALUES // self._links.size, 64)
 
@@ -94,9 +110,8 @@ class CentroidGraph:
     def exact_search(
         self, vectors: np.ndarray, ratio: float, least: int, most: float = math.inf
     ) -> tuple[np.ndarray, ...]:
-        """Like :meth:`search`, but every vector meets every centroid in a matrix product, so none is missed."""
-        step = max(BLOCK_VALUES // len(self.centroids), 1)
-        return _in_blocks(self._exact_search, vectors, step, ratio, least, most)
+        """The choice that :meth:`search` aims at, by brute force."""
+        return exact_search(vectors, self.centroids, ratio, least, most)
 
     def add_entries(self, vectors: np.ndarray, ratio: float, least: int, most: float = math.inf) -> bool:
         """Make an entry point of each centroid that this search misses, and tell whether there was a new one."""
@@ -108,13 +123,6 @@ class CentroidGraph:
             self._entries = np.union1d(self._entries, wanted[~np.isin(row * size + wanted, found_row * size + found)])
         return len(self._entries) > before
 
-    def _exact_search(self, vectors: np.ndarray, ratio: float, least: int, most: float) -> tuple[np.ndarray, ...]:
-        row, centroid = shortlist(vectors, self.centroids, min(max(least, most), len(self.centroids)))
-        far = distances(vectors, row, self.centroids, centroid)
-        order = np.lexsort((far, row))
-        _, is_chosen = _choose(row[order], far[order], ratio, least, most)
-        return row[order[is_chosen]], centroid[order[is_chosen]]
-
     def _search(self, vectors: np.ndarray, ratio: float, least: int, most: float) -> tuple[np.ndarray, np.ndarray]:
         """A beam search for all vectors in step. It goes on from every centroid that is chosen or in the beam."""
         size = len(self.centroids)
@@ -138,6 +146,16 @@ class CentroidGraph:
         return np.divmod(pool[is_chosen], size)
 
 
+def _exact_search(
+    centroids: np.ndarray, vectors: np.ndarray, ratio: float, least: int, most: float
+) -> tuple[np.ndarray, ...]:
+    row, centroid = shortlist(vectors, centroids, min(max(least, most), len(centroids)))
+    far = distances(vectors, row, centroids, centroid)
+    order = np.lexsort((far, row))
+    _, is_chosen = _choose(row[order], far[order], ratio, least, most)
+    return row[order[is_chosen]], centroid[order[is_chosen]]
+
+
 def _in_blocks(search: Callable, vectors: np.ndarray, step: int, *choice: float) -> tuple[np.ndarray, ...]:
     rows, chosen = [], []
     for start in range(0, len(vectors), step):

@@ -1,66 +1,41 @@
 """Approximate nearest neighbours from balanced posting lists (Chen et al., SPANN, 2021).
 
-Centroids are fitted on a bounded sample and linked into a graph that every task holds. Each vector is
-posted to the list of its nearest centroid and, if it lies near a boundary, to a few more. A query opens
-the lists whose centroids are within some ratio of the distance to its nearest. That ratio is set on
-the sample against brute force, so it is small for clustered vectors and large for shapeless ones.
-
-A misfiled vector would be lost to every query, so postings and the ratio go by the exact nearest centroids.
-Only queries walk the graph, which gains entry points until it agrees with brute force on trial searches.
-
-The lists are laid end to end and cut into equal blocks, so a crowded list spans several tasks, and
-copies of a vector share their postings.
+Each vector is posted to the list of its nearest centroid and, if it lies near a boundary, to a few more. Lists have
+a bounded size however large the table is (:mod:`.posting_lists`). A query finds the nearest centroids through a
+graph, and opens the lists within some ratio of the distance to its nearest (:mod:`.list_routing`). Copies of a
+vector share their postings, and copies of a query their way to the lists.
 """
 
 import math
-from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.llm.arrays import offsets_of, ranges, run_bounds, run_starts, to_lists, to_matrix
-from termgrid.llm.centroid_graph import (
-    BLOCK_VALUES,
-    CentroidGraph,
-    balanced_centroids,
-    distances,
-    nearest_rows,
-    shortlist,
-)
+from termgrid.llm.arrays import run_bounds, run_starts, to_matrix
+from termgrid.llm.centroid_graph import BLOCK_VALUES, distances, shortlist
 from termgrid.llm.frames import visit
+from termgrid.llm.list_routing import RoutedLists, opened_by
+from termgrid.llm.posting_lists import ListShape, task_vectors
 from termgrid.operators.ordering import top_k_per_group
 from termgrid.operators.skew import salted_lookup
-from termgrid.session import shuffle_partitions
 from termgrid.storage.scratch import materialize
 
-# The numbers in the vectors of one block of postings, and in the queries that visit it in one task.
-TASK_VALUES = 2**20
-
-# A query opens at least this many lists.
-FEWEST_LISTS = 4
-
-# The sample vectors that serve as trial queries when the ratio is set, and their neighbours.
-TRIAL_QUERIES = 256
-TRIAL_NEIGHBOURS = 10
-
-RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
-
 
 class PostingIndex:
     """An index of every ``embedding`` by its ``vec_id``, for Euclidean distance.
 
-    The centroids, one for ``list_size`` vectors, are fitted on a sample of at most ``sample_values``
-    numbers; once that has only 8 vectors a list, the lists grow instead. A vector is posted to at most
-    ``replicas`` lists, whose centroids are at most ``boundary`` times as far as the nearest. ``recall``
-    is the share of the trial queries' true neighbours that the chosen ``ratio`` must reach.
+    A list is planned for ``list_size`` vectors. A vector is posted to at most ``replicas`` lists, whose centroids
+    are at most ``boundary`` times as far as the nearest, and no list has more than ``list_size * replicas``
+    postings. The centroids of the graph are fitted on a sample of at most ``sample_values`` numbers. ``recall``
+    is the share of their true neighbours that trial queries must reach.
 
-    Rows take no part if the id is null, or if the vector is null, all zero, holds a null or non-finite
-    number, or has not the commonest length. Rows with one id count as one item, at the distance of the
-    nearest. Other columns are ignored, and an empty index finds nothing.
+    Rows take no part if the id is null, or if the vector is null, all zero, or holds a null or non-finite
+    number. Vectors are compared with those of their own length. Rows with one id count as one item, at the
+    distance of the nearest. Other columns are ignored, and an empty index finds nothing.
     """
 
     def __init__(
@@ -72,32 +47,30 @@ class PostingIndex:
         recall: float = 0.98,
         sample_values: int = 2**22,
     ):
-        self._spark = vectors.sparkSession
-        vectors = _usable(vectors)
+        vectors, shape = _usable(vectors), ListShape(list_size, replicas, boundary)
         self._members = materialize(vectors.select("vec_id", _vector_key()))
         distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
         distinct = materialize(distinct.select("*", _vector_key(), F.size("embedding").alias("width")))
-        commonest = distinct.groupBy("width").count().orderBy(F.desc("count"), "width").first()
-        self._width, count = commonest or (0, 0)
-        if not count:
-            return
-        distinct = distinct.where(F.col("width") == self._width).drop("width")
-
-        sample = _sample(distinct, count, max(sample_values // self._width, 1), self._width)
-        lists = max(min(count // list_size, len(sample) // 8), 1)
-        self._graph = CentroidGraph(balanced_centroids(sample, lists, np.random.default_rng(0)))
-        self.ratio = _ratio_for(recall, sample, self._graph, boundary, replicas)
-        _fit_entries(self._graph, sample[:TRIAL_QUERIES], self.ratio)
-
-        postings = materialize(_post(distinct, self._graph, boundary, replicas))
-        sizes = postings.groupBy("list").count().toArrow()
-        self.list_sizes = np.bincount(sizes["list"].to_numpy(), sizes["count"].to_numpy(), lists).astype(np.int64)
-        fair_share = math.ceil(self.list_sizes.sum() / shuffle_partitions(self._spark))
-        self._block_size = max(min(TASK_VALUES // self._width, fair_share), 1)
-        sizes = sizes.append_column("first", [offsets_of(self.list_sizes)[sizes["list"].to_numpy()]])
-        self._postings = postings.join(F.broadcast(self._spark.createDataFrame(sizes)), "list").selectExpr(
-            *postings.columns, f"(first + pmod(xxhash64(vector_key), count)) div {self._block_size} AS block"
-        )
+        self.by_width = {
+            width: RoutedLists(distinct.where(F.col("width") == width), width, count, shape, recall, sample_values)
+            for width, count in distinct.groupBy("width").count().where(F.col("count") > list_size).collect()
+        }
+        # The vectors of any other length are few enough to be one list.
+        self._rare = distinct.where(~F.col("width").isin(*self.by_width)).selectExpr("*", "0L AS block", "0L AS list")
+        self._postings = reduce(DataFrame.unionByName, (own.postings for own in self.by_width.values()), self._rare)
+
+    def list_sizes(self) -> DataFrame:
+        """The ``size`` of each list, which is known by ``width``, ``block`` and ``list``."""
+        return _list_sizes(self._postings)
+
+    def opened_lists(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
+        """The rows of :meth:`list_sizes` that :meth:`search` scans for each distinct query, by its ``vector_key``."""
+        distinct = _keyed(queries).drop("query_id").distinct()
+        opened = [distinct.drop("embedding").join(_list_sizes(self._rare), "width")]
+        for width, lists in self.by_width.items():
+            own = distinct.where(F.col("width") == width)
+            opened.append(lists.opened(own, k + 1, ratio).withColumn("width", F.lit(width)))
+        return reduce(DataFrame.unionByName, opened)
 
     def search(self, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest items found for each query.
@@ -106,21 +79,25 @@ class PostingIndex:
         id. ``score`` is the exact distance in doubles; ties go to the smaller id. With an infinite
         ``ratio`` every list is opened, which is a search by brute force.
         """
-        if not self._width:
-            return self._spark.createDataFrame([], RESULT_SCHEMA)
-        width = self._width
-        queries = _usable(queries).where(F.size("embedding") == width).withColumnRenamed("vec_id", "query_id")
-        visits = materialize(_route(queries, self._graph, ratio or self.ratio, self.list_sizes, self._block_size))
+        asked = materialize(_keyed(queries))
+        distinct = asked.groupBy("vector_key", "embedding").agg(F.count("*").alias("askers"))
+        place = F.xxhash64("width", "block").alias("place")
+        stops = self.opened_lists(queries, k, ratio).groupBy("vector_key", place)
+        visits = materialize(stops.agg(F.collect_list("list").alias("lists")).join(distinct, "vector_key"))
 
         # One more than k is kept until the query's own id is taken out.
         def scan(postings: pa.Table, visitors: pa.Table) -> pa.Table:
-            return _scan_block(postings, visitors, width, k + 1)
-
-        schema = "query_id bigint, vec_id bigint, vector_key string, score double"
-        found = visit(self._postings, visits, "block", F.lit(width / TASK_VALUES), scan, schema)
-        found = found.repartition("query_id").distinct()
-        found = top_k_per_group(found, ["query_id"], ["score", "vec_id"], k + 1).drop("rank", "vec_id")
-        items = self._unfold(materialize(found), k + 1).where("vec_id != query_id").repartition("query_id")
+            return _scan_block(postings, visitors, k + 1)
+
+        schema = "query_key string, vec_id bigint, vector_key string, score double"
+        load = F.size("embedding") / task_vectors(1)
+        found = visit(self._postings.select("*", place), visits, "place", load, scan, schema)
+        found = found.repartition("query_key").distinct()
+        found = top_k_per_group(found, ["query_key"], ["score", "vec_id"], k + 1).drop("rank", "vec_id")
+        answers = self._unfold(materialize(found), k + 1).groupBy(F.col("query_key").alias("vector_key"))
+        answers = answers.agg(F.expr("collect_list(struct(vec_id, score)) AS items")).join(distinct, "vector_key")
+        items = salted_lookup(asked.drop("embedding"), answers.drop("embedding"), ["vector_key"], "askers")
+        items = items.selectExpr("query_id", "inline(items)").where("vec_id != query_id").repartition("query_id")
         items = items.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         nearest = top_k_per_group(items, ["query_id"], ["score", "vec_id"], k)
         return nearest.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
@@ -137,7 +114,7 @@ class PostingIndex:
         smallest = top_k_per_group(self._members.distinct(), ["vector_key"], ["vec_id"], most)
         ids = smallest.groupBy("vector_key").agg(F.collect_list("vec_id").alias("ids")).join(uses, "vector_key")
         copies = salted_lookup(found, ids, ["vector_key"], "count")
-        return copies.selectExpr("query_id", "explode(ids) AS vec_id", "score")
+        return copies.selectExpr("query_key", "explode(ids) AS vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -152,79 +129,21 @@ def _vector_key() -> Column:
     return F.expr("concat_ws(':', hex(xxhash64(0, embedding)), hex(xxhash64(1, embedding))) AS vector_key")
 
 
-def _sample(distinct: DataFrame, count: int, most: int, width: int) -> np.ndarray:
-    """At most ``most`` vectors in random order, the same on every run."""
-    likely = distinct.where(F.pmod(F.xxhash64("vector_key"), F.lit(count)) < 2 * most + 64)
-    return to_matrix(likely.orderBy("vector_key").limit(most).toArrow()["embedding"], width)
-
-
-def _ratio_for(recall: float, sample: np.ndarray, graph: CentroidGraph, boundary: float, replicas: int) -> float:
-    """The smallest ratio at which the trial queries open a list of that share of their neighbours in the sample."""
-    trials = sample[:TRIAL_QUERIES]
-    neighbours = nearest_rows(trials, sample, min(TRIAL_NEIGHBOURS + 1, len(sample)))
-    trial, nth = np.nonzero(neighbours != np.arange(len(trials))[:, None])
-    if not len(trial):
-        return 1.0
-    pair, posted = graph.exact_search(sample[neighbours[trial, nth]], boundary, 1, replicas)
-    needed = np.minimum.reduceat(distances(trials, trial[pair], graph.centroids, posted), run_bounds(pair)[:-1])
-    row, own = graph.exact_search(trials, 1, 1, 1)
-    ratios = needed / np.maximum(distances(trials, row, graph.centroids, own)[trial], 1e-100)
-    return max(float(np.quantile(ratios, recall, method="higher")), 1.0)
-
-
-def _fit_entries(graph: CentroidGraph, trials: np.ndarray, ratio: float) -> None:
-    """Add entry points until no trial query misses a list. At worst all centroids become one, which is brute force.
-
-    The centroids serve as queries too, so that a cluster is reached even if no trial query lies in it.
-    """
-    is_growing = True
-    while is_growing:
-        is_growing = graph.add_entries(graph.centroids, 1, FEWEST_LISTS, FEWEST_LISTS)
-        is_growing |= graph.add_entries(trials, ratio, FEWEST_LISTS)
-
-
-def _post(distinct: DataFrame, graph: CentroidGraph, boundary: float, replicas: int) -> DataFrame:
-    """Each vector once for every ``list`` that holds it."""
-    width = graph.centroids.shape[1]
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, lists = graph.exact_search(to_matrix(batch["embedding"], width), boundary, 1, replicas)
-            yield batch.take(rows).append_column("list", pa.array(lists))
-
-    return distinct.mapInArrow(post, distinct.selectExpr("*", "0L AS list").schema)
-
-
-def _route(queries: DataFrame, graph: CentroidGraph, ratio: float, sizes: np.ndarray, block_size: int) -> DataFrame:
-    """Each query once for every ``block`` it must visit, with the ``lists`` to open there."""
-    offsets = offsets_of(sizes)
-    first_block = offsets[:-1] // block_size
-    block_count = np.where(sizes > 0, (offsets[1:] - 1) // block_size - first_block + 1, 0)
-    blocks = int(offsets[-1]) // block_size + 1
-    width = graph.centroids.shape[1]
-    step = max(min(graph.rows_per_search, 4 * TASK_VALUES // (blocks * width)), 1)
+def _keyed(queries: DataFrame) -> DataFrame:
+    usable = _usable(queries).withColumnRenamed("vec_id", "query_id")
+    return usable.select("*", _vector_key(), F.size("embedding").alias("width"))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, step) for whole in batches for start in range(0, whole.num_rows, step)):
-            rows, lists = graph.search(to_matrix(batch["embedding"], width), ratio, FEWEST_LISTS)
-            spans = block_count[lists]
-            stops = np.repeat(rows, spans) * blocks + ranges(first_block[lists], spans)
-            order = np.argsort(stops, kind="stable")
-            bounds = run_bounds(stops[order])
-            row, block = np.divmod(stops[order][bounds[:-1]], blocks)
-            visits = batch.take(row).append_column("block", pa.array(block))
-            yield visits.append_column("lists", to_lists(np.repeat(lists, spans)[order], bounds))
 
-    return queries.mapInArrow(route, queries.selectExpr("*", "0L AS block", "array(bigint(NULL)) AS lists").schema)
+def _list_sizes(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("width", "block", "list").agg(F.count("*").alias("size"))
 
 
-def _scan_block(postings: pa.Table, visitors: pa.Table, width: int, most: int) -> pa.Table:
+def _scan_block(postings: pa.Table, visitors: pa.Table, most: int) -> pa.Table:
     """The ``most`` nearest vectors of each visiting query, among the lists that it opens in this block."""
-    postings = postings.sort_by("list")
+    postings, width = postings.sort_by("list"), postings["width"][0].as_py()
     vectors, own_list = to_matrix(postings["embedding"], width), postings["list"].to_numpy()
     queries = to_matrix(visitors["embedding"], width)
-    opened = pc.list_flatten(visitors["lists"]).to_numpy()
-    opener = np.repeat(np.arange(len(queries)), pc.list_value_length(visitors["lists"]).to_numpy())
+    opened, opener = opened_by(visitors["lists"])
 
     pairs = [np.zeros((2, 0), np.int64)]
     for start, end in pairwise(run_bounds(own_list)):
@@ -240,4 +159,4 @@ def _scan_block(postings: pa.Table, visitors: pa.Table, width: int, most: int) -
     order = once[np.lexsort((postings["vec_id"].to_numpy()[posting[once]], scores[once], query[once]))]
     best = order[np.arange(len(order)) - run_starts(query[order]) < most]
     found = postings.select(["vec_id", "vector_key"]).take(posting[best]).append_column("score", [scores[best]])
-    return found.add_column(0, "query_id", visitors["query_id"].take(query[best]))
+    return found.add_column(0, "query_key", visitors["vector_key"].take(query[best]))

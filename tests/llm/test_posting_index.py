@@ -3,10 +3,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from termgrid.llm import posting_index
+from termgrid.llm import centroid_graph, posting_lists
 from termgrid.llm.centroid_graph import CentroidGraph, balanced_centroids, nearest_rows
 from termgrid.llm.posting_index import PostingIndex
+from termgrid.llm.posting_lists import ListShape, closest_lists, split_region
 from termgrid.llm.queries import embedding_neighbours
 from tests.llm.support import documents
 from tests.support import assert_same_rows, tuples
@@ -17,7 +19,8 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def brute_force(rows, k=10):
     for query_id, query in rows:
         if query_id % 100 == 0:
-            nearest = sorted((math.dist(query, vector), vec_id) for vec_id, vector in rows if vec_id != query_id)
+            others = [(vec_id, vector) for vec_id, vector in rows if vec_id != query_id and len(vector) == len(query)]
+            nearest = sorted((math.dist(query, vector), vec_id) for vec_id, vector in others)
             yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(nearest[:k], 1))
 
 
@@ -31,6 +34,50 @@ def clustered(count):
     return rng.normal(size=(40, 16))[rng.zipf(1.5, count) % 40] * 3 + rng.normal(size=(count, 16))
 
 
+def sizes_of(index):
+    return index.list_sizes().toArrow()["size"].to_pylist()
+
+
+def test_long_links_lead_into_clusters_that_have_no_entry_point(monkeypatch):
+    rng = np.random.default_rng(3)
+    centroids = np.repeat(rng.uniform(0, 100, (120, 3)), 20, axis=0) + 0.05 * rng.normal(size=(2400, 3))
+
+    def share_found():
+        return (CentroidGraph(centroids).search(centroids[::7], 1, 1, 1)[1] == np.arange(2400)[::7]).mean()
+
+    assert share_found() > 0.95
+    monkeypatch.setattr(centroid_graph, "LONG_LINKS", 0)
+    assert share_found() < 0.6
+
+
+def test_a_replica_is_pruned_if_its_centroid_lies_beside_a_chosen_one():
+    centroids = np.array([[1.0, 0.0], [1.03, 0.1], [-1.05, 0.0], [0.0, 1.5]])
+    assert closest_lists(np.zeros((1, 2)), centroids, ListShape(8, 4, 1.1))[1].tolist() == [0, 2]
+
+
+@pytest.mark.parametrize("points", [clustered(3000), 1.2 ** np.arange(300.0)[:, None]], ids=["clusters", "all scales"])
+def test_a_region_is_split_into_bounded_lists_that_hold_every_vector(points):
+    copies = 1 + np.arange(len(points)) % 2
+    lists = split_region(points, copies, ListShape(10, 2, 1.2))
+    uses = np.bincount(np.concatenate(lists))
+    assert max(map(len, lists)) <= 20 and (uses >= 1).all() and (uses <= copies).all()
+
+
+def test_lists_and_scans_stay_small_as_the_table_grows_tenfold_past_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "TASK_VALUES", 16 * 2000)
+    rng, scanned = np.random.default_rng(4), []
+    for clusters in (40, 400):
+        points = np.repeat(rng.normal(size=(clusters, 16)), 100, axis=0) + 0.1 * rng.normal(size=(100 * clusters, 16))
+        vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+        index, queries = PostingIndex(vectors, list_size=32, sample_values=16 * 64), vectors.where("vec_id % 100 = 0")
+        assert max(sizes_of(index)) <= 4 * 32
+        scanned.append(index.opened_lists(queries).groupBy().sum("size").first()[0] / clusters)
+        found = {(row[0], row[2]) for row in tuples(index.search(queries))}
+        nearest = zip(range(0, len(points), 100), nearest_rows(points[::100], points, 11))
+        assert len(found & {(query, other) for query, others in nearest for other in others}) >= 9 * clusters
+    assert scanned[1] < 1.5 * scanned[0]
+
+
 def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     vectors = clustered(10_000)
     centroids = balanced_centroids(vectors, 300, np.random.default_rng(0))
@@ -79,16 +126,18 @@ def test_boundary_vectors_are_replicated_and_recall_is_measured(spark):
     rows = list(enumerate(clustered(3000).tolist()))
     vectors = documents(spark, rows, SCHEMA)
     index, queries = PostingIndex(vectors, list_size=20, recall=0.95), vectors.where("vec_id % 100 = 0")
-    assert len(rows) < index.list_sizes.sum() <= 4 * len(rows) and index.ratio < 1.5
+    assert len(rows) < sum(sizes_of(index)) <= 4 * len(rows)
+    assert max(index.by_width[16].region_ratio, index.by_width[16].list_ratio) < 1.5
     assert 0.9 <= index.measure_recall(queries) == recall(tuples(index.search(queries)), rows)
 
 
 def test_odd_vectors_ties_and_a_hot_vector(spark, monkeypatch):
-    monkeypatch.setattr(posting_index, "TASK_VALUES", 12)
+    monkeypatch.setattr(posting_lists, "TASK_VALUES", 12)
     lattice = [(25 * (5 * x + y), [x + 1.0, float(y)]) for x in range(5) for y in range(5)]
     copies = [(1000 + number, [2.0, -0.0 if number % 2 else 0.0]) for number in range(300)]
-    good = [*lattice, *copies, (-100, [1e30, 1.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
+    other_lengths = [(5000, [1.0, 2.0, 3.0]), (5001, [1.0, 2.0, 5.0]), (5100, [7.0])]
+    good = [*lattice, *copies, *other_lengths, (-100, [1e30, 1.0])]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*good, good[0], (None, [1.0, 1.0]), *((2000 + 100 * nth, bad) for nth, bad in enumerate(unusable))]
     vectors = documents(spark, rows, SCHEMA)
     found = PostingIndex(vectors, list_size=8).search(vectors.where("vec_id % 100 = 0"))
