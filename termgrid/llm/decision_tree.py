@@ -18,12 +18,15 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> Tree:
+def grow_tree(
+    features: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float, trunk: Sequence[int] = ()
+) -> Tree:
     """A tree of at most ``depth`` levels, pruned so that each leaf saves more than ``leaf_cost`` errors.
 
+    ``trunk`` says, for each of the first levels, among how many leading features it must choose.
     Ties, and a table without rows, give False.
     """
-    return _grow(features, labels, depth, leaf_cost)[0]
+    return _grow(features, labels, [*trunk, *[features.shape[1]] * depth][:depth], leaf_cost)[0]
 
 
 def classify(tree: Tree, features: Sequence[float]) -> bool:
@@ -32,18 +35,18 @@ def classify(tree: Tree, features: Sequence[float]) -> bool:
     return tree
 
 
-def _grow(features: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> tuple[Tree, float]:
-    """The tree, and its errors plus the cost of its leaves."""
+def _grow(features: np.ndarray, labels: np.ndarray, choices: list[int], leaf_cost: float) -> tuple[Tree, float]:
+    """The tree, and its errors plus the cost of its leaves. Each level has its number of ``choices``."""
     errors = min(labels.sum(), len(labels) - labels.sum())
     leaf = bool(2 * labels.sum() > len(labels)), errors + leaf_cost
-    if depth == 0 or errors <= leaf_cost:
+    if not choices or errors <= leaf_cost:
         return leaf
-    impurity, feature, threshold = min(_best_cut(features, nth, labels) for nth in range(features.shape[1]))
+    impurity, feature, threshold = min(_best_cut(features, nth, labels) for nth in range(choices[0]))
     if impurity == np.inf:
-        return leaf
+        return _grow(features, labels, choices[1:], leaf_cost)
     is_low = features[:, feature] <= threshold
-    low, low_cost = _grow(features[is_low], labels[is_low], depth - 1, leaf_cost)
-    high, high_cost = _grow(features[~is_low], labels[~is_low], depth - 1, leaf_cost)
+    low, low_cost = _grow(features[is_low], labels[is_low], choices[1:], leaf_cost)
+    high, high_cost = _grow(features[~is_low], labels[~is_low], choices[1:], leaf_cost)
     return min(leaf, (Split(feature, threshold, low, high), low_cost + high_cost), key=lambda option: option[1])
 
 

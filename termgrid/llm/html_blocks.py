@@ -27,6 +27,7 @@ UNSEEN = frozenset("audio button canvas datalist iframe noscript object select s
 # Elements that hold running text, and those that the next element of their kind ends.
 PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 SELF_ENDING = frozenset("a dd dt li option td th tr".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 
 # Elements, and words of a class, id or role, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -38,16 +39,22 @@ FURNITURE_WORDS = frozenset(
     " toolbar topbar trending widget".split()
 )
 
-# How surely an element, or a word of its class, id or role, marks the article itself.
-ARTICLE_TAGS = {"article": 4, "main": 2}
-ARTICLE_WORDS = {"article": 3, "entry": 3, "post": 3, "story": 3, "content": 1, "main": 1}
+# Elements, and words of a class, id or role, by which pages mark the article itself.
+ARTICLE_TAGS = frozenset("article main".split())
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
+
+# How strongly markup hints at furniture: by one word in the id of a section or heading (which is often made from its
+# title), by one word of any other name, or by a whole name or the element itself.
+WORD_OF_ANCHOR, WORD_OF_NAME, WHOLE_NAME = 1, 2, 4
 
 
 class Features(NamedTuple):
-    """What the classifier sees of a block.
+    """What the classifier sees of a block: six counts, and then some context for the cases that they leave open.
 
-    ``in_article`` refers to the element marked as the article, and ``in_densest`` to the one whose children
-    have the most plain text. Each is 1 inside, -1 outside, and 0 if the page sets no such element apart.
+    The *core* of a page is the element in which its unlinked words gather. ``in_core`` is 1 inside, or 0 if nothing
+    sets it apart; outside it is -1, or -2 if the core is an element meant for whole articles. ``hint`` adds up the
+    hints at furniture around a block, but for those that also lie around the core. ``hinted_words`` and
+    ``hinted_link_density`` are the counts of the outermost such element.
     """
 
     words: int
@@ -57,28 +64,33 @@ class Features(NamedTuple):
     next_words: int
     next_link_density: float
     is_prose: bool
-    is_headline: bool
-    in_furniture: bool
-    in_article: int
-    in_densest: int
+    heading_level: int
+    in_core: int
+    hint: int
+    hinted_words: int
+    hinted_link_density: float
+
+
+COUNT_FEATURES = Features._fields[:6]
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
     parent: "_Element | None"
-    is_furniture: bool = False
-    article_mark: int = 0
+    own_hint: int = 0
+    is_article: bool = False
     # The following hold for everything inside the element.
     unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
-    in_densest: bool = False
-    in_article: bool = False
+    in_core: bool = False
+    hint: int = 0
+    hinted: "_Element | None" = None
     # The following are summed up from everything inside it.
-    plain_words: float = 0
+    blocks: int = 0
+    words: int = 0
+    linked_words: float = 0
     has_headline: bool = False
-    has_main: bool = False
 
 
 class _Block(NamedTuple):
@@ -91,10 +103,13 @@ class _Block(NamedTuple):
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible blocks in page order, with references decoded and white space collapsed. Any text is accepted."""
     elements, blocks = _scan(html)
-    has_article = _place(elements, blocks)
-    unmarked = [block for block in blocks if not block.element.in_furniture]
-    has_bare_menu = any(block.link_density > 0.7 and block.element.tag not in PROSE for block in unmarked[:4])
-    is_flat = has_bare_menu and all(block.element.in_densest for block in blocks)
+    _sum_up(elements, blocks)
+    core = _core(elements, blocks)
+    _hand_down(elements, core)
+    # A core that has all the link lists of its page is no more than the page.
+    menus = [block.element.in_core for block in blocks if block.link_density > 0.7]
+    is_set_apart = core.is_article or not all(menus) or not menus and core.blocks < len(blocks)
+    inside, outside = int(is_set_apart), -2 if core.tag in ARTICLE_TAGS else -1
     edge = _Block("", 0, 0.0, elements[0])
     return [
         (
@@ -106,14 +121,16 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
                 previous.link_density,
                 following.words,
                 following.link_density,
-                block.element.tag in PROSE,
-                block.element.tag == "h1",
-                block.element.in_furniture,
-                1 if block.element.in_article else -has_article,
-                int(not is_flat) if block.element.in_densest else -1,
+                element.tag in PROSE,
+                HEADING_LEVELS.get(element.tag, 0),
+                inside if element.in_core else outside,
+                element.hint,
+                element.hinted.words if element.hint else 0,
+                element.hinted.linked_words / element.hinted.words if element.hint else 0.0,
             ),
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
+        for element in [block.element]
     ]
 
 
@@ -187,7 +204,7 @@ def _decode(text: str) -> str:
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, tag in FURNITURE_TAGS, ARTICLE_TAGS.get(tag, 0))
+    element = _Element(tag, parent, WHOLE_NAME * (tag in FURNITURE_TAGS), tag in ARTICLE_TAGS)
     element.unseen = parent.unseen or tag in UNSEEN
     element.in_link = parent.in_link
     for name, value in ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
@@ -197,63 +214,68 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             element.unseen = True
         elif name in ("class", "id", "role", "itemprop"):
-            words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", value)}
-            # The classes of an article often name its subjects, which may be anything.
-            element.is_furniture |= "comment" in words if tag in ARTICLE_TAGS else bool(words & FURNITURE_WORDS)
-            if tag not in PROSE and tag not in INLINE:
-                element.article_mark = max([element.article_mark, *(ARTICLE_WORDS.get(word, 0) for word in words)])
+            for label in value.split():
+                words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", label)}
+                if words & FURNITURE_WORDS:
+                    partly = WORD_OF_ANCHOR if name == "id" and tag in ("section", *HEADING_LEVELS) else WORD_OF_NAME
+                    element.own_hint = max(element.own_hint, WHOLE_NAME if words <= FURNITURE_WORDS else partly)
+                elif words & ARTICLE_WORDS and tag not in PROSE and tag not in INLINE:
+                    element.is_article = True
     return element
 
 
-def _place(elements: list[_Element], blocks: list[_Block]) -> bool:
-    """Work out what each element lies in, and tell whether the page marks an article."""
-    page, inner = elements[0], elements[1:]
-    _sum_up(elements, blocks)
-    for element in inner:
-        # A form or a layout class such as "with-sidebar" may enclose the whole article.
-        holds_most = element.has_headline and 2 * element.plain_words > page.plain_words
-        is_wrapper = element.has_main or holds_most and element.tag in ("div", "form", "section")
-        element.in_furniture = element.parent.in_furniture or element.is_furniture and not is_wrapper
-
-    blocks = [block for block in blocks if not block.element.in_furniture]
-    _sum_up(elements, blocks)
-    marked = [
-        element
-        for element in inner
-        if element.article_mark and element.plain_words > (0 if element.has_headline else page.plain_words / 5)
-    ]
-    surest = max((element.article_mark for element in marked), default=0)
-    for element in marked:
-        element.in_article = element.article_mark == surest
-    for element in inner:
-        element.in_article |= element.parent.in_article
-
-    _densest([block for block in blocks if block.element.in_article or not surest], page).in_densest = True
-    for element in inner:
-        element.in_densest |= element.parent.in_densest
-    return surest > 0
-
-
-def _densest(blocks: list[_Block], page: _Element) -> _Element:
-    """The element whose children have the most unlinked words. Words beside a headline count threefold."""
-    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    density = Counter()
-    for block in blocks:
-        holder = block.element.parent or page
-        density[holder] += block.words * (1 - block.link_density) * (3 if holder in titled else 1)
-    densest = max(density, key=density.get, default=page)
-    # A body, or one of several sections, belongs together with a headline that stands beside it.
-    return densest.parent if densest.parent in titled and not densest.has_headline else densest
-
-
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Give each element the unlinked words of these blocks inside it, and note headlines and ``main`` elements."""
-    for element in elements:
-        element.plain_words, element.has_headline, element.has_main = 0, False, element.tag == "main"
     for block in blocks:
-        block.element.plain_words += block.words * (1 - block.link_density)
+        block.element.blocks += 1
+        block.element.words += block.words
+        block.element.linked_words += block.words * block.link_density
         block.element.has_headline = block.element.tag == "h1"
     for element in reversed(elements[1:]):
-        element.parent.plain_words += element.plain_words
+        element.parent.blocks += element.blocks
+        element.parent.words += element.words
+        element.parent.linked_words += element.linked_words
         element.parent.has_headline |= element.has_headline
-        element.parent.has_main |= element.has_main
+
+
+def _core(elements: list[_Element], blocks: list[_Block]) -> _Element:
+    """The element whose own blocks have the most unlinked words, or the article of which that is a part.
+
+    Markup only tips the scales: words count more beside a headline or inside an article, and less under each hint
+    at furniture. A hint around the whole text discounts all words alike, and so does no harm.
+    """
+    page = elements[0]
+    weight, article, holder = {page: 1.0}, {page: None}, {page: page}
+    for element in elements[1:]:
+        parent = element.parent
+        is_trusted = element.tag in ARTICLE_TAGS or element.has_headline and element.tag != "header"
+        weight[element] = weight[parent] * (1 if is_trusted else 0.6**element.own_hint)
+        whole = article[parent]
+        is_part = whole is not None and (whole.tag == "article" or whole.has_headline and not element.has_headline)
+        article[element] = element if element.is_article and not is_part else whole
+        # Wrappers around a single block do not part it from its neighbours.
+        holder[element] = element if element.blocks > 1 or element.is_article else holder[parent]
+
+    # A heading that is wrapped up by itself is more likely the name of the site.
+    headings = [block.element for block in blocks if block.element.tag in ("h1", "h2")]
+    headings = [one for one in headings if one.parent is holder[one] or article[one]]
+    titled = {holder[heading] for heading in headings if heading.tag == "h1"}
+    density, headed = Counter(), {holder[heading] for heading in headings}
+    for block in blocks:
+        own = holder[block.element]
+        # A body, or one of several sections, belongs together with a heading that stands beside it.
+        if own is not page and holder[own.parent] in headed and not (own.has_headline or own.is_article):
+            own = holder[own.parent]
+        bonus = (6 if own in titled else 1) * (3 if article[own] else 1)
+        density[own] += block.words * (1 - block.link_density) * weight[block.element] * bonus
+    densest = max(density, key=density.get, default=page)
+    return densest if densest.has_headline else article[densest] or densest
+
+
+def _hand_down(elements: list[_Element], core: _Element) -> None:
+    core.in_core, around = True, core
+    while around:
+        around.own_hint, around = 0, around.parent
+    for element in elements[1:]:
+        element.in_core |= element.parent.in_core
+        element.hint = element.parent.hint + element.own_hint
+        element.hinted = element.parent.hinted or (element if element.own_hint else None)

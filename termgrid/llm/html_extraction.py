@@ -1,8 +1,9 @@
 """The main text of web pages: a decision tree keeps or drops each text block.
 
-The tree sees the word count and link density of a block and of its two neighbours, and a few flags for
-the markup around it (:class:`.html_blocks.Features`). Without the flags, a one-line advert and a one-line
-paragraph of the article would look the same. Extraction is one pass over the pages, with no shuffle.
+The tree goes by the word count and link density of a block and of its two neighbours. It also sees a little
+context (:class:`.html_blocks.Features`), without which a reader's comment and a paragraph of the article would
+look the same. No mark vetoes a block: the tree learns from pages whose marks are often missing or misleading how far
+to trust them. Extraction is one pass over the pages, with no shuffle.
 """
 
 from collections.abc import Iterator
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from termgrid.llm.arrays import to_matrix
 from termgrid.llm.decision_tree import Tree, classify, grow_tree
 from termgrid.llm.frames import decodable
-from termgrid.llm.html_blocks import Features, text_blocks
+from termgrid.llm.html_blocks import COUNT_FEATURES, Features, text_blocks
 
 BLOCK_SEPARATOR = "\n\n"
 
+# The first levels of the tree may ask only about counts, so context can do no more than refine their verdict.
+TRUNK = [len(COUNT_FEATURES)] * 2
+
 
 def labelled_blocks(pages: DataFrame) -> DataFrame:
     """``features`` and ``is_main`` of each block of ``html``, which is main if it is a block of ``main_text``."""
@@ -38,11 +42,11 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
     return texts.mapInArrow(label, "features array<double>, is_main boolean")
 
 
-def train_block_classifier(pages: DataFrame, most_blocks: int = 100_000, depth: int = 8, leaf_cost: int = 5) -> Tree:
+def train_block_classifier(pages: DataFrame, most_blocks: int = 100_000, depth: int = 14, leaf_cost: int = 3) -> Tree:
     """A tree fitted to the :func:`labelled_blocks` of ``pages``, or to a sample of ``most_blocks`` of them."""
     table = labelled_blocks(pages).orderBy(F.xxhash64("features", "is_main")).limit(most_blocks).toArrow()
     features = to_matrix(table["features"], len(Features._fields))
-    return grow_tree(features, table["is_main"].to_numpy(), depth, leaf_cost)
+    return grow_tree(features, table["is_main"].to_numpy(), depth, leaf_cost, TRUNK)
 
 
 def main_text(tree: Tree, column: str = "html") -> Column:

@@ -1,9 +1,10 @@
 """The labelled pages on which the default block classifier is trained.
 
 The classifier never sees what the words are, only how many there are, how many are links and where they
-stand. So the pages are composed of filler words, by rule, in the usual layouts: with sectioning
-elements, with telling class names, with bare containers and with none. Real labelled pages of the
-sites at hand can be used instead or as well.
+stand. So the pages are composed of filler words, by rule, in the usual layouts: with sectioning elements, with
+telling class names, with bare containers and with none at all. As on the web, many marks mislead: a wrapper is
+called "has-sidebar", or a section of the article "legal-history". Real labelled pages of the sites at hand can be
+used instead or as well.
 """
 
 import random
@@ -12,7 +13,7 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-STYLES = ("elements", "classes", "bare", "mixed")
+STYLES = (*("elements", "classes", "bare", "mixed") * 2, "flat")
 
 # The element and the class name that mark each part of a page.
 PART_MARKS = {
@@ -26,9 +27,10 @@ PART_MARKS = {
     "notice": ("dialog", "notice"),
     "sidebar": ("aside", "sidebar"),
 }
+WRAPPERS = ['div class="has-sidebar"', 'div class="post category-social"']
 
 
-def labelled_pages(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 2000, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of that many pages."""
     made = (_Page(random.Random(f"{seed}/{nth}"), STYLES[nth % len(STYLES)]) for nth in range(pages))
     rows = [{"html": page.html, "main_text": "\n\n".join(page.main_blocks)} for page in made]
@@ -39,82 +41,112 @@ class _Page:
     def __init__(self, rng: random.Random, style: str):
         self._rng, self._style, self._numbers = rng, style, count()
         self.main_blocks: list[str] = []
+        self._longest = rng.choice([24, 40, 80, 160, 400])
         before = self._some("notice", "header", "menu", "advert", "sidebar")
-        article = self._article()
-        if style != "bare" or rng.random() < 0.7:
-            article = self._marked("article", article)
-        else:
-            before = self._furniture("menu") + before
+        article = self._misleading(self._marked("article", self._article()), WRAPPERS)
+        if style in ("classes", "bare") and rng.random() < 0.12:
+            article += self._some("advert", "menu") + f"<div>{self._several('p', 40, 120, is_main=True)}</div>"
         after = self._some("advert", "comments", "form", "sidebar", "footer")
-        self.html = f"<html><body>{before}{article}{after}</body></html>"
+        if style == "flat" and after:
+            after = self._furniture("menu") + after
+        self.html = f"<html><body>{self._misleading(before + article + after, [*WRAPPERS, 'form'])}</body></html>"
 
     def _marked(self, part: str, content: str, style: str | None = None) -> str:
         style = style or (self._rng.choice(STYLES[:3]) if self._style == "mixed" else self._style)
+        if style == "flat":
+            return content
         element, name = PART_MARKS[part]
-        opening = {"elements": element, "classes": f'div class="{name}"', "bare": "div"}[style]
+        attribute, name = self._rng.choice(["class", "class", "class", "id"]), self._rng.choice([name, f"{name}-box"])
+        opening = {"elements": element, "classes": f'div {attribute}="{name}"', "bare": "div"}[style]
         return f"<{opening}>{content}</{opening.split()[0]}>"
 
+    def _misleading(self, content: str, wrappers: list[str]) -> str:
+        """Now and then, a wrapper that looks like furniture."""
+        opening = self._rng.choice(wrappers)
+        return f"<{opening}>{content}</{opening.split()[0]}>" if self._rng.random() < 0.15 else content
+
+    def _anchor(self) -> str:
+        """Now and then, a name for a section or a heading that looks like that of furniture."""
+        names = {"": 12, ' id="legal-history"': 6, ' class="social-science"': 1}
+        return self._rng.choices(list(names), list(names.values()))[0]
+
     def _block(self, tag: str, fewest: int, most: int, linked: float = 0, is_main: bool = False) -> str:
         words = [f"w{next(self._numbers)}" for _ in range(self._rng.randint(fewest, most))]
         if is_main:
             self.main_blocks.append(" ".join(words))
         cut = round(linked * len(words))
-        return f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag}>'
+        return f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag.split()[0]}>'
 
     def _several(self, *block, **options) -> str:
         return "".join(self._block(*block, **options) for _ in range(self._rng.randint(2, 6)))
 
     def _some(self, *parts: str) -> str:
-        chance = self._rng.choice([0, 0.7, 0.9])
+        chance, is_marked = self._rng.choice([0, 0.7, 0.9]), self._style not in ("bare", "flat")
         present = [part for part in parts if self._rng.random() < chance]
-        return "".join(self._marked(part, self._furniture(part, self._style != "bare")) for part in present)
+        return "".join(self._marked(part, self._furniture(part, is_marked)) for part in present)
 
     def _furniture(self, part: str, may_be_long: bool = True) -> str:
-        text, most = self._rng.choice(["p", "div"]), self._rng.choice([15, 40, 200 if may_be_long else 40])
+        text = self._rng.choice(["p", "div"])
+        most = self._rng.choice([15, 15, 40, 40, 160] if may_be_long else [8, 15, 40])
         match part:
             case "menu":
-                return self._rng.choice([f"<ul>{self._several('li', 1, 3, 1)}</ul>", self._block("div", 4, 12, 0.8)])
+                listed = f"<ul>{self._several('li', 1, 3, 1)}</ul>"
+                return self._rng.choice([listed, self._several(text, 1, 3, 1), self._block("div", 4, 12, 0.8)])
             case "header":
                 return self._block(self._rng.choice(["h1", "div"]), 1, 4, self._rng.randint(0, 1))
             case "sidebar":
-                teasers = f"<ul>{self._several('li', 3, 18, 1)}</ul>"
-                return self._block("h3", 1, 3) + self._block(text, 5, most) + teasers
+                teasers = f"<ul>{self._several(self._rng.choice(['li', 'li', 'p', 'h3']), 3, 30, 1)}</ul>"
+                return self._block(self._rng.choice(["h2", "h3"]), 1, 7) + self._block(text, 5, most) + teasers
+            case "comments" if self._style != "flat" and self._rng.random() < 0.4:
+                return self._several("p", 3, most) + self._several("p", 3, 30)
             case "comments":
                 authors = [self._block("div", 0, 4, 0.4) for _ in range(self._rng.randint(1, 4))]
-                return "".join(f"<div>{author}{self._block(text, 3, most)}</div>" for author in authors)
+                comments = "".join(f"<div>{author}{self._block(text, 3, most)}</div>" for author in authors)
+                return self._block("h2", 1, 7) + comments
             case _:
                 return self._block(text, 3, most, self._rng.choice([0, 0, 0.2, 0.6]))
 
     def _inset(self) -> str:
+        """Furniture inside the article. It is long only where its element leaves no doubt."""
         part = self._rng.choice(["advert", "comments", "footer", "form", "notice", "sidebar"])
-        return self._marked(part, self._furniture(part), self._rng.choice(STYLES[:2]))
+        if self._style in ("bare", "flat"):
+            return self._furniture("menu")
+        style = self._rng.choice(STYLES[:2])
+        return self._marked(part, self._furniture(part, style == "elements"), style)
 
     def _article(self) -> str:
         rng = self._rng
-        headline = self._block("h1", 1, 14, is_main=True) if rng.random() < 0.9 else ""
+        headline = self._block(rng.choice(["h1", "h1", "h1", "h2"]), 1, 14, is_main=True) if rng.random() < 0.9 else ""
         if headline and self._style in STYLES[:2] and rng.random() < 0.6:
             headline = f"<header>{headline}{self._block('p', 3, 8, 0.3)}</header>"
-        if rng.random() < 0.5:
+        if self._style == "flat" or rng.random() < 0.5:
             return headline + self._body(12)
-        sections = rng.choice([1, 1, 2, 3]) if headline else 1
-        bodies = "".join(f"<section>{self._body(12 // sections)}</section>" for _ in range(sections))
+        sections = rng.choice([1, 2, 3, 4]) if "<h1>" in headline or self._style in STYLES[:2] else 1
+        bodies = "".join(self._section(12 // sections) for _ in range(sections))
         after = (rng.choice([self._inset(), self._inset(), self._furniture("menu")]) for _ in range(rng.randint(0, 4)))
         return headline + bodies + "".join(after)
 
+    def _section(self, most_parts: int) -> str:
+        heading = self._block("h2", 1, 6, is_main=True) if self._rng.random() < 0.7 else ""
+        return f"<section{self._anchor()}>{heading}{self._body(most_parts)}</section>"
+
     def _body(self, most_parts: int) -> str:
         rng = self._rng
-        parts = [self._block("p", *rng.choice([(1, 20), (55, 160), (55, 160)]), is_main=True)]
+        parts = [self._block("p", *rng.choice([(1, 20), (20, self._longest), (55, 160)]), is_main=True)]
         kinds = {"prose": 10, "short": 4, "cited": 1, "heading": 2, "list": 1, "loose": 1, "links": 1, "inset": 2}
-        for kind in rng.choices(list(kinds), list(kinds.values()), k=rng.randint(2, most_parts)):
+        for kind in rng.choices(list(kinds), list(kinds.values()), k=rng.randint(0, most_parts)):
             match kind:
                 case "prose":
-                    parts.append(self._block("p", 15, 160, rng.choice([0, 0, 0.1, 0.3]), is_main=True))
+                    linked = rng.choice([0, 0, 0.1, 0.3])
+                    parts.append(self._block("p", self._longest // 8, self._longest, linked, is_main=True))
                 case "short":
                     parts.append(self._block(rng.choice(["p", "p", "blockquote"]), 1, 14, is_main=True))
                 case "cited":
-                    parts.append(self._block("p", 1, 30, rng.uniform(0.4, 1), is_main=True))
+                    parts.append(self._block("p", 6, 30, rng.uniform(0.4, 1), is_main=True))
                 case "heading":
-                    parts.append(self._block("h2", 1, 8, is_main=True))
+                    name = rng.choice([self._anchor(), self._anchor(), ' id="discussion"'])
+                    parts.append(self._block(rng.choice(["h2", "h3"]) + name, 1, 8, is_main=True))
+                    parts.append(self._block("p", 8, self._longest, is_main=True))
                 case "list":
                     parts.append(f"<ul>{self._several('li', 1, 20, rng.choice([0, 0, 0.4]), is_main=True)}</ul>")
                 case "loose":

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from termgrid.llm.decision_tree import classify, grow_tree
-from termgrid.llm.html_blocks import text_blocks
+from termgrid.llm.html_blocks import COUNT_FEATURES, text_blocks
 from termgrid.llm.html_extraction import labelled_blocks, main_text, train_block_classifier
 from termgrid.llm.labelled_pages import labelled_pages
 from termgrid.llm.queries import page_main_text
@@ -36,6 +36,21 @@ LAYOUTS = {
     "bare with long comments": f"<div>{ARTICLE}</div><div>{f'<p>{COMMENT}' * 12}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Cheap flights<tr><td>All rights reserved</table>",
     "nothing else": ARTICLE,
+    "no containers": f"{MENU}{ARTICLE}{MENU}<p>All rights reserved",
+    "misleading class": f"""<nav>{MENU}</nav><div class="post category-social">{ARTICLE.replace("h1", "h2")}</div>
+        <footer>Imprint""",
+    "misleading class alone": f"""<div class="post category-social">{ARTICLE.replace("h1", "h2")}</div>""",
+    "misleading wrapper": f"""<div class="has-sidebar"><article>{ARTICLE.replace("h1", "h2")}</article></div>""",
+    "misleading wrapper with a sidebar": f"""{MENU}<div class="has-sidebar"><article>{ARTICLE.replace("h1", "h2")}
+        </article><div class=sidebar><h3>Popular</h3>{MENU}<p>{COMMENT}</div></div><div>Imprint</div>""",
+    "wrapped paragraphs": f"""<div>{MENU}</div><div>{ARTICLE.replace("<p>", "<div><p>").replace("</p>", "</div>")}</div>
+        <div>All rights reserved</div>""",
+    "blog": f"""<div id=page class=site><header class=site-header><p>Daily</p>{MENU}</header><div class=site-content>
+        <main><article class="post tag-legal"><header class=entry-header>
+        {ARTICLE.replace("</h1>", "</h1></header><div class=entry-content>")}<div class=share-buttons>{MENU}</div></div>
+        <footer class=entry-footer>Posted in <a href=/>News</a></footer></article><div class=comments-area>
+        <h2>Two thoughts</h2><ol class=comment-list>{f"<li class=comment><article><p>{COMMENT * 9}</article>" * 2}</ol>
+        </div></main></div><footer>Imprint</footer></div>""",
 }
 
 
@@ -89,6 +104,39 @@ def test_only_the_article_is_left(tree, layout):
     assert kept == ["Flood in the valley", LEAD, "It is over.", MORE]
 
 
+@pytest.mark.parametrize("text", [LEAD, MORE, COMMENT])
+def test_sections_and_headings_whose_names_look_like_furniture_stay(tree, text):
+    page = f"""{MENU}<article><h1>Aspirin</h1><p>{LEAD}<section id="side-effects"><h2>Side effects</h2><p>{text}
+        </section><div class="side-note">Buy now</div><h2 id="legal-history">Legal history</h2><p>{text}</article>"""
+    kept = [text for text, features in text_blocks(page) if classify(tree, features)]
+    assert kept == ["Aspirin", LEAD, "Side effects", text, "Legal history", text]
+
+
+def test_the_counts_of_a_block_and_its_neighbours_carry_the_decision(spark, tree):
+    def table(pages, seed):
+        features, labels = zip(*tuples(labelled_blocks(labelled_pages(spark, pages, seed))))
+        return np.array(features), np.array(labels)
+
+    def errors(grown, features):
+        return np.mean([classify(grown, row) != is_main for row, is_main in zip(features, truth)])
+
+    (known, labels), (held_out, truth) = table(600, 0), table(200, 1)
+    is_context = np.arange(known.shape[1]) >= len(COUNT_FEATURES)
+    with_counts, held_constant = errors(tree, held_out), errors(tree, held_out * is_context)
+    never_seen = errors(grow_tree(known * is_context, labels, depth=14, leaf_cost=3), held_out)
+    assert min(held_constant, never_seen) > max(0.1, 3 * with_counts)
+
+
+def test_delivered_pages_are_classified_well_without_any_marks_or_containers(tree, data_root):
+    right = []
+    for page in pq.read_table(data_root / "sf0.01/pages.parquet")["html"].to_pylist():
+        before, article, after = (len(text_blocks(part)) for part in re.split("</?article>", page))
+        flat = re.sub(r"<(/?)(?:div|footer|h1|li|p)\b[^>]*>", r"<\1p>", re.sub("</?(article|nav|ul)>", "", page))
+        truth = [False] * before + [True] * article + [False] * after
+        right += [classify(tree, own) == is_main for (_, own), is_main in zip(text_blocks(flat), truth, strict=True)]
+    assert np.mean(right) > 0.85
+
+
 def test_delivered_pages_give_exactly_their_articles(spark, data_root):
     expected = []
     for page in pq.read_table(data_root / "sf0.01/pages.parquet").to_pylist():
