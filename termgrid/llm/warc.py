@@ -1,10 +1,10 @@
 """WARC files (ISO 28500) as a table of records."""
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -39,6 +39,8 @@ LONGEST_LINE = 2**20
 FIELD = re.compile(r"^([^\s:]+)[ \t]*:(.*(?:\n[ \t].*)*)", re.MULTILINE)
 STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})\b")
 EMPTY_LINE = re.compile(rb"\n\r?\n")
+VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*\Z")
+GZIP_START = b"\x1f\x8b\x08"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -50,8 +52,8 @@ def parse_warc(files: DataFrame) -> DataFrame:
     """One row, as in :data:`RECORD_SCHEMA`, for each record in the binary ``content``, plain or gzipped.
 
     ``warc_date`` is a timestamp, null if unreadable. The ``payload`` of an HTTP response is its body as
-    sent, and of any other record the whole block. Where a file is damaged, the records before the damage
-    are returned, and then one row with only ``error``. Null or empty content has no records.
+    sent, and of any other record the whole block. Each damaged stretch of a file gives one row with only
+    ``error``, and reading goes on at the next whole record. Null or empty content has no records.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,16 +71,60 @@ def parse_warc(files: DataFrame) -> DataFrame:
     return records.withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
 
 
+class _GzipMember(io.RawIOBase):
+    """The bytes of the one gzip member that begins at ``start``. Once they are read, ``position`` is its end."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self.position, self._inflater = content, start, zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not (data or self._inflater.eof):
+            chunk = self._content[self.position : self.position + len(buffer)]
+            data = self._inflater.decompress(chunk, len(buffer))
+            if not (chunk or data or self._inflater.eof):
+                raise EOFError("the file ends inside a gzip member")
+            self.position += len(chunk) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        while line := stream.readline(LONGEST_LINE):
-            if line.startswith(b"WARC/"):
+    """False starts inside a damaged stretch fail too, so of several errors in a row only the first is told."""
+    found = _gzipped_records(content) if content.startswith(GZIP_START) else _plain_records(io.BytesIO(content))
+    for is_damage, run in groupby(found, lambda record: "error" in record):
+        yield from islice(run, 1 if is_damage else None)
+
+
+def _gzipped_records(content: bytes) -> Iterator[dict]:
+    start = 0
+    while start < len(content):
+        member = _GzipMember(content, start)
+        try:
+            yield from _plain_records(io.BufferedReader(member))
+            start = member.position
+        except (EOFError, zlib.error) as damage:
+            yield {"error": str(damage)}
+            following = content.find(GZIP_START, start + 1)
+            start = following if following > 0 else len(content)
+
+
+def _plain_records(stream: BinaryIO) -> Iterator[dict]:
+    while line := stream.readline(LONGEST_LINE):
+        if line.strip() and not VERSION_LINE.match(line):
+            yield {"error": "a record does not start with a WARC version"}
+        if VERSION_LINE.search(line):
+            # A record that was cut short swallows the start of those after it, so the search goes back to here.
+            resume = stream.tell() if stream.seekable() else None
+            try:
                 yield _record(stream)
-            elif line.strip():
-                raise ValueError("a record does not start with a WARC version")
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"error": str(damage)}
+            except ValueError as damage:
+                yield {"error": str(damage)}
+                if resume is not None:
+                    stream.seek(resume)
 
 
 def _record(stream: BinaryIO) -> dict:
@@ -93,6 +139,8 @@ def _record(stream: BinaryIO) -> dict:
     block = stream.read(int(length))
     if len(block) < int(length):
         raise ValueError("the file ends inside a record")
+    if stream.readline(LONGEST_LINE).strip():
+        raise ValueError("a record does not end where its Content-Length says")
 
     record = {column: header.get(name) for column, name in WARC_FIELDS.items()}
     status = STATUS_LINE.match(block) if record["warc_type"] in ("response", "revisit") else None

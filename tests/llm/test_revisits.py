@@ -58,6 +58,18 @@ def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     assert_same_rows(tuples(found), expected)
 
 
+def test_reading_goes_on_at_the_next_record_after_damage(spark):
+    one, other, last = (response(name, "http://x/", 1, body=name.encode() * 40) for name in ("one", "other", "last"))
+    packed = gzip.compress(other)
+    # Damaged on purpose: cut short, without a length, replaced by junk, and with a wrong checksum.
+    files = [one + damaged + last for damaged in (other[:-60], other.replace(b"Length", b"Size"), b"junk\n\nmore")]
+    members = packed[:-30], b"junk", packed[:-8] + bytes(8), gzip.compress(other[:-60])
+    files += [gzip.compress(one) + damaged + gzip.compress(last) for damaged in members]
+    found = parse_warc(frame(spark, [(file,) for file in files], "content binary").coalesce(1))
+    expected = [("one", True), (None, False), ("last", True)] * len(files)
+    assert tuples(found.select("record_id", F.isnull("error"))) == expected
+
+
 def test_canonical_urls(spark):
     expected = {
         "HTTP://User@Example.ORG:80": "http://example.org/",
