@@ -28,8 +28,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts exactly one row is kept: that with the largest ``doc_id``, or one of them if the id
-    is repeated. A null id ranks below all others. Columns other than ``doc_id`` and ``text`` are
-    ignored, and an empty table gives an empty result.
+    is repeated. A null id ranks below all others. Very long texts are compared whole, like any others. Columns
+    other than ``doc_id`` and ``text`` are ignored, and an empty table gives an empty result.
     """
     digests, suspects = _screen(docs)
     alone = _with_suspects(digests, suspects, "left_anti").selectExpr(

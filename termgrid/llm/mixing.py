@@ -31,8 +31,8 @@ class Mix:
     """As many words as ``docs`` has, shared among its sources by the ``weight`` of each ``source``.
 
     No source is read more than ``most_epochs`` times; what it cannot supply is shared among the others
-    by weight. A source without a positive weight gets nothing. Documents are taken whole, if their
-    middle lies before the target, so a source misses its target by at most half a document.
+    by weight. A source without a positive weight gets nothing. Documents are taken whole, however long, if
+    their middle lies before the target, so a source misses its target by at most half a document.
 
     ``size`` measures a document and defaults to the words of ``text``, none if it is null. Documents of
     size 0 are never taken. Null is a source like any other, every row is a document whatever its
@@ -72,10 +72,16 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
-        times = self._draws.groupBy("serial").count()
+        """Per document: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken``, and
+        the ``shards`` that it is drawn into, ascending and joined by spaces."""
+        times = self._draws.groupBy("serial").agg(F.expr("sort_array(collect_list(shard)) AS drawn"))
         return self._streams.join(times, "serial", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "size * coalesce(count, 0) AS taken"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            "size * coalesce(array_size(drawn), 0) AS taken",
+            "concat_ws(' ', drawn) AS shards",
         )
 
     def documents(self, shard_column: str | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, and is null only if all
-    those ids are. Null and empty texts are linked like any others. Repeated rows each get their row,
-    other columns are ignored, and an empty table gives an empty result.
+    those ids are. Null and empty texts are linked like any others, and every shingle of a very long one counts.
+    Repeated rows each get their row, other columns are ignored, and an empty table gives an empty result.
     """
     rows = materialize(docs.select(doc_id(), simhash(text_or_empty(), shingle).alias("fingerprint"), serial()))
     members = _members(rows, distance)

@@ -35,7 +35,7 @@ def check_usage(usage, docs, weights):
     expected = [(doc_id, len(words(text)), sizes[source], targets[source]) for doc_id, text, source in docs]
     assert_same_rows([row[:4] for row in usage], expected)
     source_of = {doc_id: source for doc_id, _, source in docs}
-    for doc_id, size, source_size, target, own in usage:
+    for doc_id, size, source_size, target, own, _ in usage:
         epochs = target / (source_size or 1)
         assert own in (size * math.floor(epochs), size * math.ceil(epochs))
         taken[source_of[doc_id]] += own
@@ -88,6 +88,7 @@ def test_odd_rows_with_hot_and_capped_sources_mix_alike_on_every_run(spark, tiny
     drawn = tuples(mixed.select("doc_id", "part"))
     assert Counter(row[0] for row in drawn) == Counter(row[0] for row in usage for _ in range(row[4] // (row[1] or 1)))
     assert len({row[1] for row in drawn}) > 40
+    assert Counter(drawn) == Counter((row[0], int(shard)) for row in usage for shard in row[5].split())
 
 
 def test_an_empty_table(spark):
