@@ -41,7 +41,10 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that are not mostly in one language learned from ``lang``."""
+    """Drop the documents without letters, and those that are not mostly in one language learned from ``lang``.
+
+    Length plays no part: a very long text is judged by all its segments together.
+    """
     with small_batches(spark):
         return keep_identified(docs, train_language_model(docs.where(~is_held_out())), LEAST_LANGUAGE_SCORE)
 
@@ -63,7 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, with the sequence and the offset at which they lie."""
+    """The token ids of every piece of every row, with the sequence and the offset at which they lie.
+
+    ``copy`` tells the repeats of a document apart, and a very long text fills as many sequences as it needs.
+    """
     with small_batches(spark):
         return Packing(docs, Vocabulary.load(VOCABULARY_FILE, END_ID), SEQUENCE_TOKENS).pieces()
 
