@@ -7,7 +7,8 @@ from termgrid.functions.numbers import as_double
 from termgrid.operators.auctions import with_numbers
 from termgrid.sources.bids import BID_SCHEMA, is_bid, parse_bids
 from termgrid.sources.tables import BID_FIELDS, read_table
-from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
+from termgrid.storage.key_ranges import by_number
+from termgrid.storage.keyed_table import BASE, Delivery, KeyedTable
 from termgrid.storage.line_ledger import merge_new_lines
 from termgrid.storage.scratch import frees_intermediates, fresh_folder
 from termgrid.storage.sinks import write_table
@@ -56,9 +57,9 @@ def bids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auction_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored number of bids and high bid per auction."""
+    """The stored number of bids and high bid per auction, in order of id so that recent auctions share files."""
     schema = "aucid string, bid_count bigint, high_bid double"
-    return KeyedTable(spark, path, schema, ["aucid"], F.xxhash64("aucid"), PARTITIONS)
+    return KeyedTable(spark, path, schema, ["aucid"], by_number("aucid"))
 
 
 def merge_bids(table: KeyedTable, bids: DataFrame, delivery: Delivery) -> None:
@@ -79,10 +80,13 @@ def auction_counts_merge(
     other lines.
     """
     table = auction_table(spark, output or fresh_folder(spark, "auction-counts"))
-    merge_bids(table, read_table(spark, data_dir, "bids"), "archive")
-    log = read_table(spark, data_dir, "bid_lines")
-    merge_new_lines(table, log, lambda lines, taken_as: merge_bids(table, parse_bids(lines), taken_as), delivery)
-    archived = table.read(as_of="archive").selectExpr("aucid", "bid_count AS archived")
+    merge_bids(table, read_table(spark, data_dir, "bids"), BASE)
+
+    def merge(lines: DataFrame, taken_as: Delivery) -> None:
+        merge_bids(table, parse_bids(lines), taken_as)
+
+    merge_new_lines(table, read_table(spark, data_dir, "bid_lines"), "logged_at", merge, delivery)
+    archived = table.read_base().selectExpr("aucid", "bid_count AS archived")
     return table.read().join(archived, "aucid", "left").selectExpr(
         "aucid",
         "bid_count",

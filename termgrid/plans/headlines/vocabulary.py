@@ -15,8 +15,8 @@ from termgrid.operators.terms import (
     select_topics,
 )
 from termgrid.sources.headlines import HEADLINE_SCHEMA, all_headlines, is_headline, parse_headlines
-from termgrid.sources.tables import read_for_parsing
-from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.sources.tables import read_for_parsing, read_table
+from termgrid.storage.keyed_table import BASE, Delivery, KeyedTable
 from termgrid.storage.line_ledger import merge_new_lines
 from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
 from termgrid.storage.sinks import write_table
@@ -100,8 +100,7 @@ def headline_topic_tags(spark: SparkSession, data_dir: str, n_stop: int = 20, n_
 
 def year_term_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored number of headlines per year and term."""
-    schema = "year string, term string, term_count bigint"
-    return KeyedTable(spark, path, schema, ["year", "term"], F.expr("coalesce(try_cast(year AS int), 0)"))
+    return KeyedTable(spark, path, "year string, term string, term_count bigint", ["year", "term"])
 
 
 def merge_term_counts(table: KeyedTable, lines: DataFrame, name: str | None = None) -> None:
@@ -111,7 +110,7 @@ def merge_term_counts(table: KeyedTable, lines: DataFrame, name: str | None = No
         counts = group_term_counts(parse_headlines(new_lines), ["year"])
         table.merge(counts, delivery, [F.expr("sum(term_count) AS term_count")])
 
-    merge_new_lines(table, lines, merge, name)
+    merge_new_lines(table, lines, "received_at", merge, name)
 
 
 @frees_intermediates
@@ -127,12 +126,12 @@ def term_counts_merge(
     A new table starts with the lines received before ``cutoff``. After that the cutoff plays no part: each
     run adds the lines that the table has not counted. A ``delivery`` name cannot be reused for other lines.
     """
-    lines = read_for_parsing(spark, data_dir, "headline_lines")
+    lines = read_table(spark, data_dir, "headline_lines")
     table = year_term_table(spark, output or fresh_folder(spark, "term-counts"))
     if table.is_new():
-        merge_term_counts(table, lines.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")), "base")
+        merge_term_counts(table, lines.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")), BASE)
     merge_term_counts(table, lines, delivery)
-    base = table.read(as_of="base").withColumnRenamed("term_count", "earlier")
+    base = table.read_base().withColumnRenamed("term_count", "earlier")
     return (
         table.read()
         .join(base, ["year", "term"], "left")

@@ -4,17 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import sorted_text
-from termgrid.operators.grid import near_any
 from termgrid.operators.ordering import top_k_per_group, with_running_totals
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import directories, directory, is_place, parse_places
 from termgrid.sources.tables import SCHEMAS, read_table
-from termgrid.storage.keyed_table import PARTITIONS, Content, KeyedTable
+from termgrid.storage.key_ranges import by_number
+from termgrid.storage.keyed_table import BASE, Content, KeyedTable
+from termgrid.storage.places import StoredPlaces
 from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize
 from termgrid.storage.sinks import write_table
 
-BASE = "base"
-
 
 def is_change() -> Column:
     """Whether a row of the feed counts: a known kind and a valid line. Never null."""
@@ -33,16 +32,14 @@ class StoredDirectory:
         " x double, y double, terms array<string>"
     )
 
-    def __init__(self, spark: SparkSession, path: str, partitions: int = PARTITIONS):
-        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], F.xxhash64("rec_id"), partitions)
-        self.rejected = KeyedTable(
-            spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"], F.xxhash64("change_id"), partitions
-        )
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, f"{path}/directory", self.SCHEMA, ["rec_id"], by_number("rec_id"))
+        self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["geo_b_changes"], ["change_id"])
 
     def load(self, places: DataFrame) -> None:
         """Store the places that all changes build on."""
         source = "'base' AS origin", "line_id AS source_id", "CAST(NULL AS timestamp_ntz) AS changed_at"
-        self.table.append(places.selectExpr("*", *source, "false AS deleted"), BASE)
+        self.table.append(places.selectExpr("*", *source, "false AS deleted"), "directory")
 
     def records(self) -> DataFrame:
         return self.table.read().where("NOT deleted")
@@ -76,17 +73,17 @@ class StoredMatches:
 
     SCHEMA = "left_id string, right_id string, similarity double"
 
-    def __init__(self, left: DataFrame, path: str, max_distance: float, min_similarity: float):
-        spark = left.sparkSession
-        self.table = KeyedTable(spark, f"{path}/matches", self.SCHEMA, ["right_id"], F.xxhash64("right_id"), PARTITIONS)
-        self._left = left
+    def __init__(self, spark: SparkSession, path: str, max_distance: float, min_similarity: float):
+        self.table = KeyedTable(spark, f"{path}/matches", self.SCHEMA, ["right_id"], by_number("right_id"))
+        self._left = StoredPlaces(spark, f"{path}/places", max_distance)
         self._thresholds = max_distance, min_similarity
         self._applied = StoredDirectory(spark, path)
 
-    def load(self, right: DataFrame) -> None:
-        """Store the matches before any change."""
+    def load(self, left: DataFrame, right: DataFrame) -> None:
+        """Store the left directory by region, and the matches before any change."""
+        self._left.add(left.withColumn("side", F.lit("A")), "directory")
         if not self.table.has(BASE):
-            self.table.append(self._match(self._left, right), BASE)
+            self.table.append(self._match(self._left.table.read().select(*left.columns), right), BASE)
 
     def apply(self, changes: DataFrame, name: str | None = None) -> None:
         """Match only the changed ids again, against only the left records around them."""
@@ -95,7 +92,7 @@ class StoredMatches:
             return
         pending, _ = self._applied.pending(changes)
         upserts = pending.where("NOT deleted").selectExpr("source_id AS line_id", "rec_id", "x", "y", "terms")
-        matches = self._match(near_any(self._left, upserts, self._thresholds[0]), upserts)
+        matches = self._match(self._left.around(upserts, "A"), upserts)
         # The changes are recorded last, so a job that stopped in between finds them pending again.
         self.table.replace(matches, delivery, keys=pending.selectExpr("rec_id AS right_id"))
         self._applied.table.upsert(pending, delivery)
@@ -133,11 +130,10 @@ def matches_refresh(
 
     Feeds are told apart as in :func:`geo_changes_upsert`.
     """
-    left, right = directories(spark, data_dir, "rec_id")
-    matches = StoredMatches(left, output or fresh_folder(spark, "matches"), max_distance, min_similarity)
-    matches.load(right)
+    matches = StoredMatches(spark, output or fresh_folder(spark, "matches"), max_distance, min_similarity)
+    matches.load(*directories(spark, data_dir, "rec_id"))
     matches.apply(read_table(spark, data_dir, "geo_b_changes"), delivery)
-    before = matches.table.read(as_of=BASE).withColumnRenamed("similarity", "old_similarity")
+    before = matches.table.read_base().withColumnRenamed("similarity", "old_similarity")
     after = matches.table.read().withColumnRenamed("similarity", "new_similarity")
     return before.join(after, ["left_id", "right_id"], "full").selectExpr(
         "left_id",

@@ -1,34 +1,30 @@
 """A Parquet table that takes deliveries atomically and at most once.
 
-Each delivery writes the partitions that it changes to a new folder under ``segments/``, and then
-publishes a small file under ``commits/`` that lists where each partition lies and the deliveries
-taken so far. Readers go by the newest commit, so a job that stops half way leaves the old table,
-and running it again finishes the work. One job at a time may write to a table.
-
-A table may be partitioned. A delivery then reads and rewrites only the partitions that it touches.
+Each file holds one range of keys (:mod:`.key_ranges`). A delivery merges its rows with just the files into whose
+ranges they fall, writes the result to a new folder under ``segments/``, and then publishes a marker under
+``commits/`` that lists the table's files and the deliveries taken so far. Readers go by the newest marker, so a job
+that stops half way leaves the old table, and running it again finishes the work. One job at a time may write.
 """
 
 import json
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from termgrid.storage.files import Location, TemporaryFolder
-from termgrid.storage.scratch import materialize
-
-# The partitions of a table whose key has no useful order. A table keeps the number it was made with.
-PARTITIONS = 32
+from termgrid.storage.key_ranges import RangeFile, by_text, locate, write_between
+from termgrid.storage.scratch import materialize_counted
 
-# An append rewrites the end of a partition only while that is smaller than this, so that small
-# deliveries neither pile up files nor copy an ever larger table.
-FULL_BYTES = 2**23
+# The state after the delivery of this name is kept, so that later ones can be compared with it.
+BASE = "base"
 
-# The names of the segments that hold each partition. Only appends give it more than one.
-Layout = dict[str, list[str]]
+# For each table, the files that this run wrote and their folders. No other file is ever removed.
+_own_files: defaultdict[str, dict[str, TemporaryFolder]] = defaultdict(dict)
 
 
 class Content(NamedTuple):
@@ -53,58 +49,45 @@ Delivery = Content | str | int
 @dataclass
 class _Commit:
     number: int = 0
-    # The commit that took each named delivery, and the fingerprints of those that have one.
-    named: dict[str, int] = field(default_factory=dict)
-    fingerprints: dict[str, str] = field(default_factory=dict)
+    base_number: int = 0
+    # The named deliveries, with the fingerprints of those that have one.
+    named: dict[str, str | None] = field(default_factory=dict)
     last_batch: int = -1
-    buckets: int | None = None
-    layout: Layout = field(default_factory=dict)
+    files: list[RangeFile] = field(default_factory=list)
 
     def has(self, delivery: Delivery) -> bool:
         if isinstance(delivery, Content):
-            if delivery.name in self.named and self.fingerprints.get(delivery.name) != delivery.fingerprint:
+            if self.named.get(delivery.name, delivery.fingerprint) != delivery.fingerprint:
                 raise ValueError(f"the table has taken other rows under the delivery name {delivery.name!r}")
             return delivery.name in self.named
         return delivery in self.named if isinstance(delivery, str) else delivery <= self.last_batch
 
     def advance(self, delivery: Delivery) -> None:
         self.number += 1
-        if isinstance(delivery, Content):
-            self.named[delivery.name], self.fingerprints[delivery.name] = self.number, delivery.fingerprint
-        elif isinstance(delivery, str):
-            self.named[delivery] = self.number
-        else:
+        if isinstance(delivery, int):
             self.last_batch = delivery
-
-    def segment_names(self) -> set[str]:
-        return {name for name, _ in _pieces(self.layout)}
+            return
+        name, fingerprint = delivery if isinstance(delivery, Content) else (delivery, None)
+        self.named[name] = fingerprint
+        if name == BASE:
+            self.base_number = self.number
 
 
 class KeyedTable:
     """Rows under a key that is never null. Several rows may share a key; they change together.
 
-    ``partition`` is an integer expression over the key. A hash is taken modulo ``buckets``; a table keeps
-    the number of buckets that it was first written with.
+    Rows are stored by ``order``, an expression over the key. By default that is the first key column if it is an
+    integer, and otherwise the key's text.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition: Column | None = None,
-        buckets: int | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Column | None = None):
+        self.spark, self.path, self.key = spark, path, list(key)
         self._schema = StructType.fromDDL(schema)
         self.columns = self._schema.names
+        if order is None:
+            order = F.col(key[0]) if isinstance(self._schema[key[0]].dataType, IntegralType) else by_text(*key)
+        self._order = order
         self._known_commits = 0
-        self._own_pieces: dict[tuple[str, str], TemporaryFolder] = {}
-        self._buckets = buckets and (self._last_commit().buckets or buckets)
-        self._partition = F.pmod(partition, F.lit(self._buckets)) if buckets else partition
 
     def has(self, delivery: Delivery) -> bool:
         """Whether the table has taken this delivery. A name that was used for other content is refused."""
@@ -116,18 +99,21 @@ class KeyedTable:
 
     def fingerprints(self) -> list[str]:
         """Those of the deliveries taken as :class:`Content`."""
-        return list(self._last_commit().fingerprints.values())
+        return [fingerprint for fingerprint in self._last_commit().named.values() if fingerprint]
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The table now, or right after the named delivery ``as_of``. Later named ones do not change the result."""
-        commit = self._last_commit()
-        if as_of is not None:
-            commit = self._read_commit(commit.named[as_of])
-        return self._rows(commit.layout)
+    def read(self) -> DataFrame:
+        """The table now. The result stays readable until the delivery after the next."""
+        return self._rows(self._last_commit().files)
+
+    def read_base(self) -> DataFrame:
+        """The table right after the delivery named :data:`BASE`; empty if there was none."""
+        return self._rows(self._read_commit(self._last_commit().base_number).files)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``keys`` fall. No other file is opened."""
-        return self._rows(self._touched(keys))
+        """The stored rows of the files into whose ranges ``keys`` fall. No other file is opened."""
+        files = self._last_commit().files
+        places = locate(files, keys, self._order) if files else []
+        return self._rows([files[nth] for nth in {nth for holders, _ in places for nth in holders}])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``keys``, which is read twice."""
@@ -135,64 +121,108 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add rows beside the stored ones."""
-        if self.has(delivery):
-            return
-        rows = self._for_rereading(rows.to(self._schema))
-        ends = {
-            number: names[-1:]
-            for number, names in self._touched(rows).items()
-            if Location(self.spark, self._folder(names[-1], number)).total_size() < FULL_BYTES
-        }
-        self._commit(rows.unionByName(self._rows(ends)), delivery, ends)
+        self._deliver(rows.to(self._schema), delivery, DataFrame.unionByName, needs_all=False)
 
     def replace(self, rows: DataFrame, delivery: Delivery, keys: DataFrame | None = None) -> None:
-        """Put rows in the place of all stored rows with one of the distinct ``keys``, or of the whole table."""
-        if self.has(delivery):
-            return
-        rows, old = rows.to(self._schema), self._last_commit().layout
-        if keys is not None and old:
-            rows, keys = materialize(rows), keys.select(*self.key)
-            old = self._touched(keys.union(rows.select(*self.key)))
-            rows = rows.unionByName(self._rows(old).join(keys, self.key, "left_anti"))
-        self._commit(rows, delivery, old)
+        """Put rows in the place of all stored rows with one of the ``keys``, or of the whole table."""
+        keys = (self.read() if keys is None else keys).select(*self.key)
+
+        def replaced(new: DataFrame, old: DataFrame) -> DataFrame:
+            return new.unionByName(old.join(keys, self.key, "left_anti"))
+
+        self._deliver(rows.to(self._schema), delivery, replaced, other_keys=keys)
 
     def upsert(self, rows: DataFrame, delivery: Delivery, remove_if: Column | None = None) -> None:
         """Put rows, one per key, in the place of the stored ones. A row that meets ``remove_if`` only removes."""
-        if self.has(delivery):
-            return
-        rows = self._for_rereading(rows)
-        old = self._touched(rows)
-        others = self._rows(old).join(rows.select(*self.key), self.key, "left_anti")
-        self._commit(_without(rows, remove_if).to(self._schema).unionByName(others), delivery, old)
 
-    def merge(
-        self, rows: DataFrame, delivery: Delivery, combine: Sequence[Column], remove_if: Column | None = None
-    ) -> None:
+        def upserted(new: DataFrame, old: DataFrame) -> DataFrame:
+            staying = new if remove_if is None else new.where(~remove_if.eqNullSafe(True))
+            return staying.to(self._schema).unionByName(old.join(new.select(*self.key), self.key, "left_anti"))
+
+        self._deliver(rows, delivery, upserted)
+
+    def merge(self, rows: DataFrame, delivery: Delivery, combine: Sequence[Column]) -> None:
         """Fold rows into the stored ones with the aggregates ``combine``. Either side has one row per key."""
-        if self.has(delivery):
-            return
-        rows = self._for_rereading(rows.to(self._schema))
-        if old := self._touched(rows):
-            rows = rows.unionByName(self._rows(old)).groupBy(*self.key).agg(*combine)
-        self._commit(_without(rows, remove_if), delivery, old)
 
-    def unused_segments(self) -> list[str]:
-        """Folders that neither the table nor a named state of it needs. They may be deleted once no job is running.
+        def merged(new: DataFrame, old: DataFrame) -> DataFrame:
+            return new if self.is_new() else new.unionByName(old).groupBy(*self.key).agg(*combine)
+
+        self._deliver(rows.to(self._schema), delivery, merged)
+
+    def unused_files(self) -> list[str]:
+        """Files that neither the last two states nor the base need. They may be deleted once no job is running.
+
+        A run removes such files if it wrote them itself, so these are left by earlier runs and by stopped ones.
+        """
+        segments, needed = f"{self.path}/segments", self._needed_names()
+        if not Location(self.spark, segments).exists():
+            return []
+        files = self.spark.read.schema(self._schema).parquet(segments, recursiveFileLookup=True).inputFiles()
+        return sorted(file for file in files if "/".join(file.split("/")[-3:]) not in needed)
+
+    def _deliver(
+        self,
+        rows: DataFrame,
+        delivery: Delivery,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        other_keys: DataFrame | None = None,
+        needs_all: bool = True,
+    ) -> None:
+        """Put ``combine(rows, stored rows)`` in the place of the files that the rows and the ``other_keys`` touch.
 
-        A running stream removes those that it wrote itself, one commit after they fell out of use.
-        Until then they count as needed, since a reader may have started on the state before the last.
+        Rows join the last file that may hold their key, or else the one before them, so small deliveries do not
+        pile up small files. The other files that may hold the key are rewritten only if ``needs_all``.
         """
+        commit = self._last_commit()
+        if commit.has(delivery):
+            return
+        rows, count = materialize_counted(rows)
+        keys = rows if other_keys is None else other_keys.union(rows.select(*self.key))
+        arriving = Counter()
+        for holders, arrivals in locate(commit.files, keys, self._order) if commit.files else []:
+            arriving.update(dict.fromkeys(holders if needs_all else (), 0))
+            arriving[max(holders.stop - 1, 0)] += arrivals
+
+        kept, touched, gap_rows = [], [], Counter({} if commit.files else {0: count})
+        for nth, file in enumerate(commit.files):
+            if nth in arriving:
+                gap_rows[len(kept)] += file.rows + arriving[nth]
+                touched.append(file)
+            else:
+                kept.append(file)
+        if gap_rows.total():
+            segment = TemporaryFolder(self.spark, f"{self.path}/segments")
+            rows = combine(rows, self._rows(touched)).to(self._schema)
+            written = write_between(kept, rows, self._order, gap_rows, segment.path)
+            commit.files = sorted(kept + written)
+            _own_files[self.path].update((file.name, segment) for file in written)
+        commit.advance(delivery)
+        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
+        self._remove_own_unused_files()
+
+    def _remove_own_unused_files(self) -> None:
+        own, needed = _own_files[self.path], self._needed_names()
+        live_segments = {name.partition("/")[0] for name in needed}
+        for name in own.keys() - needed:
+            segment = own.pop(name)
+            if segment.name in live_segments:
+                segment.remove_child(name.partition("/")[2])
+            else:
+                segment.remove()
+
+    def _needed_names(self) -> set[str]:
+        """A reader may have started on the state before the last."""
         last = self._last_commit()
-        kept = [number for number in {*last.named.values(), last.number - 1} if number > 0]
-        live = last.segment_names().union(*(self._read_commit(number).segment_names() for number in kept))
-        names = Location(self.spark, f"{self.path}/segments").children()
-        return [f"{self.path}/segments/{name}" for name in names if name not in live]
+        earlier = map(self._read_commit, {max(last.number - 1, 0), last.base_number})
+        return {file.name for commit in (last, *earlier) for file in commit.files}
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{number:012d}.json")
 
     def _read_commit(self, number: int) -> _Commit:
-        return _Commit(**json.loads(self._commit_file(number).read_text()))
+        commit = _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
+        commit.files = [RangeFile(*file) for file in commit.files]
+        return commit
 
     def _last_commit(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last without listing them all."""
@@ -203,68 +233,9 @@ class KeyedTable:
                 step *= 2
             else:
                 step //= 2
-        return self._read_commit(self._known_commits) if self._known_commits else _Commit()
-
-    def _for_rereading(self, rows: DataFrame) -> DataFrame:
-        """Rows are read once to find their partitions and again to write them, except by a new table."""
-        return rows if self.is_new() else materialize(rows)
-
-    def _touched(self, keys: DataFrame) -> Layout:
-        """The stored partitions into which ``keys`` fall."""
-        layout = self._last_commit().layout
-        if not layout or self._partition is None:
-            return layout
-        touched = {str(number) for (number,) in keys.select(self._partition).distinct().collect()}
-        return {number: layout[number] for number in touched & layout.keys()}
-
-    def _folder(self, name: str, number: str) -> str:
-        return f"{self.path}/segments/{name}/_partition={number}"
+        return self._read_commit(self._known_commits)
 
-    def _rows(self, layout: Layout) -> DataFrame:
-        paths = [self._folder(*piece) for piece in sorted(_pieces(layout))]
+    def _rows(self, files: Sequence[RangeFile]) -> DataFrame:
+        paths = [f"{self.path}/segments/{file.name}" for file in files]
         rows = self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
         return rows if paths else rows.limit(0)
-
-    def _commit(self, rows: DataFrame, delivery: Delivery, old: Layout) -> None:
-        """Write ``rows`` as a new segment, and publish it in the place of the ``old`` part of the table."""
-        segment = TemporaryFolder(self.spark, f"{self.path}/segments")
-        rows = rows.to(self._schema).withColumn("_partition", F.lit(0) if self._partition is None else self._partition)
-        if self._partition is not None:
-            rows = rows.hint("rebalance", "_partition")
-        rows.write.partitionBy("_partition").parquet(segment.path)
-        written = [name.partition("=")[2] for name in segment.children() if "=" in name]
-
-        commit = self._last_commit()
-        before, commit.layout = commit.layout, {}
-        for number, names in before.items():
-            if kept := [name for name in names if name not in old.get(number, ())]:
-                commit.layout[number] = kept
-        for number in written:
-            commit.layout.setdefault(number, []).append(segment.name)
-            self._own_pieces[segment.name, number] = segment
-        if not written:
-            segment.remove()
-        commit.advance(delivery)
-        commit.buckets = self._buckets
-        self._commit_file(commit.number).publish_text(json.dumps(asdict(commit)))
-        self._remove_replaced(_pieces(before) | _pieces(commit.layout), is_named=not isinstance(delivery, int))
-
-    def _remove_replaced(self, in_use: set[tuple[str, str]], is_named: bool) -> None:
-        """Remove the unused copies of partitions that this object wrote. Those of a named state stay for good."""
-        live = {name for name, _ in in_use}
-        for name, number in self._own_pieces.keys() - in_use:
-            segment = self._own_pieces.pop((name, number))
-            if name in live:
-                segment.remove_child(f"_partition={number}")
-            else:
-                segment.remove()
-        if is_named:
-            self._own_pieces.clear()
-
-
-def _pieces(layout: Layout) -> set[tuple[str, str]]:
-    return {(name, number) for number, names in layout.items() for name in names}
-
-
-def _without(rows: DataFrame, remove_if: Column | None) -> DataFrame:
-    return rows if remove_if is None else rows.where(~remove_if.eqNullSafe(True))

@@ -1,29 +1,60 @@
-"""Remembering which lines a table of totals has counted, so that deliveries may overlap."""
+"""Remembering which lines a table of totals has counted, so that deliveries may overlap.
+
+A line is known by its ``line_id`` and the day of its arrival, so a source may start its numbers afresh each day.
+The ledger has one bit a line, in words of 64 consecutive ids, and is stored in order of id. Telling old lines from new
+therefore reads no text, shuffles only words, and opens only that part of the ledger which the delivered ids span.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.operators.skew import broadcast_if_small
 from termgrid.storage.keyed_table import Content, Delivery, KeyedTable
+from termgrid.storage.scratch import materialize, materialize_observed
 
-LEDGER_SCHEMA = "line_id bigint, line_hash bigint, fingerprint string"
+LEDGER_SCHEMA = "word bigint, arrival_day date, bits bigint, fingerprint string"
+WORD = ["word", "arrival_day"]
 
 
 def merge_new_lines(
-    table: KeyedTable, lines: DataFrame, merge: Callable[[DataFrame, Delivery], None], name: str | None = None
+    table: KeyedTable,
+    lines: DataFrame,
+    arrival: str,
+    merge: Callable[[DataFrame, Delivery], None],
+    name: str | None = None,
 ) -> None:
     """Call ``merge`` with those ``lines`` that the table has not taken in any earlier delivery.
 
-    A line is the same as an earlier one if all its columns are, ``line_id`` included. The ledger is written
-    first, and an entry counts only once the table has taken its delivery, so a job may stop at any point.
+    ``arrival`` names their time column. The ledger is written first, and an entry counts only once the table
+    has taken its delivery, so a job may stop at any point.
     """
-    delivery = Content.of(lines, name)
-    taken = table.fingerprints()
+    marked = lines.selectExpr(
+        "*", "line_id >> 6 AS word", f"date({arrival}) AS arrival_day", "shiftleft(1L, int(line_id & 63)) AS bit"
+    )
+    delivered = materialize(marked.groupBy(*WORD).agg(F.expr("bit_or(bit) AS delivered")))
+    delivery, taken = Content.of(delivered, name), table.fingerprints()
     if table.has(delivery) or delivery.fingerprint in taken:
         return
-    ledger = KeyedTable(table.spark, f"{table.path}/lines", LEDGER_SCHEMA, ["line_id", "line_hash"])
-    counted = ledger.read().where(F.col("fingerprint").isin(taken))
-    new = lines.withColumn("line_hash", F.xxhash64(*lines.columns)).join(counted, ledger.key, "left_anti")
-    ledger.append(new.withColumn("fingerprint", F.lit(delivery.fingerprint)), delivery.fingerprint)
-    merge(new.select(*lines.columns), delivery)
+
+    ledger = KeyedTable(table.spark, f"{table.path}/lines", LEDGER_SCHEMA, WORD)
+    counted = ledger.read_around(delivered).where(F.col("fingerprint").isin(taken))
+    words = delivered.join(counted.groupBy(*WORD).agg(F.expr("bit_or(bits) AS counted")), WORD, "left")
+    words, new = materialize_observed(
+        words.withColumn("bits", F.expr("delivered & ~coalesce(counted, 0)")),
+        words=F.expr("count_if(bits != 0)"),
+        first=F.expr("coalesce(min(if(bits != 0, word, NULL)), 0)"),
+        last=F.expr("coalesce(max(if(bits != 0, word, NULL)), -1)"),
+    )
+    ledger.append(words.where("bits != 0").withColumn("fingerprint", F.lit(delivery.fingerprint)), delivery.fingerprint)
+
+    # The range of the new ids reaches the scan. Within it, either the words with old lines or those with new ones
+    # settle the rest, so the fewer are used.
+    in_range = marked.where(F.col("line_id").between(64 * new["first"], 64 * new["last"] + 63))
+    with_old = words.where(F.col("word").between(new["first"], new["last"])).where("bits != delivered")
+    old_words = with_old.count()
+    is_mostly_new = old_words < new["words"]
+    listed = (with_old if is_mostly_new else words.where("bits != 0")).select(*WORD, "bits")
+    judged = in_range.join(broadcast_if_small(listed, min(old_words, new["words"])), WORD, "left")
+    merge(judged.where(f"coalesce(bits & bit != 0, {is_mostly_new})").select(*lines.columns), delivery)

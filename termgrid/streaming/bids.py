@@ -8,13 +8,14 @@ from termgrid.operators.sessions import ACTIVITY_SCHEMA, sessions, slot_activity
 from termgrid.operators.skew import salted_lookup
 from termgrid.sources.bids import parse_bids
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
+from termgrid.storage.key_ranges import by_number
+from termgrid.storage.keyed_table import Delivery, KeyedTable
 from termgrid.storage.scratch import fresh_folder, materialize
+from termgrid.streaming.retractions import retracting_totals
 from termgrid.streaming.runner import run_stream
 
 BOARD_SCHEMA = "aucid string, bid_count bigint, leader string, high_bid double"
 RATES_SCHEMA = "hour_start timestamp_ntz, itemtype string, bid_count bigint, repeat_count bigint"
-SIGHTINGS_SCHEMA = "day int, line string, itemtype string, logged_at timestamp_ntz, copies bigint"
 SESSIONS_SCHEMA = (
     "day int, bidder string, session_start timestamp_ntz, session_end timestamp_ntz, bid_count bigint,"
     " auction_count bigint"
@@ -34,7 +35,7 @@ def stream_auction_leaders(
 ) -> DataFrame:
     """Keep a live board of each auction's number of bids, high bid and leading bidder."""
     output = output or fresh_folder(spark, "live-board")
-    board = KeyedTable(spark, f"{output}/board", BOARD_SCHEMA, ["aucid"], F.xxhash64("aucid"), PARTITIONS)
+    board = KeyedTable(spark, f"{output}/board", BOARD_SCHEMA, ["aucid"], by_number("aucid"))
     standings = (
         with_numbers(_arriving(spark, data_dir).where("aucid != ''"))
         .groupBy("aucid")
@@ -50,31 +51,30 @@ def stream_bid_rates(
 ) -> DataFrame:
     """Count bids per hour and item type. Identical lines are one bid, at the earliest time any was logged.
 
-    The earliest copy may arrive last, so dropping later arrivals would not do: each batch takes back what
-    its lines counted for so far, and counts them again. The state store tells on which days a line was
-    seen, so only repeated lines are looked up, and only in those days.
+    The earliest copy may arrive last, so dropping later arrivals would not do. The state store knows each line's
+    earliest hour and its copies, and an earlier copy moves the line from one hour's totals to another's.
     """
     output = output or fresh_folder(spark, "live-rates")
-    rates = KeyedTable(spark, f"{output}/rates", RATES_SCHEMA, ["hour_start", "itemtype"], _day_of("hour_start"))
-    sightings = KeyedTable(spark, f"{output}/sightings", SIGHTINGS_SCHEMA, ["day", "line"], F.col("day"))
-    totals = [F.expr("sum(bid_count) AS bid_count"), F.expr("sum(repeat_count) AS repeat_count")]
-
-    def count(lines: DataFrame, delivery: Delivery) -> None:
-        known = materialize(sightings.lookup(lines.where("copies > 1").selectExpr("explode(days) AS day", "line")))
-        moves = lines.selectExpr("logged_at", "itemtype", "1 AS bid_count", "copies - 1 AS repeat_count").union(
-            known.selectExpr("logged_at", "itemtype", "-1", "1 - copies")
-        )
-        hourly = moves.groupBy(F.window("logged_at", "1 hour"), "itemtype").agg(*totals)
-        # The sightings are written last, so a batch that is run again takes back the same counts.
-        rates.merge(hourly.withColumn("hour_start", F.col("window.start")), delivery, totals, F.expr("bid_count = 0"))
-        sightings.replace(lines.withColumn("day", _day_of("logged_at")), delivery, keys=known)
-
-    seen = _arriving(spark, data_dir).groupBy("line", "itemtype").agg(
-        F.expr("min(logged_at) AS logged_at"),
-        F.expr("count(*) AS copies"),
-        F.collect_set(_day_of("logged_at")).alias("days"),
+    rates = KeyedTable(spark, f"{output}/rates", RATES_SCHEMA, ["hour_start", "itemtype"])
+
+    def combine(sightings: list[tuple]) -> tuple:
+        hours, copies = zip(*sightings)
+        return min(hours), sum(copies)
+
+    def contribution(key: tuple, seen: tuple) -> list[tuple]:
+        (_, itemtype), (hour, copies) = key, seen
+        return [(hour, itemtype, 1, copies - 1)]
+
+    def store(changed: DataFrame, delivery: Delivery) -> None:
+        rates.upsert(changed, delivery, remove_if=F.expr("bid_count = 0"))
+
+    hour = 24 * _day_of("logged_at") + F.hour("logged_at")
+    lines = _arriving(spark, data_dir).select("line", "itemtype", hour.alias("hour"), F.expr("1L AS copies"))
+    totals = retracting_totals(
+        lines, ["line", "itemtype"], combine, contribution, "hour int, itemtype string", ["bid_count", "repeat_count"]
     )
-    run_stream(seen, output, count, poll, mode="update")
+    hour_start = F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, hour)")
+    run_stream(totals.withColumn("hour_start", hour_start), output, store, poll, mode="update")
     return rates.read()
 
 
@@ -84,7 +84,7 @@ def stream_bidder_sessions(
     """Group each bidder's bids into sessions, which end after a pause of more than ``pause_minutes``.
 
     A late bid may extend or join old sessions. So a session is stored under every day it spans, and a
-    batch reopens its bidders' sessions of the days within a pause of its bids. No other day is read.
+    batch reopens its bidders' sessions of the days within a pause of its bids. Only those days' files are read.
     """
     output = output or fresh_folder(spark, "live-sessions")
     stored = KeyedTable(spark, f"{output}/sessions", SESSIONS_SCHEMA, ["day", "bidder", "session_start"], F.col("day"))

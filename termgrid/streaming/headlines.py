@@ -44,24 +44,24 @@ def stream_weekly_term_counts(
 ) -> DataFrame:
     """Count terms per week of publication, apart for headlines received within ``grace_days`` and later.
 
-    A batch reads and writes only the months of its own weeks. Lines without a real day go to ``output/undated``.
+    The counts live in the state store, and a batch hands on only those that it changed. Lines without a real day
+    pass through the same query to ``output/undated``.
     """
     output = output or fresh_folder(spark, "weekly-terms")
-    by_month = F.expr("100 * year(week_start) + month(week_start)")
-    weeks = KeyedTable(spark, f"{output}/weeks", WEEKS_SCHEMA, ["week_start", "term"], by_month)
+    weeks = KeyedTable(spark, f"{output}/weeks", WEEKS_SCHEMA, ["week_start", "term"])
     undated = KeyedTable(spark, f"{output}/undated", SCHEMAS["headline_lines"], ["line_id"])
-    totals = [F.expr("sum(on_time_count) AS on_time_count"), F.expr("sum(late_count) AS late_count")]
 
-    def add(lines: DataFrame, delivery: Delivery) -> None:
-        headlines = parse_headlines(lines).where("day IS NOT NULL").selectExpr(
-            "trunc(day, 'week') AS week_start",
-            f"int(datediff(date(received_at), day) > {grace_days}) AS late_count",
-            "1 - late_count AS on_time_count",
-            "terms",
-        )
-        postings = explode_terms(headlines, "week_start", "on_time_count", "late_count")
-        weeks.merge(postings.groupBy(*weeks.key).agg(*totals), delivery, totals)
-        undated.append(lines.where(headline_day().isNull()), delivery)
+    def store(changed: DataFrame, delivery: Delivery) -> None:
+        weeks.upsert(changed.where("term IS NOT NULL").select(*weeks.columns), delivery)
+        undated.append(changed.where("term IS NULL"), delivery)
 
-    run_stream(stream_table(spark, data_dir, "headline_lines"), output, add, poll)
+    lines = stream_table(spark, data_dir, "headline_lines")
+    headlines = parse_headlines(lines).where("day IS NOT NULL").selectExpr(
+        "trunc(day, 'week') AS week_start", f"datediff(date(received_at), day) > {grace_days} AS is_late", "terms"
+    )
+    counts = explode_terms(headlines, "week_start", "is_late").groupBy(*weeks.key).agg(
+        F.expr("count_if(NOT is_late) AS on_time_count"), F.expr("count_if(is_late) AS late_count")
+    )
+    both = counts.unionByName(lines.where(headline_day().isNull()), allowMissingColumns=True)
+    run_stream(both, output, store, poll, mode="update")
     return weeks.read()

@@ -1,45 +1,28 @@
 """Matches and counts that stay current while places arrive, move and go."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.operators.grid import grid_cells, near_any, reached_cells
+from termgrid.operators.grid import grid_cells
 from termgrid.operators.pairs import closest_pair, dedupe_pairs, split_sides, union_sides
 from termgrid.operators.spatial_join import spatial_text_join
-from termgrid.plans.places.changes import BASE, StoredDirectory
+from termgrid.plans.places.changes import is_change
 from termgrid.plans.places.reports import matches_by_id
 from termgrid.sources.places import DIRECTORY_TABLES, directory, parse_places
 from termgrid.sources.tables import stream_table
-from termgrid.storage.keyed_table import PARTITIONS, Delivery, KeyedTable
-from termgrid.storage.scratch import fresh_folder, materialize
+from termgrid.storage.key_ranges import by_number, z_order
+from termgrid.storage.keyed_table import Delivery, KeyedTable
+from termgrid.storage.places import StoredPlaces
+from termgrid.storage.scratch import fresh_folder
+from termgrid.streaming.retractions import retracting_totals
 from termgrid.streaming.runner import run_stream
 
 PAIRS_SCHEMA = "left_id string, right_id string, distance double, similarity double"
 MATCHES_SCHEMA = f"left_line_id bigint, right_line_id bigint, {PAIRS_SCHEMA}"
-PLACES_SCHEMA = "side string, line_id bigint, rec_id string, x double, y double, terms array<string>"
 AREAS_SCHEMA = "area_x bigint, area_y bigint, base_count bigint, record_count bigint"
 
-# Stored places are partitioned by square regions this many times as wide as the distance of a match.
-REGION_WIDTH = 64
-
-
-class _StoredPlaces:
-    """Places of either side, stored so that those around some points are found without reading the others."""
-
-    def __init__(self, spark: SparkSession, path: str, radius: float, partitions: int):
-        self._radius, self._size = radius, REGION_WIDTH * float(radius)
-        schema, region = f"{PLACES_SCHEMA}, region_x bigint, region_y bigint", ["side", "region_x", "region_y"]
-        self.table = KeyedTable(spark, path, schema, [*region, "line_id"], F.xxhash64(*region), partitions)
-
-    def add(self, places: DataFrame, delivery: Delivery) -> None:
-        self.table.append(grid_cells(places, self._size, name="region"), delivery)
-
-    def around(self, points: DataFrame, side: str) -> DataFrame:
-        """A superset of that side's places within the radius of any of the points."""
-        regions = reached_cells(points, self._size, self._radius, name="region").withColumn("side", F.lit(side))
-        stored = self.table.read_around(regions).where(F.col("side") == side).select(*points.columns)
-        return materialize(near_any(stored, points, self._radius))
-
 
 def _arriving(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     places = parse_places(stream_table(spark, data_dir, DIRECTORY_TABLES[side]))
@@ -53,16 +36,15 @@ def stream_geo_matches(
     poll: str | None = None,
     max_distance: float = 100.0,
     min_similarity: float = 0.5,
-    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Match the places arriving for directory A against the standing directory B, each pair once.
 
-    Directory B is stored by region when the job first starts, in that many ``partitions``.
+    Directory B is stored by region when the job first starts, and a batch opens only the files around its places.
     """
     output = output or fresh_folder(spark, "live-matches")
     matches = KeyedTable(spark, f"{output}/matches", MATCHES_SCHEMA, ["left_line_id", "right_line_id"])
-    standing = _StoredPlaces(spark, f"{output}/places", max_distance, partitions)
-    standing.add(directory(spark, data_dir, "B", "rec_id").withColumn("side", F.lit("B")), BASE)
+    standing = StoredPlaces(spark, f"{output}/places", max_distance)
+    standing.add(directory(spark, data_dir, "B", "rec_id").withColumn("side", F.lit("B")), "directory")
 
     def match(arrived: DataFrame, delivery: Delivery) -> None:
         pairs = spatial_text_join(arrived, standing.around(arrived, "B"), max_distance, min_similarity)
@@ -79,7 +61,6 @@ def stream_geo_two_sided(
     poll: str | None = None,
     max_distance: float = 100.0,
     min_similarity: float = 0.5,
-    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Keep the closest match per pair of ids current while both directories arrive.
 
@@ -87,9 +68,8 @@ def stream_geo_two_sided(
     stream-to-stream join. Each batch joins only its new places, with the old ones around them.
     """
     output = output or fresh_folder(spark, "live-pairs")
-    ids = ["left_id", "right_id"]
-    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ids, F.xxhash64(*ids), partitions)
-    seen = _StoredPlaces(spark, f"{output}/places", max_distance, partitions)
+    pairs = KeyedTable(spark, f"{output}/pairs", PAIRS_SCHEMA, ["left_id", "right_id"], by_number("left_id"))
+    seen = StoredPlaces(spark, f"{output}/places", max_distance)
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return matches_by_id(left, right, "rec_id", max_distance, min_similarity)
@@ -109,33 +89,43 @@ def stream_geo_two_sided(
 
 
 def stream_area_occupancy(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    poll: str | None = None,
-    area_size: float = 5000.0,
-    partitions: int = PARTITIONS,
+    spark: SparkSession, data_dir: str, output: str | None = None, poll: str | None = None, area_size: float = 5000.0
 ) -> DataFrame:
-    """Keep the number of B places per map area current while the change feed adds, moves and deletes them."""
+    """Keep the number of B places per map area current while the change feed adds, moves and deletes them.
+
+    The state store knows, for each id, the areas of its records in the directory and its last change. A newer
+    change moves the id out of those areas and into its own; an older or redelivered one moves nothing.
+    """
     output = output or fresh_folder(spark, "live-areas")
-    area = ["area_x", "area_y"]
-    areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, area, F.xxhash64(*area), partitions)
-    stored = StoredDirectory(spark, output, partitions)
-    totals = [F.expr("sum(base_count) AS base_count"), F.expr("sum(record_count) AS record_count")]
-
-    def count(moves: DataFrame, delivery: Delivery) -> None:
-        per_area = grid_cells(moves, area_size, name="area").groupBy(*areas.key).agg(*totals)
-        areas.merge(per_area, delivery, totals, remove_if=F.expr("base_count = 0 AND record_count = 0"))
-
-    def apply(changes: DataFrame, delivery: Delivery) -> None:
-        pending, replaced = stored.pending(changes)
-        coming = pending.where("NOT deleted").selectExpr("x", "y", "0 AS base_count", "1 AS record_count")
-        going = replaced.where("NOT deleted").selectExpr("x", "y", "0", "-1")
-        # The directory is written last, so a batch that is run again sees the same changes pending.
-        count(coming.union(going), delivery)
-        stored.table.upsert(pending, delivery)
-
-    stored.load(directory(spark, data_dir, "B", "rec_id"))
-    count(stored.records().selectExpr("x", "y", "1 AS base_count", "1 AS record_count"), BASE)
-    run_stream(stream_table(spark, data_dir, "geo_b_changes"), output, apply, poll)
+    areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, ["area_x", "area_y"], z_order("area_x", "area_y"))
+
+    def combine(facts: list[tuple]) -> tuple:
+        listed = Counter()
+        for xs, ys, records, _ in facts:
+            listed.update(dict(zip(zip(xs, ys), records)))
+        return [x for x, _ in listed], [y for _, y in listed], list(listed.values()), max(fact[3] for fact in facts)
+
+    def contribution(_: tuple, known: tuple) -> list[tuple]:
+        *listed, change = known
+        rows = [(x, y, records, 0 if change else records) for x, y, records in zip(*listed)]
+        if change:
+            _, _, x, y, records = change
+            rows.append((x, y, 0, records))
+        return rows
+
+    def store(changed: DataFrame, delivery: Delivery) -> None:
+        areas.upsert(changed, delivery, remove_if=F.expr("base_count = 0 AND record_count = 0"))
+
+    records = grid_cells(_arriving(spark, data_dir, "B"), area_size).selectExpr(
+        "rec_id", "array(cell_x) AS xs", "array(cell_y) AS ys", "array(1L) AS records", "array() AS change"
+    )
+    # A change is its time, its id, its area and the records that it leaves, so the greatest is the last.
+    time = "bigint(CAST(changed_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000)"
+    change = f"array({time}, change_id, cell_x, cell_y, bigint(change_kind = 'upsert'))"
+    changes = parse_places(stream_table(spark, data_dir, "geo_b_changes").where(is_change()))
+    facts = records.union(grid_cells(changes, area_size).selectExpr("rec_id", "array()", "array()", "array()", change))
+    totals = retracting_totals(
+        facts, ["rec_id"], combine, contribution, "area_x bigint, area_y bigint", ["base_count", "record_count"]
+    )
+    run_stream(totals, output, store, poll, mode="update")
     return areas.read()

@@ -4,8 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from termgrid.session import overridden
 from termgrid.storage.scratch import materialize, scratch_scope
 
+# Spark refuses two stateful steps in a row in case a watermark drops rows between them. These jobs set none.
+WATERMARK_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+
 
 def run_stream(
     stream: DataFrame,
@@ -27,4 +31,6 @@ def run_stream(
 
     trigger = {"processingTime": poll} if poll else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    writer.trigger(**trigger).foreachBatch(handle_batch).start().awaitTermination()
+    with overridden(spark, WATERMARK_CHECK, "false"):
+        query = writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    query.awaitTermination()

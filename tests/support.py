@@ -116,7 +116,7 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
     sizes = {"ROWS_PER_TASK": 20, "PAIRS_PER_TASK": 150, "BROADCAST_ROWS": 6, "INLINE_TERMS": 2, "POINTS_PER_CELL": 4}
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     try:
-        with patch.multiple(limits, **sizes):
+        with patch.multiple(limits, FILE_ROWS_PER_ROOT=2, **sizes):
             yield
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
@@ -134,3 +134,15 @@ def stop_at_commit(number: int) -> Iterator[None]:
 
     with patch.object(Location, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt these files on purpose for the length of the block, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)

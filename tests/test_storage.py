@@ -1,20 +1,33 @@
+import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from termgrid.catalog import all_queries
 from termgrid.plans.headlines.associations import term_centrality
 from termgrid.plans.places.changes import StoredDirectory, geo_changes_upsert, matches_refresh
-from termgrid.storage import keyed_table
 from termgrid.storage.files import Location
-from termgrid.storage.keyed_table import Content, KeyedTable
+from termgrid.storage.key_ranges import by_number, rows_per_file
+from termgrid.storage.keyed_table import BASE, Content, KeyedTable
+from termgrid.storage.line_ledger import merge_new_lines
+from termgrid.storage.places import StoredPlaces
 from termgrid.storage.scratch import Workspace, checkpoint_root, materialize, materialize_counted, scratch_scope
 from termgrid.storage.sinks import write_text_single
 from tests.made_up_tables import awkward_rows, write_tables
-from tests.support import assert_matches_plain_sql, assert_same_rows, frame, plain_result, stop_at_commit, tuples
+from tests.support import (
+    assert_matches_plain_sql,
+    assert_same_rows,
+    frame,
+    plain_result,
+    stop_at_commit,
+    tuples,
+    unreadable,
+)
 
 SCHEMA = "key string, value bigint"
 
@@ -24,13 +37,21 @@ def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
 
 
+def files_of(df):
+    return {Path(urlparse(file).path) for file in df.inputFiles()}
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_upsert_replaces_and_removes_all_rows_of_a_key(spark, table):
     assert tuples(table.read()) == []
-    table.append(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], SCHEMA), "first")
+    table.append(frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], SCHEMA), BASE)
     table.upsert(frame(spark, [("a", 5), ("b", None), ("d", 6)], SCHEMA), "second", F.col("value").isNull())
     table.append(frame(spark, [("b", 7)], SCHEMA), "third")
     assert sorted(tuples(table.read())) == [("a", 5), ("b", 7), ("c", 4), ("d", 6)]
-    assert table.read(as_of="first").count() == 4
+    assert table.read_base().count() == 4
 
 
 def test_replace_swaps_the_rows_of_some_keys_or_of_all(spark, table):
@@ -47,7 +68,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_counts_once_when_repeated(spar
     with stop_at_commit(1):
         table.merge(rows, "second", total)
     assert tuples(table.read()) == [("a", 1)]
-    assert len(table.unused_segments()) == 1
+    assert len(table.unused_files()) == 1
     for delivery in ("second", "second", "first"):
         table.merge(rows, delivery, total)
     assert tuples(table.read()) == [("a", 2)]
@@ -62,30 +83,97 @@ def test_many_segments_are_rewritten_as_one(spark, table):
     assert [reopened.has(number) for number in (0, 3, 4)] == [True, True, False]
 
 
-def test_small_batches_leave_other_partitions_alone_and_dead_segments_go(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"))
-    table.append(frame(spark, [("a", 0), ("bb", 5), ("ccc", 6)], SCHEMA), 0)
-    cold = {file: file.read_bytes() for file in tmp_path.glob("segments/*/_partition=[23]/*.parquet")}
-    for file in cold:
-        # Unreadable on purpose: any batch that opened these files would fail.
-        file.write_bytes(b"not parquet")
-    for batch in range(1, 19):
-        table.merge(frame(spark, [("a", 1)], SCHEMA), batch, [F.expr("sum(value) AS value")])
-    assert set(tmp_path.glob("segments/*/_partition=[23]/*.parquet")) == set(cold) and len(cold) == 2
-    assert len(list(tmp_path.glob("segments/*"))) == 3 and table.unused_segments() == []
-    assert len(list(tmp_path.glob("segments/*/_partition=1"))) == 2
-    for file, content in cold.items():
-        file.write_bytes(content)
-    assert sorted(tuples(table.read())) == [("a", 18), ("bb", 5), ("ccc", 6)]
-
-
-def test_a_table_keeps_its_first_number_of_buckets(spark, tmp_path):
-    rows = frame(spark, [(key, 1) for key in "abcdef"], SCHEMA)
-    for batch, buckets in enumerate([2, 7]):
-        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.xxhash64("key"), buckets)
-        table.merge(rows, batch, [F.expr("sum(value) AS value")])
-    assert sorted(tuples(table.read())) == [(key, 2) for key in "abcdef"]
-    assert {folder.name for folder in tmp_path.glob("segments/*/_partition=*")} <= {"_partition=0", "_partition=1"}
+def test_ten_deliveries_of_neighbouring_keys_read_rewrite_and_leave_little(spark, tmp_path):
+    def deliver(first, end, name):
+        rows = spark.range(first, end).selectExpr("concat('B', id) AS key", "1L AS value")
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], by_number("key"))
+        before = files_of(table.read())
+        around = files_of(table.read_around(rows))
+        with unreadable(before - around):
+            table.merge(rows, name, [F.expr("sum(value) AS value")])
+        return table, rows_in(around), rows_in(files_of(table.read()) - before)
+
+    size = 200_000
+    deliver(0, size, "all")
+    for nth in range(10):
+        table, read, rewritten = deliver(19_000 * nth, 19_000 * nth + 200, f"part {nth}")
+        assert read == rewritten < 0.1 * size
+        assert rows_in(tmp_path.glob("segments/**/*.parquet")) < 1.1 * size
+    assert table.unused_files() == [] and len(files_of(table.read())) < 50
+    assert tuples(table.read().selectExpr("count(*)", "sum(value)")) == [(size, size + 2000)]
+
+
+def test_a_growing_table_gets_more_files_and_a_hot_key_spans_several(spark, table):
+    counts = []
+    for batch, (first, end) in enumerate([(0, 3000), (3000, 90_000)]):
+        table.append(spark.range(first, end).selectExpr("if(id % 3 = 0, '5x', string(id)) key", "id value"), batch)
+        counts.append(len(files_of(table.read())))
+    assert counts[1] > 4 * counts[0]
+    assert max(rows_in([file]) for file in files_of(table.read())) <= rows_per_file(90_000)
+
+    before, hot = files_of(table.read()), frame(spark, [("5x", -1)], SCHEMA)
+    table.append(hot, 2)
+    assert len(before - files_of(table.read())) == 1 and table.lookup(hot).count() == 30_001
+    table.upsert(hot, 3)
+    assert tuples(table.lookup(hot)) == [("5x", -1)] and table.read().count() == 60_000
+
+
+def test_scattered_changes_to_many_small_files_equal_a_dictionary(spark, table, tiny_tasks):
+    rng, expected = random.Random(0), {}
+    keys = ["", "é", "\U0001f370", "\uffff", "x" * 100 + "a", "x" * 100 + "b", *map(str, range(300))]
+    for batch, size in enumerate([200, 5, 8, 60, 3]):
+        changes = {key: rng.choice([None, batch, batch]) for key in rng.sample(keys, size) + rng.sample(keys[:6], 3)}
+        table.upsert(frame(spark, changes.items(), SCHEMA), batch, F.col("value").isNull())
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+    assert len(files_of(table.read())) > 8
+    assert_same_rows(tuples(table.lookup(frame(spark, [(key,) for key in keys], "key string"))), expected.items())
+
+
+def test_places_around_a_few_towns_are_found_in_a_few_files(spark, tmp_path):
+    places = spark.range(90_000).selectExpr(
+        "'B' AS side", "id AS line_id", "'B1' AS rec_id", "id % 300 * 90d - 9000 AS x", "id div 300 * 90d - 9000 AS y"
+    )
+    stored = StoredPlaces(spark, str(tmp_path), radius=100)
+    stored.add(places.withColumn("terms", F.array(F.lit("tea"))), "all")
+    towns = [(0.0, 0.0), (12_345.0, -6000.0)]
+
+    def is_far(file):
+        points = pq.ParquetFile(file).read(["x", "y"])
+        return all(math.dist(point, town) > 1000 for point in tuples(points) for town in towns)
+
+    cold = list(filter(is_far, files_of(stored.table.read())))
+    assert rows_in(cold) > 45_000
+    with unreadable(cold):
+        found = set(tuples(stored.around(frame(spark, towns, "x double, y double"), "B")))
+    near = {point for point in tuples(places.select("x", "y")) for town in towns if math.dist(point, town) <= 100}
+    assert near and near <= found
+
+
+@pytest.mark.parametrize("is_old", ["line_id < 9000", "line_id % 1000 != 7", "line_id % 1000 = 7", "false"])
+def test_only_new_lines_are_merged_and_no_text_is_hashed_or_shuffled(spark, table, capsys, is_old):
+    lines = spark.range(-70, 10_000).selectExpr("id AS line_id", "TIMESTAMP_NTZ '2024-01-01' AS at", "string(id) line")
+    lines, merged = materialize(lines), []
+
+    def merge(new, delivery):
+        merged.append(new)
+        table.append(new.selectExpr("'lines' AS key", "count(*) AS value"), delivery)
+
+    merge_new_lines(table, lines.where(is_old), "at", merge)
+    merge_new_lines(table, lines.withColumn("line", F.raise_error("a text was read")), "at", merge)
+    new = merged[1].select("line_id")
+    assert sorted(tuples(new)) == sorted(tuples(lines.where(f"NOT ({is_old})").select("line_id")))
+    new.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(line_id," in plan
+
+
+def test_a_source_may_number_its_lines_afresh_each_day(spark, table):
+    def merge(new, delivery):
+        table.append(new.selectExpr("string(at) AS key", "line_id AS value"), delivery)
+
+    for day in ("2024-01-01", "2024-01-02", "2024-01-01"):
+        merge_new_lines(table, spark.range(3).selectExpr("id AS line_id", f"TIMESTAMP_NTZ '{day}' AS at"), "at", merge)
+    assert table.read().count() == 6
 
 
 def test_the_files_of_a_table_hold_just_its_rows(spark, table):
@@ -94,23 +182,12 @@ def test_the_files_of_a_table_hold_just_its_rows(spark, table):
     assert_same_rows(tuples(spark.read.parquet(*table.read().inputFiles())), [("a", None), ("c", 3)])
 
 
-def test_an_append_rewrites_only_a_small_end(spark, table, monkeypatch):
-    for batch in range(2):
-        table.append(frame(spark, [("a", batch)], SCHEMA), batch)
-    full = set(table.read().inputFiles())
-    assert len({Path(file).parent for file in full}) == 1
-    monkeypatch.setattr(keyed_table, "FULL_BYTES", 1)
-    table.append(frame(spark, [("a", 2)], SCHEMA), 2)
-    assert full < set(table.read().inputFiles())
-    assert sorted(tuples(table.read())) == [("a", 0), ("a", 1), ("a", 2)]
-
-
 def test_a_removal_survives_later_rewrites(spark, table):
-    table.append(frame(spark, [("a", 1), ("b", 1)], SCHEMA), "base")
+    table.append(frame(spark, [("a", 1), ("b", 1)], SCHEMA), BASE)
     for batch, row in enumerate([("c", 1), ("d", 1), ("a", None), ("b", 2), ("e", 1), ("f", 1)]):
         table.upsert(frame(spark, [row], SCHEMA), batch, F.col("value").isNull())
     assert sorted(tuples(table.read())) == [("b", 2), ("c", 1), ("d", 1), ("e", 1), ("f", 1)]
-    assert sorted(tuples(table.read(as_of="base"))) == [("a", 1), ("b", 1)]
+    assert sorted(tuples(table.read_base())) == [("a", 1), ("b", 1)]
 
 
 def test_a_delivery_is_known_by_its_rows_and_keeps_its_name(spark, table):

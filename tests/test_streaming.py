@@ -3,13 +3,15 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from termgrid import limits
 from termgrid.catalog import all_queries
 from termgrid.sources.tables import SCHEMAS
 from termgrid.storage.keyed_table import KeyedTable
 from tests.made_up_tables import awkward_rows, write_part, write_tables
-from tests.support import assert_matches_plain_sql, assert_same_rows, plain_result, stop_at_commit, tuples
+from tests.support import assert_matches_plain_sql, assert_same_rows, plain_result, stop_at_commit, tuples, unreadable
 
 # The tables that each job reads as streams, and how many commits one of its batches makes.
 STREAMS = {
@@ -17,12 +19,15 @@ STREAMS = {
     "stream_weekly_term_counts": (["headline_lines"], 2),
     "stream_geo_matches": (["geo_a_lines"], 1),
     "stream_geo_two_sided": (["geo_a_lines", "geo_b_lines"], 2),
-    "stream_area_occupancy": (["geo_b_changes"], 2),
+    "stream_area_occupancy": (["geo_b_changes"], 1),
     "stream_auction_leaders": (["bid_lines"], 1),
-    "stream_bid_rates": (["bid_lines"], 2),
+    "stream_bid_rates": (["bid_lines"], 1),
     "stream_bidder_sessions": (["bid_lines"], 2),
 }
 
+# The jobs whose last two columns are also the whole state of their last stateful step.
+KEPT_IN_STATE = ["stream_weekly_term_counts", "stream_area_occupancy", "stream_bid_rates"]
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, tmp_path, name):
@@ -45,6 +50,10 @@ def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, tm
         run()
     deliver(2)
     assert_matches_plain_sql(run().toArrow(), awkward_dir, name)
+    if name in KEPT_IN_STATE:
+        state = spark.read.format("statestore").load(str(tmp_path / "out/checkpoint")).collect()
+        totals = [row[-2:] for row in tuples(plain_result(awkward_dir, name))]
+        assert sorted(tuple(row.value) for row in state if any(row.value)) == sorted(totals)
     if name == "stream_weekly_term_counts":
         dated = tuples(plain_result(awkward_dir, "headlines", "SELECT line_id FROM result WHERE day IS NOT NULL"))
         undated = KeyedTable(spark, str(tmp_path / "out/undated"), SCHEMAS["headline_lines"], ["line_id"])
@@ -52,22 +61,23 @@ def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, tm
 
 
 @pytest.mark.parametrize("name", ["stream_bid_rates", "stream_bidder_sessions"])
-def test_a_late_batch_opens_only_the_days_that_it_touches(spark, tmp_path, name):
+def test_a_late_batch_opens_only_the_days_that_it_touches(spark, tmp_path, monkeypatch, name):
     def bid(number, minutes, amount):
         return number, datetime(2024, 12, 1) + timedelta(minutes=minutes), f"{amount % 3},{amount},1,ann,0,1,9,lamp,7"
 
-    # One bid on a day of its own, then two sessions that each span days. A late copy of a bid joins them.
+    def is_quiet(file):
+        times = [value for row in tuples(pq.ParquetFile(file).read()) for value in row if isinstance(value, datetime)]
+        return max(times) < datetime(2024, 11, 22)
+
+    # Lone bids on earlier days, then two sessions that each span days. A late copy of a bid joins them.
+    monkeypatch.setattr(limits, "FILE_ROWS_PER_ROOT", 4)
+    quiet = [bid(-number, -14_400 - 60 * number, 1000 + number) for number in range(1, 100)]
     steady = [bid(number, 20 * number, number) for number in range(300) if number != 150]
-    folder = write_tables(tmp_path / "in", {"bid_lines": [bid(-1, -14_400, 1000), *steady]})
+    folder = write_tables(tmp_path / "in", {"bid_lines": quiet + steady})
     all_queries()[name](spark, folder, str(tmp_path / "out"))
-    quiet_day = (datetime(2024, 11, 21) - datetime(1970, 1, 1)).days
-    cold = {file: file.read_bytes() for file in tmp_path.glob(f"out/*/segments/*/_partition={quiet_day}/*.parquet")}
-    assert len(cold) == 2
-    for file in cold:
-        # Unreadable on purpose: a batch that opened these files would fail.
-        file.write_bytes(bytes(len(cold[file])))
+    cold = list(filter(is_quiet, tmp_path.glob("out/*/segments/*/*/*.parquet")))
+    assert {file.parents[2] for file in cold} == set(tmp_path.glob("out/*/segments"))
     write_part(tmp_path / "in", "bid_lines", [bid(150, 20 * 150, 299)], 1)
-    result = all_queries()[name](spark, folder, str(tmp_path / "out"))
-    for file, content in cold.items():
-        file.write_bytes(content)
+    with unreadable(cold):
+        result = all_queries()[name](spark, folder, str(tmp_path / "out"))
     assert_matches_plain_sql(result.toArrow(), folder, name)
