@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.functions.sets import is_similar, jaccard, signature
 from termgrid.models.gazetteer import Gazetteer
 from termgrid.models.record_linkage import match_probabilities
 from termgrid.operators.copies import PLACE, Folded
+from termgrid.operators.pair_counts import count_pairs_by_distance
 from termgrid.operators.pairs import split_sides, union_sides, with_jaccard
 from termgrid.operators.spatial_join import spatial_text_join, within_distance
 from termgrid.sources.places import directories
@@ -38,16 +38,10 @@ def linkage_probability_model(
 
     Candidates are the pairs of an A and a B record with terms within ``max_distance``. Their ``nearness`` and
     ``likeness``, from 0 to 3, count the quarters of distance and of similarity that they attain. Candidates
-    are only counted, with copies folded; a second join then looks for just the levels that proved probable.
+    are only counted (:func:`count_by_levels`); a join then looks for just the levels that proved probable.
     """
     places = materialize(union_sides(*directories(spark, data_dir))).where("size(terms) > 0")
-    distinct = Folded(places, PLACE).distinct.select(*PLACE, "side", "copies", signature().alias("signature"))
-    candidates = within_distance(*split_sides(distinct), max_distance)
-    candidates = candidates.withColumn("similarity", F.when(is_similar(1 / LEVELS), jaccard()).otherwise(0.0))
-    counts = np.zeros((LEVELS, LEVELS))
-    tallies = _with_levels(candidates, max_distance).groupBy("nearness", "likeness")
-    for nearness, likeness, pairs in tallies.agg(F.expr("sum(double(left_copies) * right_copies)")).collect():
-        counts[nearness, likeness] = pairs
+    counts = count_by_levels(places, max_distance)
     probabilities = match_probabilities(counts, passes)
 
     probable = np.argwhere((counts > 0) & (probabilities.round(9) >= 0.5))
@@ -62,6 +56,23 @@ def linkage_probability_model(
     return links.withColumn("probability", probability).where("round(probability, 9) >= 0.5")
 
 
+def count_by_levels(places: DataFrame, max_distance: float) -> np.ndarray:
+    """The pairs of an A and a B place within ``max_distance``, by nearness (rows) and likeness (columns).
+
+    Nearly all pairs in a city are unlike, and those are never formed. All pairs are counted box against box, the
+    similar ones come from the join on shared rare terms, and the difference has likeness 0.
+    """
+    sides = split_sides(Folded(places, PLACE).distinct.selectExpr(*PLACE, "side", "copies AS weight"))
+    counts = np.zeros((LEVELS, LEVELS))
+    similar = _with_levels(spatial_text_join(*sides, max_distance, 1 / LEVELS), max_distance)
+    tallies = similar.groupBy("nearness", "likeness").agg(F.expr("sum(double(left_weight) * right_weight)"))
+    for nearness, likeness, pairs in tallies.collect():
+        counts[nearness, likeness] = pairs
+    radii = [step / LEVELS * max_distance for step in range(1, LEVELS + 1)]
+    counts[:, 0] = np.array(count_pairs_by_distance(*sides, radii).bands[::-1], float) - counts.sum(axis=1)
+    return counts
+
+
 def _with_levels(pairs: DataFrame, max_distance: float) -> DataFrame:
     steps = [step / LEVELS for step in range(1, LEVELS)]
     return pairs.withColumns(
