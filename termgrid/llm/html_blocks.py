@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Comments, elements whose content is not text, tags, and declarations. Each may be cut off by the end.
@@ -247,7 +248,8 @@ def _core(elements: list[_Element], blocks: list[_Block]) -> _Element:
     weight, article, holder = {page: 1.0}, {page: None}, {page: page}
     for element in elements[1:]:
         parent = element.parent
-        is_trusted = element.tag in ARTICLE_TAGS or element.has_headline and element.tag != "header"
+        may_be_wrapper = element.own_hint < WHOLE_NAME or element.tag == "form"
+        is_trusted = element.tag in ARTICLE_TAGS or element.has_headline and may_be_wrapper
         weight[element] = weight[parent] * (1 if is_trusted else 0.6**element.own_hint)
         whole = article[parent]
         is_part = whole is not None and (whole.tag == "article" or whole.has_headline and not element.has_headline)
@@ -255,9 +257,15 @@ def _core(elements: list[_Element], blocks: list[_Block]) -> _Element:
         # Wrappers around a single block do not part it from its neighbours.
         holder[element] = element if element.blocks > 1 or element.is_article else holder[parent]
 
-    # A heading that is wrapped up by itself is more likely the name of the site.
-    headings = [block.element for block in blocks if block.element.tag in ("h1", "h2")]
-    headings = [one for one in headings if one.parent is holder[one] or article[one]]
+    def leads_in(heading: _Element, following: _Element) -> bool:
+        return following.tag == "p" and holder[heading].blocks < len(blocks)
+
+    # A heading that is wrapped up by itself and leads to no paragraph is more likely the name of the site.
+    headings = [
+        one
+        for one, following in pairwise(block.element for block in blocks if block.link_density < 1)
+        if one.tag in ("h1", "h2") and (one.parent is holder[one] or article[one] or leads_in(one, following))
+    ]
     titled = {holder[heading] for heading in headings if heading.tag == "h1"}
     density, headed = Counter(), {holder[heading] for heading in headings}
     for block in blocks:

@@ -67,7 +67,7 @@ class _Page:
 
     def _anchor(self) -> str:
         """Now and then, a name for a section or a heading that looks like that of furniture."""
-        names = {"": 12, ' id="legal-history"': 6, ' class="social-science"': 1}
+        names = {"": 12, ' id="legal-history"': 6, ' class="social-science"': 2}
         return self._rng.choices(list(names), list(names.values()))[0]
 
     def _block(self, tag: str, fewest: int, most: int, linked: float = 0, is_main: bool = False) -> str:
@@ -104,7 +104,8 @@ class _Page:
                 comments = "".join(f"<div>{author}{self._block(text, 3, most)}</div>" for author in authors)
                 return self._block("h2", 1, 7) + comments
             case _:
-                return self._block(text, 3, most, self._rng.choice([0, 0, 0.2, 0.6]))
+                heading = self._block(self._rng.choice(["h2", "h3", "h4"]), 1, 6) if self._rng.random() < 0.2 else ""
+                return heading + self._block(text, 3, most, self._rng.choice([0, 0, 0.2, 0.6]))
 
     def _inset(self) -> str:
         """Furniture inside the article. It is long only where its element leaves no doubt."""

@@ -45,6 +45,7 @@ LAYOUTS = {
         </article><div class=sidebar><h3>Popular</h3>{MENU}<p>{COMMENT}</div></div><div>Imprint</div>""",
     "wrapped paragraphs": f"""<div>{MENU}</div><div>{ARTICLE.replace("<p>", "<div><p>").replace("</p>", "</div>")}</div>
         <div>All rights reserved</div>""",
+    "wrapped headline": f"""{MENU}<div><div>{ARTICLE.replace("</h1>", "</h1></div><div>")}</div></div><p>Imprint""",
     "blog": f"""<div id=page class=site><header class=site-header><p>Daily</p>{MENU}</header><div class=site-content>
         <main><article class="post tag-legal"><header class=entry-header>
         {ARTICLE.replace("</h1>", "</h1></header><div class=entry-content>")}<div class=share-buttons>{MENU}</div></div>
