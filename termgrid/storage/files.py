@@ -25,10 +25,6 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
-    def total_size(self) -> int:
-        """The bytes of all files in this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def row_groups(self) -> int:
         """The number of pieces into which this Parquet file can be split."""
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
