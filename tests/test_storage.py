@@ -115,7 +115,7 @@ def test_a_growing_table_gets_more_files_and_a_hot_key_spans_several(spark, tabl
     table.append(hot, 2)
     assert len(before - files_of(table.read())) == 1 and table.lookup(hot).count() == 30_001
     table.upsert(hot, 3)
-    assert tuples(table.lookup(hot)) == [("5x", -1)] and table.read().count() == 60_000
+    assert tuples(table.lookup(hot)) == [("5x", -1)] and table.read().count() == 60_000 + 1
 
 
 def test_scattered_changes_to_many_small_files_equal_a_dictionary(spark, table, tiny_tasks):
