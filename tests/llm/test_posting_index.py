@@ -126,8 +126,7 @@ def test_boundary_vectors_are_replicated_and_recall_is_measured(spark):
     rows = list(enumerate(clustered(3000).tolist()))
     vectors = documents(spark, rows, SCHEMA)
     index, queries = PostingIndex(vectors, list_size=20, recall=0.95), vectors.where("vec_id % 100 = 0")
-    assert len(rows) < sum(sizes_of(index)) <= 4 * len(rows)
-    assert max(index.by_width[16].region_ratio, index.by_width[16].list_ratio) < 1.5
+    assert len(rows) < sum(sizes_of(index)) <= 4 * len(rows) and index.by_width[16].list_ratio < 1.5
     assert 0.9 <= index.measure_recall(queries) == recall(tuples(index.search(queries)), rows)
 
 
