@@ -8,7 +8,7 @@ from termgrid.llm.manifest import Manifest, folded_root, record_digest, witness_
 from termgrid.llm.queries import audited_manifest
 from termgrid.llm.witnesses import Step, WitnessTree
 from tests.llm.support import ODD_DOCS, ascii_lower, documents
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_plain_sql, assert_same_rows, tuples
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 FIELDS = [field.split()[0] for field in SCHEMA.split(",")]
@@ -81,7 +81,9 @@ def test_a_partial_witness_grows_as_later_siblings_are_finished():
 
 
 def test_delivered_documents_match_a_plain_audit(spark, corpus_dir, corpus):
-    found = tuples(audited_manifest(spark, corpus_dir))
+    result = audited_manifest(spark, corpus_dir).toArrow()
+    assert_matches_plain_sql(result, corpus_dir, "audited_manifest")
+    found = tuples(result)
     assert_same_rows(found, plain_audit([tuple(doc[name] for name in FIELDS) for doc in corpus]))
     assert {row[-1] for row in found} == {True, False}
 
