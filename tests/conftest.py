@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from termgrid.session import build_session
 from tests.made_up_tables import awkward_rows, write_tables
-from tests.support import tiny_limits
+from tests.support import stoppable_commits, tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +24,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with stoppable_commits():
+        yield session
     session.stop()
 
 
@@ -47,3 +49,27 @@ def tiny_tasks(spark):
 def any_task_size(request):
     if request.param == "tiny tasks":
         request.getfixturevalue("tiny_tasks")
+
+
+@pytest.fixture(scope="session")
+def outcomes_by_test():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes_by_test, tmp_path_factory):
+    """Run a check for all selected cases of a test at once: on small tables a job keeps only one core busy.
+
+    The check gets a new folder and the parameters of a case. Each case passes or fails by its own outcome.
+    """
+
+    def run(check):
+        if request.node.nodeid not in outcomes_by_test:
+            with ThreadPoolExecutor(6) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        folder = tmp_path_factory.mktemp("case")
+                        outcomes_by_test[item.nodeid] = pool.submit(check, folder, **item.callspec.params)
+        outcomes_by_test[request.node.nodeid].result()
+
+    return run

@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
 from typing import NamedTuple
@@ -20,6 +20,9 @@ from termgrid import limits
 from termgrid.plain_sql import statement
 from termgrid.storage.files import Location
 
+# For each folder in which a job is to be stopped, the commits that it may still make.
+_countdowns: dict[str, Iterator[int]] = {}
+
 
 class Place(NamedTuple):
     line_id: int
@@ -123,17 +126,26 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def stop_at_commit(number: int) -> Iterator[None]:
-    """Expect the block to die as a job would whose machine is lost right before its ``number``-th commit."""
-    publish, commits = Location.publish_text, count(1)
+def stop_at_commit(number: int, folder: Path | str) -> Iterator[None]:
+    """Expect the block to die as a job would whose machine is lost before its ``number``-th commit in ``folder``."""
+    _countdowns[f"{folder}/"] = count(number - 1, -1)
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _countdowns[f"{folder}/"]
+
+
+def stoppable_commits() -> AbstractContextManager:
+    """Let :func:`stop_at_commit` take effect, in any number of threads at once."""
+    publish = Location.publish_text
 
     def publish_or_stop(location: Location, text: str) -> None:
-        if next(commits) == number:
+        if any(folder in str(location._path) and next(left) == 0 for folder, left in _countdowns.copy().items()):
             raise OSError("stopped by the test")
         publish(location, text)
 
-    with patch.object(Location, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    return patch.object(Location, "publish_text", publish_or_stop)
 
 
 @contextmanager

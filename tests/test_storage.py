@@ -65,7 +65,7 @@ def test_replace_swaps_the_rows_of_some_keys_or_of_all(spark, table):
 def test_a_stopped_merge_leaves_the_old_table_and_counts_once_when_repeated(spark, table):
     rows, total = frame(spark, [("a", 1)], SCHEMA), [F.expr("sum(value) AS value")]
     table.merge(rows, "first", total)
-    with stop_at_commit(1):
+    with stop_at_commit(1, table.path):
         table.merge(rows, "second", total)
     assert tuples(table.read()) == [("a", 1)]
     assert len(table.unused_files()) == 1
@@ -289,21 +289,27 @@ def test_loading_keeps_every_other_line_unchanged(spark, awkward_dir, tmp_path,
     ("name", "last_commit"),
     [("term_counts_merge", 4), ("auction_counts_merge", 3), ("geo_changes_upsert", 3), ("matches_refresh", 3)],
 )
-def test_merge_jobs_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, name, last_commit):
-    job = all_queries()[name]
-    with stop_at_commit(last_commit):
-        job(spark, awkward_dir, str(tmp_path))
-    for _ in range(2):
-        assert_matches_plain_sql(job(spark, awkward_dir, str(tmp_path)).toArrow(), awkward_dir, name)
+def test_merge_jobs_can_be_stopped_and_repeated(spark, awkward_dir, side_by_side, name, last_commit):
+    def check(tmp_path, name, last_commit):
+        job = all_queries()[name]
+        with stop_at_commit(last_commit, tmp_path):
+            job(spark, awkward_dir, str(tmp_path))
+        for _ in range(2):
+            assert_matches_plain_sql(job(spark, awkward_dir, str(tmp_path)).toArrow(), awkward_dir, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("job", [geo_changes_upsert, matches_refresh])
-def test_an_older_change_in_a_later_delivery_does_not_undo_a_newer_one(spark, awkward_dir, tmp_path, job):
-    rows = awkward_rows()
-    for part in range(2):
-        folder = write_tables(tmp_path / f"in{part}", rows | {"geo_b_changes": rows["geo_b_changes"][part::2]})
-        result = job(spark, folder, str(tmp_path / "out"), delivery=f"part {part}")
-    assert_matches_plain_sql(result.toArrow(), awkward_dir, job.__name__)
+def test_an_older_change_in_a_later_delivery_does_not_undo_a_newer_one(spark, awkward_dir, side_by_side, job):
+    def check(tmp_path, job):
+        rows = awkward_rows()
+        for part in range(2):
+            folder = write_tables(tmp_path / f"in{part}", rows | {"geo_b_changes": rows["geo_b_changes"][part::2]})
+            result = job(spark, folder, str(tmp_path / "out"), delivery=f"part {part}")
+        assert_matches_plain_sql(result.toArrow(), awkward_dir, job.__name__)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -315,23 +321,26 @@ def test_an_older_change_in_a_later_delivery_does_not_undo_a_newer_one(spark, aw
         ("matches_refresh", "geo_b_changes"),
     ],
 )
-def test_overlapping_deliveries_and_a_replay_give_a_fresh_result(spark, awkward_dir, tmp_path, name, table):
-    rows = awkward_rows()
-    base = [row for row in rows[table] if table == "headline_lines" and row[1].year < 2024]
-    later = [row for row in rows[table] if row not in base]
-    third = len(later) // 3
-    assert third
-    first = write_tables(tmp_path / "first", rows | {table: base + later[:-third]})
-    second = write_tables(tmp_path / "second", rows | {table: later[third:]})
-    for folder in (first, second, first):
-        result = all_queries()[name](spark, folder, str(tmp_path / "out"))
-    assert_matches_plain_sql(result.toArrow(), awkward_dir, name)
-    if name == "geo_changes_upsert":
-        valid = "SELECT line_id FROM result WHERE side = 'C' AND fault IS NULL"
-        valid = {change_id for (change_id,) in tuples(plain_result(awkward_dir, "place_lines", valid))}
-        rejected = {row for row in rows[table] if row[0] not in valid or row[2] not in ("upsert", "delete")}
-        assert rejected
-        assert_same_rows(tuples(StoredDirectory(spark, str(tmp_path / "out")).rejected.read()), rejected)
+def test_overlapping_deliveries_and_a_replay_give_a_fresh_result(spark, awkward_dir, side_by_side, name, table):
+    def check(tmp_path, name, table):
+        rows = awkward_rows()
+        base = [row for row in rows[table] if table == "headline_lines" and row[1].year < 2024]
+        later = [row for row in rows[table] if row not in base]
+        third = len(later) // 3
+        assert third
+        first = write_tables(tmp_path / "first", rows | {table: base + later[:-third]})
+        second = write_tables(tmp_path / "second", rows | {table: later[third:]})
+        for folder in (first, second, first):
+            result = all_queries()[name](spark, folder, str(tmp_path / "out"))
+        assert_matches_plain_sql(result.toArrow(), awkward_dir, name)
+        if name == "geo_changes_upsert":
+            valid = "SELECT line_id FROM result WHERE side = 'C' AND fault IS NULL"
+            valid = {change_id for (change_id,) in tuples(plain_result(awkward_dir, "place_lines", valid))}
+            rejected = {row for row in rows[table] if row[0] not in valid or row[2] not in ("upsert", "delete")}
+            assert rejected
+            assert_same_rows(tuples(StoredDirectory(spark, str(tmp_path / "out")).rejected.read()), rejected)
+
+    side_by_side(check)
 
 
 def test_a_respelled_or_moved_cutoff_counts_no_line_twice(spark, awkward_dir, tmp_path):

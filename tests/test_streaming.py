@@ -30,34 +30,37 @@ KEPT_IN_STATE = ["stream_weekly_term_counts", "stream_area_occupancy", "stream_b
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, tmp_path, name):
-    streamed, commits = STREAMS[name]
-    rows = awkward_rows()
-    for table in streamed:
-        random.Random(1).shuffle(rows[table])
-    folder = write_tables(tmp_path / "in", rows | {table: rows[table][::3] for table in streamed})
+def test_stream_resumes_with_no_row_lost_or_counted_twice(spark, awkward_dir, side_by_side, name):
+    def check(tmp_path, name):
+        streamed, commits = STREAMS[name]
+        rows = awkward_rows()
+        for table in streamed:
+            random.Random(1).shuffle(rows[table])
+        folder = write_tables(tmp_path / "in", rows | {table: rows[table][::3] for table in streamed})
 
-    def run():
-        return all_queries()[name](spark, folder, str(tmp_path / "out"))
+        def run():
+            return all_queries()[name](spark, folder, str(tmp_path / "out"))
 
-    def deliver(part):
-        for table in streamed:
-            write_part(tmp_path / "in", table, rows[table][part::3], part)
+        def deliver(part):
+            for table in streamed:
+                write_part(tmp_path / "in", table, rows[table][part::3], part)
 
-    run()
-    deliver(1)
-    with stop_at_commit(commits):
         run()
-    deliver(2)
-    assert_matches_plain_sql(run().toArrow(), awkward_dir, name)
-    if name in KEPT_IN_STATE:
-        state = spark.read.format("statestore").load(str(tmp_path / "out/checkpoint")).collect()
-        totals = [row[-2:] for row in tuples(plain_result(awkward_dir, name))]
-        assert sorted(tuple(row.value) for row in state if any(row.value)) == sorted(totals)
-    if name == "stream_weekly_term_counts":
-        dated = tuples(plain_result(awkward_dir, "headlines", "SELECT line_id FROM result WHERE day IS NOT NULL"))
-        undated = KeyedTable(spark, str(tmp_path / "out/undated"), SCHEMAS["headline_lines"], ["line_id"])
-        assert_same_rows(tuples(undated.read()), [row for row in rows["headline_lines"] if row[:1] not in dated])
+        deliver(1)
+        with stop_at_commit(commits, tmp_path):
+            run()
+        deliver(2)
+        assert_matches_plain_sql(run().toArrow(), awkward_dir, name)
+        if name in KEPT_IN_STATE:
+            state = spark.read.format("statestore").load(str(tmp_path / "out/checkpoint")).collect()
+            totals = [row[-2:] for row in tuples(plain_result(awkward_dir, name))]
+            assert sorted(tuple(row.value) for row in state if any(row.value)) == sorted(totals)
+        if name == "stream_weekly_term_counts":
+            dated = tuples(plain_result(awkward_dir, "headlines", "SELECT line_id FROM result WHERE day IS NOT NULL"))
+            undated = KeyedTable(spark, str(tmp_path / "out/undated"), SCHEMAS["headline_lines"], ["line_id"])
+            assert_same_rows(tuples(undated.read()), [row for row in rows["headline_lines"] if row[:1] not in dated])
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", ["stream_bid_rates", "stream_bidder_sessions"])
