@@ -18,14 +18,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.arrays import small_batches
 from termgrid.llm.frames import doc_id, text_or_empty, visit
 from termgrid.llm.passage_routing import route_among_themselves, route_to_first_holders
-from termgrid.llm.suffix_automaton import SuffixAutomaton, merge_spans
+from termgrid.llm.suffix_automaton import SuffixAutomaton
 from termgrid.operators.skew import broadcast_if_small
 from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 
@@ -58,10 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), window)
-    spans, seen = materialize_observed(
-        spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")),
-        spans=F.expr("coalesce(sum(size(spans)), 0)"),
-    )
+    spans, seen = materialize_observed(_maximal_spans(spans), spans=F.expr("coalesce(sum(size(spans)), 0)"))
     marked = texts.join(broadcast_if_small(spans, seen["spans"]), ["doc_id", "text_key"], "left")
     cut = marked.mapInArrow(_cut_spans, f"{REMOVAL_SCHEMA}, text binary")
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -115,6 +112,21 @@ def _stream_through_automata(passages: DataFrame, window: int) -> DataFrame:
     return materialize(in_place.union(rest))
 
 
+def _maximal_spans(runs: DataFrame) -> DataFrame:
+    """Each text's sorted ``spans``, after joining the runs that overlap or touch."""
+    text = ["doc_id", "text_key"]
+    in_order = Window.partitionBy(*text).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("follows_gap", F.col("start") > reach)
+        .withColumn("span", F.count_if("follows_gap").over(in_order))
+        .groupBy(*text, "span")
+        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS words"))
+        .groupBy(*text)
+        .agg(F.expr("sort_array(collect_list(words)) AS spans"))
+    )
+
+
 def _automaton(shard: pa.Table) -> SuffixAutomaton:
     return SuffixAutomaton.build(set(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist())))
 
@@ -136,10 +148,7 @@ def _match(automaton: SuffixAutomaton, probes: Iterator[dict], window: int) -> p
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", 2**22):
         texts = batch["text"].to_pylist()
-        spans = [
-            [tuple(span) for span in merge_spans(sorted(map(itemgetter("start", "end"), own or [])))]
-            for own in batch["spans"].to_pylist()
-        ]
+        spans = [[(span["start"], span["end"]) for span in own or []] for own in batch["spans"].to_pylist()]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

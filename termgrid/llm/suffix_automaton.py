@@ -83,14 +83,3 @@ class SuffixAutomaton:
             windows = len(list(run))
             yield start, start + windows + window - 1, is_repeat
             start += windows
-
-
-def merge_spans(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
-    """Join the spans, given in order of their starts, that overlap or touch."""
-    merged = []
-    for start, end in spans:
-        if not merged or start > merged[-1][1]:
-            merged.append([start, end])
-        elif end > merged[-1][1]:
-            merged[-1][1] = end
-    return merged
