@@ -29,7 +29,7 @@ from termgrid.llm.suffix_automaton import SuffixAutomaton
 from termgrid.operators.skew import broadcast_if_small
 from termgrid.storage.scratch import frees_intermediates, materialize, materialize_observed
 
-# The usual text of a reference shard. Its automaton is about 7 times as large when sent, and 80 times in memory.
+# The usual text of a reference shard. Its automaton is a few times as large when sent, and 80 times in memory.
 SHARD_BYTES = 2**19
 BROADCAST_SHARDS = 8
 
@@ -109,7 +109,9 @@ def _stream_through_automata(passages: DataFrame, window: int) -> DataFrame:
     in_place = probes.where(is_broadcast).sortWithinPartitions("shard").mapInArrow(stream, schema)
     load = F.col("bytes") / PROBE_BYTES
     rest = visit(references.where(~is_broadcast), probes.where(~is_broadcast), "shard", load, build_and_stream, schema)
-    return materialize(in_place.union(rest))
+    runs = materialize(in_place.union(rest))
+    automata.destroy()
+    return runs
 
 
 def _maximal_spans(runs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A suffix automaton over words that knows in which document each word sequence first occurs."""
 
 import marshal
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from typing import Self
@@ -54,10 +55,10 @@ class SuffixAutomaton:
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
-        return cls(*marshal.loads(data))
+        return cls(*marshal.loads(zlib.decompress(data)))
 
     def to_bytes(self) -> bytes:
-        return marshal.dumps(self._tables)
+        return zlib.compress(marshal.dumps(self._tables), 1)
 
     def matching_statistics(self, words: Iterable[bytes], doc_id: int) -> Iterator[int]:
         """For each word, the length of the longest run ending there that a document before ``doc_id`` holds."""
