@@ -51,27 +51,22 @@ def stream_bid_rates(
 ) -> DataFrame:
     """Count bids per hour and item type. Identical lines are one bid, at the earliest time any was logged.
 
-    The earliest copy may arrive last, so dropping later arrivals would not do. The state store knows each line's
-    earliest hour and its copies, and an earlier copy moves the line from one hour's totals to another's.
+    The earliest copy may arrive last, so dropping later arrivals would not do. Under each line's SHA-256, the state
+    store knows its earliest hour and its copies, and an earlier copy moves it from one hour's totals to another's.
     """
     output = output or fresh_folder(spark, "live-rates")
     rates = KeyedTable(spark, f"{output}/rates", RATES_SCHEMA, ["hour_start", "itemtype"])
 
-    def combine(sightings: list[tuple]) -> tuple:
-        hours, copies = zip(*sightings)
-        return min(hours), sum(copies)
-
-    def contribution(key: tuple, seen: tuple) -> list[tuple]:
-        (_, itemtype), (hour, copies) = key, seen
-        return [(hour, itemtype, 1, copies - 1)]
-
     def store(changed: DataFrame, delivery: Delivery) -> None:
         rates.upsert(changed, delivery, remove_if=F.expr("bid_count = 0"))
 
     hour = 24 * _day_of("logged_at") + F.hour("logged_at")
-    lines = _arriving(spark, data_dir).select("line", "itemtype", hour.alias("hour"), F.expr("1L AS copies"))
     totals = retracting_totals(
-        lines, ["line", "itemtype"], combine, contribution, "hour int, itemtype string", ["bid_count", "repeat_count"]
+        _arriving(spark, data_dir),
+        key=F.struct(F.unhex(F.sha2("line", 256)).alias("digest"), "itemtype"),
+        combine=[F.min(hour).alias("hour"), F.expr("count(*) AS copies")],
+        contribution=F.expr("array(struct(hour, key.itemtype, 1L AS bid_count, copies - 1 AS repeat_count))"),
+        group=["hour", "itemtype"],
     )
     hour_start = F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, hour)")
     run_stream(totals.withColumn("hour_start", hour_start), output, store, poll, mode="update")

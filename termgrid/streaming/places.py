@@ -1,7 +1,5 @@
 """Matches and counts that stay current while places arrive, move and go."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,33 +97,28 @@ def stream_area_occupancy(
     output = output or fresh_folder(spark, "live-areas")
     areas = KeyedTable(spark, f"{output}/areas", AREAS_SCHEMA, ["area_x", "area_y"], z_order("area_x", "area_y"))
 
-    def combine(facts: list[tuple]) -> tuple:
-        listed = Counter()
-        for xs, ys, records, _ in facts:
-            listed.update(dict(zip(zip(xs, ys), records)))
-        return [x for x, _ in listed], [y for _, y in listed], list(listed.values()), max(fact[3] for fact in facts)
-
-    def contribution(_: tuple, known: tuple) -> list[tuple]:
-        *listed, change = known
-        rows = [(x, y, records, 0 if change else records) for x, y, records in zip(*listed)]
-        if change:
-            _, _, x, y, records = change
-            rows.append((x, y, 0, records))
-        return rows
-
     def store(changed: DataFrame, delivery: Delivery) -> None:
         areas.upsert(changed, delivery, remove_if=F.expr("base_count = 0 AND record_count = 0"))
 
-    records = grid_cells(_arriving(spark, data_dir, "B"), area_size).selectExpr(
-        "rec_id", "array(cell_x) AS xs", "array(cell_y) AS ys", "array(1L) AS records", "array() AS change"
+    def with_area(places: DataFrame) -> DataFrame:
+        return grid_cells(places, area_size).withColumn("area", F.struct("cell_x", "cell_y"))
+
+    listings = with_area(_arriving(spark, data_dir, "B")).groupBy("rec_id", "area").agg(F.expr("count(*) AS records"))
+    changes = with_area(parse_places(stream_table(spark, data_dir, "geo_b_changes").where(is_change())))
+    facts = listings.selectExpr("rec_id", "struct(area, records) AS listing").unionByName(
+        changes.selectExpr("rec_id", "struct(changed_at, change_id, area, change_kind = 'upsert' AS adds) AS change"),
+        allowMissingColumns=True,
     )
-    # A change is its time, its id, its area and the records that it leaves, so the greatest is the last.
-    time = "bigint(CAST(changed_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000)"
-    change = f"array({time}, change_id, cell_x, cell_y, bigint(change_kind = 'upsert'))"
-    changes = parse_places(stream_table(spark, data_dir, "geo_b_changes").where(is_change()))
-    facts = records.union(grid_cells(changes, area_size).selectExpr("rec_id", "array()", "array()", "array()", change))
-    totals = retracting_totals(
-        facts, ["rec_id"], combine, contribution, "area_x bigint, area_y bigint", ["base_count", "record_count"]
+    # A directory that arrives in several batches lists an area again with more records, and the largest counts.
+    contribution = """concat(
+        transform(
+            filter(listings, (listing, nth) -> NOT listing.area <=> get(listings, nth + 1).area),
+            listing -> struct(
+                listing.area, listing.records AS base_count, if(change IS NULL, listing.records, 0L) AS record_count)),
+        if(change.adds, array(struct(change.area, 0L AS base_count, 1L AS record_count)), array()))"""
+    combine = [F.expr("sort_array(collect_list(listing)) AS listings"), F.expr("max(change) AS change")]
+    totals = retracting_totals(facts, F.col("rec_id"), combine, F.expr(contribution), ["area"]).selectExpr(
+        "area.cell_x AS area_x", "area.cell_y AS area_y", "base_count", "record_count"
     )
     run_stream(totals, output, store, poll, mode="update")
     return areas.read()

@@ -1,65 +1,47 @@
 """Running totals over things that can change their minds, kept wholly in Spark's state store.
 
-A plain streaming aggregation only ever adds. Here a first stateful step knows what each key counts for at present.
-When a batch changes that, the step takes the old contribution back and hands on the new one, and an ordinary
-aggregation sums both. A batch touches the state of its own keys and of the totals that they move, and nothing else.
+A plain streaming aggregation only ever adds, and it reports a key's new value but not the one that this replaces.
+Three aggregations on the same key, and so behind one shuffle, supply both. The first works out what the key counts
+for, once in each batch that touches it. The second numbers these versions. The third has one slot for the last odd
+version and one for the last even one, which are the present version and the one before it. The totals then take
+the older back and add the newer.
+
+No row leaves the JVM, a key's state does not grow with the number of batches, and a batch touches the state of its
+own keys and of the totals that they move, and nothing else.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 
 def retracting_totals(
-    facts: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[list[tuple]], tuple],
-    contribution: Callable[[tuple, tuple], list[tuple]],
-    group_schema: str,
-    measures: Sequence[str],
+    facts: DataFrame, key: Column, combine: Sequence[Column], contribution: Column, group: Sequence[str]
 ) -> DataFrame:
-    """The sums of ``measures`` per group, as a stream for the update mode.
+    """The sums per ``group`` of what all keys count for at present, as a stream for the update mode.
 
-    The columns of ``facts`` beside its ``key``, none of them null, are also the state of a key. ``combine`` makes
-    one such tuple of several, whatever their order and grouping. ``contribution(key, state)`` gives the rows that
-    a key counts for, each with the columns of ``group_schema`` and then the measures.
+    ``combine`` are named aggregates over all facts of a ``key``. From these, ``contribution`` makes the array of
+    structs that the key counts for; their fields are the ``group`` and the numbers to be summed. A group that
+    all keys have left is reported with zeros.
 
-    Tasks combine their own facts before the shuffle, so a key with most of them sends one row an Arrow batch.
+    Tasks combine their own facts before the shuffle, so a key with most of them is nothing special.
     """
-    state_schema, width = facts.drop(*key).schema, len(key)
-    facts = facts.select(*key, *state_schema.names)
-    schema = StructType.fromDDL(", ".join([group_schema, *(f"{name} bigint" for name in (*measures, "sign"))]))
-    columns = pd.Index(schema.names)
-
-    # Nested functions travel with the job, so executors need not have this package installed.
-    def combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_key = defaultdict(list)
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                by_key[row[:width]].append(row[width:])
-            rows = [(*own, *combine(states)) for own, states in by_key.items()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
-
-    def revise(own: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = state.getOption
-        for frame in frames:
-            rows = frame.to_numpy(object)[:, width:].tolist()
-            arrived = [tuple(cell.tolist() if isinstance(cell, np.ndarray) else cell for cell in row) for row in rows]
-            after = combine([after, *arrived] if after else arrived)
-        if after != before:
-            state.update(after)
-            signed = ((-1, before), (1, after))
-            rows = [(*row, sign) for sign, held in signed if held for row in contribution(own, held)]
-            yield pd.DataFrame(np.array(rows, object).reshape(-1, len(columns)), columns=columns, dtype=object)
-
-    keyed = facts.mapInArrow(combine_locally, facts.schema).groupBy(*key)
-    moves = keyed.applyInPandasWithState(revise, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    totals = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in measures)
-    return moves.groupBy(*schema.names[: -len(measures) - 1]).agg(*totals)
+    current = facts.groupBy(key.alias("key")).agg(*combine, F.expr("count(*) AS facts_seen"))
+    moves = _signed_changes(current.select("key", "facts_seen", contribution.alias("rows")))
+    measures = [name for name in moves.schema["row"].dataType.names if name not in group]
+    row = F.col("row")
+    totals = (F.sum(F.col("sign") * row[name]).alias(name) for name in measures)
+    return moves.groupBy(*(row[name].alias(name) for name in group)).agg(*totals)
+
+
+def _signed_changes(current: DataFrame) -> DataFrame:
+    """For each key whose ``rows`` a batch changed: every old ``row`` with the ``sign`` -1, every new one with 1."""
+    numbered = current.groupBy("key").agg(F.expr("max_by(rows, facts_seen) AS rows"), F.expr("count(*) AS version"))
+    last_two = numbered.groupBy("key").agg(
+        F.expr("max_by(rows, if(version % 2 = 1, version, NULL)) AS odd"),
+        F.expr("max_by(rows, if(version % 2 = 0, version, NULL)) AS even"),
+        F.expr("if(max(version) % 2 = 1, 1, -1) AS odd_sign"),
+    )
+    signed = last_two.where("NOT odd <=> even").selectExpr("stack(2, odd_sign, odd, -odd_sign, even) AS (sign, rows)")
+    return signed.selectExpr("sign", "explode(rows) AS row")
