@@ -17,10 +17,16 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 
+# About one word of the scripts that put no spaces between words: five characters of Thai, Lao, Myanmar or Khmer,
+# or two of kana or Han.
+UNSPACED_WORD = re.compile(
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF]{1,5}|[\u3040-\u30FF\u3400-\u9FFF\U00020000-\U0003FFFF]{1,2}"
+)
+
 # Elements that do not break a block, that have no content, and whose content a reader does not see as text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong"
-    " sub sup svg time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb rp rt ruby s"
+    " samp small span strike strong sub sup svg time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
@@ -44,8 +50,8 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-# How strongly markup hints at furniture: by one word in the id of a section or heading (which is often made from its
-# title), by one word of any other name, or by a whole name or the element itself.
+# How strongly markup hints at furniture: by the id of a heading or one word in that of a section (which are often
+# made from the title), by one word of any other name, or by a whole name or the element itself.
 WORD_OF_ANCHOR, WORD_OF_NAME, WHOLE_NAME = 1, 2, 4
 
 
@@ -148,9 +154,9 @@ def _scan(html: str) -> tuple[list[_Element], list[_Block]]:
                 linked.append(pieces[-1])
 
     def end_block() -> None:
-        if words := "".join(pieces).split():
-            density = min(len(" ".join(linked).split()) / len(words), 1.0)
-            blocks.append(_Block(" ".join(words), len(words), density, containers[-1]))
+        if text := " ".join("".join(pieces).split()):
+            words, linked_words = _count_words(text), _count_words(" ".join(" ".join(linked).split()))
+            blocks.append(_Block(text, words, min(linked_words / words, 1.0), containers[-1]))
         pieces.clear()
         linked.clear()
 
@@ -197,6 +203,13 @@ def _scan(html: str) -> tuple[list[_Element], list[_Block]]:
     return elements, blocks
 
 
+def _count_words(text: str) -> int:
+    """The words of a text with single spaces. By these alone, a Chinese paragraph with one link would be all link."""
+    if not text.isascii():
+        return len(UNSPACED_WORD.sub("_ ", text).split())
+    return text.count(" ") + 1 if text else 0
+
+
 def _decode(text: str) -> str:
     if "&" not in text:
         return text
@@ -218,13 +231,18 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
             for label in value.split():
                 words = {word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", label)}
                 if words & FURNITURE_WORDS:
-                    partly = WORD_OF_ANCHOR if name == "id" and tag in ("section", *HEADING_LEVELS) else WORD_OF_NAME
-                    element.own_hint = max(element.own_hint, WHOLE_NAME if words <= FURNITURE_WORDS else partly)
+                    element.own_hint = max(element.own_hint, _strength(tag, name, words <= FURNITURE_WORDS))
                 elif words & ARTICLE_WORDS and tag not in PROSE and tag not in INLINE:
                     element.is_article = True
     return element
 
 
+def _strength(tag: str, attribute: str, is_whole_name: bool) -> int:
+    if attribute == "id" and (tag in HEADING_LEVELS or tag == "section" and not is_whole_name):
+        return WORD_OF_ANCHOR
+    return WHOLE_NAME if is_whole_name else WORD_OF_NAME
+
+
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.blocks += 1

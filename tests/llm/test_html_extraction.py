@@ -69,9 +69,10 @@ def tree(spark):
         ("a<svg/>b<svg><text>no</text></svg><div hidden>no</div><span style='display: none'>no</span>", ["ab"]),
         ("<div>before<div>inner</div>after<hr>last</span></div></div>", ["before", "inner", "after", "last"]),
         ("cut <a href='", ["cut"]),
+        ("<p><ruby>川<rp>(</rp><rt>かわ</rt><rp>)</rp></ruby>の水", ["川(かわ)の水"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks(page, blocks):
     assert [text for text, _ in text_blocks(page)] == blocks
@@ -113,6 +114,23 @@ def test_sections_and_headings_whose_names_look_like_furniture_stay(tree, text):
     assert kept == ["Aspirin", LEAD, "Side effects", text, "Legal history", text]
 
 
+@pytest.mark.parametrize("container", ["div", "article"])
+@pytest.mark.parametrize("phrase", ["河水上涨。", "かわのみず、", "น้ำท่วมหมู่บ้าน"], ids=["Han", "kana", "Thai"])
+def test_a_link_does_not_condemn_a_paragraph_in_a_script_without_spaces(tree, phrase, container):
+    menu = f"<ul>{f'<li><a href=/>{phrase[:2]}</a>' * 4}</ul>"
+    paragraph = f"<p>{phrase * 9}<a href=/>{phrase}</a>{phrase * 10}</p>"
+    page = f"<div>{menu}</div><{container}><h1>{phrase * 2}</h1>{paragraph * 3}</{container}><div>{phrase}</div>"
+    kept = [(text, features.link_density) for text, features in text_blocks(page) if classify(tree, features)]
+    assert kept == [(phrase * 2, 0), *[(phrase * 20, pytest.approx(0.05, abs=0.03))] * 3]
+
+
+def test_the_heading_of_a_form_goes_but_one_with_an_anchor_like_furniture_stays(tree):
+    page = f"""{MENU}<article><h1>Aspirin</h1><p>{LEAD}</p><form><h3>Write to us</h3><input></form><p>{MORE}</p>
+        <h2 id="discussion">Discussion</h2><p>{LEAD}</p></article>"""
+    kept = [text for text, features in text_blocks(page) if classify(tree, features)]
+    assert kept == ["Aspirin", LEAD, MORE, "Discussion", LEAD]
+
+
 def test_the_counts_of_a_block_and_its_neighbours_carry_the_decision(spark, tree):
     def table(pages, seed):
         features, labels = zip(*tuples(labelled_blocks(labelled_pages(spark, pages, seed))))
