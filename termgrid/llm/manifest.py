@@ -42,6 +42,31 @@ def witness_digest(witness: Column) -> Column:
     return F.sha2(F.concat_ws("", F.transform(witness, lambda step: F.concat(step["left"], step["right"]))), 256)
 
 
+def audit(entries: DataFrame, witnesses: DataFrame, key: str, root: str | None) -> DataFrame:
+    """How a copy of a dataset differs from the one with that ``root``, given its :meth:`Manifest.witnesses`.
+
+    ``entries`` has the ``key`` and the ``leaf`` of each record of the copy. Returns for each ``key`` of either side
+    how many of its records are ``verified``, how many ``unproven``, and how many proven ones are ``missing``; a
+    changed record is one unproven and one missing. A witness that does not lead to the root proves nothing, and
+    records count as often as they have witnesses, so those must be the manifest's whole table.
+
+    A null key is a key like any other, a null leaf counts as empty, other columns are ignored, and two empty tables
+    give no rows. Witnesses are folded where they lie; only a count for each key and leaf is shuffled.
+    """
+    leaf = F.coalesce("leaf", F.lit(""))
+    record = F.col(key).alias("key"), leaf.alias("leaf")
+    proven = witnesses.where(folded_root(leaf, F.col("witness")) == F.lit(root))
+    both = entries.select(*record, F.lit(False).alias("is_proof")).union(proven.select(*record, F.lit(True)))
+    counts = both.groupBy("key", "leaf").agg(
+        F.expr("count_if(NOT is_proof) AS copies"), F.expr("count_if(is_proof) AS proofs")
+    )
+    return counts.groupBy("key").agg(
+        F.expr("sum(least(copies, proofs)) AS verified"),
+        F.expr("sum(greatest(copies - proofs, 0)) AS unproven"),
+        F.expr("sum(greatest(proofs - copies, 0)) AS missing"),
+    )
+
+
 class Manifest:
     """The trees over the ``leaf`` of each entry, such as its :func:`record_digest`, and their ``root``.
 

@@ -4,7 +4,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from termgrid.llm.manifest import Manifest, folded_root, record_digest, witness_digest
+from termgrid.llm.manifest import Manifest, audit, folded_root, record_digest, witness_digest
 from termgrid.llm.queries import audited_manifest
 from termgrid.llm.witnesses import Step, WitnessTree
 from tests.llm.support import ODD_DOCS, ascii_lower, documents
@@ -118,3 +118,23 @@ def test_small_blocks_a_hot_group_and_many_groups_change_nothing(spark, tiny_tas
 def test_an_empty_table_has_no_root(spark):
     manifest = manifest_of(spark, [])
     assert manifest.root is None and tuples(manifest.witnesses()) == tuples(manifest.subroots()) == []
+
+
+def test_an_audit_finds_changed_lost_added_and_forged_records(spark, tmp_path):
+    def record(doc_id, text="original"):
+        return doc_id, "web", "en", None, text
+
+    def entries(records):
+        return documents(spark, records, SCHEMA).withColumn("leaf", record_digest(*map(F.col, FIELDS)))
+
+    manifest = manifest_of(spark, [record(doc_id) for doc_id in (None, 1, 2, 3, 4, 5, 5, 5)], arity=2)
+    manifest.witnesses().write.parquet(str(tmp_path / "witnesses"))
+    # Corrupted on purpose for the test: the leaf of record 4 is replaced to fit its changed text.
+    forged = F.when(F.col("doc_id") == 4, leaf_of(record(4, "changed"))).otherwise(F.col("leaf"))
+    witnesses = spark.read.parquet(str(tmp_path / "witnesses")).withColumn("leaf", forged)
+    copy = [record(None), record(1), record(2, "changed"), record(4, "changed"), record(5), record(5), record(6)]
+    assert_same_rows(
+        tuples(audit(entries(copy).selectExpr("*", "0 AS key"), witnesses, "doc_id", manifest.root)),
+        [(None, 1, 0, 0), (1, 1, 0, 0), (2, 0, 1, 1), (3, 0, 0, 1), (4, 0, 1, 0), (5, 2, 0, 1), (6, 0, 1, 0)],
+    )
+    assert tuples(audit(entries([]), witnesses.limit(0), "doc_id", None)) == []
