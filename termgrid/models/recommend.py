@@ -6,10 +6,11 @@ no user's items are ever paired up. For a catalogue well below the rank it is ex
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from termgrid.models.term_matrix import TermMatrix
+from termgrid.models.term_matrix import TermMatrix, once
 from termgrid.models.vector_tables import gram_matrix, greatest_products, random_vector, times, whitening
-from termgrid.storage.scratch import frees_intermediates, materialize
+from termgrid.storage.scratch import frees_intermediates
 
 
 @frees_intermediates
@@ -21,12 +22,12 @@ def recommend(users: DataFrame, wanted: Column, k: int, rank: int = 64) -> DataF
     Ties go to the more popular item.
     """
     matrix = TermMatrix(users)
-    noise = matrix.frequencies.select("term", random_vector("term", rank, "pow(doc_freq, -0.5)").alias("vector"))
-    sketch = materialize(matrix.sum_by_term(noise, rank))
-    to_basis = whitening(gram_matrix(sketch, "total", rank))
-    targets = materialize(sketch.select("term", "doc_freq", times("total", to_basis).alias("vector")))
-    sources = matrix.sum_by_term(targets, rank).selectExpr("term", "transform(total, sum -> sum / doc_freq) AS vector")
+    noise = matrix.terms.withColumn("vector", random_vector("term", rank, "pow(doc_freq, -0.5)"))
+    sketch = matrix.store(matrix.sum_by_term(noise, rank))
+    to_basis = whitening(gram_matrix(once(sketch), "total", rank))
+    targets = matrix.store(sketch.withColumn("vector", times("total", to_basis)).drop("total"))
+    sources = matrix.sum_by_term(targets, rank).withColumn("vector", F.expr("transform(total, sum -> sum / doc_freq)"))
 
-    tastes = matrix.rows(sources, rank).where(wanted).withColumnRenamed("terms", "excluded")
-    best = greatest_products(tastes, users.drop("terms", "amounts").columns, targets, k)
+    tastes = matrix.rows(sources.drop("total"), rank).where(wanted).withColumnRenamed("terms", "excluded")
+    best = greatest_products(tastes, users.drop("terms", "amounts").columns, once(targets), k)
     return best.drop("product").withColumnRenamed("term", "item")

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.models.embeddings import context_vectors
-from termgrid.models.term_matrix import TermMatrix
+from termgrid.models.term_matrix import TermMatrix, Weigh, once
 from termgrid.models.vector_tables import map_vectors, spanning_vectors, vector_sum
 from termgrid.operators.ordering import top_k_per_group
-from termgrid.storage.scratch import Workspace, materialize_observed
+from termgrid.storage.scratch import Workspace
 
 SMOOTHING = 0.05
 
@@ -24,18 +24,21 @@ class ThemeModel:
 
     def __init__(self, matrix: TermMatrix, counts: DataFrame, themes: int):
         self._matrix, self._themes = matrix, themes
-        self.counts, seen = materialize_observed(counts, sizes=vector_sum("counts", themes), terms=F.count("*"))
-        self._sizes, self._term_count = np.array(list(seen["sizes"])), seen["terms"]
+        stored = matrix.store(counts)
+        self.counts, self._weights = once(stored).select("term", "counts"), stored.withColumnRenamed("counts", "vector")
+        sizes, self._term_count = self.counts.agg(vector_sum("counts", themes), F.count("*")).first()
+        self._sizes = np.array(sizes)
 
     @classmethod
     def fit(cls, matrix: TermMatrix, vocabulary: DataFrame, size: int, themes: int, passes: int = 4) -> "ThemeModel":
-        """Fit on ``size`` terms, at least one. Starting from groups of related words saves most passes."""
+        """Fit on a block table of ``size`` terms, at least one. Starting from related words saves most passes."""
         themes = min(themes, size)
         with Workspace() as workspace:
-            model = cls(matrix, _seed_themes(context_vectors(matrix, vocabulary, themes + 8), size, themes), themes)
+            related = context_vectors(matrix, vocabulary, themes + 8).table()
+            model = cls(matrix, _seed_themes(related, size, themes), themes)
             for _ in range(passes):
-                sums = matrix.sum_by_term(model._log_probabilities(), themes, model._posterior())
-                model = cls(matrix, sums.selectExpr("term", "total AS counts"), themes)
+                sums = matrix.sum_by_term(model._weights, themes, model._posterior(), weigh=model._log_probabilities())
+                model = cls(matrix, sums.withColumnRenamed("total", "counts"), themes)
                 workspace.keep_only(model.counts)
         return model
 
@@ -48,7 +51,7 @@ class ThemeModel:
 
     def shares(self, group: str) -> DataFrame:
         """Each theme's expected ``share`` of the records that have a value of the column ``group``."""
-        records = self._matrix.rows(self._log_probabilities(), self._themes, self._posterior())
+        records = self._matrix.rows(self._weights, self._themes, self._posterior(), self._log_probabilities())
         total = vector_sum("vector", self._themes).alias("total")
         sums = records.groupBy(group).agg(F.expr("count(*) AS records"), total)
         expected = sums.selectExpr(group, "records", "posexplode(total) AS (position, expected)")
@@ -59,10 +62,9 @@ class ThemeModel:
         numbers = np.argsort(np.argsort(-self._sizes, kind="stable"))
         return F.lit(numbers.tolist())[F.col("position")].cast("bigint").alias("theme")
 
-    def _log_probabilities(self) -> DataFrame:
+    def _log_probabilities(self) -> Weigh:
         totals = self._sizes + SMOOTHING * self._term_count
-        vector = map_vectors(lambda counts: np.log((counts + SMOOTHING) / totals), "counts")
-        return self.counts.select("term", vector.alias("vector"))
+        return lambda counts, _: np.log((counts + SMOOTHING) / totals)
 
     def _posterior(self) -> Callable[[np.ndarray], np.ndarray]:
         log_sizes = np.log(self._sizes + SMOOTHING)
@@ -77,6 +79,8 @@ class ThemeModel:
 
 def _seed_themes(vectors: DataFrame, size: int, themes: int) -> DataFrame:
     """Pick telling terms that point in different directions, and give every term to the closest of them."""
-    anchors = spanning_vectors(vectors.selectExpr("transform(vector, v -> v * sqrt(doc_freq)) AS vector"), size, themes)
+    telling = once(vectors).selectExpr("transform(vector, v -> v * sqrt(doc_freq)) AS vector")
+    anchors = spanning_vectors(telling, size, themes)
     shares = map_vectors(lambda rows: np.eye(themes)[np.argmax(rows @ anchors.T, axis=1)] + 0.02, "vector")
-    return vectors.withColumn("shares", shares).selectExpr("term", "transform(shares, s -> s * doc_freq) AS counts")
+    counts = F.expr("transform(shares, s -> s * doc_freq)")
+    return vectors.withColumn("shares", shares).withColumn("counts", counts).drop("vector", "shares")

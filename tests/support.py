@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
@@ -83,6 +84,11 @@ def plain_result(data_dir: str, name: str, then: str = "SELECT * FROM result") -
         return connection.sql(f"WITH result AS ({statement(name)}) {then}").to_arrow_table()
 
 
+def shuffle_keys(df: DataFrame) -> list[str]:
+    """The first key of each shuffle in the plan of ``df``; empty for a shuffle without a hashed key."""
+    return re.findall(r"\bExchange (?:hashpartitioning\((\w+))?", df._jdf.queryExecution().executedPlan().toString())
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
