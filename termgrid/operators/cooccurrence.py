@@ -6,14 +6,14 @@ its number of ``copies``.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.models.term_matrix import TermMatrix, once
 from termgrid.operators.ordering import top_k_per_group
 from termgrid.operators.skew import broadcast_if_small, hot_keys, salted_join
 from termgrid.operators.terms import explode_terms, semi_join_terms
-from termgrid.session import tasks_for
-from termgrid.storage.scratch import Workspace, materialize, materialize_observed
+from termgrid.storage.scratch import Workspace, frees_intermediates, materialize, materialize_observed
 
 
 def companion_terms(baskets: DataFrame, topics: DataFrame, most_topics: int, k: int) -> DataFrame:
@@ -65,40 +65,26 @@ def frequent_sets(baskets: DataFrame, min_support: int, max_size: int) -> DataFr
     return reduce(DataFrame.union, (level.select("terms", "support") for level in levels))
 
 
+@frees_intermediates
 def term_pagerank(baskets: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``strength`` and weighted PageRank ``score`` of each term that shares a basket with another.
 
     Two terms are linked by the number of records that hold both, but these links are never built.
     What a term receives through a basket is what all the basket's terms send, less its own part,
-    so an iteration costs one row per basket and term instead of one per pair of terms.
+    so an iteration is one pass over a :class:`TermMatrix`, in which the baskets stay where they are.
     """
-    linked = explode_terms(baskets.where("size(terms) > 1"), "serial", "copies", F.expr("size(terms) - 1 AS partners"))
-    terms = linked.groupBy("term").agg(F.expr("sum(copies * partners) AS strength"), F.expr("count(*) AS uses"))
-    terms, seen = materialize_observed(
-        terms.withColumn("term_id", F.monotonically_increasing_id()),
-        rows=F.count("*"),
-        most=F.max("uses"),
-        postings=F.expr("coalesce(sum(uses), 0)"),
-    )
-    count = seen["rows"] or 1
-    postings = salted_join(linked, terms, ["term"], hot_keys(terms, ["term"], "uses", seen["most"]))
-    postings = postings.select("serial", "copies", "term_id")
-    tasks = tasks_for(baskets.sparkSession, seen["postings"])
-    # While the scores are small enough to broadcast, this layout spares every iteration a shuffle and a sort.
-    postings = postings.repartition(tasks, "serial").sortWithinPartitions("serial")
-    hot = hot_keys(terms, ["term_id"], "uses", seen["most"])
-    received = F.col("copies") * (F.sum("sent").over(Window.partitionBy("serial")) - F.col("sent"))
-    new_score = ((1 - damping) / count + damping * F.sum("received")).alias("score")
-    try:
-        postings.persist().count()
-        scores = terms.select("term_id", "strength", F.lit(1 / count).alias("score"))
-        with Workspace() as workspace:
-            for _ in range(iterations):
-                senders = scores.selectExpr("term_id", "strength", "score / strength AS sent")
-                flows = salted_join(postings, broadcast_if_small(senders, count), ["term_id"], hot)
-                flows = flows.withColumn("received", received)
-                scores = materialize(flows.groupBy("term_id", "strength").agg(new_score))
-                workspace.keep_only(scores)
-    finally:
-        postings.unpersist()
-    return scores.join(terms.select("term_id", "term"), "term_id").select("term", "strength", "score")
+    matrix = TermMatrix(baskets.where("size(terms) > 1").select("terms", "copies"))
+    count = matrix.frequencies.count() or 1
+
+    def receive(senders: DataFrame, sent: str) -> DataFrame:
+        weights = senders.withColumn("vector", F.expr(f"array({sent})")).drop("score")
+        return matrix.sum_by_term(weights, 1, own=False, copies="copies")
+
+    start = {"strength": F.expr("bigint(total[0])"), "score": F.lit(1 / count)}
+    new_score = (1 - damping) / count + damping * F.expr("total[0]")
+    with Workspace() as workspace:
+        scores = matrix.store(receive(matrix.terms.drop("doc_freq"), "1d").withColumns(start).drop("total"))
+        for _ in range(iterations):
+            scores = matrix.store(receive(scores, "score / strength").withColumn("score", new_score).drop("total"))
+            workspace.keep_only(scores)
+    return once(scores).select("term", "strength", "score")
