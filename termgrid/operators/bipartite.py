@@ -8,13 +8,20 @@ from itertools import count as count_up
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid import limits
 from termgrid.functions.sets import prefix_length
 from termgrid.operators.components import connected_components
 from termgrid.operators.ordering import with_running_totals
 from termgrid.operators.pairs import as_left, as_right
 from termgrid.operators.set_join import check_similarity
-from termgrid.operators.skew import HotKeys, balanced_join, broadcast_if_small, hot_keys, salted_join, salted_lookup
-from termgrid.storage.scratch import Workspace, frees_intermediates, materialize, materialize_observed
+from termgrid.operators.skew import HotKeys, balanced_join, hot_keys, rough_semi_join, salted_join, salted_lookup
+from termgrid.storage.scratch import (
+    Workspace,
+    frees_intermediates,
+    materialize,
+    materialize_counted,
+    materialize_observed,
+)
 
 # Peeling that has not settled after this many passes is following long chains.
 PLAIN_PEELING_PASSES = 16
@@ -76,12 +83,12 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
             if not seen["weak"]:
                 return degrees.selectExpr(f"if(is_first, '{first}', '{second}') AS kind", "member", "degree")
             if passes < PLAIN_PEELING_PASSES:
-                dropped = broadcast_if_small(degrees.where(F.col("degree") < min_degree).select(*node), seen["weak"])
+                dropped, count = degrees.where(F.col("degree") < min_degree).select(*node), seen["weak"]
                 staying = degrees.where(F.col("degree") >= min_degree)
             else:
-                dropped = _doomed_chains(ends, degrees, min_degree, hot)
+                dropped, count = _doomed_chains(ends, degrees, min_degree, hot)
                 staying = degrees.join(dropped, node, "left_anti")
-            losses = salted_join(ends, dropped, node, hot).selectExpr("NOT is_first", "other", "-1L")
+            losses = _ends_of(ends, dropped, count, hot).selectExpr("NOT is_first", "other", "-1L")
             # Only a member that stays has a positive row; losses of those that left earlier are ignored.
             totals = staying.union(losses).groupBy(*node).agg(
                 F.expr("max(degree) AS before"), F.expr("sum(degree) AS degree")
@@ -90,14 +97,22 @@ def bipartite_core(links: DataFrame, min_degree: int) -> DataFrame:
             workspace.keep_only(degrees, *(hot or ()))
 
 
-def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: HotKeys | None) -> DataFrame:
-    """The weak members, and all that hang on them through members without a link to spare."""
+def _ends_of(ends: DataFrame, members: DataFrame, count: int, hot: HotKeys | None) -> DataFrame:
+    """Join ``count`` members to their own ends of links, and leave the ends of nearly all others where they are."""
+    node = ["is_first", "member"]
+    if count <= limits.BROADCAST_ROWS:
+        return ends.join(F.broadcast(members), node)
+    return salted_join(rough_semi_join(ends, members, node), members, node, hot)
+
+
+def _doomed_chains(ends: DataFrame, degrees: DataFrame, min_degree: int, hot: HotKeys | None) -> tuple[DataFrame, int]:
+    """The weak members and all that hang on them through members without a link to spare, and their number."""
     node = ["is_first", "member"]
     fragile = degrees.where(F.col("degree") <= min_degree)
-    fragile = materialize(fragile.withColumn("node", F.monotonically_increasing_id()))
-    reached = salted_join(ends, fragile, node, hot).selectExpr("NOT is_first", "other", "node").toDF(*node, "origin")
-    links = salted_join(reached, fragile, node, hot).select("origin", "node").union(fragile.select("node", "node"))
+    fragile, count = materialize_counted(fragile.withColumn("node", F.monotonically_increasing_id()))
+    reached = _ends_of(ends, fragile, count, hot).selectExpr("NOT is_first", "other", "node").toDF(*node, "origin")
+    links = _ends_of(reached, fragile, count, hot).select("origin", "node").union(fragile.select("node", "node"))
     members = fragile.join(connected_components(links), "node")
     chains = members.groupBy("component").agg(F.expr("min(degree) AS weakest"), F.expr("count(*) AS size"))
     doomed = salted_lookup(members, chains.where(F.col("weakest") < min_degree), ["component"], "size")
-    return materialize(doomed.select(*node))
+    return materialize_counted(doomed.select(*node))

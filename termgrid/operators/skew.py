@@ -65,6 +65,19 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], uses: s
     return salted_join(rows, table, key, hot_keys(table, key, uses, seen["most"]), how)
 
 
+def rough_semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is among the ``wanted``, and some others, found without shuffling them.
+
+    However many keys are wanted, they are broadcast as a Bloom filter of a fixed size, in which each sets two
+    bits of one word. A full filter only lets more of the other rows pass.
+    """
+    code = f"xxhash64({', '.join(key)})"
+    word = f"pmod(shiftright({code}, 12), {limits.BROADCAST_ROWS})"
+    bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63)))"
+    words = materialize(wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
+
+
 def head_tail_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, row_weight: int = 1) -> DataFrame:
     """Inner join with a ``table`` of one row per key, for keys as unevenly used as words.
 

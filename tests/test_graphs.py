@@ -98,3 +98,22 @@ def test_core_equals_peeling_until_nothing_changes(spark, monkeypatch, plain_pas
         remaining = {link for link in core if min(degrees["user", link[0]], degrees["item", link[1]]) >= 2}
     found = bipartite.bipartite_core(frame(spark, links, "user string, item string"), 2)
     assert_same_rows(tuples(found), [(*member, degree) for member, degree in degrees.items()])
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 20])
+def test_peeling_does_not_shuffle_the_links_of_the_core(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", broadcast_rows)
+    shuffled, join = [], bipartite.salted_join
+
+    def counted_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(bipartite, "salted_join", counted_join)
+    links = [(f"regular{number}", item) for number in range(300) for item in "ab"]
+    links += [(f"guest{number}", item) for number in range(30) for item in ("a", f"own{number}")]
+    found = bipartite.bipartite_core(frame(spark, links, "user string, item string"), 2)
+    regulars = [("user", f"regular{number}", 2) for number in range(300)]
+    assert_same_rows(tuples(found), [*regulars, ("item", "a", 300), ("item", "b", 300)])
+    assert sum(shuffled) < len(links) / 4
