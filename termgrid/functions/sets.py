@@ -47,6 +47,17 @@ def is_similar(min_similarity: Column | float) -> Column:
     return test
 
 
+def may_be_similar(most_shared: str, min_similarity: float) -> Column:
+    """False only for pairs that miss ``min_similarity``, judged by each side's ``size`` and ``signature`` alone.
+
+    ``most_shared`` is a further SQL bound on the number of shared terms.
+    """
+    shared = f"""least({most_shared},
+        left_size - bit_count(left_signature & ~right_signature),
+        right_size - bit_count(right_signature & ~left_signature))"""
+    return F.expr(f"{shared} / greatest(left_size + right_size - {shared}, 1)") >= min_similarity
+
+
 def prefix_length(size: Column, min_similarity: Column | float, min_shared: int = 1) -> Column:
     """How many leading terms of an ordered set a similar set is certain to touch.
 

@@ -1,6 +1,8 @@
 """Grids, which turn "within a distance" into an equi-join on cells."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -98,6 +100,12 @@ def block_by_cell(
     return Blocks(key, as_left(left, key).join(as_right(right, key).hint("merge"), key), crowd)
 
 
+def in_home_block(radius: float, axes: Sequence[str] = PLANE) -> Column:
+    """Whether a row that :func:`block_by_cell` has copied stands in its own block."""
+    size = float(radius) * BLOCK_WIDTH
+    return reduce(operator.and_, (F.col(f"block_{axis}") == cell_number(F.col(axis), size) for axis in axes))
+
+
 def near_any(rows: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """A cheap superset of the ``rows`` within ``radius`` of some point: those in a block it reaches."""
     size = float(radius) * BLOCK_WIDTH

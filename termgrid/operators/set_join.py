@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.sets import prefix_length, signature, would_reach
+from termgrid.functions.sets import may_be_similar, prefix_length, signature, would_reach
 from termgrid.operators.copies import Folded
 from termgrid.operators.grid import grid_cells, neighbor_cells
 from termgrid.operators.pairs import as_left, as_right, filter_by_similarity, split_sides, union_sides
-from termgrid.operators.skew import balanced_join, head_tail_lookup
+from termgrid.operators.skew import balanced_join, head_tail_lookup, rough_semi_join
 from termgrid.operators.terms import explode_terms
 from termgrid.storage.scratch import frees_intermediates, materialize
 
@@ -117,7 +117,7 @@ def prefix_join(
     Only records that agree in ``within`` and meet the cheap ``condition`` pair. Each prefix term
     carries its record's terms along, which suits tags and headlines but not whole documents.
     """
-    postings = prefixed.selectExpr("*", "posexplode_outer(prefix) AS (position, term)").drop("prefix", "prefix_len")
+    postings = _postings(prefixed)
     if "unshared" in prefixed.columns:
         postings = postings.where("position >= unshared").drop("unshared")
     left, right = split_sides(postings)
@@ -125,10 +125,57 @@ def prefix_join(
     if not isinstance(min_similarity, Column):
         # The smaller set of a similar pair has the first shared term early in its prefix. So two
         # late terms, which are the commonest and make most of the candidates, need not meet.
-        early = F.col("position") < prefix_length(F.size("terms"), 2 * min_similarity / (1 + min_similarity))
+        early = _is_early(min_similarity)
         left = left.withColumn("lane", F.when(early, 0).otherwise(1))
         right = right.withColumn("lane", F.explode(F.sequence(F.lit(0), early.cast("int"))))
         key.append("lane")
+    return _similar_postings(left, right, key, min_similarity, condition)
+
+
+def larger_first(size: str = "size({}_terms)") -> Column:
+    """True for one order of two records with different ``line_id``: the one with the larger set on the left."""
+    left, right = size.format("left"), size.format("right")
+    return F.expr(f"left_line_id != right_line_id AND {left} - {right} >= int(left_line_id > right_line_id)")
+
+
+def prefix_self_join(
+    prefixed: DataFrame, min_similarity: float, within: Sequence[str], condition: Column, compared: Sequence[str]
+) -> DataFrame:
+    """:func:`prefix_join` within one stored table, with each pair in the order of :func:`larger_first`.
+
+    Only rows marked ``is_home`` stand on the left, and ``condition`` reads only the columns ``compared``. Most
+    records resemble no other. So all first meet as outlines of a few numbers, and only those that may have a
+    partner carry their terms into the exact join.
+    """
+
+    def sides(records: DataFrame) -> list[DataFrame]:
+        postings = _postings(records).where("term IS NOT NULL")
+        return [postings.where(test).drop("is_home") for test in ("is_home", _is_early(min_similarity))]
+
+    key = ["term", *within]
+    outline = [f"hash({', '.join(key)}) AS key", "line_id", *compared, "signature", "size(terms) AS size", "position"]
+    left, right = (side.selectExpr(*outline) for side in sides(prefixed))
+    room = "least(left_size - left_position, right_size - right_position)"
+    likely = balanced_join(as_left(left, ["key"]), as_right(right, ["key"]), ["key"]).where(
+        larger_first("{}_size") & condition & may_be_similar(room, min_similarity)
+    )
+    partnered = likely.selectExpr("explode(array(left_line_id, right_line_id)) AS line_id")
+    left, right = sides(materialize(rough_semi_join(prefixed, partnered, ["line_id"])))
+    return _similar_postings(left, right, key, min_similarity, larger_first() & condition)
+
+
+def _postings(prefixed: DataFrame) -> DataFrame:
+    return prefixed.selectExpr("*", "posexplode_outer(prefix) AS (position, term)").drop("prefix", "prefix_len")
+
+
+def _is_early(min_similarity: float) -> Column:
+    """Whether a posting can be the first that its set shares with a similar one that is no smaller."""
+    return F.col("position") < prefix_length(F.size("terms"), 2 * min_similarity / (1 + min_similarity))
+
+
+def _similar_postings(
+    left: DataFrame, right: DataFrame, key: Sequence[str], min_similarity: Column | float, condition: Column | None
+) -> DataFrame:
     # A pair counts only at its first shared term. That needs no shuffle to drop repeats, and
     # leaves it no more terms to share than both records have from there on.
     room = would_reach("least(size(left_terms) - left_position, size(right_terms) - right_position)", min_similarity)

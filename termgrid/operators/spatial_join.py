@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.geometry import PLANE, pair_distance
 from termgrid.functions.sets import signature
-from termgrid.operators.grid import Replicate, block_by_cell
+from termgrid.operators.grid import Replicate, block_by_cell, in_home_block
 from termgrid.operators.pairs import (
     as_left,
     as_right,
@@ -17,9 +17,16 @@ from termgrid.operators.pairs import (
     union_sides,
     with_distance,
 )
-from termgrid.operators.set_join import check_similarity, order_terms_by_sketch, prefix_join, prefix_terms
+from termgrid.operators.set_join import (
+    check_similarity,
+    larger_first,
+    order_terms_by_sketch,
+    prefix_join,
+    prefix_self_join,
+    prefix_terms,
+)
 from termgrid.operators.skew import balanced_join
-from termgrid.storage.scratch import materialize
+from termgrid.storage.scratch import frees_intermediates, materialize
 
 
 def check_distance(max_distance: float) -> None:
@@ -75,9 +82,29 @@ def spatial_text_join(
     return with_distance(pairs, axes).drop(*key)
 
 
+@frees_intermediates
 def spatial_text_self_join(
     records: DataFrame, max_distance: float, min_similarity: float, axes: Sequence[str] = PLANE
 ) -> DataFrame:
-    """:func:`spatial_text_join` within one table; the lower ``line_id`` of a pair is on the left."""
+    """:func:`spatial_text_join` within one table; the lower ``line_id`` of a pair is on the left.
+
+    A pair is sought only in the block of its larger set, to which the smaller one brings a shorter prefix.
+    """
+    check_distance(max_distance)
+    check_similarity(min_similarity)
+    near = pair_distance(axes) <= max_distance
+    signed = records.withColumn("signature", signature())
+    key, candidates, crowded = block_by_cell(signed, signed, max_distance, "right", axes)
+    pairs = filter_by_similarity(candidates, min_similarity, larger_first() & near)
+    if crowded:
+        _, copies = crowded
+        crowd = materialize(order_terms_by_sketch(copies.withColumn("is_home", in_home_block(max_distance, axes))))
+        similar = prefix_self_join(prefix_terms(crowd, min_similarity), min_similarity, key, near, axes)
+        pairs = pairs.union(similar.select(*pairs.columns))
     in_order = F.expr("left_line_id < right_line_id")
-    return spatial_text_join(records, records, max_distance, min_similarity, "right", axes, in_order)
+    columns = (
+        F.when(in_order, F.col(f"{own}_{name}")).otherwise(F.col(f"{other}_{name}")).alias(f"{own}_{name}")
+        for own, other in (("left", "right"), ("right", "left"))
+        for name in records.columns
+    )
+    return with_distance(pairs.select(*columns, "similarity"), axes)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termgrid.operators.components import connected_components
 from termgrid.operators.copies import Folded
+from termgrid.operators.skew import rough_semi_join
 from termgrid.operators.spatial_join import spatial_text_self_join
 from termgrid.sources.headlines import dated_headlines
 
@@ -29,8 +30,10 @@ def story_threads(spark: SparkSession, data_dir: str, max_days: int = 3, min_sim
     headlines = Folded(dated_headlines(spark, data_dir), ["day", "terms"]).distinct
     links = retellings(headlines, max_days, min_similarity).select("left_line_id", "right_line_id")
     threads = connected_components(links).withColumnRenamed("node", "line_id")
+    # Most headlines belong to no thread, and need not bring their terms to the join.
+    retold = headlines.where("copies > 1").union(rough_semi_join(headlines.where("copies = 1"), threads, ["line_id"]))
     return (
-        headlines.join(threads, "line_id", "left")
+        retold.join(threads, "line_id", "left")
         .where("component IS NOT NULL OR copies > 1")
         .selectExpr(
             "coalesce(component, line_id) AS thread_id", "day", "copies", "posexplode(terms) AS (position, term)"
