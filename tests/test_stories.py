@@ -62,3 +62,16 @@ def test_threads_are_found_without_joining_the_terms_of_lone_headlines(spark, cr
         expected.append((thread, len(days), min(days), max(days), len(set.union(*terms))))
     assert_same_rows(tuples(stories.story_threads(spark, crowded_days)), expected)
     assert 0 < sum(joined_term_sets) < len(HEADLINES)
+
+
+def test_pairs_are_found_without_joining_the_terms_of_lone_headlines(spark, crowded_days, joined_term_sets):
+    assert_same_rows(tuples(stories.similar_headlines_nearby(spark, crowded_days)), LINKS)
+    assert 0 < sum(joined_term_sets) < len(HEADLINES)
+
+
+def test_repeated_ids_repeat_their_pairs_and_null_ids_and_empty_sets_have_none(spark, any_task_size):
+    held = [(1, "abc"), (1, "abc"), (1, "abcd"), (2, "abcde"), (None, "abc"), (3, ""), (4, "")]
+    rows = [(line_id, date(2020, 1, 1), list(terms)) for line_id, terms in held]
+    rows += [(line_id, date(2020, 1, 1), [f"w{line_id}"]) for line_id in range(5, 20)]
+    headlines = spark.createDataFrame(rows, "line_id bigint, day date, terms array<string>")
+    assert_same_rows(tuples(stories.retellings(headlines, 3, 0.6)), [(1, 2, 0, 0.6), (1, 2, 0, 0.6), (1, 2, 0, 0.8)])
