@@ -4,9 +4,10 @@ A headline has too few words to be split over several themes, as latent Dirichle
 do, so each is taken to have a single one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,16 @@ class ThemeModel:
 
     def leading_terms(self, k: int) -> DataFrame:
         """Each ``theme`` with its ``k`` likeliest terms as ``leading_terms``."""
-        entries = self.counts.selectExpr("term", "posexplode(counts) AS (position, count)")
+
+        # Ranking sorts one row for each term and theme, so only the leaders of each batch, and their ties, enter it.
+        def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = batch["counts"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                cutoffs = np.sort(counts, axis=0)[-k:][0]
+                yield batch.filter((counts >= cutoffs).any(axis=1))
+
+        likeliest = self.counts.mapInArrow(contenders, self.counts.schema)
+        entries = likeliest.selectExpr("term", "posexplode(counts) AS (position, count)")
         leaders = top_k_per_group(entries, ["position"], [F.desc("count"), "term"], k)
         in_order = F.expr("sort_array(collect_list(struct(rank, term))).term AS leading_terms")
         return leaders.groupBy(self._theme()).agg(in_order)
