@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.geometry import PLANE, pair_distance
 from termgrid.functions.sets import signature
 from termgrid.operators.grid import Replicate, block_by_cell, in_home_block
+from termgrid.operators.lone_records import drop_lone_records
 from termgrid.operators.pairs import (
     as_left,
     as_right,
@@ -89,6 +90,7 @@ def spatial_text_self_join(
     """:func:`spatial_text_join` within one table; the lower ``line_id`` of a pair is on the left.
 
     A pair is sought only in the block of its larger set, to which the smaller one brings a shorter prefix.
+    Crowded blocks first shed the records that can have no partner, so these are neither stored nor posted.
     """
     check_distance(max_distance)
     check_similarity(min_similarity)
@@ -98,7 +100,9 @@ def spatial_text_self_join(
     pairs = filter_by_similarity(candidates, min_similarity, larger_first() & near)
     if crowded:
         _, copies = crowded
-        crowd = materialize(order_terms_by_sketch(copies.withColumn("is_home", in_home_block(max_distance, axes))))
+        copies = copies.drop("signature").withColumn("is_home", in_home_block(max_distance, axes))
+        likely = materialize(drop_lone_records(copies, key, max_distance, min_similarity, axes))
+        crowd = materialize(order_terms_by_sketch(likely).withColumn("signature", signature()))
         similar = prefix_self_join(prefix_terms(crowd, min_similarity), min_similarity, key, near, axes)
         pairs = pairs.union(similar.select(*pairs.columns))
     in_order = F.expr("left_line_id < right_line_id")

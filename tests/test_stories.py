@@ -69,6 +69,18 @@ def test_pairs_are_found_without_joining_the_terms_of_lone_headlines(spark, crow
     assert 0 < sum(joined_term_sets) < len(HEADLINES)
 
 
+def test_lone_headlines_are_not_even_posted_as_outlines(spark, crowded_days):
+    counts, join = [], set_join.balanced_join
+
+    def counted_join(left, right, key):
+        counts.append(left.count() + right.count())
+        return join(left, right, key)
+
+    with patch.object(set_join, "balanced_join", counted_join):
+        assert_same_rows(tuples(stories.similar_headlines_nearby(spark, crowded_days)), LINKS)
+    assert 0 < max(counts) < len(HEADLINES)
+
+
 def test_repeated_ids_repeat_their_pairs_and_null_ids_and_empty_sets_have_none(spark, any_task_size):
     held = [(1, "abc"), (1, "abc"), (1, "abcd"), (2, "abcde"), (None, "abc"), (3, ""), (4, "")]
     rows = [(line_id, date(2020, 1, 1), list(terms)) for line_id, terms in held]
