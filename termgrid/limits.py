vocabulary_spelling_cleanup: shuffle each word under fewer keys

Symptom: Cleaning the spellings of 28 MB of headlines wrote and read 422 MB of shuffle.
Evidence: The search for similar words gave each long word 28 join keys, 12.5 million rows in all; counting and joining them took 341 MB.
Fix: A word now gets at most 6 shorter keys, made in alphabetical order so that shared ones combine; only a key that many words share is replaced by longer ones. No pair is lost, and the broadcast list of such keys has a fixed bound.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 800 -> 835 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 185 MB; at 6 GB of input CPU 3541 -> 2617 s, shuffle 39.38 -> 2.60 GB, spill 2.19 -> 0.00 GB, read 5.02 -> 5.93 GB, longest task 60 -> 31 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 781 -> 872 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 352 -> 185 MB.

@@ -22,5 +22,8 @@ INLINE_TERMS = 2_000
 # Points of a cell that are compared one by one; a fuller cell is first probed through its outline.
 POINTS_PER_CELL = 12
 
+# Words that a spelling is compared with under one key; a fuller key is replaced by longer ones.
+WORDS_PER_KEY = 128
+
 # A file of a stored table has at most this many rows for each unit of the square root of the table's rows.
 FILE_ROWS_PER_ROOT = 32

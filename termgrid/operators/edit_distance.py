@@ -2,17 +2,20 @@
 
 Cut a word into a few pieces. Two edits spoil at most two of them, so the head before the first, the tail after the
 second and the middle between them all reappear in the other word, the middle shifted by at most one character.
-Every choice of spoiled pieces gives a key for an equi-join. A word has at most 28 such keys however long it is, and
-each holds most of its characters, so few unrelated words meet (compare Li et al., Pass-Join, 2011).
+Every choice of spoiled pieces gives a key for an equi-join (compare Li et al., Pass-Join, 2011).
+
+A word is shuffled once for each key. Quarters give it only 6, but each holds just half of its characters. So where
+many words share a key, its spoiled quarters are halved and it gives way to the keys of those eighths, under which
+few unrelated words meet. A word has at most 28 keys however long it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid import limits
 from termgrid.operators.pairs import as_left, as_right
 from termgrid.operators.skew import balanced_join
-
-PIECES = 8
+from termgrid.storage.scratch import materialize
 
 
 def within_edits(
@@ -22,8 +25,8 @@ def within_edits(
 
     An edit inserts, deletes or replaces a code point. A term allows one from the length ``one_edit_from`` and two
     from ``two_edits_from``; a shorter one has no partners. The columns are prefixed ``left_`` and ``right_``, and
-    ``condition`` is a further cheap test on them. The right side has about nine times the keys, so it should be
-    the smaller. Both inputs are read twice.
+    ``condition`` is a further cheap test on them. The right side has about seven times the keys, so it should be
+    the smaller. It is read three times, and the left twice.
     """
     if not 0 < one_edit_from < two_edits_from:
         raise ValueError("the length for one edit must be positive, and that for two must be greater")
@@ -39,19 +42,64 @@ def within_edits(
             .withColumn("shift", F.explode(F.expr(shifts)))
             .where("abs(length(term) - length - shift) <= 1")
         )
-        return _with_keys(shapes).select("key", *words.columns)
+        return _with_keys(shapes)
 
     # A right term is cut as a left one of each length in reach would be, and for each shift of the middle.
     lefts = keyed(left, "array(length(term))", "array(0)")
     rights = keyed(right, "sequence(length(term) - 2, length(term) + 2)", "sequence(1 - allowed, allowed - 1)")
-    edits = F.levenshtein("left_term", "right_term", 2)
-    is_near = edits.between(0, F.expr(allowed("length(left_term)")))
+    crowded = _crowded_keys(rights)
+    lefts = _refined(lefts, crowded).select("key", *left.columns)
+    rights = _refined(rights, crowded).select("key", *right.columns)
+    edits = F.expr(f"levenshtein(left_term, right_term, {allowed('length(left_term)')})")
+    is_near = edits >= 0
     pairs = balanced_join(as_left(lefts, ["key"]), as_right(rights, ["key"]), ["key"]).drop("key")
     return pairs.where(is_near if condition is None else condition & is_near).distinct().withColumn("edits", edits)
 
 
 def _with_keys(shapes: DataFrame) -> DataFrame:
-    """One row for each ``first`` and ``second`` spoiled piece, which are the same where one edit is ``allowed``."""
+    """A row and its ``key`` for each choice of spoiled quarters."""
+    return _spoiled(shapes.withColumn("pieces", F.lit(4)), "array(0, 1, 2, 3)").withColumn("key", _key())
+
+
+def _crowded_keys(keys: DataFrame) -> DataFrame:
+    """The keys that many words share, no more than may be broadcast. One left out only costs comparisons."""
+    sizes = _without_idle_shifts(keys).groupBy("key").count().where(F.col("count") > limits.WORDS_PER_KEY)
+    fullest = sizes.orderBy(F.desc("count")).limit(limits.BROADCAST_ROWS)
+    return materialize(fullest.selectExpr("key", "true AS is_crowded"))
+
+
+def _refined(keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Replace each ``crowded`` key by those of the eighths within its spoiled quarters."""
+    marked = (
+        keys.join(F.broadcast(crowded), "key", "left")
+        .withColumn("pieces", F.expr("if(is_crowded, 8, 4)"))
+        .withColumn("in_one_half", F.expr("first div 2 = second div 2"))
+    )
+    quarters = "slice(array(first, second), 1, allowed)"
+    eighths = "slice(array(2 * first, 2 * first + 1, 2 * second, 2 * second + 1), 1, 2 * allowed)"
+    choices = _spoiled(marked, f"if(is_crowded, {eighths}, {quarters})")
+    # The two eighths of one quarter lie within three pairs of quarters. The pair that makes up their half is enough.
+    choices = _without_idle_shifts(choices.where("first div 2 < second div 2 OR in_one_half"))
+    return choices.withColumn("key", F.when(F.col("is_crowded"), _key()).otherwise(F.col("key")))
+
+
+def _spoiled(shapes: DataFrame, suspects: str) -> DataFrame:
+    """One row for each ``first`` and ``second`` of the ``suspects``, the same piece where one edit is ``allowed``."""
+    return (
+        shapes.withColumn("suspects", F.expr(suspects))
+        .withColumn("first", F.explode("suspects"))
+        .withColumn("second", F.explode("suspects"))
+        .where("if(allowed = 1, first = second, first < second)")
+    )
+
+
+def _without_idle_shifts(keys: DataFrame) -> DataFrame:
+    """Neighbouring pieces have no middle between them, so all shifts give the same key. Keep one."""
+    return keys.where("second > first + 1 OR shift = (length(term) - length) div 2")
+
+
+def _key() -> Column:
+    """A hash of what is left of ``term`` without the ``first`` and the ``second`` of its ``pieces``."""
 
     def border(piece: str) -> str:
         return f"int(bigint({piece}) * length div pieces)"
@@ -59,9 +107,4 @@ def _with_keys(shapes: DataFrame) -> DataFrame:
     after_first, after_second = border("first + 1"), border("second + 1")
     head, tail = f"left(term, {border('first')})", f"right(term, length - {after_second})"
     middle = f"substring(term, {after_first} + shift + 1, {border('second')} - {after_first})"
-    return (
-        shapes.withColumn("pieces", F.least("length", F.lit(PIECES)))
-        .withColumn("first", F.explode(F.expr("sequence(0, pieces - allowed)")))
-        .withColumn("second", F.explode(F.expr("if(allowed = 1, array(first), sequence(first + 1, pieces - 1))")))
-        .withColumn("key", F.expr(f"xxhash64(length, first, second, {head}, {middle}, {tail})"))
-    )
+    return F.expr(f"hash(length, pieces, first, second, {head}, {middle}, {tail})")

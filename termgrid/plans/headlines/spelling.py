@@ -47,8 +47,9 @@ def vocabulary_spelling_cleanup(
 
 def _corrections(terms: DataFrame, times_commoner: int) -> DataFrame:
     """``term``, ``doc_freq``, ``correction`` and ``edits`` of the terms that have one."""
-    # Each term becomes dozens of keys, so even a small vocabulary is worth many tasks.
-    spread = terms.repartition(shuffle_partitions(terms.sparkSession), "term")
+    # A term may become dozens of keys, so even a small vocabulary is worth many tasks. Neighbours in the alphabet
+    # share keys, which are then counted and compressed together before they are shuffled.
+    spread = terms.repartitionByRange(shuffle_partitions(terms.sparkSession), "term").sortWithinPartitions("term")
     is_commoner = F.col("right_doc_freq") >= times_commoner * F.col("left_doc_freq")
     candidates = within_edits(spread, spread.where(F.col("doc_freq") >= times_commoner), 4, 8, is_commoner)
     best = candidates.groupBy("left_term", "left_doc_freq").agg(

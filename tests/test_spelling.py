@@ -1,6 +1,11 @@
 import random
 from datetime import datetime
+from string import ascii_lowercase
 
+import pytest
+
+from termgrid import limits
+from termgrid.operators import edit_distance
 from termgrid.operators.edit_distance import within_edits
 from termgrid.plans.headlines.spelling import vocabulary_spelling_cleanup
 from tests.made_up_tables import write_tables
@@ -16,7 +21,39 @@ def plain_edits(one, other):
     return row[-1]
 
 
-def test_no_pair_within_its_edits_is_missed(spark):
+def headline_folder(tmp_path, lines):
+    rows = [(number, datetime(2020, 1, 1), line) for number, line in lines]
+    return write_tables(tmp_path / "in", {"headline_lines": rows})
+
+
+@pytest.fixture
+def join_sizes(spark, monkeypatch):
+    """Join words with themselves, and count the left and right rows that are shuffled and the pairs compared."""
+
+    def measure(words):
+        sizes, join = [], edit_distance.balanced_join
+
+        def counted_join(left, right, key):
+            pairs = join(left, right, key)
+            sizes.extend([left.count(), right.count(), pairs.count()])
+            return pairs
+
+        monkeypatch.setattr(edit_distance, "balanced_join", counted_join)
+        terms = frame(spark, [(word,) for word in words], "term string")
+        within_edits(terms, terms, 4, 8)
+        return sizes
+
+    return measure
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"WORDS_PER_KEY": 0}, {"WORDS_PER_KEY": 4}, {"WORDS_PER_KEY": 0, "BROADCAST_ROWS": 50}],
+    ids=["no key crowded", "all crowded", "some crowded", "too many to broadcast"],
+)
+def test_no_pair_within_its_edits_is_missed(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(limits, name, size)
     rng, letters, words = random.Random(0), "abé\U0001f370", set()
     for length in (3, 4, 6, 7, 8, 9, 10, 15, 27):
         original = rng.choices(letters, k=length)
@@ -32,6 +69,35 @@ def test_no_pair_within_its_edits_is_missed(spark):
     assert sorted(tuples(within_edits(terms, terms, 4, 8))) == expected
 
 
+def test_unrelated_words_are_shuffled_under_few_keys(join_sizes):
+    rng = random.Random(0)
+    lefts, rights, _ = join_sizes("".join(rng.choices(ascii_lowercase, k=12)) for _ in range(100))
+    assert lefts <= 6 * 100 and rights <= 42 * 100
+
+
+def test_words_that_share_their_first_half_are_not_all_compared(join_sizes):
+    rng = random.Random(0)
+    lefts, _, pairs = join_sizes("aaaabbbb" + "".join(rng.choices(ascii_lowercase, k=8)) for _ in range(1000))
+    assert lefts <= 11 * 1000 and pairs < 20 * 1000
+
+
+def test_null_empty_and_repeated_terms_add_no_pairs(spark):
+    terms = frame(spark, [(None,), ("",), ("storm",), ("storm",), ("stork",)], "term string")
+    expected = [("stork", "stork", 0), ("stork", "storm", 1), ("storm", "stork", 1), ("storm", "storm", 0)]
+    assert sorted(tuples(within_edits(terms, terms, 4, 8))) == expected
+
+
+def test_odd_lines_are_skipped_and_a_repeated_id_adds_its_misspellings_once(spark, tmp_path, any_task_size):
+    # The headlines, their typos and the broken lines are made up for the test.
+    lines = [(number // 2, "20200101,hurricane") for number in range(20)]
+    lines += [(20, "20200101,huricane")] * 2 + [(20, "20200101,huricaine"), (21, None), (22, "huricane"), (23, ",")]
+    assert sorted(tuples(vocabulary_spelling_cleanup(spark, headline_folder(tmp_path, lines)))) == [
+        ("huricaine", 1, "hurricane", 2, "hurricane", 21),
+        ("huricane", 2, "hurricane", 1, "hurricane", 21),
+        ("hurricane", 20, None, None, "hurricane", 21),
+    ]
+
+
 def test_chains_of_corrections_are_followed_and_a_headline_counts_once(spark, tmp_path):
     texts = ["storm"] * 1000 + ["storms"] * 100 + ["stormsé"] * 10 + ["stormsé!", "storn stormy", "stork storm", "sto"]
     lines = [(number, datetime(2020, 1, 1), f"20200101,{text}") for number, text in enumerate(texts)]
