vocabulary_spelling_cleanup: keep rare words out of needless joins

Symptom: After the corrections were found, the vocabulary was still shuffled many times over.
Evidence: Each of three passes along the chains of corrections shuffled all 146,296 of them, and the final count joined all 292,893 words, although nothing is ever corrected to a rare word.
Fix: Chains are followed among the common words only, and rare misspellings look up their end once. Rare words without a correction keep their own count and skip the final grouping and join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 800 -> 835 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 185 MB; at 6 GB of input CPU 3541 -> 2617 s, shuffle 39.38 -> 2.60 GB, spill 2.19 -> 0.00 GB, read 5.02 -> 5.93 GB, longest task 60 -> 31 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 781 -> 872 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 352 -> 185 MB.

@@ -1,6 +1,6 @@
 """Tracing typos and words with punctuation attached to the common words that they stand for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.operators.edit_distance import within_edits
@@ -27,7 +27,8 @@ def vocabulary_spelling_cleanup(
         raise ValueError(f"a correction must be commoner than its term, got times_commoner={times_commoner}")
     headlines = all_headlines(spark, data_dir)
     terms = materialize(doc_frequency(headlines))
-    corrections = _followed_to_the_end(_corrections(terms, times_commoner))
+    can_correct = F.col("doc_freq") >= times_commoner
+    corrections = _followed_to_the_end(_corrections(terms, times_commoner), can_correct)
     mapped = terms.join(corrections.drop("doc_freq"), "term", "left")
     mapped = mapped.withColumn("clean_term", F.coalesce("clean_term", "term"))
     mapped = write_table(mapped, output or fresh_folder(spark, "spellings"))
@@ -35,13 +36,16 @@ def vocabulary_spelling_cleanup(
     # A clean word is counted already. Only the few headlines that have nothing but its misspellings are added.
     misspelled = head_tail_lookup(explode_terms(headlines, "line_id", "terms"), corrections, "term", "doc_freq")
     added = misspelled.where("NOT array_contains(terms, clean_term)").select("line_id", "clean_term").distinct()
+    # Nothing is corrected to a rare word, so without a correction of its own it keeps its count.
+    is_alone = F.col("correction").isNull() & ~can_correct
+    alone, related = mapped.where(is_alone).withColumn("clean_doc_freq", F.col("doc_freq")), mapped.where(~is_alone)
     totals = (
-        mapped.selectExpr("clean_term", "if(correction IS NULL, doc_freq, 0) AS headlines", "1 AS spellings")
+        related.selectExpr("clean_term", "if(correction IS NULL, doc_freq, 0) AS headlines", "1 AS spellings")
         .union(added.selectExpr("clean_term", "1", "0"))
         .groupBy("clean_term")
         .agg(F.expr("sum(headlines) AS clean_doc_freq"), F.expr("sum(spellings) AS spellings"))
     )
-    counted = salted_lookup(mapped, totals, ["clean_term"], "spellings")
+    counted = salted_lookup(related, totals, ["clean_term"], "spellings").drop("spellings").unionByName(alone)
     return counted.select("term", "doc_freq", "correction", "edits", "clean_term", "clean_doc_freq")
 
 
@@ -60,14 +64,22 @@ def _corrections(terms: DataFrame, times_commoner: int) -> DataFrame:
     )
 
 
-def _followed_to_the_end(corrections: DataFrame) -> DataFrame:
-    """Add ``clean_term``. Frequencies multiply along a chain, so it is short, and each pass halves it."""
-    chains, is_moving = materialize(corrections.withColumn("clean_term", F.col("correction"))), True
+def _followed_to_the_end(corrections: DataFrame, can_correct: Column) -> DataFrame:
+    """Add ``clean_term``. Frequencies multiply along a chain, so it is short, and each pass halves it.
+
+    Only the few terms that ``can_correct`` others lie inside chains. The rest move once, when those have arrived.
+    """
+    chains = materialize(corrections.withColumn("clean_term", F.col("correction")))
+    links, is_moving = chains.where(can_correct), True
     while is_moving:
-        onward = chains.selectExpr("term AS clean_term", "clean_term AS onward")
-        onward = chains.groupBy("clean_term").count().join(onward, "clean_term", "left")
-        moved = salted_lookup(chains, onward, ["clean_term"], "count")
-        moved, seen = materialize_observed(moved, moves=F.count("onward"))
-        chains = moved.withColumn("clean_term", F.coalesce("onward", "clean_term")).select(*chains.columns)
-        is_moving = seen["moves"] > 0
-    return chains
+        links, is_moving = _moved_along(links, links)
+    return _moved_along(chains, links)[0]
+
+
+def _moved_along(chains: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
+    """Replace each ``clean_term`` by the one that ``links`` has for it, and say whether any was replaced."""
+    onward = links.selectExpr("term AS clean_term", "clean_term AS onward")
+    onward = chains.groupBy("clean_term").count().join(onward, "clean_term", "left")
+    moved = salted_lookup(chains, onward, ["clean_term"], "count")
+    moved, seen = materialize_observed(moved, moves=F.count("onward"))
+    return moved.withColumn("clean_term", F.coalesce("onward", "clean_term")).select(*chains.columns), seen["moves"] > 0

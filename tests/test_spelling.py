@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime
 from string import ascii_lowercase
 
@@ -7,6 +8,7 @@ import pytest
 from termgrid import limits
 from termgrid.operators import edit_distance
 from termgrid.operators.edit_distance import within_edits
+from termgrid.plans.headlines import spelling
 from termgrid.plans.headlines.spelling import vocabulary_spelling_cleanup
 from tests.made_up_tables import write_tables
 from tests.support import assert_matches_plain_sql, frame, tuples
@@ -107,3 +109,20 @@ def test_chains_of_corrections_are_followed_and_a_headline_counts_once(spark, tm
     assert_matches_plain_sql(found, folder, "vocabulary_spelling_cleanup")
     stored = dict(tuples(spark.read.parquet(str(tmp_path / "map")).select("term", "clean_term")))
     assert stored == {word: "sto" if word == "sto" else "storm" for text in texts for word in text.split()}
+
+
+def test_rare_words_stay_out_of_the_joins_that_cannot_change_them(spark, tmp_path, monkeypatch):
+    joins, lookup = Counter(), spelling.salted_lookup
+
+    def counted_lookup(rows, *arguments):
+        joins.update(term for (term,) in tuples(rows.select("term")))
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(spelling, "salted_lookup", counted_lookup)
+    # A made-up chain: each word is one edit from the next, and half as common.
+    counts = {"cold": 1, "cord": 2, "card": 4, "ward": 8, "warm": 16, "unique": 1}
+    lines = enumerate(f"20200101,{word}" for word in Counter(counts).elements())
+    found = vocabulary_spelling_cleanup(spark, headline_folder(tmp_path, lines), times_commoner=2)
+    expected = [("unique", "unique", 1) if word == "unique" else (word, "warm", 31) for word in counts]
+    assert sorted(tuples(found.select("term", "clean_term", "clean_doc_freq"))) == sorted(expected)
+    assert joins["unique"] == 0 and joins["cold"] == 2
