@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid import limits
 from termgrid.operators.edit_distance import within_edits
-from termgrid.operators.skew import head_tail_lookup, salted_lookup
+from termgrid.operators.skew import head_tail_lookup, rough_semi_join, salted_lookup
 from termgrid.operators.terms import doc_frequency, explode_terms
 from termgrid.session import shuffle_partitions
 from termgrid.sources.headlines import all_headlines
@@ -33,12 +34,12 @@ def vocabulary_spelling_cleanup(
     mapped = mapped.withColumn("clean_term", F.coalesce("clean_term", "term"))
     mapped = write_table(mapped, output or fresh_folder(spark, "spellings"))
 
-    # A clean word is counted already. Only the few headlines that have nothing but its misspellings are added.
-    misspelled = head_tail_lookup(explode_terms(headlines, "line_id", "terms"), corrections, "term", "doc_freq")
-    added = misspelled.where("NOT array_contains(terms, clean_term)").select("line_id", "clean_term").distinct()
     # Nothing is corrected to a rare word, so without a correction of its own it keeps its count.
     is_alone = F.col("correction").isNull() & ~can_correct
     alone, related = mapped.where(is_alone).withColumn("clean_doc_freq", F.col("doc_freq")), mapped.where(~is_alone)
+    # A clean word is counted already. Only the few headlines that have nothing but its misspellings are added.
+    misspelled = _misspellings(explode_terms(headlines, "line_id", "terms"), corrections, related)
+    added = misspelled.where("NOT array_contains(terms, clean_term)").select("line_id", "clean_term").distinct()
     totals = (
         related.selectExpr("clean_term", "if(correction IS NULL, doc_freq, 0) AS headlines", "1 AS spellings")
         .union(added.selectExpr("clean_term", "1", "0"))
@@ -83,3 +84,16 @@ def _moved_along(chains: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
     moved = salted_lookup(chains, onward, ["clean_term"], "count")
     moved, seen = materialize_observed(moved, moves=F.count("onward"))
     return moved.withColumn("clean_term", F.coalesce("onward", "clean_term")).select(*chains.columns), seen["moves"] > 0
+
+
+def _misspellings(words: DataFrame, corrections: DataFrame, corrected_or_common: DataFrame) -> DataFrame:
+    """The rows of ``words`` whose ``term`` has a correction, with its ``clean_term``.
+
+    If the corrections are too many to broadcast, each word outside the broadcast is shuffled with its whole headline.
+    So most clean words are then dropped first. Common ones may slip through, and compete for a place in the broadcast.
+    """
+    listed = corrections
+    if corrections.count() > limits.BROADCAST_ROWS:
+        words, listed = rough_semi_join(words, corrections, ["term"]), corrected_or_common
+    found = head_tail_lookup(words, listed.select("term", "doc_freq", "clean_term"), "term", "doc_freq")
+    return found.where("term != clean_term")

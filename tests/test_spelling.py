@@ -126,3 +126,23 @@ def test_rare_words_stay_out_of_the_joins_that_cannot_change_them(spark, tmp_pat
     expected = [("unique", "unique", 1) if word == "unique" else (word, "warm", 31) for word in counts]
     assert sorted(tuples(found.select("term", "clean_term", "clean_doc_freq"))) == sorted(expected)
     assert joins["unique"] == 0 and joins["cold"] == 2
+
+
+@pytest.mark.parametrize("typos", [10, 1000], ids=["few typos", "so many that no word can be dropped early"])
+def test_common_words_stay_put_when_corrections_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, typos):
+    shuffled, lookup = [], spelling.head_tail_lookup
+
+    def noted_lookup(rows, table, key, uses):
+        head = table.orderBy(table[uses].desc(), key).limit(limits.BROADCAST_ROWS)
+        shuffled.extend(term for (term,) in tuples(rows.join(head, key, "left_anti").select(key)))
+        return lookup(rows, table, key, uses)
+
+    monkeypatch.setattr(spelling, "head_tail_lookup", noted_lookup)
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 4)
+    # The headlines and their typos are made up for the test.
+    texts = [f"the storm {number}" for number in range(30)] + ["storm! storms", "storm stormy"]
+    texts += [f"the storm{chr(0x4E00 + number)}" for number in range(typos)]
+    folder = headline_folder(tmp_path, enumerate(f"20200101,{text}" for text in texts))
+    found = vocabulary_spelling_cleanup(spark, folder).toArrow()
+    assert_matches_plain_sql(found, folder, "vocabulary_spelling_cleanup")
+    assert not {"the", "storm"} & set(shuffled) and len(shuffled) < 2 * typos
