bids_audit: shuffle whole rows only if they may be repeated

Symptom: Auditing 32 MB of bids wrote and read 146 MB of shuffle.
Evidence: To find the 1% of repeated rows, all 2.2 million bids were grouped by their nine text fields (125 MB). That scattered each auction, so its counts took another 21 MB.
Fix: The rules are counted where the rows are read. Only a hash of each row is shuffled; rows with a shared hash pass a Bloom filter of fixed size and are then compared field by field, so the counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 287 s, shuffle 1.73 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.95 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 202 MB; at 6 GB of input CPU 1750 -> 1119 s, shuffle 10.83 -> 1.86 GB, spill 4.17 -> 0.00 GB, read 1.94 -> 5.69 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 885 -> 638 MB; with hot keys, at 1 GB of input CPU 402 -> 285 s, shuffle 1.73 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.96 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 202 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.numbers import as_double
 from termgrid.operators.auctions import with_numbers
+from termgrid.operators.skew import rough_semi_join
 from termgrid.sources.bids import BID_SCHEMA, is_bid, parse_bids
 from termgrid.sources.tables import BID_FIELDS, read_table
 from termgrid.storage.key_ranges import by_number
@@ -38,14 +39,21 @@ def bids_load(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def bids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and auctions of the archive break each basic rule, from one scan and no join."""
-    rows = read_table(spark, data_dir, "bids").fillna("").groupBy(*BID_FIELDS).agg(F.expr("count(*) AS copies"))
-    broken = {rule: f"if({condition}, copies, 0)" for rule, condition in ROW_RULES.items()}
-    broken["repeated_row"] = "copies - 1"
-    mixed = "aucid != '' AND min(nullif(itemtype, '')) < max(itemtype)"
-    auctions = with_numbers(rows, "openbid", "price", "dtl").groupBy("aucid").agg(
-        *(F.expr(f"sum({count}) AS {rule}") for rule, count in broken.items()),
-        F.expr(f"if({mixed}, sum(copies), 0) AS mixed_itemtype"),
+    """How many rows and auctions of the archive break each basic rule.
+
+    Rows are checked where they are read. Only those that may be repeated are shuffled with all their fields.
+    """
+    bids = read_table(spark, data_dir, "bids").fillna("")
+    checked = with_numbers(bids, "openbid", "price", "dtl").groupBy("aucid", "itemtype").agg(
+        *(F.expr(f"count_if({condition}) AS {rule}") for rule, condition in ROW_RULES.items()),
+        F.expr("count(*) AS bid_count"),
+    )
+    repeated = _repeated_rows(bids).selectExpr("aucid", "copies - 1 AS repeated_row")
+    broken = (*ROW_RULES, "repeated_row")
+    mixed = "aucid != '' AND count_if(itemtype != '') > 1"
+    auctions = checked.unionByName(repeated, allowMissingColumns=True).groupBy("aucid").agg(
+        *(F.expr(f"sum({rule}) AS {rule}") for rule in broken),
+        F.expr(f"if({mixed}, sum(bid_count), 0) AS mixed_itemtype"),
     )
     findings = (
         f"""('{rule}' AS rule,
@@ -56,6 +64,18 @@ def bids_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return auctions.selectExpr(f"array({', '.join(findings)}) AS findings").selectExpr("inline(findings)")
 
 
+def _repeated_rows(bids: DataFrame) -> DataFrame:
+    """The rows that occur several times, with their number of ``copies``.
+
+    A row with a hash of its own has no copy. The others are compared field by field, so chance matches do no harm.
+    """
+    # 48 bits shuffle smaller than 64, and still keep chance matches rare among billions of rows.
+    hashed = bids.withColumn("row_hash", F.shiftrightunsigned(F.xxhash64(*BID_FIELDS), 16))
+    shared = hashed.groupBy("row_hash").count().where("count > 1")
+    suspects = rough_semi_join(hashed, shared, ["row_hash"])
+    return suspects.groupBy(*BID_FIELDS).agg(F.expr("count(*) AS copies")).where("copies > 1")
+
+
 def auction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored number of bids and high bid per auction, in order of id so that recent auctions share files."""
     schema = "aucid string, bid_count bigint, high_bid double"
