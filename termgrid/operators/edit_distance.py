@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termgrid import limits
 from termgrid.operators.pairs import as_left, as_right
-from termgrid.operators.skew import balanced_join
+from termgrid.operators.skew import balanced_join, rough_semi_join
 from termgrid.storage.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def within_edits(
     An edit inserts, deletes or replaces a code point. A term allows one from the length ``one_edit_from`` and two
     from ``two_edits_from``; a shorter one has no partners. The columns are prefixed ``left_`` and ``right_``, and
     ``condition`` is a further cheap test on them. The right side has about seven times the keys, so it should be
-    the smaller. It is read three times, and the left twice.
+    the smaller. It is read four times, and the left three times.
     """
     if not 0 < one_edit_from < two_edits_from:
         raise ValueError("the length for one edit must be positive, and that for two must be greater")
@@ -47,6 +47,9 @@ def within_edits(
     # A right term is cut as a left one of each length in reach would be, and for each shift of the middle.
     lefts = keyed(left, "array(length(term))", "array(0)")
     rights = keyed(right, "sequence(length(term) - 2, length(term) + 2)", "sequence(1 - allowed, allowed - 1)")
+    # A key that only one side has gives no pair, so its rows are dropped before they are counted or shuffled.
+    lefts = rough_semi_join(lefts, rights, ["key"])
+    rights = rough_semi_join(rights, lefts, ["key"])
     crowded = _crowded_keys(rights)
     lefts = _refined(lefts, crowded).select("key", *left.columns)
     rights = _refined(rights, crowded).select("key", *right.columns)

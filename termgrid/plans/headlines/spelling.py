@@ -56,7 +56,8 @@ def _corrections(terms: DataFrame, times_commoner: int) -> DataFrame:
     # share keys, which are then counted and compressed together before they are shuffled.
     spread = terms.repartitionByRange(shuffle_partitions(terms.sparkSession), "term").sortWithinPartitions("term")
     is_commoner = F.col("right_doc_freq") >= times_commoner * F.col("left_doc_freq")
-    candidates = within_edits(spread, spread.where(F.col("doc_freq") >= times_commoner), 4, 8, is_commoner)
+    # The search reads both sides several times. Only the few common words are cheap enough to sort anew each time.
+    candidates = within_edits(materialize(spread), spread.where(F.col("doc_freq") >= times_commoner), 4, 8, is_commoner)
     best = candidates.groupBy("left_term", "left_doc_freq").agg(
         F.expr("min(struct(edits, -right_doc_freq, right_term)) AS best")
     )

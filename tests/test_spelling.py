@@ -11,7 +11,7 @@ from termgrid.operators.edit_distance import within_edits
 from termgrid.plans.headlines import spelling
 from termgrid.plans.headlines.spelling import vocabulary_spelling_cleanup
 from tests.made_up_tables import write_tables
-from tests.support import assert_matches_plain_sql, frame, tuples
+from tests.support import assert_matches_plain_sql, frame, shuffle_keys, tuples
 
 
 def plain_edits(one, other):
@@ -23,6 +23,10 @@ def plain_edits(one, other):
     return row[-1]
 
 
+def term_frame(spark, words):
+    return frame(spark, [(word,) for word in words], "term string")
+
+
 def headline_folder(tmp_path, lines):
     rows = [(number, datetime(2020, 1, 1), line) for number, line in lines]
     return write_tables(tmp_path / "in", {"headline_lines": rows})
@@ -30,9 +34,9 @@ def headline_folder(tmp_path, lines):
 
 @pytest.fixture
 def join_sizes(spark, monkeypatch):
-    """Join words with themselves, and count the left and right rows that are shuffled and the pairs compared."""
+    """Join words with themselves or others, and count the left and right rows shuffled and the pairs compared."""
 
-    def measure(words):
+    def measure(words, others=None):
         sizes, join = [], edit_distance.balanced_join
 
         def counted_join(left, right, key):
@@ -41,8 +45,8 @@ def join_sizes(spark, monkeypatch):
             return pairs
 
         monkeypatch.setattr(edit_distance, "balanced_join", counted_join)
-        terms = frame(spark, [(word,) for word in words], "term string")
-        within_edits(terms, terms, 4, 8)
+        terms = term_frame(spark, words)
+        within_edits(terms, term_frame(spark, others) if others else terms, 4, 8)
         return sizes
 
     return measure
@@ -83,6 +87,40 @@ def test_words_that_share_their_first_half_are_not_all_compared(join_sizes):
     assert lefts <= 11 * 1000 and pairs < 20 * 1000
 
 
+def test_keys_that_only_one_side_has_are_not_shuffled(join_sizes):
+    # The words and the typo are made up for the test.
+    rng = random.Random(0)
+    words = ["".join(rng.choices(ascii_lowercase, k=12)) for _ in range(200)]
+    lefts, rights, pairs = join_sizes([*words[:100], "huricane"], [*words[100:], "hurricane"])
+    assert lefts <= 6 and rights <= 6 and pairs >= 1
+
+
+@pytest.mark.parametrize("words_per_key", [128, 0], ids=["no key crowded", "all crowded"])
+def test_no_pair_is_lost_between_sides_that_share_no_word(spark, monkeypatch, words_per_key):
+    monkeypatch.setattr(limits, "WORDS_PER_KEY", words_per_key)
+    rng = random.Random(1)
+    words = sorted({"".join(rng.choices("abé", k=rng.randint(3, 11))) for _ in range(600)})
+    left, right = words[::2], words[1::2]
+    near = ((a, b, plain_edits(a, b)) for a in left for b in right if len(a) >= 4 and abs(len(a) - len(b)) <= 2)
+    expected = sorted((a, b, edits) for a, b, edits in near if edits <= 1 + (len(a) >= 8))
+    found = within_edits(term_frame(spark, [None, "", *left, *left]), term_frame(spark, [None, "", *right]), 4, 8)
+    assert expected and sorted(tuples(found)) == expected
+
+
+def test_the_word_search_does_not_shuffle_the_vocabulary_each_time_it_reads_it(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def noted_search(left, *arguments):
+        shuffles.append(shuffle_keys(left))
+        return within_edits(left, *arguments)
+
+    monkeypatch.setattr(spelling, "within_edits", noted_search)
+    # A made-up headline, none of whose words is common enough to correct another.
+    found = vocabulary_spelling_cleanup(spark, headline_folder(tmp_path, [(1, "20200101,storm stork")]))
+    assert sorted(tuples(found)) == [(word, 1, None, None, word, 1) for word in ("stork", "storm")]
+    assert shuffles == [[]]
+
+
 def test_null_empty_and_repeated_terms_add_no_pairs(spark):
     terms = frame(spark, [(None,), ("",), ("storm",), ("storm",), ("stork",)], "term string")
     expected = [("stork", "stork", 0), ("stork", "storm", 1), ("storm", "stork", 1), ("storm", "storm", 0)]
