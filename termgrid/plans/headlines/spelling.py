vocabulary_spelling_cleanup: join words and corrections in place

Symptom: Cleaning the spellings of 28 MB of headlines still wrote and read 76 MB of shuffle.
Evidence: The word counts and the chosen corrections had each just been grouped by word, yet both were shuffled again to be joined (8.5 MB), and every candidate carried its word's count along (1.7 MB).
Fix: The counts are stored in buckets by word and joined in the tasks that choose the corrections, so candidates need not carry the count. Nothing new is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 800 -> 835 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 352 -> 185 MB; at 6 GB of input CPU 3541 -> 2617 s, shuffle 39.38 -> 2.60 GB, spill 2.19 -> 0.00 GB, read 5.02 -> 5.93 GB, longest task 60 -> 31 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 781 -> 872 s, shuffle 2.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 352 -> 185 MB.

@@ -9,7 +9,13 @@ from termgrid.operators.skew import head_tail_lookup, rough_semi_join, salted_lo
 from termgrid.operators.terms import doc_frequency, explode_terms
 from termgrid.session import shuffle_partitions
 from termgrid.sources.headlines import all_headlines
-from termgrid.storage.scratch import frees_intermediates, fresh_folder, materialize, materialize_observed
+from termgrid.storage.scratch import (
+    frees_intermediates,
+    fresh_folder,
+    materialize,
+    materialize_bucketed,
+    materialize_observed,
+)
 from termgrid.storage.sinks import write_table
 
 
@@ -27,11 +33,13 @@ def vocabulary_spelling_cleanup(
     if times_commoner <= 1:
         raise ValueError(f"a correction must be commoner than its term, got times_commoner={times_commoner}")
     headlines = all_headlines(spark, data_dir)
-    terms = materialize(doc_frequency(headlines))
+    # Counts and corrections both come out grouped by term. Buckets keep it so, and the two meet without a shuffle.
+    terms = materialize_bucketed(doc_frequency(headlines), "term", shuffle_partitions(spark))
+    vocabulary = materialize(terms.join(_corrections(terms, times_commoner), "term", "left"))
+    vocabulary = vocabulary.withColumn("clean_term", F.coalesce("correction", "term"))
     can_correct = F.col("doc_freq") >= times_commoner
-    corrections = _followed_to_the_end(_corrections(terms, times_commoner), can_correct)
-    mapped = terms.join(corrections.drop("doc_freq"), "term", "left")
-    mapped = mapped.withColumn("clean_term", F.coalesce("clean_term", "term"))
+    corrections = _followed_to_the_end(vocabulary.where("correction IS NOT NULL"), can_correct)
+    mapped = vocabulary.where("correction IS NULL").unionByName(corrections)
     mapped = write_table(mapped, output or fresh_folder(spark, "spellings"))
 
     # Nothing is corrected to a rare word, so without a correction of its own it keeps its count.
@@ -51,27 +59,22 @@ def vocabulary_spelling_cleanup(
 
 
 def _corrections(terms: DataFrame, times_commoner: int) -> DataFrame:
-    """``term``, ``doc_freq``, ``correction`` and ``edits`` of the terms that have one."""
+    """``term``, ``correction`` and ``edits`` of the terms that have one."""
     # A term may become dozens of keys, so even a small vocabulary is worth many tasks. Neighbours in the alphabet
     # share keys, which are then counted and compressed together before they are shuffled.
     spread = terms.repartitionByRange(shuffle_partitions(terms.sparkSession), "term").sortWithinPartitions("term")
     is_commoner = F.col("right_doc_freq") >= times_commoner * F.col("left_doc_freq")
     # The search reads both sides several times. Only the few common words are cheap enough to sort anew each time.
     candidates = within_edits(materialize(spread), spread.where(F.col("doc_freq") >= times_commoner), 4, 8, is_commoner)
-    best = candidates.groupBy("left_term", "left_doc_freq").agg(
-        F.expr("min(struct(edits, -right_doc_freq, right_term)) AS best")
-    )
-    return best.selectExpr(
-        "left_term AS term", "left_doc_freq AS doc_freq", "best.right_term AS correction", "bigint(best.edits) AS edits"
-    )
+    best = candidates.groupBy("left_term").agg(F.expr("min(struct(edits, -right_doc_freq, right_term)) AS best"))
+    return best.selectExpr("left_term AS term", "best.right_term AS correction", "bigint(best.edits) AS edits")
 
 
-def _followed_to_the_end(corrections: DataFrame, can_correct: Column) -> DataFrame:
-    """Add ``clean_term``. Frequencies multiply along a chain, so it is short, and each pass halves it.
+def _followed_to_the_end(chains: DataFrame, can_correct: Column) -> DataFrame:
+    """Move ``clean_term`` to the end of its chain. Frequencies multiply along it, so it is short; each pass halves it.
 
     Only the few terms that ``can_correct`` others lie inside chains. The rest move once, when those have arrived.
     """
-    chains = materialize(corrections.withColumn("clean_term", F.col("correction")))
     links, is_moving = chains.where(can_correct), True
     while is_moving:
         links, is_moving = _moved_along(links, links)

@@ -10,6 +10,7 @@ from termgrid.operators import edit_distance
 from termgrid.operators.edit_distance import within_edits
 from termgrid.plans.headlines import spelling
 from termgrid.plans.headlines.spelling import vocabulary_spelling_cleanup
+from termgrid.session import overridden
 from tests.made_up_tables import write_tables
 from tests.support import assert_matches_plain_sql, frame, shuffle_keys, tuples
 
@@ -121,6 +122,36 @@ def test_the_word_search_does_not_shuffle_the_vocabulary_each_time_it_reads_it(s
     assert shuffles == [[]]
 
 
+def test_the_vocabulary_meets_its_corrections_without_a_shuffle(spark, tmp_path, monkeypatch):
+    shuffles = []
+
+    def noted(store):
+        def noted_store(df, *arguments):
+            shuffles.extend(shuffle_keys(df))
+            return store(df, *arguments)
+
+        return noted_store
+
+    monkeypatch.setattr(spelling, "materialize", noted(spelling.materialize))
+    monkeypatch.setattr(spelling, "write_table", noted(spelling.write_table))
+    # The headlines and their typo are made up for the test.
+    folder = headline_folder(tmp_path, enumerate(["20200101,storm"] * 10 + ["20200101,storn ahead"]))
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        vocabulary_spelling_cleanup(spark, folder, str(tmp_path / "map"))
+    assert "left_term" in shuffles and "term" not in shuffles
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "map")))) == [
+        ("ahead", 1, None, None, "ahead"),
+        ("storm", 10, None, None, "storm"),
+        ("storn", 1, "storm", 1, "storm"),
+    ]
+
+
+@pytest.mark.parametrize("lines", [[], [None, "", "storm", "20200101,"]], ids=["no line", "no word in any line"])
+def test_headlines_without_words_give_an_empty_map(spark, tmp_path, lines):
+    found = vocabulary_spelling_cleanup(spark, headline_folder(tmp_path, enumerate(lines)), str(tmp_path / "map"))
+    assert tuples(found) == tuples(spark.read.parquet(str(tmp_path / "map"))) == []
+
+
 def test_null_empty_and_repeated_terms_add_no_pairs(spark):
     terms = frame(spark, [(None,), ("",), ("storm",), ("storm",), ("stork",)], "term string")
     expected = [("stork", "stork", 0), ("stork", "storm", 1), ("storm", "stork", 1), ("storm", "storm", 0)]
